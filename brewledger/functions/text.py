@@ -20,9 +20,16 @@ def tidy(text: ColumnOrName) -> Column:
     return F.lower(F.trim(text))
 
 
+def piece(text: ColumnOrName, separator: str, number: int) -> Column:
+    """A piece of separated text, counting from 1; empty if missing. `split_part` would compile a pattern per row."""
+    padded = F.concat(text, F.lit(separator * number))
+    return F.substring_index(F.substring_index(padded, separator, number), separator, -1)
+
+
 def marketing_channel(text: ColumnOrName) -> Column:
     """A marketing channel in snake case, `direct_unknown` when none was recorded."""
-    return F.when(F.trim(text) != "", F.translate(tidy(text), "- ", "__")).otherwise(UNKNOWN_CHANNEL)
+    snake_case = F.replace(F.replace(tidy(text), F.lit("-"), F.lit("_")), F.lit(" "), F.lit("_"))
+    return F.when(F.trim(text) != "", snake_case).otherwise(UNKNOWN_CHANNEL)
 
 
 def sales_channel(text: ColumnOrName) -> Column:
@@ -35,16 +42,14 @@ def sales_channel(text: ColumnOrName) -> Column:
     )
 
 
-def email_key(email: ColumnOrName, aliases: Mapping[str, str]) -> Column:
-    """The inbox that an address reaches: no case, dots or `+tag`, and one domain per provider. Null if blank."""
-    address = tidy(email)
+def email_key(address: ColumnOrName, aliases: Mapping[str, str]) -> Column:
+    """The inbox that a tidied address reaches: no dots or `+tag`, and one domain per provider. Null if blank."""
     mailbox = F.replace(F.substring_index(F.substring_index(address, "@", 1), "+", 1), F.lit("."))
-    domain = F.split_part(address, F.lit("@"), F.lit(2))
-    return F.when(address != "", F.concat(mailbox, F.lit("@"), F.coalesce(mapped(domain, aliases), domain)))
+    domain = piece(address, "@", 2)
+    return F.when(as_column(address) != "", F.concat(mailbox, F.lit("@"), F.coalesce(mapped(domain, aliases), domain)))
 
 
 def influencer_parts(campaign: ColumnOrName) -> tuple[Column, Column]:
     """The code and the creator of a campaign `INFL-<code>-<creator>`. Both are null for other campaigns."""
     influencer_campaign = F.when(as_column(campaign).startswith(INFLUENCER_PREFIX), as_column(campaign))
-    code, creator = (F.split_part(influencer_campaign, F.lit("-"), F.lit(piece)) for piece in (2, 3))
-    return code, creator
+    return piece(influencer_campaign, "-", 2), piece(influencer_campaign, "-", 3)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from brewledger.functions.columns import mapped, named
 from brewledger.functions.money import UNITS_PER_EURO, cents_sum, round_units, to_units
 from brewledger.operators.joins import asof_join, lookup
-from brewledger.operators.ranking import exact_median
 from brewledger.operators.subscriptions import PLAN_EVENTS
 
 # The months that one payment covers.
@@ -42,15 +41,15 @@ def infer_price_list(billed: DataFrame) -> DataFrame:
     full_price = billed.where(
         F.col("is_collected") & ~F.col("is_welcome_price") & F.col("plan_at_month").isin(*PLAN_MONTHS)
     )
-    months = mapped("plan_at_month", PLAN_MONTHS)
-    return exact_median(full_price.withColumn("units", to_units("amount_eur")), TARIFF, "units").select(
-        *TARIFF,
+    # An exact median keeps one counter per distinct amount: it grows with the price points, not with the payments.
+    median, months = F.median(to_units("amount_eur")), mapped("plan_at_month", PLAN_MONTHS)
+    return full_price.groupBy(*TARIFF).agg(
         *named(
             plan_months=months,
-            payments_observed="rows",
-            cycle_price_eur=round_units("median"),
-            monthly_price_eur=round_units("median", divisor=months),
-        ),
+            payments_observed=F.count("*"),
+            cycle_price_eur=round_units(median),
+            monthly_price_eur=round_units(median, divisor=months),
+        )
     )
 
 

@@ -1,8 +1,8 @@
 """From sign-up records (`customer_id`) to people (`customer_key`)."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
@@ -16,7 +16,7 @@ def resolve_identity(customers: DataFrame, aliases: Mapping[str, str]) -> DataFr
     Records whose emails reach the same inbox are one person, named after the earliest record. A record without an
     email is a person alone.
     """
-    records = _group_into_people(customers.withColumn("email_key", email_key("email_raw", aliases)))
+    records = _group_into_people(customers.withColumn("email_key", email_key("email_clean", aliases)))
     rule = (
         F.when(F.col("record_count") == 1, "no_match")
         .when(F.col("email_clean") == F.col("email_key"), "exact_match")
@@ -25,6 +25,17 @@ def resolve_identity(customers: DataFrame, aliases: Mapping[str, str]) -> DataFr
     return records.withColumn("match_rule", rule)
 
 
+def resolve_subscribers(customers: DataFrame, subscriptions: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Every sign-up record with its person and that person's first subscription, on whichever record it was taken.
+
+    The subscription is handed on while the records are merged, so a fact finds both with a single lookup.
+    """
+    own_first = subscriptions.groupBy("customer_id").agg(earliest_subscription().alias("first"))
+    records = customers.select("customer_id", "signup_date", email_key("email_clean", aliases).alias("email_key"))
+    people = _group_into_people(records.join(own_first, "customer_id", "left"), lowest=["first"])
+    return people.select("customer_id", "customer_key", "first.*")
+
+
 def identity_changes(known: DataFrame, delivery: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """The rows of a stored identity table that a delivery of staged sign-ups adds or alters.
 
@@ -32,7 +43,7 @@ def identity_changes(known: DataFrame, delivery: DataFrame, aliases: Mapping[str
     that comes twice changes nothing.
     """
     arrivals = delivery.join(known.select("customer_id"), "customer_id", "left_anti").select(
-        "customer_id", "signup_date", email_key("email_raw", aliases).alias("email_key")
+        "customer_id", "signup_date", email_key("email_clean", aliases).alias("email_key")
     )
     relatives = lookup(known, arrivals.select("email_key").distinct(), "email_key", how="left_semi").select(
         "customer_id", "signup_date", "email_key", F.col("customer_key").alias("previous_key")
@@ -51,18 +62,13 @@ def with_person(facts: DataFrame, people: DataFrame, record_id: str, *columns: s
     return lookup(facts, people.select("customer_id", "customer_key", *columns), "customer_id", spread_by=record_id)
 
 
-def first_subscriptions(owned_subscriptions: DataFrame) -> DataFrame:
-    """One row per person who ever subscribed, with their earliest subscription. The smallest id wins a tie."""
-    earliest = F.min(F.struct("start_date", "subscription_id"))
-    return (
-        owned_subscriptions.where(F.isnotnull("customer_key"))
-        .groupBy("customer_key")
-        .agg(*named(first_subscription_date=earliest["start_date"], first_subscription_id=earliest["subscription_id"]))
-    )
+def earliest_subscription() -> Column:
+    """Aggregate: the day and id of the subscription that started first. The smallest id wins a tie."""
+    return F.min(F.struct(*named(first_subscription_date="start_date", first_subscription_id="subscription_id")))
 
 
-def _group_into_people(records: DataFrame) -> DataFrame:
-    """Add `customer_key`, `first_signup_date`, `record_count` and `record_rank`.
+def _group_into_people(records: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
+    """Add each record's person, their number of records and its rank; lower the `lowest` columns to the person's least.
 
     One address, such as a till's, may be on a large share of the records. They are therefore ranked within their
     sign-up day, and only one summary row per day is brought together for the person.
@@ -72,15 +78,16 @@ def _group_into_people(records: DataFrame) -> DataFrame:
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared_days = (
         records.groupBy(*day)
-        .agg(*named(records=F.count("email_key"), first_id=F.min("customer_id")))
+        .agg(F.count("email_key").alias("records"), *[F.min(name).alias(name) for name in ("customer_id", *lowest)])
         .select(
             *day,
             *named(
-                customer_key=F.first("first_id").over(overall),
+                customer_key=F.first("customer_id").over(overall),
                 first_signup_date=F.first("signup_date").over(overall),
                 record_count=F.sum("records").over(overall),
                 earlier_records=F.sum("records").over(so_far) - F.col("records"),
             ),
+            *[F.min(name).over(overall).alias(f"person_{name}") for name in lowest],
         )
         .where(F.col("record_count") > 1)
     )
@@ -90,5 +97,7 @@ def _group_into_people(records: DataFrame) -> DataFrame:
         "first_signup_date": F.coalesce("first_signup_date", "signup_date"),
         "record_count": F.coalesce("record_count", F.lit(1)),
         "record_rank": F.coalesce(F.col("earlier_records") + rank_in_day, F.lit(1)),
+        **{name: F.least(name, f"person_{name}") for name in lowest},
     }
-    return records.join(shared_days, day, "left").withColumns(person).drop("earlier_records")
+    helpers = ["earlier_records", *(f"person_{name}" for name in lowest)]
+    return records.join(shared_days, day, "left").withColumns(person).drop(*helpers)

@@ -92,9 +92,9 @@ def score_held_out(examples: DataFrame, label: str, is_held_out: Column) -> Data
         .agg(*named(examples=F.count("*"), positives=F.count_if(label)))
         .withColumn("rate", F.col("positives") / F.col("examples"))
     )
-    base_rate = cells.agg(F.coalesce(F.sum("positives") / F.sum("examples"), F.lit(0.5))).first()[0]
-    scored = examples.where(is_held_out).withColumn("base_rate", F.lit(base_rate))
-    if 0 < base_rate < 1:
+    positives, seen = cells.agg(F.sum("positives"), F.sum("examples")).fillna(0).first()
+    scored = examples.where(is_held_out).withColumn("base_rate", F.lit(positives / seen if seen else 0.5))
+    if 0 < positives < seen:
         vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS).fit(cells)
         logistic = GeneralizedLinearRegression(
             family="binomial", labelCol="rate", weightCol="examples", regParam=RIDGE, tol=1e-3, maxIter=10

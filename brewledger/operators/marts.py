@@ -78,7 +78,7 @@ def with_shipment_totals(panel: DataFrame, shipments: DataFrame) -> DataFrame:
         "late_shipments": F.count_if(~F.col("on_time")),
     }
     monthly = shipments.groupBy("subscription_id", F.col("ship_month").alias("month_start")).agg(*named(**totals))
-    return panel.join(monthly, ["subscription_id", "month_start"], "left").fillna(0, list(totals))
+    return panel.join(monthly.hint("merge"), ["subscription_id", "month_start"], "left").fillna(0, list(totals))
 
 
 def with_city(facts: DataFrame, stores: DataFrame, record_id: str, role: str = "store") -> DataFrame:

@@ -115,10 +115,18 @@ def enforce(tables: Tables, checks: Sequence[Check]) -> None:
     require_none(run_checks(tables, checks).where(~F.col("passed")), "Data tests failed")
 
 
+def require_key(table: DataFrame, key: Sequence[str], name: str) -> None:
+    """Raise `DataCheckError` if a table's key is ever null or repeated."""
+    is_broken = (F.count("*") > 1) | F.array_contains(F.array(*map(F.isnull, key)), True)
+    keys = table.groupBy(*key).agg(is_broken.alias("is_broken"))
+    require_none(keys.where("is_broken").select(*key), f"The key of {name} is null or repeated")
+
+
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Raise `DataCheckError`, with a few examples, if there is any offending row."""
-    if examples := offenders.take(EXAMPLES_SHOWN):
-        raise DataCheckError(f"{problem}: {[example.asDict() for example in examples]}")
+    if count := offenders.count():
+        examples = [example.asDict() for example in offenders.take(EXAMPLES_SHOWN)]
+        raise DataCheckError(f"{problem}, in {count} rows such as {examples}")
 
 
 def _bad_values(tables: Tables, checks: Mapping[int, NotNull | Accepted]) -> DataFrame:

@@ -37,10 +37,3 @@ def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFram
     return within_band.join(offsets, [*by, "_band"]).select(
         *by, value, "equal", (F.col("below") + F.col("_offset")).alias("below"), "total"
     )
-
-
-def exact_median(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group, its number of `rows` and the `median` value: the mean of the middle two when the number is even."""
-    half = F.col("total") / 2
-    middle = value_positions(frame, by, value).where(half.between(F.col("below"), F.col("below") + F.col("equal")))
-    return middle.groupBy(*by).agg(*named(rows=F.max("total"), median=F.avg(value)))

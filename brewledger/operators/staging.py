@@ -3,6 +3,9 @@
 Dates lose their meaningless time of day, dated facts gain their month, and rows that a feed sent twice count once.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,8 +194,16 @@ def clean_stores(raw: DataFrame) -> DataFrame:
 
 
 def _once(raw: DataFrame, record_id: str) -> DataFrame:
-    """Drop re-sent rows. They are exact copies, so a stream only has to remember ids."""
-    return raw.dropDuplicates([record_id]) if raw.isStreaming else raw.distinct()
+    """Drop re-sent rows, which are exact copies."""
+    if not raw.isStreaming:
+        return raw.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # A stream only has to remember ids. But it shuffles every copy, so a flood of one row is thinned out first.
+    return raw.mapInArrow(thin_out, raw.schema).dropDuplicates([record_id])
 
 
 def _day_and_month(column: str, month_name: str) -> list[Column]:

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewledger.functions.columns import named
+from brewledger.functions.columns import is_true, named
 from brewledger.functions.dates import month_of, months_apart
 from brewledger.operators.frames import attach, stack
 from brewledger.operators.staging import DUNNING_EVENTS, PAUSE_EVENTS, PLAN_CHANGE_EVENTS
 
 PLAN_EVENTS = ("created", *PLAN_CHANGE_EVENTS)
 COUNTED_EVENTS = ("payment_failed", "payment_retried_ok", "paused", "resumed", "upgraded", "downgraded")
-EVENT_COUNTS = tuple(f"{kind}_events" for kind in COUNTED_EVENTS)
+EVENT_FLAGS = {"is_dunning_month": "payment_failed", "is_upgrade_month": "upgraded", "is_downgrade_month": "downgraded"}
 
 
 def horizon(subscriptions: DataFrame, events: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -58,20 +58,17 @@ def last_event(kinds: Sequence[str], column: str) -> Column:
 def state_spells(lifetimes: DataFrame, events: DataFrame) -> DataFrame:
     """Cut each observed lifetime into spells, `from_month` through `to_month`, of one plan and pause state.
 
-    The event counts are those of the spell's first month; its other months have none. Events are reduced to one row
-    per month before a subscription's history is put in order, so no history is longer than the calendar.
+    The event flags are those of the spell's first month; its other months have no events. Events are reduced to one
+    row per month before a subscription's history is put in order, so no history is longer than the calendar.
     """
-    starts = lifetimes.select("subscription_id", F.col("cohort_month").alias("event_month"))
-    eventful_months = (
-        stack([events, starts])
-        .groupBy("subscription_id", F.col("event_month").alias("from_month"))
-        .agg(
-            *named(plan_event=last_event(PLAN_EVENTS, "new_plan"), pause_event=last_event(PAUSE_EVENTS, "event_type")),
-            *[F.count_if(F.col("event_type") == kind).alias(name) for kind, name in zip(COUNTED_EVENTS, EVENT_COUNTS)],
-        )
+    eventful_months = events.groupBy("subscription_id", F.col("event_month").alias("from_month")).agg(
+        *named(plan_event=last_event(PLAN_EVENTS, "new_plan"), pause_event=last_event(PAUSE_EVENTS, "event_type")),
+        *[F.max(F.col("event_type") == kind).alias(flag) for flag, kind in EVENT_FLAGS.items()],
     )
-    history = Window.partitionBy("subscription_id").orderBy("from_month")
-    states = eventful_months.select(
+    # A start sorts before the events of its month, so its own spell is empty unless there are none.
+    starts = lifetimes.select("subscription_id", *named(from_month="cohort_month", is_start=F.lit(True)))
+    history = Window.partitionBy("subscription_id").orderBy("from_month", F.desc_nulls_last("is_start"))
+    states = stack([eventful_months, starts]).select(
         "subscription_id",
         "from_month",
         *named(
@@ -79,7 +76,7 @@ def state_spells(lifetimes: DataFrame, events: DataFrame) -> DataFrame:
             plan_at_month=F.last("plan_event", ignorenulls=True).over(history)["new_plan"],
             is_paused=F.last("pause_event", ignorenulls=True).over(history)["event_type"].eqNullSafe("paused"),
         ),
-        *EVENT_COUNTS,
+        *EVENT_FLAGS,
     )
     traits = ["customer_id", "tier", "had_welcome_discount", "gifted", "is_involuntary_churn"]
     return (
@@ -94,15 +91,19 @@ def state_spells(lifetimes: DataFrame, events: DataFrame) -> DataFrame:
 def monthly_state(spells: DataFrame) -> DataFrame:
     """One row per subscription and month, keeping whatever other columns the spells carry."""
     opens_spell = F.col("month_start") == F.col("from_month")
-    counts = {name: F.when(opens_spell, F.col(name)).otherwise(0) for name in EVENT_COUNTS}
-    flags = {
+    flags = {flag: opens_spell & is_true(flag) for flag in EVENT_FLAGS} | {
         "is_active_net": F.col("is_active_eom") & ~F.col("is_paused"),
-        "is_dunning_month": counts["payment_failed_events"] > 0,
-        "is_upgrade_month": counts["upgraded_events"] > 0,
-        "is_downgrade_month": counts["downgraded_events"] > 0,
         "is_voluntary_churn": F.col("is_churn_month") & ~F.col("is_involuntary_churn"),
     }
-    return month_spine(spells, "from_month", "to_month").withColumns(counts | flags).drop("from_month", "to_month")
+    return month_spine(spells, "from_month", "to_month").withColumns(flags).drop("from_month", "to_month")
+
+
+def with_event_counts(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Add a column `<kind>_events` with the month's number of events of each counted kind."""
+    counts = {f"{kind}_events": F.count_if(F.col("event_type") == kind) for kind in COUNTED_EVENTS}
+    counted = events.where(F.col("event_type").isin(*COUNTED_EVENTS))
+    monthly = counted.groupBy("subscription_id", F.col("event_month").alias("month_start")).agg(*named(**counts))
+    return state.join(monthly, ["subscription_id", "month_start"], "left").fillna(0, list(counts))
 
 
 def current_state(events: DataFrame) -> DataFrame:

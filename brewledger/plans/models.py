@@ -60,5 +60,10 @@ def model(build: Callable[..., DataFrame]) -> property:
 
 
 def computed(build: Callable[..., DataFrame]) -> property:
-    """Declare a model that is checkpointed on first use, because it is far smaller than its inputs or always reread."""
+    """Declare a summary that is checkpointed on first use, because it is far smaller than its inputs."""
     return model(wraps(build)(lambda models: checkpointed(build(models))))
+
+
+def written(build: Callable[..., DataFrame]) -> property:
+    """Declare a large model that is always read several times, and so is written down on first use."""
+    return model(wraps(build)(lambda models: stored(build(models))))

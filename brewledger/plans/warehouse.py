@@ -9,8 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from brewledger.operators import billing, identity, journeys, lineage, marts, shop, staging, subscriptions, trials
-from brewledger.operators.joins import lookup
-from brewledger.plans.models import Models, computed, model
+from brewledger.plans.models import Models, model, written
 from brewledger.sources.raw import RAW_SCHEMAS, read_raw
 from brewledger.sources.scratch import broadcast_if_small
 
@@ -80,14 +79,14 @@ class Warehouse(Models):
         return self.with_owner(self.subscriptions)
 
     @model
-    def subscribers(self) -> DataFrame:
-        """People who ever subscribed, with their first subscription."""
-        return identity.first_subscriptions(self.owned_subscriptions)
+    def people(self) -> DataFrame:
+        """Sign-up records with their person and that person's first subscription."""
+        return identity.resolve_subscribers(self.customers, self.subscriptions, self.settings.email_aliases)
 
     @model
-    def people(self) -> DataFrame:
-        """Sign-up records with their person's first subscription, so that a fact needs only one lookup."""
-        return lookup(self.identity.select("customer_id", "customer_key"), self.subscribers, "customer_key")
+    def subscribers(self) -> DataFrame:
+        """One row per person who ever subscribed."""
+        return self.people.where("customer_id = customer_key AND first_subscription_date IS NOT NULL")
 
     @model
     def lineage(self) -> DataFrame:
@@ -107,12 +106,12 @@ class Warehouse(Models):
         horizon = subscriptions.horizon(self.subscriptions, self.subscription_events, self.payments, self.shipments)
         return subscriptions.observed_lifetimes(self.subscriptions, horizon)
 
-    @computed
+    @written
     def spells(self) -> DataFrame:
         """Stretches of months in which a subscription's state did not change."""
         return subscriptions.state_spells(self.lifetimes, self.subscription_events)
 
-    @computed
+    @written
     def billed_payments(self) -> DataFrame:
         """Payments with their tariff."""
         return billing.billed_payments(self.payments, self.spells)
@@ -169,7 +168,7 @@ class Warehouse(Models):
         """Baskets with their person."""
         return identity.with_person(self.baskets, self.identity, "order_id")
 
-    @computed
+    @written
     def shoppers(self) -> DataFrame:
         """Each person's shop history."""
         return shop.shoppers(self.owned_baskets)
@@ -207,7 +206,7 @@ class Warehouse(Models):
     def shop_lines(self) -> DataFrame:
         """One row per shop order and SKU."""
         orders = identity.with_person(self.shop_orders, self.identity, "order_id")
-        located = marts.with_city(orders, self.stores, "order_id")
+        located = marts.with_city(orders, self.stores, "order_id").hint("merge")
         return _as_mart("shop_lines", shop.sold_lines(self.shop_order_lines, located, self.lineage))
 
     @model

@@ -32,7 +32,13 @@ class Feed:
 
     def catch_up(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> None:
         """Hand each outstanding batch and its name to `apply`. After a stop, the last batch may come once more."""
-        writer = stream.writeStream.foreachBatch(lambda rows, number: apply(rows, str(number))).outputMode(mode)
+
+        def hand_over(rows: DataFrame, number: int) -> None:
+            # A stream's own session has adaptive execution off, and with it the splitting of skewed joins. A union
+            # belongs to the session of its first frame, so this brings the batch into the job's.
+            apply(stack([self.spark.range(1).limit(0).select(), rows]), str(number))
+
+        writer = stream.writeStream.foreachBatch(hand_over).outputMode(mode)
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
         try:
             query.awaitTermination()

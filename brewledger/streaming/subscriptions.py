@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brewledger.functions.columns import named
 from brewledger.operators import revenue, staging
 from brewledger.operators.frames import stack
-from brewledger.operators.identity import first_subscriptions, with_person
+from brewledger.operators.identity import earliest_subscription, with_person
 from brewledger.operators.joins import lookup
 from brewledger.operators.subscriptions import current_state
 from brewledger.operators.trials import with_trial_outcome
@@ -83,7 +83,8 @@ def stream_trial_conversions(
         earlier = known.select(
             "customer_key", *named(start_date="first_subscription_date", subscription_id="first_subscription_id")
         )
-        firsts = checkpointed(first_subscriptions(stack([earlier, arrivals.where(F.isnotnull("subscription_id"))])))
+        candidates = stack([earlier, arrivals.where(F.isnotnull("subscription_id"))]).groupBy("customer_key")
+        firsts = checkpointed(candidates.agg(earliest_subscription().alias("first")).select("customer_key", "first.*"))
         subscribers.merge(firsts, batch)
         trials.merge(arrivals.where(F.isnotnull("order_id")), batch)
         affected = lookup(trials.read(), people, "customer_key", how="left_semi")
