@@ -94,26 +94,29 @@ def apparent_cac(touches: DataFrame, subscribers: DataFrame, baseline: Period, c
     )
 
 
-def shared_code_inflation(window: DataFrame) -> DataFrame:
-    """Per code and creator, the cost that is booked more than once, also as a share of the influencer channel's."""
-    is_shared = F.col("creators_claiming") > 1
-    claims = (
-        window.where(F.isnotnull("influencer_code"))
-        .groupBy("influencer_code", "influencer_creator")
-        .agg(
-            *named(
-                touches=F.count("*"),
-                shared_touches=F.count_if(is_shared),
-                cost_eur=money_sum("cost_eur"),
-                weighted_cost_eur=money_sum("weighted_cost_eur"),
-                excess_eur=money_sum(F.when(is_shared, F.col("cost_eur") - F.col("weighted_cost_eur"))),
-            )
+def claim_totals(window: DataFrame) -> DataFrame:
+    """Touches and cost per influencer code and creator, and in a row of nulls for the touches without a code."""
+    is_shared, cost = F.col("creators_claiming") > 1, F.col("cost_eur")
+    return window.groupBy("influencer_code", "influencer_creator").agg(
+        *named(
+            touches=F.count("*"),
+            shared_touches=F.count_if(is_shared),
+            cost_eur=money_sum(cost),
+            weighted_cost_eur=money_sum("weighted_cost_eur"),
+            excess_eur=money_sum(F.when(is_shared, cost - F.col("weighted_cost_eur"))),
+            in_channel_eur=money_sum(F.when(F.col("channel") == INFLUENCER_CHANNEL, cost)),
         )
     )
-    channel = window.where(F.col("channel") == INFLUENCER_CHANNEL).agg(money_sum("cost_eur").alias("channel_eur"))
+
+
+def shared_code_inflation(claims: DataFrame) -> DataFrame:
+    """Per code and creator, the cost that is booked more than once, also as a share of the influencer channel's."""
+    channel = claims.agg(money_sum("in_channel_eur").alias("channel_eur"))
     creators = F.count("*").over(Window.partitionBy("influencer_code"))
-    return attach(claims, channel).select(
-        *claims.columns, *named(excess_pct=pct("excess_eur", "channel_eur"), code_creators=creators)
+    return (
+        attach(claims.where(F.isnotnull("influencer_code")), channel)
+        .withColumns({"excess_pct": pct("excess_eur", "channel_eur"), "code_creators": creators})
+        .drop("in_channel_eur", "channel_eur")
     )
 
 

@@ -31,9 +31,9 @@ def resolve_subscribers(customers: DataFrame, subscriptions: DataFrame, aliases:
     The subscription is handed on while the records are merged, so a fact finds both with a single lookup.
     """
     own_first = subscriptions.groupBy("customer_id").agg(earliest_subscription().alias("first"))
-    records = customers.select("customer_id", "signup_date", email_key("email_clean", aliases).alias("email_key"))
+    records = customers.withColumn("email_key", email_key("email_clean", aliases))
     people = _group_into_people(records.join(own_first, "customer_id", "left"), lowest=["first"])
-    return people.select("customer_id", "customer_key", "first.*")
+    return people.select("*", "first.*").drop("first")
 
 
 def identity_changes(known: DataFrame, delivery: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

@@ -111,7 +111,8 @@ def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEP
         mass, converted = np.zeros_like(passable), np.zeros(len(passable))
         mass[:, start] = 1
         for _ in range(steps):
-            mass = mass @ step
+            # Unlike `@`, this adds every row in the same order, so a channel without effect gets exactly none.
+            mass = np.einsum("ij,jk->ik", mass, step)
             converted += mass[:, conversion]
             mass *= passable
         scenarios = pd.DataFrame({"channel": [None, *channels], "removed_probability": converted})

@@ -25,7 +25,7 @@ def rfm_scores(
 
 def rfm_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile each shop segment and its overlap with subscribers and machine buyers."""
-    insights = Insights(spark, data_dir, settings, keep={"identity"})
+    insights = Insights(spark, data_dir, settings, keep={"people"})
     return rfm.segment_profiles(*insights.together("rfm_scores", "customer_profiles"))
 
 
@@ -41,4 +41,4 @@ def approx_rfm_cutpoints(spark: SparkSession, data_dir: str, settings: Settings
 
 def customer_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare people's whole lifetime revenue by the channel that first brought them."""
-    return rfm.customer_value(Warehouse(spark, data_dir, settings, keep={"identity"}).customer_profiles)
+    return rfm.customer_value(Warehouse(spark, data_dir, settings, keep={"people"}).customer_profiles)

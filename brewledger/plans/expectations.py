@@ -75,10 +75,10 @@ PERSON_CHECKS: list[Check] = [
 MODEL_CHECKS: list[Check] = [
     *[check for name, mart in MARTS.items() for check in key_checks(name, mart.key)],
     *PERSON_CHECKS,
-    *key_checks("identity", ("customer_id",)),
+    *key_checks("matched_records", ("customer_id",)),
     *key_checks("lineage", ("product_sku",)),
     *key_checks("prices", ("tier", "plan_at_month")),
-    *_filled("identity", "customer_key email_key match_rule"),
+    *_filled("matched_records", "customer_key email_key match_rule"),
     *_filled("lineage", "canonical_sku version_number was_relaunched"),
     *_filled("prices", "monthly_price_eur"),
     *_filled("subscription_months", "customer_key cohort_month age plan_at_month tier is_paused is_active_net"),
@@ -91,7 +91,7 @@ MODEL_CHECKS: list[Check] = [
     *_filled("machine_order_facts", "bundled_capsules_trial is_trial_conversion was_already_subscriber"),
     *_filled("attribution_facts", "channel touchpoint_at cost_eur weighted_cost_eur claim_weight attribution_status"),
     *_filled("customer_360", "first_signup_date record_count acquisition_channel lifetime_revenue_eur"),
-    *_points_to("customers", "identity.customer_key", "customer_360.customer_key"),
+    *_points_to("customers", "matched_records.customer_key", "customer_360.customer_key"),
     *_points_to(
         "subscriptions",
         "subscription_months.subscription_id",
@@ -108,7 +108,7 @@ MODEL_CHECKS: list[Check] = [
     ),
     *_points_to("shop_orders", "shop_lines.order_id"),
     *_points_to("stores", "subscription_dim.home_store_id"),
-    Accepted("identity", "match_rule", MATCH_RULES),
+    Accepted("matched_records", "match_rule", MATCH_RULES),
     Accepted("subscription_months", "plan_at_month", PLANS),
     Accepted("subscription_months", "tier", TIERS),
     Accepted("subscription_dim", "status", SUBSCRIPTION_STATUSES),

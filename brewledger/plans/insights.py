@@ -33,9 +33,9 @@ from brewledger.plans.warehouse import Warehouse
 # What to keep for jobs that take several results from one subject.
 FOR_COHORTS = frozenset({"channel_panel"})
 FOR_ATTRIBUTION = frozenset({"identified_touches"})
-FOR_SHOP = frozenset({"shop_order_lines"})
+FOR_SHOP = frozenset({"line_amounts"})
 FOR_ECONOMICS = FOR_COHORTS | FOR_ATTRIBUTION
-FOR_EVERYTHING = FOR_ECONOMICS | FOR_SHOP | {"identity"}
+FOR_EVERYTHING = FOR_ECONOMICS | FOR_SHOP | {"people"}
 
 CHANNEL = ["acquisition_channel"]
 

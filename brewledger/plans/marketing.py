@@ -10,7 +10,7 @@ from brewledger.plans.insights import FOR_ATTRIBUTION, Insights
 from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
-from brewledger.sources.scratch import stored
+from brewledger.sources.scratch import checkpointed, stored
 
 
 def touch_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +45,8 @@ def censor_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def shared_code_inflation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the cost that is counted twice when several creators claim one influencer code."""
-    return attribution.shared_code_inflation(Insights(spark, data_dir, settings).censor_window)
+    claims = attribution.claim_totals(Insights(spark, data_dir, settings).censor_window)
+    return attribution.shared_code_inflation(checkpointed(claims))
 
 
 def journey_paths(
@@ -59,7 +60,7 @@ def journey_paths(
 
 def heuristic_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Share conversions among channels by first touch, by last touch and in equal parts."""
-    return attribution.heuristic_credit(attribution.channel_totals(Insights(spark, data_dir, settings).censor_window))
+    return attribution.heuristic_credit(Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION).channel_totals)
 
 
 def markov_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

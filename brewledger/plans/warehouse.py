@@ -23,6 +23,7 @@ SERVED_BY_MART = {
     "customer_360": ("customer_profiles",),
 }
 
+IDENTITY_COLUMNS = "customer_id customer_key first_signup_date record_count acquisition_channel home_store_id".split()
 PANEL_COLUMNS_FOR_ANALYSES = """subscription_id month_start cohort_month age acquisition_channel had_welcome_discount
     gifted is_active_eom is_paused is_active_net contracted_mrr_eur paused_mrr_eur collected_eur payments_collected
     recognized_eur""".split()
@@ -65,14 +66,21 @@ class Warehouse(Models):
         self.use({name: table for mart, table in finished.items() for name in (mart, *SERVED_BY_MART.get(mart, ()))})
         if "shop_lines" in finished:
             self.use(dict.fromkeys(["baskets", "owned_baskets"], shop.baskets_of_mart(finished["shop_lines"])))
+        if "customer_360" in finished:
+            self.use({"subscribers": finished["customer_360"].where("subscription_count > 0")})
 
     # People and products
 
     @model
-    def identity(self) -> DataFrame:
-        """Sign-up records with their person."""
+    def matched_records(self) -> DataFrame:
+        """Sign-up records with their person, and with how they were matched."""
         return identity.resolve_identity(self.customers, self.settings.email_aliases)
 
+    @model
+    def identity(self) -> DataFrame:
+        """What facts need to know of a sign-up record."""
+        return self._kept_or("people", lambda: self.matched_records.select(*IDENTITY_COLUMNS))
+
     @model
     def owned_subscriptions(self) -> DataFrame:
         """Subscriptions with their person."""
@@ -80,8 +88,9 @@ class Warehouse(Models):
 
     @model
     def people(self) -> DataFrame:
-        """Sign-up records with their person and that person's first subscription."""
-        return identity.resolve_subscribers(self.customers, self.subscriptions, self.settings.email_aliases)
+        """The identity with the person's first subscription. When kept, it serves as the identity too."""
+        people = identity.resolve_subscribers(self.customers, self.subscriptions, self.settings.email_aliases)
+        return people.select(*IDENTITY_COLUMNS, "first_subscription_date", "first_subscription_id")
 
     @model
     def subscribers(self) -> DataFrame:
@@ -124,22 +133,22 @@ class Warehouse(Models):
     @model
     def spine(self) -> DataFrame:
         """Subscription months, knowing only of starts and cancellations."""
-        return self._kept_panel_or(lambda: subscriptions.month_spine(self.lifetimes))
+        return self._kept_or("channel_panel", lambda: subscriptions.month_spine(self.lifetimes))
 
     @model
     def channel_spine(self) -> DataFrame:
         """The spine with the acquisition channel."""
-        return self._kept_panel_or(lambda: subscriptions.month_spine(self.with_owner(self.lifetimes)))
+        return self._kept_or("channel_panel", lambda: subscriptions.month_spine(self.with_owner(self.lifetimes)))
 
     @model
     def state(self) -> DataFrame:
         """Subscription months with plan, pauses and events."""
-        return self._kept_panel_or(lambda: subscriptions.monthly_state(self.spells))
+        return self._kept_or("channel_panel", lambda: subscriptions.monthly_state(self.spells))
 
     @model
     def panel(self) -> DataFrame:
         """Subscription months with state and revenue."""
-        return self._kept_panel_or(lambda: self._with_revenue(self.spells))
+        return self._kept_or("channel_panel", lambda: self._with_revenue(self.spells))
 
     @model
     def channel_panel(self) -> DataFrame:
@@ -153,15 +162,20 @@ class Warehouse(Models):
 
     # Shop, machines and marketing
 
+    @model
+    def line_amounts(self) -> DataFrame:
+        """What the analyses need to know of a consolidated order line."""
+        return self.shop_order_lines.select("order_id", "product_sku", "quantity", "line_amount_eur")
+
     @model
     def sold_lines(self) -> DataFrame:
         """Shop lines of known orders and products."""
-        return shop.sold_lines(self.shop_order_lines, self.shop_orders, self.lineage)
+        return shop.sold_lines(self.line_amounts, self.shop_orders, self.lineage)
 
     @model
     def baskets(self) -> DataFrame:
         """Shop orders with their totals."""
-        return shop.baskets(self.shop_order_lines, self.shop_orders, self.lineage)
+        return shop.baskets(self.line_amounts, self.shop_orders, self.lineage)
 
     @model
     def owned_baskets(self) -> DataFrame:
@@ -186,14 +200,15 @@ class Warehouse(Models):
     @model
     def customer_profiles(self) -> DataFrame:
         """Each person's history across subscriptions, machines and the shop."""
-        months, shoppers = self.together("subscription_months", "shoppers")
-        return marts.customer_profiles(self.identity, self.owned_subscriptions, months, self.machine_trials, shoppers)
+        histories = self.together("owned_subscriptions", "subscription_months", "machine_trials", "shoppers")
+        return marts.customer_profiles(self.identity, *histories)
 
     # Marts
 
     @model
     def subscription_months(self) -> DataFrame:
         """One row per subscription and month."""
+        self.together("identity", "prices")
         panel = self._with_revenue(self.with_owner(self.spells))
         return _as_mart("subscription_months", marts.with_shipment_totals(panel, self.shipments))
 
@@ -235,8 +250,9 @@ class Warehouse(Models):
     def _with_revenue(self, spells: DataFrame) -> DataFrame:
         return billing.with_revenue(subscriptions.monthly_state(spells), self.billed_payments, self.prices)
 
-    def _kept_panel_or(self, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.channel_panel if "channel_panel" in self.keep else build()
+    def _kept_or(self, wider: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A wider model with the same rows, if the job writes that down anyway."""
+        return getattr(self, wider) if wider in self.keep else build()
 
 
 def _as_mart(name: str, rows: DataFrame) -> DataFrame:
