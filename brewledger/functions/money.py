@@ -1,7 +1,7 @@
 """Decimal-exact arithmetic on amounts that are stored as doubles.
 
 An amount is turned into a whole number of *units*, billionths of a euro, before it is added or rounded. Whole
-numbers add up the same in any order, and 1.005 rounds to 1.01 as it does on paper. The units are held in doubles:
+numbers add up the same in any order, and 1.005 becomes 1.01 as it does on paper. The units are held in doubles:
 unlike wide decimals those stay primitive inside aggregations, and unlike longs they cannot overflow. A total of
 cent amounts is exact up to about a billion euros and has ordinary double precision beyond.
 """

@@ -15,6 +15,7 @@ from brewledger.operators.journeys import is_orphan
 from brewledger.operators.series import share_of
 
 HEURISTIC_MODELS = ("first_touch", "last_touch", "linear")
+MARKOV_MODEL = "markov"
 INFLUENCER_CHANNEL = "influencer_code"
 REACH_PERIODS = ("month", "quarter", "year")
 
@@ -208,9 +209,16 @@ def cac_by_channel(credit: DataFrame, totals: DataFrame, outcomes: DataFrame) ->
     )
 
 
+def credit_by_model(attribution: DataFrame) -> DataFrame:
+    """Each channel's credit under the four models side by side, and the points by which they disagree."""
+    credit = attribution.groupBy("channel", "credit_spread_pp").pivot("model", [*HEURISTIC_MODELS, MARKOV_MODEL])
+    return credit.max("credit_pct").withColumn("first_last_gap_pp", F.abs(F.col("first_touch") - F.col("last_touch")))
+
+
 def markov_cac(attribution: DataFrame) -> DataFrame:
     """Conversions and acquisition cost per channel under the Markov model, on which decisions are based."""
-    return attribution.where(F.col("model") == "markov").select("channel", "conversions", "cac_eur", "cac_loaded_eur")
+    by_removal = attribution.where(F.col("model") == MARKOV_MODEL)
+    return by_removal.select("channel", "conversions", "cac_eur", "cac_loaded_eur")
 
 
 def attribution_gap(totals: DataFrame, attribution: DataFrame) -> DataFrame:

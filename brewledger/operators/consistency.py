@@ -1,74 +1,84 @@
-"""Business rules about order in time and completeness, which tests of single columns cannot see."""
+"""Business rules about order in time and completeness, which tests of single columns cannot see.
 
-from collections.abc import Mapping
+A record passes when its parent is unknown or sets no limit. The tables that answer to the same parent are stacked
+first, so each parent is joined once.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewledger.functions.columns import ColumnOrName, named
+from brewledger.functions.columns import named
 from brewledger.operators.frames import stack
 from brewledger.operators.joins import lookup
-from brewledger.operators.staging import order_line_id
-
-
-def consistency_violations(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule and record that breaks it, with the number of days by which it is off.
-
-    A record passes when its parent is unknown or sets no limit. The tables that answer to the same parent are
-    stacked first, so each parent is joined once.
-    """
-    orders, lines = staged["shop_orders"], staged["shop_order_lines"]
-    tables = {**staged, "shop_order_lines": lines.join(orders.select("order_id", "order_date"), "order_id")}
-
-    def records(table: str, record_id: ColumnOrName, parent_id: str, day: str) -> DataFrame:
-        return tables[table].select(*named(table_name=F.lit(table), record_id=record_id, parent_id=parent_id, day=day))
-
-    def offenders(rule: Column, dated: list[DataFrame], parent: str, key: str, days_off: Column) -> DataFrame:
-        judged = lookup(stack(dated), tables[parent].withColumnRenamed(key, "parent_id"), "parent_id", how="inner")
-        return judged.where(days_off > 0).select(
-            rule.alias("rule_name"), "table_name", "record_id", days_off.alias("days_off")
-        )
-
-    after_cancellation = offenders(
-        F.lit("after_cancellation"),
-        [
-            records("subscription_events", "event_id", "subscription_id", "event_date"),
-            records("payments", "payment_id", "subscription_id", "payment_date"),
-            records("shipments", "shipment_id", "subscription_id", "ship_date"),
-        ],
-        parent="subscriptions",
-        key="subscription_id",
-        days_off=F.datediff("day", "cancel_date"),
-    )
-    outside_catalog_life = offenders(
-        F.lit("outside_catalog_life"),
-        [
-            records("shop_order_lines", order_line_id(), "product_sku", "order_date"),
-            records("shipments", "shipment_id", "capsule_sku", "ship_date"),
-        ],
-        parent="products",
-        key="product_sku",
-        days_off=F.greatest(F.datediff("launch_date", "day"), F.datediff("day", "discontinue_date")),
-    )
-    before_store_opening = offenders(
-        F.lit("before_store_opening"),
-        [records(table, "order_id", "store_id", "order_date") for table in ("shop_orders", "machine_orders")],
-        parent="stores",
-        key="store_id",
-        days_off=F.datediff("opening_date", "day"),
-    )
-    is_touch, days_after_signup = F.col("table_name") == "marketing_touchpoints", F.datediff("day", "signup_date")
-    wrong_side_of_signup = offenders(
+from brewledger.operators.quality import Tables
+
+# The id and the day of each staged table's records.
+RECORDS = {
+    "subscriptions": ("subscription_id", "start_date"),
+    "subscription_events": ("event_id", "event_date"),
+    "payments": ("payment_id", "payment_date"),
+    "shipments": ("shipment_id", "ship_date"),
+    "shop_orders": ("order_id", "order_date"),
+    "shop_order_lines": ("order_line_id", "order_date"),
+    "machine_orders": ("order_id", "order_date"),
+    "marketing_touchpoints": ("touchpoint_id", "touchpoint_date"),
+}
+
+
+def consistency_violations(staged: Tables) -> DataFrame:
+    """One row per rule and record that breaks it, with the number of days by which it is off."""
+    rules = (after_cancellation, outside_catalog_life, before_store_opening, wrong_side_of_signup, empty_orders)
+    return stack(rule(staged) for rule in rules)
+
+
+def after_cancellation(staged: Tables) -> DataFrame:
+    """Events, payments and shipments later than their subscription's cancellation."""
+    children = {name: staged[name] for name in ("subscription_events", "payments", "shipments")}
+    records = _with_parent(children, staged["subscriptions"], "subscription_id")
+    return _off_by(records, F.lit("after_cancellation"), F.datediff("day", "cancel_date"))
+
+
+def outside_catalog_life(staged: Tables) -> DataFrame:
+    """Order lines and shipments before their SKU was launched or after it was discontinued."""
+    children = {
+        "shop_order_lines": staged["shop_order_lines"].join(staged["shop_orders"], "order_id"),
+        "shipments": staged["shipments"].withColumnRenamed("capsule_sku", "product_sku"),
+    }
+    days = F.greatest(F.datediff("launch_date", "day"), F.datediff("day", "discontinue_date"))
+    return _off_by(_with_parent(children, staged["products"], "product_sku"), F.lit("outside_catalog_life"), days)
+
+
+def before_store_opening(staged: Tables) -> DataFrame:
+    """Shop and machine orders earlier than their store's opening."""
+    children = {name: staged[name] for name in ("shop_orders", "machine_orders")}
+    records = _with_parent(children, staged["stores"], "store_id")
+    return _off_by(records, F.lit("before_store_opening"), F.datediff("opening_date", "day"))
+
+
+def wrong_side_of_signup(staged: Tables) -> DataFrame:
+    """Touches later, and subscriptions earlier, than the sign-up of their own customer record."""
+    children = {name: staged[name] for name in ("marketing_touchpoints", "subscriptions")}
+    is_touch, days_after = F.col("table_name") == "marketing_touchpoints", F.datediff("day", "signup_date")
+    return _off_by(
+        _with_parent(children, staged["customers"], "customer_id"),
         F.when(is_touch, "touch_after_signup").otherwise("subscription_before_signup"),
-        [
-            records("marketing_touchpoints", "touchpoint_id", "customer_id", "touchpoint_date"),
-            records("subscriptions", "subscription_id", "customer_id", "start_date"),
-        ],
-        parent="customers",
-        key="customer_id",
-        days_off=F.when(is_touch, days_after_signup).otherwise(-days_after_signup),
+        F.when(is_touch, days_after).otherwise(-days_after),
     )
-    empty_orders = orders.join(lines.select("order_id"), "order_id", "left_anti").select(
-        *named(rule_name=F.lit("empty_order"), table_name=F.lit("shop_orders"), record_id="order_id")
-    )
-    return stack([after_cancellation, outside_catalog_life, before_store_opening, wrong_side_of_signup, empty_orders])
+
+
+def empty_orders(staged: Tables) -> DataFrame:
+    """Shop orders without any line."""
+    empty = staged["shop_orders"].join(staged["shop_order_lines"], "order_id", "left_anti")
+    return empty.select(*named(rule_name=F.lit("empty_order"), table_name=F.lit("shop_orders"), record_id="order_id"))
+
+
+def _with_parent(children: Tables, parent: DataFrame, key: str) -> DataFrame:
+    def dated(name: str) -> DataFrame:
+        record_id, day = RECORDS[name]
+        return children[name].select(key, *named(table_name=F.lit(name), record_id=record_id, day=day))
+
+    return lookup(stack(map(dated, children)), parent, key, how="inner")
+
+
+def _off_by(records: DataFrame, rule: Column, days: Column) -> DataFrame:
+    return records.where(days > 0).select(rule.alias("rule_name"), "table_name", "record_id", days.alias("days_off"))

@@ -17,14 +17,17 @@ from brewledger.operators.series import among_last
 
 cloudpickle.register_pickle_by_value(loess)
 
+STL_WINDOW = 7
+STL_DEGREE = 0
+
 
 def stl(
     series: DataFrame,
     by: Sequence[str],
     time: str,
     period: int = 12,
-    seasonal_window: int = 7,
-    seasonal_degree: int = 0,
+    seasonal_window: int = STL_WINDOW,
+    seasonal_degree: int = STL_DEGREE,
     robust: bool = True,
 ) -> DataFrame:
     """Split the `observed` values of gap-free series into `trend`, `seasonal` and `residual`.
@@ -44,8 +47,13 @@ def mstl(
     seasonal_degree: int = 1,
     robust: bool = True,
 ) -> DataFrame:
-    """Like `stl`, with a `seasonal_<period>` for each period. One that a series does not cover twice is null."""
-    windows = {period: 11 + 4 * place for place, period in enumerate(sorted(set(periods)))}
+    """Like `stl`, with a `seasonal_<period>` for each period.
+
+    The season of a period that a series does not cover twice is null. If only one is left, it is fitted as by `stl`.
+    """
+    windows = {period: STL_WINDOW + 4 * place for place, period in enumerate(sorted(set(periods)), start=1)}
+    if len(windows) == 1:
+        windows, seasonal_degree = dict.fromkeys(windows, STL_WINDOW), STL_DEGREE
     return _decompose(series, by, time, windows, seasonal_degree, robust)
 
 
@@ -137,6 +145,16 @@ def _decompose(
 def _batch_fitter(windows: dict[int, int], degree: int, robust: bool) -> Callable[[str], Column]:
     names = ["trend", *(f"seasonal_{period}" for period in windows)]
 
+    def components(observed: np.ndarray) -> dict[str, np.ndarray]:
+        usable = {period: window for period, window in windows.items() if observed.shape[1] >= 2 * period}
+        if not usable:
+            return {}
+        if len(usable) == 1 < len(windows):
+            trend, seasons = loess.decompose(observed, dict.fromkeys(usable, STL_WINDOW), STL_DEGREE, robust)
+        else:
+            trend, seasons = loess.decompose(observed, usable, degree, robust)
+        return {"trend": trend} | {f"seasonal_{period}": season for period, season in seasons.items()}
+
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in names))
     def fit(batch: pd.Series) -> pd.DataFrame:
         rows_by_length = defaultdict(list)
@@ -145,12 +163,10 @@ def _batch_fitter(windows: dict[int, int], degree: int, robust: bool) -> Callabl
                 rows_by_length[len(values)].append(row)
         # A component that is left empty is padded with nulls when the arrays are zipped.
         columns = {name: [np.empty(0)] * len(batch) for name in names}
-        for length, rows in rows_by_length.items():
-            if usable := {period: window for period, window in windows.items() if length >= 2 * period}:
-                trend, seasons = loess.decompose(np.stack(batch.iloc[rows].tolist()), usable, degree, robust)
-                for name, matrix in [("trend", trend), *((f"seasonal_{p}", season) for p, season in seasons.items())]:
-                    for row, values in zip(rows, matrix):
-                        columns[name][row] = values
+        for rows in rows_by_length.values():
+            for name, matrix in components(np.stack(batch.iloc[rows].tolist())).items():
+                for row, values in zip(rows, matrix):
+                    columns[name][row] = values
         return pd.DataFrame(columns)
 
     return fit

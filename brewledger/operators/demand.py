@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brewledger.functions.columns import named
 from brewledger.functions.dates import Period, month_of
 from brewledger.functions.money import money_sum
-from brewledger.functions.numeric import pct
+from brewledger.functions.numeric import change_pct, pct
 from brewledger.operators.frames import spread, stack
 from brewledger.operators.lineage import is_capsule
 from brewledger.operators.series import regular_series
@@ -102,6 +102,13 @@ def monthly_demand(imputed: DataFrame, seasonal_prefix: str) -> DataFrame:
     )
 
 
+def stockout_months(monthly: DataFrame, min_correction_pct: float = 0.05) -> DataFrame:
+    """The months in which correcting for stockouts raises total demand noticeably."""
+    totals = monthly.groupBy("month_start").agg(*named(units_observed=F.sum("units_observed"), units=F.sum("units")))
+    corrections = totals.withColumn("correction_pct", change_pct("units", "units_observed"))
+    return corrections.where(F.col("correction_pct") > min_correction_pct)
+
+
 def outlet_demand(sold_lines: DataFrame, min_months: int = 24) -> DataFrame:
     """Monthly units per outlet and flavour, from first to last sale, for series with sales in `min_months` months.
 

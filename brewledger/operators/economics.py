@@ -11,6 +11,7 @@ from brewledger.functions.money import money_sum
 from brewledger.functions.numeric import change_pct, pct
 from brewledger.operators.attribution import markov_cac
 from brewledger.operators.frames import attach
+from brewledger.operators.ranking import average_rank
 
 TARGET_RATIO = 3
 SCALE_RATIO = 30
@@ -35,7 +36,8 @@ def cac_ltv(attribution: DataFrame, value: DataFrame) -> DataFrame:
     that costs nothing keeps its value and volume but gets no ratio.
     """
     lifetime = ["subscription_count", "arpu_eur", "expected_months", "ltv_projected_eur", "ltv_mature_eur"]
-    channels = markov_cac(attribution).join(value.withColumnRenamed("acquisition_channel", "channel"), "channel", "full")
+    worth = value.withColumnRenamed("acquisition_channel", "channel")
+    channels = markov_cac(attribution).join(worth, "channel", "full")
     is_priced = is_true(F.col("cac_loaded_eur") > 0)
     cac, ltv = F.when(is_priced, F.col("cac_loaded_eur")), F.col("ltv_projected_eur")
     ratio = F.try_divide(ltv, cac)
@@ -92,10 +94,8 @@ def scenario_table(channels: DataFrame, margins_pct: Sequence[int] = GROSS_MARGI
     ratios |= {f"margin_{margin}": ratios[MAIN_METHOD] * margin / 100 for margin in margins_pct}
     scenarios = channels.where("is_priced").select("channel", *named(**ratios))
     is_method, ratio = F.col("scenario_id").isin(*METHODS), F.col("ratio")
-    best_first = Window.partitionBy("scenario_id").orderBy(F.desc_nulls_last("ratio"))
-    average_rank = (F.rank().over(best_first) + F.count("*").over(best_first)) / 2
     ranked = scenarios.unpivot("channel", list(ratios), "scenario_id", "ratio").withColumn(
-        "ratio_rank", F.when(is_method & ratio.isNotNull(), F.floor(average_rank).cast("int"))
+        "ratio_rank", F.when(is_method, average_rank("ratio", Window.partitionBy("scenario_id")))
     )
     group = Window.partitionBy("channel", is_method)
     rank_changes = is_true(F.max("ratio_rank").over(group) > F.min("ratio_rank").over(group))

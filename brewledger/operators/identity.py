@@ -22,7 +22,8 @@ def resolve_identity(customers: DataFrame, aliases: Mapping[str, str]) -> DataFr
         .when(F.col("email_clean") == F.col("email_key"), "exact_match")
         .otherwise("normalized_match")
     )
-    return records.withColumn("match_rule", rule)
+    flags = {"is_duplicate_identity": F.col("record_count") > 1, "is_secondary_record": F.col("record_rank") > 1}
+    return records.withColumns({"match_rule": rule, **flags})
 
 
 def resolve_subscribers(customers: DataFrame, subscriptions: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
@@ -73,8 +74,10 @@ def _group_into_people(records: DataFrame, lowest: Sequence[str] = ()) -> DataFr
     One address, such as a till's, may be on a large share of the records. They are therefore ranked within their
     sign-up day, and only one summary row per day is brought together for the person.
     """
-    day = ["email_key", "signup_date"]
-    so_far = Window.partitionBy("email_key").orderBy("signup_date")
+    # Joining on a key that cannot be null keeps Spark from working it out a second time to filter on it.
+    records = records.withColumn("inbox", F.coalesce("email_key", F.lit("")))
+    day = ["inbox", "signup_date"]
+    so_far = Window.partitionBy("inbox").orderBy("signup_date")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared_days = (
         records.groupBy(*day)
@@ -99,5 +102,5 @@ def _group_into_people(records: DataFrame, lowest: Sequence[str] = ()) -> DataFr
         "record_rank": F.coalesce(F.col("earlier_records") + rank_in_day, F.lit(1)),
         **{name: F.least(name, f"person_{name}") for name in lowest},
     }
-    helpers = ["earlier_records", *(f"person_{name}" for name in lowest)]
+    helpers = ["inbox", "earlier_records", *(f"person_{name}" for name in lowest)]
     return records.join(shared_days, day, "left").withColumns(person).drop(*helpers)

@@ -132,7 +132,7 @@ def rfm_clusters(scores: DataFrame, clusters: int = 8, seed: int = 1) -> DataFra
     logs = {name: F.log1p(F.greatest(measure, F.lit(0))) for name, measure in STANDARDISED.items()}
     moments = scores.agg(
         *[F.avg(value).alias(f"{name}_mean") for name, value in logs.items()],
-        *[F.when(F.max(value) > F.min(value), F.stddev_samp(value)).alias(f"{name}_sd") for name, value in logs.items()],
+        *[F.nullifzero(F.stddev_samp(value)).alias(f"{name}_sd") for name, value in logs.items()],
     )
     standardised = [
         F.zeroifnull((value - F.col(f"{name}_mean")) / F.col(f"{name}_sd")).alias(name) for name, value in logs.items()

@@ -1,8 +1,8 @@
-"""Exact order statistics without sorting a whole population in one task."""
+"""Ranks: for the few rows of a report, and for populations too large to sort in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
@@ -10,6 +10,13 @@ from brewledger.functions.columns import named
 BANDS_PER_E_FOLD = 256
 
 
+def average_rank(value: str, among: WindowSpec) -> Column:
+    """A report row's rank, highest first. Ties take their average rank, rounded down, and a null has none."""
+    best_first = among.orderBy(F.desc_nulls_last(value))
+    rank = (F.rank().over(best_first) + F.count("*").over(best_first)) / 2
+    return F.when(F.isnotnull(value), F.floor(rank).cast("int"))
+
+
 def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct `value`, with how many rows are `equal` to it, `below` it, and in `total`.
 
@@ -37,3 +44,14 @@ def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFram
     return within_band.join(offsets, [*by, "_band"]).select(
         *by, value, "equal", (F.col("below") + F.col("_offset")).alias("below"), "total"
     )
+
+
+def quantile_of_positions(value: str, share: float) -> Column:
+    """Aggregate over `value_positions`: the exact quantile, interpolated between the two rows around it."""
+    place = (F.col("total") - 1) * share
+
+    def value_at(row: Column) -> Column:
+        return F.max(F.when(F.col("below") <= row, F.col(value)))
+
+    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
+    return lower + (upper - lower) * F.max(place % 1)

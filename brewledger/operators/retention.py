@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from brewledger.functions.columns import is_true, named, whole_report
 from brewledger.functions.dates import months_apart
 from brewledger.functions.money import money_mean, money_sum
-from brewledger.functions.numeric import clip, pct
+from brewledger.functions.numeric import change_pct, clip, pct
 from brewledger.operators.frames import attach
+from brewledger.operators.ranking import average_rank
+from brewledger.operators.series import among_last
 
 CHANNEL_MIN_COHORT = 10
 POOLED_MIN_COHORT = 30
@@ -148,15 +150,32 @@ def lifetime_value(panel: DataFrame, projection: DataFrame, by: Sequence[str], m
     )
 
 
+def ltv_ranking(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Groups ranked by projected and by mature lifetime value. Where the two agree, the projection is not the cause."""
+    highest, lowest = (extreme("ltv_projected_eur").over(whole_report()) for extreme in (F.max, F.min))
+    return values.select(
+        *by,
+        "ltv_projected_eur",
+        "ltv_mature_eur",
+        *named(
+            projected_rank=average_rank("ltv_projected_eur", whole_report()),
+            mature_rank=average_rank("ltv_mature_eur", whole_report()),
+            spread_pct=change_pct(highest, lowest),
+        ),
+    )
+
+
 def retention_at(age: int) -> Column:
     """Aggregate: a curve's retention at one age."""
     return F.max(F.when(F.col("age") == age, F.col("retention")))
 
 
-def survival_outlook(panel: DataFrame, cutoff: date, months_ahead: int = 6, recency_halflife: float = 12) -> DataFrame:
-    """Each subscription active in the `cutoff` month with its chance of lasting, from what was known by then."""
-    known = panel.where(F.col("month_start") <= cutoff)
-    curve = retention_curve(cohort_counts(known), recency_halflife=recency_halflife).agg(
+def with_survival(rows: DataFrame, curve: DataFrame, months_ahead: int) -> DataFrame:
+    """Add one curve's retention at each row's `age` and `months_ahead` later, and the chance of getting there.
+
+    Beyond its last age the curve decays at its tail hazard. Without a curve there are no rows.
+    """
+    packed = curve.agg(
         *named(
             curve=F.sort_array(F.collect_list(F.struct("age", "retention")))["retention"],
             last_age=F.max("age"),
@@ -167,16 +186,41 @@ def survival_outlook(panel: DataFrame, cutoff: date, months_ahead: int = 6, rece
     def surviving(age: Column) -> Column:
         observed_age = F.least(age, "last_age")
         decayed = F.get("curve", observed_age) * F.pow(1 - F.col("tail_hazard"), age - observed_age)
-        return F.greatest(decayed, F.lit(RETENTION_FLOOR))
+        return F.when(age <= 0, 1.0).otherwise(F.greatest(decayed, F.lit(RETENTION_FLOOR)))
 
     now, ahead = surviving(F.col("age")), surviving(F.col("age") + months_ahead)
+    scored = attach(rows, packed).where(F.isnotnull("last_age"))
+    return scored.select(*rows.columns, *named(retention_now=now, retention_ahead=ahead, survival_ratio=ahead / now))
+
+
+def survival_outlook(panel: DataFrame, cutoff: date, months_ahead: int = 6, recency_halflife: float = 12) -> DataFrame:
+    """Each subscription active in the `cutoff` month with its chance of lasting, from what was known by then."""
+    known = panel.where(F.col("month_start") <= cutoff)
+    curve = retention_curve(cohort_counts(known), recency_halflife=recency_halflife)
     active = known.where((F.col("month_start") == cutoff.replace(day=1)) & F.col("is_active_eom"))
-    scored = attach(active, curve).where(F.isnotnull("last_age"))
-    return scored.select(
-        "subscription_id", "age", *named(retention_now=now, retention_ahead=ahead, survival_ratio=ahead / now)
+    return with_survival(active.select("subscription_id", "age"), curve, months_ahead)
+
+
+def retention_spread(curves: DataFrame, group: str) -> DataFrame:
+    """Per age, the groups that retain best and worst, the smallest name on a tie, and the points between them."""
+    retention = F.col("retention")
+    return curves.groupBy("age").agg(
+        *named(
+            curve_count=F.count("*"),
+            best=F.min_by(group, F.struct(-retention, group)),
+            worst=F.min_by(group, F.struct(retention, group)),
+            spread_pp=(F.max(retention) - F.min(retention)) * 100,
+        )
     )
 
 
+def retention_tail(curve: DataFrame, by: Sequence[str] = (), ages: int = 14) -> DataFrame:
+    """A curve's last ages with the cohorts behind each and its step from the one before, to see where it fails."""
+    step = F.col("retention") - F.lag("retention").over(Window.partitionBy(*by).orderBy("age"))
+    marked = curve.withColumns({"change_pp": step * 100, "is_late": among_last(ages, by, "age")})
+    return marked.where("is_late").select(*by, "age", "cohort_count", "retention", "change_pp", "tail_hazard")
+
+
 def compare_retention(state: DataFrame) -> DataFrame:
     """Four pairs of curves, `a` against `b`: pauses, gifts, the welcome discount and machine trials.
 

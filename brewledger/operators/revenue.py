@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import mapped, named, whole_report
-from brewledger.functions.dates import Period, month_of
+from brewledger.functions.dates import Period, month_of, months_apart
 from brewledger.functions.money import UNITS_PER_EURO, money_sum, to_units
 from brewledger.functions.numeric import pct
 from brewledger.operators.frames import stack
@@ -48,6 +48,31 @@ def payment_gap(measures: DataFrame) -> DataFrame:
     )
 
 
+def payment_gap_context(gap: DataFrame, reach_months: int = 2) -> DataFrame:
+    """One row that sets the gap month against its neighbours, where cash per subscriber should be the same.
+
+    It also shows why payments per subscriber would be a poor signal: they dip every February, which is merely short.
+    """
+    is_gap, is_february = F.col("is_payment_gap_month"), F.month("month_start") == 2
+    months = gap.withColumn("gap_month", F.max(F.when(is_gap, F.col("month_start"))).over(whole_report()))
+    is_near = F.abs(months_apart("month_start", "gap_month")) <= reach_months
+
+    def mean(column: str, rows: Column) -> Column:
+        return F.avg(F.when(rows, F.col(column)))
+
+    return months.agg(
+        *named(
+            gap_month=F.max("gap_month"),
+            drop_pct=mean("drop_pct", is_gap),
+            collected_per_active=mean("collected_per_active", is_gap),
+            neighbors_collected_per_active=mean("collected_per_active", is_near & ~is_gap),
+            nearby_mrr_per_active=mean("mrr_per_active", is_near),
+            february_payments_per_active=mean("payments_per_active", is_february),
+            other_payments_per_active=mean("payments_per_active", ~is_february),
+        )
+    )
+
+
 def daily_shop_sales(baskets: DataFrame) -> DataFrame:
     """Shop sales per day and sales channel, counted at line grain and at order grain."""
     return baskets.groupBy("order_date", "channel").agg(

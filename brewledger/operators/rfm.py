@@ -11,7 +11,7 @@ from brewledger.functions.columns import named, whole_report
 from brewledger.functions.money import money_mean, money_sum
 from brewledger.functions.numeric import change_pct, pct
 from brewledger.operators.frames import attach, labels
-from brewledger.operators.ranking import value_positions
+from brewledger.operators.ranking import quantile_of_positions, value_positions
 from brewledger.operators.series import share_of
 
 MEASURES = ("recency_days", "order_count", "spend_eur")
@@ -36,18 +36,26 @@ def rfm_metrics(shoppers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def rfm_summary(metrics: DataFrame) -> DataFrame:
+    """Each measure's mean, standard deviation, extremes and exact quartiles."""
+    values = _long_form(metrics)
+    moments = values.groupBy("measure").agg(*named(people=F.count("*"), mean=F.avg("value"), sd=F.stddev_samp("value")))
+    shares = {"lowest": 0.0, "p25": 0.25, "median": 0.5, "p75": 0.75, "highest": 1.0}
+    quantiles = [quantile_of_positions("value", share).alias(name) for name, share in shares.items()]
+    return moments.join(value_positions(values, ["measure"], "value").groupBy("measure").agg(*quantiles), "measure")
+
+
 def score_bands(metrics: DataFrame) -> DataFrame:
     """Per measure and score, its people and their lowest and highest value.
 
     A value's fifth follows from its average rank, so equal values always score alike and fifths may be uneven.
     Recency is scored in reverse, the most recent highest.
     """
-    values = metrics.unpivot([], list(MEASURES), "measure", "value")
     twice_rank, twice_total = F.col("below") * 2 + F.col("equal") + 1, F.col("total") * 2
     fifth = F.call_function("div", twice_rank * TOP_SCORE + twice_total - 1, twice_total).cast("int")
     score = F.when(F.col("measure") == "recency_days", TOP_SCORE + 1 - fifth).otherwise(fifth)
     return (
-        value_positions(values, ["measure"], "value")
+        value_positions(_long_form(metrics), ["measure"], "value")
         .groupBy("measure", score.alias("score"))
         .agg(*named(people=F.sum("equal"), lowest=F.min("value"), highest=F.max("value")))
     )
@@ -143,5 +151,9 @@ def approx_cutpoints(
     )
 
 
+def _long_form(metrics: DataFrame) -> DataFrame:
+    return metrics.unpivot([], list(MEASURES), "measure", "value")
+
+
 def _share_with(condition: Column) -> Column:
     return pct(F.count_if(condition), F.count("*"))

@@ -110,11 +110,6 @@ def clean_machine_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def order_line_id() -> Column:
-    """The id of an order's line for one SKU."""
-    return F.concat("order_id", F.lit("::"), "product_sku")
-
-
 def consolidate_lines(raw: DataFrame) -> DataFrame:
     """One line per order and SKU at its weighted price. A line scanned twice was sold twice, and voids subtract."""
     worth = F.col("quantity") * to_units("unit_price")
@@ -124,7 +119,7 @@ def consolidate_lines(raw: DataFrame) -> DataFrame:
     return totals.select(
         "order_id",
         "product_sku",
-        order_line_id().alias("order_line_id"),
+        F.concat("order_id", F.lit("::"), "product_sku").alias("order_line_id"),
         "quantity",
         *named(
             line_amount_eur=round_units("units"),

@@ -40,50 +40,29 @@ def detect_stockouts(
     seeing no line is improbable under a Poisson model, allowing for the number of runs tested, and the loss is
     material. If the grid has shipments, `shipped_ratio` shows whether they went on as usual, which they do in a
     real shortage of the shop.
-
-    Sums around a run are differences of running totals, so the grid is passed once and never joined to the runs.
     """
     measures = [name for name in ("line_count", "shop_units", "shipped_units") if name in grid.columns]
-    days = grid.withColumns({f"other_{name}": _other_flavors(name, by) for name in measures})
-    tallies = ["day", *measures, *(f"other_{name}" for name in measures)]
-    behind, ahead = (_timeline(by).rowsBetween(Window.unboundedPreceding, end) for end in (-reach_days - 1, reach_days))
-    per_day, per_run = {}, {}
-    for name in tallies:
-        while_alive = F.when(F.col("is_alive"), F.col(name))
-        per_day[f"{name}_behind"] = F.zeroifnull(F.sum(while_alive).over(behind))
-        per_day[f"{name}_ahead"] = F.sum(while_alive).over(ahead)
-        within_reach = F.max_by(f"{name}_ahead", "demand_date") - F.min_by(f"{name}_behind", "demand_date")
-        per_run[f"{name}_during"] = F.sum(name)
-        per_run[f"{name}_around"] = within_reach - F.sum(name)
-    runs = _silent_runs(days.withColumn("day", F.lit(1)), by, min_days, per_day, per_run)
-
-    def share(measure: str) -> Column:
-        return F.col(f"{measure}_around") / F.greatest(f"other_{measure}_around", F.lit(1))
-
-    def expected(measure: str) -> Column:
-        scaled = F.col(f"{measure}_around").cast("double") * F.col(f"other_{measure}_during")
-        return scaled / F.greatest(f"other_{measure}_around", F.lit(1))
-
+    tallies = {"days": F.lit(1)} | {f"other_{name}": _other_flavors(name, by) for name in measures}
+    runs = _sums_during_and_around(grid.withColumns(tallies), [*measures, *tallies], by, min_days, reach_days)
     evidence = {
-        "reference_days": F.col("day_around").cast("int"),
-        "expected_lines": expected("line_count"),
-        "unit_share": share("shop_units"),
-        "expected_units": expected("shop_units"),
+        "reference_days": F.col("days_around").cast("int"),
+        "expected_lines": _usual_part("line_count", F.col("other_line_count_during")),
+        "unit_share": _usual_part("shop_units", F.lit(1)),
+        "expected_units": _usual_part("shop_units", F.col("other_shop_units_during")),
     }
     if "shipped_units" in measures:
-        usual = expected("shipped_units")
+        usual = _usual_part("shipped_units", F.col("other_shipped_units_during"))
         evidence["shipped_ratio"] = F.when(usual > 0, F.col("shipped_units_during") / usual)
-    p_value = F.least(F.exp(-evidence["expected_lines"]) * F.count("*").over(Window.partitionBy(*by)), F.lit(1.0))
-    return runs.where(F.col("day_around") >= min_reference_days).select(
-        *by,
-        "flavor",
-        "start_date",
-        "end_date",
-        *named(
-            **evidence,
-            p_adjusted=F.when(p_value < SMALLEST_P_VALUE, 0.0).otherwise(p_value),
-            is_stockout=(p_value < alpha) & (evidence["expected_lines"] >= min_expected_lines),
-        ),
+    tested = runs.where(F.col("days_around") >= min_reference_days).select(
+        *by, "flavor", "start_date", "end_date", *named(**evidence)
+    )
+    expected = F.col("expected_lines")
+    p_value = F.least(F.exp(-expected) * F.count("*").over(Window.partitionBy(*by)), F.lit(1.0))
+    return tested.withColumns(
+        {
+            "p_adjusted": F.when(p_value < SMALLEST_P_VALUE, 0.0).otherwise(p_value),
+            "is_stockout": (p_value < alpha) & (expected >= min_expected_lines),
+        }
     )
 
 
@@ -163,6 +142,20 @@ def score_detections(tested_runs: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def detection_summary(scores: DataFrame) -> DataFrame:
+    """One row: how many detections were right, wrong and missing, and the error in the size of all true stockouts."""
+    outcome = F.col("outcome")
+    found = F.zeroifnull(F.sum(F.when(outcome == "hit", F.col("lines_estimated"))))
+    return scores.agg(
+        *named(
+            hits=F.count_if(outcome == "hit"),
+            false_positives=F.count_if(outcome == "false_positive"),
+            misses=F.count_if(outcome == "miss"),
+            error_pct=change_pct(found, F.sum("lines_real")),
+        )
+    )
+
+
 def _timeline(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, "flavor").orderBy("demand_date")
 
@@ -171,6 +164,30 @@ def _other_flavors(measure: str, by: Sequence[str]) -> Column:
     return F.sum(measure).over(Window.partitionBy(*by, "demand_date")) - F.col(measure)
 
 
+def _usual_part(measure: str, traffic: Column) -> Column:
+    """What the flavour would sell beside so much of the others, going by the days around the run."""
+    return F.col(f"{measure}_around").cast("double") * traffic / F.greatest(f"other_{measure}_around", F.lit(1))
+
+
+def _sums_during_and_around(
+    grid: DataFrame, columns: Sequence[str], by: Sequence[str], min_days: int, reach_days: int
+) -> DataFrame:
+    """Silent runs with each column's sum `_during` the run, and `_around` it on the listed days within reach.
+
+    The latter is a difference of running totals, so the grid is passed once and never joined to the runs.
+    """
+    behind, ahead = (_timeline(by).rowsBetween(Window.unboundedPreceding, end) for end in (-reach_days - 1, reach_days))
+    per_day, per_run = {}, {}
+    for name in columns:
+        while_alive = F.when(F.col("is_alive"), F.col(name))
+        per_day[f"{name}_behind"] = F.zeroifnull(F.sum(while_alive).over(behind))
+        per_day[f"{name}_ahead"] = F.sum(while_alive).over(ahead)
+        within_reach = F.max_by(f"{name}_ahead", "demand_date") - F.min_by(f"{name}_behind", "demand_date")
+        per_run[f"{name}_during"] = F.sum(name)
+        per_run[f"{name}_around"] = within_reach - F.sum(name)
+    return _silent_runs(grid, by, min_days, per_day, per_run)
+
+
 def _silent_runs(
     grid: DataFrame, by: Sequence[str], min_days: int, per_day: dict[str, Column], per_run: dict[str, Column]
 ) -> DataFrame:

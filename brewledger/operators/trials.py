@@ -17,7 +17,7 @@ def is_tracked_trial() -> Column:
 
 
 def with_trial_outcome(orders: DataFrame, window_days: int = TRIAL_WINDOW_DAYS) -> DataFrame:
-    """Judge orders that carry their person's first subscription, which alone decides the outcome.
+    """Add the outcome to orders that carry their person's first subscription, which alone decides it.
 
     If it began by the day of the order, the person was already a subscriber. If it began within the window after
     that day, the trial converted.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brewledger.operators import lifecycle, retention, treatment, trials
 from brewledger.operators.retention import paying
 from brewledger.operators.subscriptions import monthly_state
-from brewledger.plans.insights import Insights
+from brewledger.plans.insights import CHANNEL, FOR_COHORTS, Insights
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
 
@@ -16,11 +16,26 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return Insights(spark, data_dir).retention_curve
 
 
+def retention_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at each age which acquisition channels retain best and worst, and how far apart they are."""
+    return retention.retention_spread(retention_curve(spark, data_dir), "acquisition_channel")
+
+
+def retention_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the end of the overall curve, where few cohorts remain and retention can seem to rise."""
+    return retention.retention_tail(Insights(spark, data_dir).pooled_curve)
+
+
 def project_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each channel's curve where it stops being reliable and extend it to 36 months."""
     return Insights(spark, data_dir).project_retention
 
 
+def ltv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that channels rank alike by projected lifetime value and by that observed on mature subscriptions."""
+    return retention.ltv_ranking(Insights(spark, data_dir, keep=FOR_COHORTS).cohort_analysis, CHANNEL)
+
+
 def compare_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set curves side by side: with and without pauses, gifts, the welcome discount and a machine trial."""
     spells, machine_trials = Warehouse(spark, data_dir, settings).together("spells", "machine_trials")

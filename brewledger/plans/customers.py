@@ -14,6 +14,11 @@ def rfm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_coverage(Warehouse(spark, data_dir).baskets)
 
 
+def rfm_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe how recency, frequency and spend are distributed over the shop's customers."""
+    return rfm.rfm_summary(Insights(spark, data_dir, settings).rfm_metrics)
+
+
 def rfm_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -81,5 +81,10 @@ def lost_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return insights.lost_sales
 
 
+def stockout_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the months in which stockouts hid a noticeable part of total demand."""
+    return demand.stockout_months(Insights(spark, data_dir, settings).demand_analysis)
+
+
 def _relaunch_days(insights: Insights) -> DataFrame:
     return relaunch.relaunch_days(insights.demand_grid, insights.lineage, insights.settings.seasonal_prefix)

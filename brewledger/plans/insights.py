@@ -190,11 +190,16 @@ class Insights(Warehouse):
         """Projected retention per acquisition channel."""
         return retention.project_retention(self.retention_curve, CHANNEL)
 
+    @model
+    def pooled_curve(self) -> DataFrame:
+        """Observed retention of all paying subscriptions."""
+        counts = retention.cohort_counts(paying(self.spine))
+        return retention.retention_curve(counts, min_cohort=retention.POOLED_MIN_COHORT)
+
     @computed
     def pooled_projection(self) -> DataFrame:
         """Projected retention of all paying subscriptions."""
-        counts = retention.cohort_counts(paying(self.spine))
-        return retention.project_retention(retention.retention_curve(counts, min_cohort=retention.POOLED_MIN_COHORT))
+        return retention.project_retention(self.pooled_curve)
 
     @computed
     def cohort_analysis(self) -> DataFrame:
@@ -270,7 +275,7 @@ class Insights(Warehouse):
     def attribution_analysis(self) -> DataFrame:
         """Credit and acquisition cost per channel under all four models."""
         totals, chain = self.together("channel_totals", "markov_credit")
-        by_removal = chain.select("channel", F.lit("markov").alias("model"), "credit_pct")
+        by_removal = chain.select("channel", F.lit(attribution.MARKOV_MODEL).alias("model"), "credit_pct")
         credit = stack([attribution.heuristic_credit(totals), by_removal])
         return attribution.cac_by_channel(credit, totals, markov.path_outcomes(self.transition_counts))
 

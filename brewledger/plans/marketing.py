@@ -91,6 +91,11 @@ def markov_credit_by_month(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
+def credit_by_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set the four attribution models side by side, to show how much the choice of model matters for each channel."""
+    return attribution.credit_by_model(Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION).attribution_analysis)
+
+
 def attribution_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per channel how much spend has no known person, and how much that raises its acquisition cost."""
     return Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION).attribution_gap

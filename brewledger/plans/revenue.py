@@ -13,6 +13,11 @@ def payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return Insights(spark, data_dir).payment_gap
 
 
+def payment_gap_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the month of missing payments against its neighbours, and against the harmless dip of every February."""
+    return revenue.payment_gap_context(payment_gap(spark, data_dir))
+
+
 def dunning_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cross the event log with the payments, to find the very days on which payment records are missing."""
     warehouse = Warehouse(spark, data_dir)

@@ -70,6 +70,13 @@ def seasonal_index(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return Insights(spark, data_dir, settings).seasonal_index
 
 
+def year_round_seasonality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the mean demand index of the flavours that sell all year, with its peak, trough and amplitude."""
+    year_round = seasonal_index(spark, data_dir, settings).where(~F.col("flavor").startswith(settings.seasonal_prefix))
+    profile = year_round.groupBy("month_of_year").agg(F.avg("demand_index").alias("demand_index"))
+    return series.with_peak_and_trough(profile, (), "demand_index")
+
+
 def growth_and_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give year-on-year growth, and each channel's share of revenue and each flavour's share of demand."""
     return Insights(spark, data_dir, settings, keep=FOR_SHOP).growth_and_mix

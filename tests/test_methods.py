@@ -19,7 +19,7 @@ RELAUNCH_DAYS = "flavor string, switch_date date, demand_date date, treated bigi
 def grid_with_silence(spark, silent_days):
     own = [0 if 50 <= day < 50 + silent_days else 2 for day in range(120)]
     lines = {"quiet": own, "rest": [20] * 120}
-    rows = [(flavor, DAY_ONE + timedelta(day), True, n, 3 * n) for flavor in lines for day, n in enumerate(lines[flavor])]
+    rows = [(name, DAY_ONE + timedelta(day), True, n, 3 * n) for name in lines for day, n in enumerate(lines[name])]
     return frame(spark, GRID, rows)
 
 
@@ -58,10 +58,11 @@ def test_detections_are_scored_on_flavour_and_first_day(spark):
 
     def score(start):
         truth = frame(spark, "flavor string, start_date date, lines_real bigint", [("quiet", start, 20)])
-        return tuples(stockouts.score_detections(found, truth), "outcome", "error_pct")
+        scores = stockouts.score_detections(found, truth)
+        return tuples(scores, "outcome", "error_pct"), *tuples(stockouts.detection_summary(scores))
 
-    assert score("2024-02-20") == [("hit", pytest.approx(20))]
-    assert score("2024-02-21") == [("false_positive", None), ("miss", None)]
+    assert score("2024-02-20") == ([("hit", pytest.approx(20))], (1, 0, 0, pytest.approx(20)))
+    assert score("2024-02-21") == ([("false_positive", None), ("miss", None)], (0, 1, 1, -100))
 
 
 def test_bootstrap_interval_agrees_with_plain_resampling_in_any_partitioning(spark):
@@ -114,7 +115,8 @@ def test_chi_squared_with_and_without_continuity_correction(spark):
     cells = {("a", "x", True): 20, ("a", "y", False): 10, ("b", "z", True): 10, ("b", "z", False): 20}
     rows = [(*cell, "same", None) for cell, count in cells.items() for _ in range(count)]
     subscriptions = frame(spark, "two string, three string, treated boolean, one string, none string", rows)
-    tests = treatment.covariate_balance(subscriptions, {name: name for name in ("one", "two", "three", "none")}, "treated")
+    covariates = {name: name for name in ("one", "two", "three", "none")}
+    tests = treatment.covariate_balance(subscriptions, covariates, "treated")
     assert tuples(tests, "covariate", "dof", "chi2", "p_value", "max_treated_pct") == [
         ("one", 0, 0.0, 1.0, 50.0),
         ("three", 2, pytest.approx(100 / 3), pytest.approx(math.exp(-50 / 3)), 100.0),
@@ -164,7 +166,8 @@ def test_channels_get_a_verdict_only_if_they_have_both_a_cost_and_a_value(spark)
         [(channel, 1, 20.0, 15.0, 300.0, None) for channel in ("ads", "tv", "organic", "walk_in")],
     )
     channels = economics.cac_ltv(attribution, value)
-    assert tuples(channels, "channel", "verdict", "payback_months", "breakeven_margin_pct", "is_cheapest", "is_best") == [
+    findings = ["verdict", "payback_months", "breakeven_margin_pct", "is_cheapest", "is_best"]
+    assert tuples(channels, "channel", *findings) == [
         ("ads", "scale", 0.5, 10.0, False, True),
         ("organic", None, None, None, False, False),
         ("radio", None, None, None, True, False),

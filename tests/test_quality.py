@@ -43,7 +43,8 @@ def test_staged_tables_can_be_queried_by_name(spark, tmp_path):
     # The address is made up for the test.
     customers = [("C1", "2024-01-31T22:00", None, None, " A@B.example "), ("C2", "2024-02-01", " ", None, None)]
     loading.staging_build(spark, write_raw(tmp_path, {"customers": customers}))
-    assert tuples(spark.table("staged_customers"), "signup_month", "has_unknown_acquisition_channel", "email_clean") == [
+    staged = spark.table("staged_customers")
+    assert tuples(staged, "signup_month", "has_unknown_acquisition_channel", "email_clean") == [
         ("2024-01-01", True, "a@b.example"),
         ("2024-02-01", False, None),
     ]

@@ -79,7 +79,8 @@ def test_mstl_matches_the_literal_method_and_skips_a_season_that_does_not_fit(sp
     trend, seasons = brute_force.mstl(observed, {7: (11, 13, 9), 30: (15, 51, 31)})
     actual = fitted["long"][["trend", "seasonal_7", "seasonal_30"]].to_numpy().T
     np.testing.assert_allclose(actual, [trend, seasons[7], seasons[30]], atol=1e-6)
-    assert fitted["short"].seasonal_30.isna().all() and fitted["short"].residual.notna().all()
+    assert fitted["short"].seasonal_30.isna().all()
+    np.testing.assert_allclose(fitted["short"].trend, brute_force.stl(observed[:40], 7, (7, 15, 9), degree=0)[0])
 
 
 @pytest.mark.parametrize("options", [{"period": 1}, {"seasonal_window": 5}, {"seasonal_window": 8}])
