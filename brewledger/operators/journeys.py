@@ -1,12 +1,13 @@
 """Marketing touches placed in their person's journey.
 
-One account may have a large share of all touches, and a third have no person at all. Touches are therefore only
-ever put in order within a person's *day*. What is brought together for a whole person is a summary per day.
+One account may have a large share of all touches. Touches are therefore only ever put in order within a person's
+*day*, and what is brought together for a whole person is a summary per day. *Orphans*, the many touches without a
+known person, are never brought together at all.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import is_true, named, whole_report
@@ -16,6 +17,8 @@ from brewledger.operators.identity import with_person
 
 PERSON_DAY = ["customer_key", "touchpoint_date"]
 CLAIM = [*PERSON_DAY, "influencer_code"]
+TOUCH_ORDER = ["touchpoint_at", "touchpoint_id"]
+SLICE = ["customer_key", "day_slice"]
 
 
 def is_orphan() -> Column:
@@ -28,11 +31,6 @@ def is_claim() -> Column:
     return ~is_orphan() & F.isnotnull("influencer_code")
 
 
-def order_within_day() -> WindowSpec:
-    """A person's touches of one day, in the order in which they happened."""
-    return Window.partitionBy(*PERSON_DAY).orderBy("touchpoint_at", "touchpoint_id")
-
-
 def identify_touches(touches: DataFrame, people: DataFrame) -> DataFrame:
     """Add each touch's person and relate the touch to that person's first subscription."""
     days = F.datediff("first_subscription_date", "touchpoint_date")
@@ -45,14 +43,15 @@ def identify_touches(touches: DataFrame, people: DataFrame) -> DataFrame:
 
 def with_journey_position(touches: DataFrame) -> DataFrame:
     """Add each touch's rank, its journey's size, the flags for both ends and its linear credit; null for orphans."""
-    so_far = Window.partitionBy("customer_key").orderBy("touchpoint_date")
+    touches = _sliced(touches)
+    so_far = Window.partitionBy("customer_key").orderBy("day_slice")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = (
         touches.where(~is_orphan())
-        .groupBy(*PERSON_DAY)
+        .groupBy(*SLICE)
         .count()
         .select(
-            *PERSON_DAY,
+            *SLICE,
             *named(earlier=F.sum("count").over(so_far) - F.col("count"), journey_size=F.sum("count").over(overall)),
         )
     )
@@ -64,8 +63,8 @@ def with_journey_position(touches: DataFrame) -> DataFrame:
         "linear_credit": _share_of(F.lit(1.0), size, places=6),
     }
     return (
-        touches.withColumn("rank_in_day", F.row_number().over(order_within_day()))
-        .join(days, PERSON_DAY, "left")
+        touches.withColumn("rank_in_day", F.row_number().over(Window.partitionBy(*SLICE).orderBy(*TOUCH_ORDER)))
+        .join(days, SLICE, "left")
         .withColumns(position)
         .drop("earlier", "rank_in_day")
     )
@@ -73,10 +72,11 @@ def with_journey_position(touches: DataFrame) -> DataFrame:
 
 def with_claim_weight(touches: DataFrame) -> DataFrame:
     """Split the cost of a code among the creators who each claim it in full, and say if a touch is attributable."""
-    by_creator = Window.partitionBy(*CLAIM).orderBy("influencer_creator")
-    creators = F.max("creator_number").over(Window.partitionBy(*CLAIM))
+    claim = Window.partitionBy(*SLICE, "influencer_code")
+    creators = F.max("creator_number").over(claim)
     claimed = (
-        touches.withColumn("creator_number", F.dense_rank().over(by_creator))
+        _sliced(touches)
+        .withColumn("creator_number", F.dense_rank().over(claim.orderBy("influencer_creator")))
         .withColumn("creators_claiming", F.when(is_claim(), creators).otherwise(1).cast("long"))
         .drop("creator_number")
     )
@@ -142,5 +142,13 @@ def path_lengths(paths: DataFrame) -> DataFrame:
     )
 
 
+def _sliced(touches: DataFrame) -> DataFrame:
+    """Add `day_slice`: the day's number, or a scattered one for an orphan. It stays, so that steps share a shuffle."""
+    if "day_slice" in touches.columns:
+        return touches
+    day_slice = F.when(is_orphan(), F.hash("touchpoint_id")).otherwise(F.unix_date("touchpoint_date"))
+    return touches.withColumn("day_slice", day_slice)
+
+
 def _share_of(amount: Column, parts: Column, places: int) -> Column:
     return round_units(to_units(amount), places, divisor=parts)

@@ -16,7 +16,7 @@ from brewledger.functions.columns import named
 from brewledger.functions.dates import month_of
 from brewledger.functions.numeric import clip
 from brewledger.operators.frames import attach
-from brewledger.operators.journeys import PERSON_DAY, order_within_day
+from brewledger.operators.journeys import PERSON_DAY, TOUCH_ORDER
 from brewledger.operators.series import share_of
 
 START = "(start)"
@@ -25,6 +25,7 @@ NO_CONVERSION = "(null)"
 STEPS = 500
 EDGE = ["from_state", "to_state"]
 TOLERANCE = 1e-9
+NEGLIGIBLE_MASS = 1e-30
 
 
 def count_transitions(steps: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def count_transitions(steps: DataFrame) -> DataFrame:
     Moves within a person's day are counted first. What is left per day is its opening touch, its closing touch and
     one row per kind of move; only these are brought together for the person, to link each day to the next.
     """
-    day = order_within_day()
+    day = Window.partitionBy(*PERSON_DAY).orderBy(*TOUCH_ORDER)
     in_day = steps.select(
         *PERSON_DAY,
         "is_converter",
@@ -90,42 +91,39 @@ def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEP
 
     `unsettled` is the chance that the whole chain has reached neither end by then.
     """
-    by = list(by)
     figures = StructType.fromDDL(
         "channel string, path_count long, converter_count long, base_probability double, removed_probability double, "
         "unsettled double"
     )
 
     def evaluate(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-        fixed = [START, CONVERSION, NO_CONVERSION]
-        channels = sorted({*edges.from_state, *edges.to_state} - set(fixed))
-        states = pd.Index([*fixed, *channels])
-        moves = np.zeros((len(states), len(states)))
-        np.add.at(moves, (states.get_indexer(edges.from_state), states.get_indexer(edges.to_state)), edges.transitions)
-        step = moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
-        start, conversion = states.get_indexer([START, CONVERSION])
-        # One row per scenario: the whole chain first, then one in which nothing leaves each channel in turn.
-        passable = np.ones((len(channels) + 1, len(states)))
-        passable[:, states.get_indexer([CONVERSION, NO_CONVERSION])] = 0
-        passable[1:, len(fixed) :] -= np.eye(len(channels))
-        mass, converted = np.zeros_like(passable), np.zeros(len(passable))
-        mass[:, start] = 1
+        channels = sorted({*edges.from_state, *edges.to_state} - {START, CONVERSION, NO_CONVERSION})
+        states = pd.Index([START, *channels, CONVERSION, NO_CONVERSION])
+        edges = edges.sort_values(["to_state", "from_state"])
+        source, chance = states.get_indexer(edges.from_state), edges.probability.to_numpy()[:, None]
+        first_edges = np.flatnonzero(~edges.to_state.duplicated())
+        targets = states.get_indexer(edges.to_state.iloc[first_edges])
+        # A row per state and a column per scenario. Scenario n loses whatever reaches state n, and since nothing
+        # returns to the start, scenario 0 is the whole chain.
+        mass, converted = np.zeros((len(states), len(channels) + 1)), 0.0
+        mass[0] = 1
         for _ in range(steps):
-            # Unlike `@`, this adds every row in the same order, so a channel without effect gets exactly none.
-            mass = np.einsum("ij,jk->ik", mass, step)
-            converted += mass[:, conversion]
-            mass *= passable
-        scenarios = pd.DataFrame({"channel": [None, *channels], "removed_probability": converted})
-        return scenarios.assign(
+            flow, mass = mass[source] * chance, np.zeros_like(mass)
+            mass[targets] = np.add.reduceat(flow, first_edges)
+            np.fill_diagonal(mass, 0)
+            converted = converted + mass[-2]
+            if mass.max() < NEGLIGIBLE_MASS:
+                break
+        return pd.DataFrame({"channel": [None, *channels], "removed_probability": converted}).assign(
             **dict(zip(by, key)),
-            path_count=int(moves[start].sum()),
-            converter_count=int(moves[:, conversion].sum()),
+            path_count=edges.transitions[edges.from_state == START].sum(),
+            converter_count=edges.transitions[edges.to_state == CONVERSION].sum(),
             base_probability=converted[0],
-            unsettled=mass[0].sum(),
+            unsettled=mass[:-2, 0].sum(),
         )
 
     schema = StructType([*counts.select(*by).schema, *figures])
-    return counts.select(*by, *EDGE, "transitions").groupBy(*by).applyInPandas(evaluate, schema)
+    return transition_probabilities(counts, by).groupBy(*by).applyInPandas(evaluate, schema)
 
 
 def chains_off_observed_rate(evaluated: DataFrame) -> DataFrame:

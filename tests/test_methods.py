@@ -132,6 +132,12 @@ def test_removal_effects(spark):
     ]
 
 
+def test_a_channel_that_leads_nowhere_has_exactly_no_effect(spark):
+    paths = [("ABCAB", True), ("CBA", False), ("BCC", True), ("AZZ", False), ("Z", False)]
+    credit = markov.markov_credit(markov.count_transitions(steps_of(spark, paths)))
+    assert tuples(credit.where("channel = 'Z'"), "removal_effect", "credit_pct") == [(0, 0)]
+
+
 def test_splicing_out_the_busiest_channel_keeps_every_path_and_outcome(spark):
     steps = steps_of(spark, [("ABBBBCB", True), ("BB", True), ("B", False), ("C", False)])
     assert tuples(markov.splice_busiest_channel(steps, markov.count_transitions(steps))) == [

@@ -83,6 +83,13 @@ def test_one_person_with_a_third_of_all_touches_is_ordered_in_many_tasks(cluster
     ]
 
 
+def test_orphans_of_one_day_are_not_brought_together(cluster):
+    touches = with_hot_key(cluster, "NULL").selectExpr(
+        "id AS touchpoint_id", "key AS customer_key", "DATE '2024-01-01' AS touchpoint_date", "day AS touchpoint_at"
+    )
+    assert largest_task_share(journeys.with_journey_position(touches), "journey_rank") < 0.15
+
+
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (11, False)])
 def test_a_lookup_table_is_broadcast_only_within_its_bound(cluster, capsys, rows, is_broadcast):
     joined = cluster.range(100).join(broadcast_if_small(cluster.range(rows), max_rows=10), "id")
