@@ -67,18 +67,21 @@ MARTS = {
         recency_days lifetime_revenue_eur""".split(),
     ),
 }
+SHIPMENT_TOTALS = ("shipment_count", "shipped_units", "shipped_eur", "late_shipments")
 
 
 def with_shipment_totals(panel: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add what was shipped to each subscription in each of its months."""
-    totals = {
-        "shipment_count": F.count("*"),
-        "shipped_units": F.sum("quantity"),
-        "shipped_eur": cents_sum("shipped_eur"),
-        "late_shipments": F.count_if(~F.col("on_time")),
-    }
-    monthly = shipments.groupBy("subscription_id", F.col("ship_month").alias("month_start")).agg(*named(**totals))
-    return panel.join(monthly.hint("merge"), ["subscription_id", "month_start"], "left").fillna(0, list(totals))
+    monthly = shipments.groupBy("subscription_id", F.col("ship_month").alias("month_start")).agg(
+        *named(
+            shipment_count=F.count("*"),
+            shipped_units=F.sum("quantity"),
+            shipped_eur=cents_sum("shipped_eur"),
+            late_shipments=F.count_if(~F.col("on_time")),
+        )
+    )
+    # The totals have about as many rows as the panel, however small their compressed source looks to Spark.
+    return panel.join(monthly.hint("merge"), ["subscription_id", "month_start"], "left").fillna(0, SHIPMENT_TOTALS)
 
 
 def with_city(facts: DataFrame, stores: DataFrame, record_id: str, role: str = "store") -> DataFrame:

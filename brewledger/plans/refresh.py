@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewledger import __version__
 from brewledger.plans.analyses import ATTRIBUTION, COHORTS, COST_AND_VALUE, DEMAND, REVENUE, SUBSCRIBERS, Analysis
 from brewledger.plans.export import DASHBOARD, write_datasets
 from brewledger.plans.headlines import cover_figures
@@ -63,8 +64,8 @@ def full_refresh(
 
 
 def _run_label(spark: SparkSession, data_dir: str, settings: Settings) -> str:
-    """A fingerprint of the settings and of the input files' names, sizes and times. No file is opened."""
+    """A fingerprint of the release, the settings and the input files' names, sizes and times. No file is opened."""
     paths = [table_path(data_dir, table) for table in RAW_SCHEMAS]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((*listing, settings)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((*listing, settings, __version__)).encode()).hexdigest()[:16]

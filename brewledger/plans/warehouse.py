@@ -1,7 +1,13 @@
 """The staging layer, the shared entities and the marts.
 
 Beside each mart stand leaner models with the same rows and fewer joins. An analysis asks for the leanest one that
-serves it, and so never reads a table that it has no use for.
+serves it, and so never reads a table that it has no use for. The subscription by month rows, for example, come as:
+
+    spine                starts and cancellations only
+    state                with plan, pauses and events
+    panel                with revenue as well
+    channel_spine/panel  those with the acquisition channel
+    subscription_months  the mart, with person and shipments too
 """
 
 from collections.abc import Callable, Mapping
@@ -24,9 +30,6 @@ SERVED_BY_MART = {
 }
 
 IDENTITY_COLUMNS = "customer_id customer_key first_signup_date record_count acquisition_channel home_store_id".split()
-PANEL_COLUMNS_FOR_ANALYSES = """subscription_id month_start cohort_month age acquisition_channel had_welcome_discount
-    gifted is_active_eom is_paused is_active_net contracted_mrr_eur paused_mrr_eur collected_eur payments_collected
-    recognized_eur""".split()
 
 
 def _staged(table: str, clean: Callable[[DataFrame], DataFrame]) -> property:
@@ -152,8 +155,8 @@ class Warehouse(Models):
 
     @model
     def channel_panel(self) -> DataFrame:
-        """The part of `subscription_months` that the published analyses read. When kept, it serves all of them."""
-        return self.subscription_months.select(*PANEL_COLUMNS_FOR_ANALYSES)
+        """The panel with the acquisition channel. When kept, it serves as the four leaner models too."""
+        return self.subscription_months.drop("customer_key", *marts.SHIPMENT_TOTALS)
 
     @model
     def shipped_lines(self) -> DataFrame:

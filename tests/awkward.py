@@ -7,6 +7,8 @@ after a cancellation, days outside the history, ties of every kind, re-sent rows
 import random
 from datetime import datetime, timedelta
 
+Tables = dict[str, list[tuple]]
+
 START = datetime(2023, 9, 1)
 HISTORY_DAYS = 1096
 
@@ -17,7 +19,8 @@ CAMPAIGNS = [None, "", "SPRING", "INFL-", "INFL-A", "INFL-A-X", "INFL-A-Y", "INF
 PLANS = ["monthly", "monthly", "quarterly", "annual", "weekly", None]
 EVENT_TYPES = "created paused resumed upgraded downgraded payment_failed payment_retried_ok cancelled Paused".split()
 AMOUNTS = [1.005, 2.675, 10.0, 10.01, 29.99, 100.0, 0.0, -0.125, 0.3333]
-STORES = ["S1", "S2", "S3", "S9", None]
+# The day from which each store sells. S9 is not on the list of stores.
+FIRST_SALES = {"S1": -20, "S2": 380, "S3": 20, "S9": 60, None: -20}
 
 # SKU, type, flavour, launch day, last day, successor and list price.
 CATALOG = [
@@ -43,93 +46,110 @@ SOLD_SKUS = [sku for sku, *_ in CATALOG if sku != "N1"] + ["UNLISTED"]
 NUTTY_SOLD_OUT = range(700, 740)
 
 
-def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Rows for all twelve tables."""
-    draw = random.Random(seed)
-    pick = draw.choice
+class Draw(random.Random):
+    """Random values that several tables need."""
+
+    def at(self, day: int | None) -> datetime | None:
+        return None if day is None else START + timedelta(days=day, hours=self.choice([0, 0, 0, 13, 23]))
+
+    def any_day(self) -> int:
+        return self.randrange(-20, HISTORY_DAYS + 20)
+
+    def customer(self) -> str | None:
+        return self.choice([None, "C0", *[f"C{self.randrange(520)}"] * 5])
+
+    def outlet(self, day: int = HISTORY_DAYS) -> tuple[str | None, str | None]:
+        return self.choice(SALES_CHANNELS), self.choice([store for store, first in FIRST_SALES.items() if first <= day])
 
-    def at(day: int | None) -> datetime | None:
-        return None if day is None else START + timedelta(days=day, hours=pick([0, 0, 0, 13, 23]))
+    def resent(self, rows: list[tuple]) -> list[tuple]:
+        rows = rows + self.sample(rows, len(rows) // 10) + rows[:1] * 50
+        return self.sample(rows, len(rows))
 
-    def any_day() -> int:
-        return draw.randrange(-20, HISTORY_DAYS + 20)
 
-    def customer() -> str | None:
-        return pick([None, "C0", *[f"C{draw.randrange(520)}"] * 5])
+def awkward_tables(seed: int = 7) -> Tables:
+    """Rows for all twelve tables."""
+    draw = Draw(seed)
+    return _catalogues(draw) | _people(draw) | _subscriptions(draw) | _sales(draw)
+
 
-    def resent(rows: list[tuple]) -> list[tuple]:
-        rows = rows + draw.sample(rows, len(rows) // 10) + rows[:1] * 50
-        draw.shuffle(rows)
-        return rows
+def _catalogues(draw: Draw) -> Tables:
+    at = draw.at
+    return {
+        "products": [(*product[:3], at(product[3]), at(product[4]), *product[5:]) for product in CATALOG],
+        "machines": [("A", 'The "A", large', at(0), None, 80.0), ("LOAN", "Loan unit", at(0), at(9), 0.0)],
+        "stores": [("S1", "Ñuria, Old Quay", at(-500)), ("S2", "Lakeside", at(400)), ("S3", "Lakeside", at(2000))],
+    }
 
-    def email(number: int) -> str | None:
-        return pick(EMAILS) if number % 9 == 0 else f"u.{number % 450}@{pick(['postbox', 'PostboxMail'])}.example"
 
+def _people(draw: Draw) -> Tables:
+    pick, at = draw.choice, draw.at
+    customers, touches = [], []
+    for number in range(500):
+        email = pick(EMAILS) if number % 9 == 0 else f"u.{number % 450}@{pick(['postbox', 'PostboxMail'])}.example"
+        signup = at(pick([0, 0, 30, draw.any_day()]))
+        customers.append((f"C{number}", signup, pick(MARKETING_CHANNELS), pick(list(FIRST_SALES)), email))
+    for number, channel in enumerate(draw.choices(MARKETING_CHANNELS, k=4000)):
+        cost = 0.0 if channel == "ORGANIC" else pick(AMOUNTS)
+        instant = at(pick([-30, -15, 3, 3, 3, 5, 39, 372, 505, 600, 860, 889, 1003, 1004, 1100]))
+        touches.append((f"T{number}", draw.customer(), channel, pick(CAMPAIGNS), cost, instant, draw.random() < 0.3))
+    # People whose journeys begin late enough to be held out.
+    for number in range(10):
+        customers.append((f"L{number}", at(900), None, None, None))
+        touches.append((f"L{number}", f"L{number}", pick(["referral", "billboard"]), None, 1.0, at(890), False))
+    return {"customers": customers, "marketing_touchpoints": draw.resent(touches)}
+
+
+def _subscriptions(draw: Draw) -> Tables:
+    pick, at = draw.choice, draw.at
     starts = {f"B{number}": pick([-15, 5, 40, 70, 100, 130, 160, 400, 890, 1010]) for number in range(900)}
 
-    def of_subscription() -> tuple[str, int]:
+    def occasion() -> tuple[str, int]:
         subscription = f"B{draw.randrange(930)}"
         return subscription, starts.get(subscription, 0) + pick([-40, 0, 0, 31, 31, 65, draw.randrange(120)])
 
-    subscriptions = [
-        (
-            subscription,
-            f"C{draw.randrange(200, 520)}",
-            pick(PLANS[:-1]),
-            pick(["classic", "decaf"] * 20 + [f"odd{draw.randrange(9)}"]),
-            at(start),
-            pick(["active", "paused", "cancelled", "Cancelled"]),
-            at(pick([None, None, start - 40, start - 1, start + 45, start + draw.randrange(200)])),
-            pick([None, "", "price", "involuntary_payment_failure"]),
-            draw.random() < 0.5,
-            draw.random() < 0.1,
-        )
-        for subscription, start in starts.items()
-    ]
-    events = [(f"E{s}", s, "created", at(day), None, pick(PLANS)) for s, day in starts.items() if draw.random() < 0.9]
-    payments, shipments = [], []
+    subscriptions, events, payments, shipments = [], [], [], []
+    for subscription, start in starts.items():
+        terms = pick(PLANS[:-1]), pick(["classic", "decaf"] * 20 + [f"odd{draw.randrange(9)}"]), at(start)
+        status = pick(["active", "paused", "cancelled", "Cancelled"])
+        cancelled = at(pick([None, None, start - 40, start - 1, start + 45, start + draw.randrange(200)]))
+        reason = pick([None, "", "price", "involuntary_payment_failure"])
+        offers = draw.random() < 0.5, draw.random() < 0.1
+        subscriptions.append((subscription, f"C{draw.randrange(200, 520)}", *terms, status, cancelled, reason, *offers))
+        if draw.random() < 0.9:
+            events.append((f"E{subscription}", subscription, "created", at(start), None, pick(PLANS)))
     for number in range(2500):
-        subscription, day = of_subscription()
+        subscription, day = occasion()
         events.append((f"E{number}", subscription, pick(EVENT_TYPES), at(day), pick(PLANS), pick(PLANS)))
-        subscription, day = pick([(subscription, day), of_subscription()])
+        subscription, day = pick([(subscription, day), occasion()])
         status = pick(["success", "success", "retried_success", "failed", "Success"])
         payments.append((f"P{number}", subscription, at(day), pick(AMOUNTS), status))
-        subscription, day = of_subscription()
+        subscription, day = occasion()
         parcel = pick(SOLD_SKUS), pick([-1, 0, 3, 5]), pick(AMOUNTS), draw.random() < 0.9
-        shipments.append((f"D{number}", subscription, at(pick([day, any_day()])), *parcel))
+        shipments.append((f"D{number}", subscription, at(pick([day, draw.any_day()])), *parcel))
+    return {
+        "subscriptions": subscriptions,
+        "subscription_events": draw.resent(events),
+        "payments": draw.resent(payments),
+        "shipments": shipments,
+    }
 
-    order_days = {f"O{number}": any_day() for number in range(3000)}
+
+def _sales(draw: Draw) -> Tables:
+    pick, at = draw.choice, draw.at
+    order_days = {f"O{number}": draw.any_day() for number in range(3000)}
     lines = [
         (order, sku, pick([-2, 0, 1, 1, 2, 2, 3]), pick(AMOUNTS))
         for order, day in [*order_days.items(), ("O-UNKNOWN", 0)]
         for sku in draw.choices(SOLD_SKUS + ["P1", "P2"] * 6, k=pick([0, 1, 3, 6]))
         if not (sku == "P2" and day in NUTTY_SOLD_OUT)
     ]
-    touch_days = [-30, -15, 3, 3, 3, 5, 39, 372, 505, 600, 860, 889, 1003, 1004, 1100]
+    machine_orders = []
+    for number in range(600):
+        model, day = pick(["A", "LOAN", "?"]), pick([-116, -115, -16, -15, 4, 5, 39, draw.any_day()])
+        deal = pick(AMOUNTS), draw.random() < 0.7
+        machine_orders.append((f"O{number}", draw.customer(), model, at(day), *draw.outlet(), *deal))
     return {
-        "customers": [
-            (f"C{n}", at(pick([0, 0, 30, any_day()])), pick(MARKETING_CHANNELS), pick(STORES), email(n))
-            for n in range(500)
-        ],
-        "subscriptions": subscriptions,
-        "subscription_events": resent(events),
-        "payments": resent(payments),
-        "shipments": shipments,
-        "shop_orders": [(o, customer(), at(day), pick(SALES_CHANNELS), pick(STORES)) for o, day in order_days.items()],
-        "shop_order_lines": resent(lines),
-        "machine_orders": [
-            (f"O{n}", customer(), pick(["A", "LOAN", "?"]), at(pick([-116, -115, -16, -15, 4, 5, 39, any_day()])))
-            + (pick(SALES_CHANNELS), pick(STORES), pick(AMOUNTS), draw.random() < 0.7)
-            for n in range(600)
-        ],
-        "marketing_touchpoints": resent(
-            [
-                (f"T{n}", customer(), channel, pick(CAMPAIGNS), 0.0 if channel == "ORGANIC" else pick(AMOUNTS))
-                + (at(pick(touch_days)), draw.random() < 0.3)
-                for n, channel in enumerate(draw.choices(MARKETING_CHANNELS, k=4000))
-            ]
-        ),
-        "products": [(*product[:3], at(product[3]), at(product[4]), *product[5:]) for product in CATALOG],
-        "machines": [("A", 'The "A", large', at(0), None, 80.0), ("LOAN", "Loan unit", at(0), at(9), 0.0)],
-        "stores": [("S1", "Ñuria, Old Quay", at(-500)), ("S2", "Lakeside", at(400)), ("S3", "Lakeside", at(2000))],
+        "shop_orders": [(order, draw.customer(), at(day), *draw.outlet(day)) for order, day in order_days.items()],
+        "shop_order_lines": draw.resent(lines),
+        "machine_orders": machine_orders,
     }

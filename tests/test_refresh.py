@@ -49,7 +49,9 @@ def test_a_stopped_run_resumes_and_new_input_starts_over(spark, results, tmp_pat
         run()
 
 
-@pytest.mark.parametrize("tables", ["realistic", "empty"])
+@pytest.mark.parametrize(
+    "tables", ["awkward", *(pytest.param(name, marks=pytest.mark.exhaustive) for name in ("realistic", "empty"))]
+)
 def test_the_export_lists_every_column_of_every_dataset(results, tables):
     datasets = {name: results.of(name, tables) for name in DATASETS}
     expected = {
