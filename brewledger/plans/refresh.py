@@ -49,9 +49,8 @@ def full_refresh(
         return folder
 
     sources = stage(SOURCES, partial(copy_sources, spark, data_dir))
-    marts = stage(ALL_MARTS, partial(build_marts, spark, sources, settings))
-    insights = Insights(spark, sources, settings)
-    insights.use_marts(read_marts(spark, marts))
+    stage(ALL_MARTS, partial(build_marts, spark, sources, settings))
+    insights = open_warehouse(spark, root, settings)
 
     def analyse(analysis: Analysis) -> None:
         insights.use(analysis.read(spark, stage(analysis.name, partial(analysis.write, insights))))
@@ -63,6 +62,13 @@ def full_refresh(
     return read_json(spark, cover, RESULT_SCHEMAS[COVER]).select("kpi_id", "kpi_value", "unit")
 
 
+def open_warehouse(spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> Insights:
+    """The models over the sources and marts that a refresh has published, so that new questions rebuild nothing."""
+    insights = Insights(spark, publication(spark, output_dir, SOURCES).current_path(), settings)
+    insights.use_marts(read_marts(spark, publication(spark, output_dir, ALL_MARTS).current_path()))
+    return insights
+
+
 def _run_label(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     """A fingerprint of the release, the settings and the input files' names, sizes and times. No file is opened."""
     paths = [table_path(data_dir, table) for table in RAW_SCHEMAS]

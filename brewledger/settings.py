@@ -21,7 +21,7 @@ class Settings:
     """Dates and names that differ between businesses. Thresholds of a method are arguments of its operator.
 
     Attributes:
-        history: The days that reports cover.
+        history: The days that reports cover. It should end where the tables do.
         email_aliases: Mail domains to treat as the domain they map to.
         seasonal_prefix: How the names of limited-edition flavours begin.
         steady_demand_since: The day from which growth no longer dominates the variance of daily demand.

@@ -25,14 +25,18 @@ class ExportError(Exception):
 
 
 def write_csv(frame: DataFrame, folder: str, dataset_id: str, schema: str) -> None:
-    """Write the declared columns, in their declared order, to the new folder `<folder>/<dataset_id>`."""
+    """Write the declared columns, in their declared order, to the new folder `<folder>/<dataset_id>`.
+
+    A small dataset becomes a single sorted file, so that two exports can be compared line by line.
+    """
     declared = StructType.fromDDL(schema)
     _validate(frame, dataset_id, declared)
     cells = [
         _number_text(field.name).alias(field.name) if isinstance(field.dataType, DoubleType | FloatType) else field.name
         for field in declared
     ]
-    frame.to(declared).select(*cells).write.options(**CSV_OPTIONS).csv(f"{folder}/{dataset_id}")
+    arranged = frame.to(declared).hint("rebalance").sortWithinPartitions(*declared.names)
+    arranged.select(*cells).write.options(**CSV_OPTIONS).csv(f"{folder}/{dataset_id}")
 
 
 def read_csv(spark: SparkSession, folder: str, dataset_id: str, schema: str) -> DataFrame:

@@ -87,12 +87,11 @@ def test_csv_cells_are_plain_and_round_trip(spark, tmp_path):
     schema, label = "n int, x double, label string, flag boolean, day date", ' Ñ, "quoted"\nback\\slash '
     rows = frame(spark, schema, [(n, x, label, True, "2024-02-29") for n, x in enumerate(numbers)])
     write_csv(rows.select(*rows.columns[::-1]), str(tmp_path), "cells", schema)
-    cells = []
-    for part in (tmp_path / "cells").glob("*.csv"):
-        with part.open(encoding="utf-8", newline="") as file:
-            cells += [list(row.values()) for row in csv.DictReader(file)]
-    expected = [[str(n), text, label, "true", "2024-02-29"] for n, text in enumerate(numbers.values())]
-    assert sorted(cells) == sorted(expected)
+    (part,) = (tmp_path / "cells").glob("*.csv")
+    with part.open(encoding="utf-8", newline="") as file:
+        header, *cells = csv.reader(file)
+    assert header == rows.columns
+    assert cells == [[str(n), text, label, "true", "2024-02-29"] for n, text in enumerate(numbers.values())]
     reloaded = tuples(read_csv(spark, str(tmp_path), "cells", schema), "n", "x", "label")
     assert reloaded == [(n, float(text) if text else None, label) for n, text in enumerate(numbers.values())]
 
