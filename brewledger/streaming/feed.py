@@ -18,7 +18,9 @@ FILES_PER_BATCH = 1_000
 class Feed:
     """One streaming job's folder, which holds its checkpoint and its tables. They must be kept or dropped together."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str, files_per_batch: int):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str, files_per_batch: int
+    ) -> None:
         self.spark, self.data_dir, self.files_per_batch = spark, data_dir, files_per_batch
         self.folder = f"{output_root(spark, output_dir)}/{name}"
 

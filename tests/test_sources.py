@@ -4,6 +4,7 @@ import csv
 import json
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -148,3 +149,21 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_dir(spark), scratch_dir(spark)
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def session_without_checkpoints(master, configured=None):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return Mock(sparkContext=context, conf={"spark.checkpoint.dir": configured})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    assert shared_folder(session_without_checkpoints(master, "hdfs:///shared")) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_checkpoints(master))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    session = session_without_checkpoints("local[2]")
+    shared_folder(session)
+    assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
