@@ -8,7 +8,7 @@ may write to a folder.
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,9 +34,15 @@ class Folder:
         """The names in the folder; none if it does not exist yet."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)] if self.exists() else []
 
+    def write(self, child: str, content: bytes) -> str:
+        """Create a small file, failing if it is already there, and return its path."""
+        with closing(self._files.create(self._hadoop_path(self._root, child), False)) as stream:
+            stream.write(content)
+        return f"{self.path}/{child}"
+
     def touch(self, child: str) -> None:
         """Create an empty file, failing if it is already there."""
-        self._files.create(self._hadoop_path(self._root, child), False).close()
+        self.write(child, b"")
 
     def make_temporary(self, child: str) -> str:
         """Create a new subfolder that lasts as long as this Spark application, and return its path."""
