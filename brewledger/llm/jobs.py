@@ -1,16 +1,71 @@
 """Each operator with its production settings, over a whole corpus in `data_dir`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewledger.llm.decontamination import find_contamination
+from brewledger.llm.embedding_duplicates import embedding_duplicate_groups
+from brewledger.llm.labels import is_held_out, training_labels
+from brewledger.llm.near_duplicates import near_duplicate_classes
 from brewledger.llm.packing import pack_documents
+from brewledger.llm.quality import fit_quality, score_quality
+from brewledger.llm.secret_scan import FIXED_RULES, scan_secrets
 from brewledger.llm.tables import read_corpus
 from brewledger.llm.token_archive import read_token_archive, write_token_archive
 from brewledger.llm.tokenizing import tokenizer_file
+from brewledger.llm.toxicity import fit_toxicity, score_toxicity
 from brewledger.sources.scratch import scratch_dir
 
 TRAINING_TOKENIZER, TRAINING_END_ID = "byte_bpe_50k.json", 0
 ARCHIVE_TOKENIZER, ARCHIVE_END_ID = "word_bpe_49k.json", 1
+# Losing a good document costs more than keeping a doubtful one, so the bar for quality is below even odds.
+MIN_QUALITY, MIN_TOXICITY = 0.3, 0.5
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it contains a benchmark item, and which one it matches best."""
+    return find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the secrets in every document, without repeating the secrets themselves."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return scan_secrets(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in FIXED_RULES),
+        F.sha2(listed(of_kind(*FIXED_RULES)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.size(of_kind("credential")).cast("long").alias("n_credential"),
+        F.array_max("findings.bits").alias("max_guess_bits"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
+    return _verdicts(score_toxicity(docs, fit_toxicity(docs, training_labels(labels, "toxic"))), MIN_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document."""
+    docs, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
+    return _verdicts(score_quality(docs, fit_quality(docs, training_labels(labels, "quality"))), MIN_QUALITY)
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector its number of near copies under the same label, and the group that they form."""
+    return embedding_duplicate_groups(read_corpus(spark, data_dir, "embeddings"))
 
 
 def archived_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,3 +89,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
     )
+
+
+def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

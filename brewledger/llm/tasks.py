@@ -50,6 +50,17 @@ def map_texts(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], sch
     return map_partitions(frame, lambda batches: map(kernel, text_slices(batches)), schema)
 
 
+def per_text(docs: DataFrame, kernel: Callable[[pa.Array], object], result_type: str) -> Column:
+    """A column with one value of `kernel` for each whole `text` of `docs`. No other column travels to Python."""
+    layout = _prepare(docs.sparkSession, f"value {result_type}")
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch([texts], ["text"])])
+        return pa.concat_arrays([_batch({"value": kernel(rows["text"])}, layout)["value"] for rows in slices])
+
+    return F.arrow_udf(run, result_type)(whole_text())
+
+
 def map_groups(frame: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply `kernel` to each group. The caller must have bounded the size of the groups."""
     layout = _prepare(frame.sparkSession, schema)
@@ -60,10 +71,12 @@ def map_groups(frame: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table
     return frame.groupBy(*keys).applyInArrow(run, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds at most `size` bytes of `text` besides its last row."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds at most `size` bytes in `columns` besides its last row."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        lengths = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
         slots = (np.cumsum(lengths) - lengths) // size
         cuts = [0, *(np.flatnonzero(np.diff(slots)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
