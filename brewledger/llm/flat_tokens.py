@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,7 @@ def _find_ends(batches: Iterable[pa.RecordBatch], layout: FlatFormat, block_toke
             raise ValueError(f"{block['path']} ends within an id of {layout.width} bytes")
         first = block["block"] * block_tokens
         count = min(block_tokens, file_tokens - first)
-        store, name = FileSystem.from_uri(block["path"])
+        store, name = FileSystem.from_uri(quote(block["path"], safe="/:@"))
         with store.open_input_file(name) as file:
             ids = np.frombuffer(file.read_at(count * layout.width, first * layout.width), layout.dtype, count)
         ends = np.flatnonzero(ids == layout.end_id) + first + 1
