@@ -15,6 +15,7 @@ from brewledger.plans import (
     economics,
     entities,
     export,
+    gates,
     headlines,
     loading,
     marketing,
@@ -32,7 +33,7 @@ SUBJECTS = {
     "Whole runs": (refresh, analyses, headlines, export),
     "Sources": (loading,),
     "Entities": (entities,),
-    "Marts": (marts,),
+    "Marts": (marts, gates),
     "Time series": (timeseries,),
     "Revenue": (revenue,),
     "Demand": (demand,),

@@ -1,9 +1,7 @@
-"""Decimal-exact arithmetic on amounts that are stored as doubles.
+"""Exact arithmetic on amounts that are stored as doubles.
 
-An amount is turned into a whole number of *units*, billionths of a euro, before it is added or rounded. Whole
-numbers add up the same in any order, and 1.005 becomes 1.01 as it does on paper. The units are held in doubles:
-unlike wide decimals those stay primitive inside aggregations, and unlike longs they cannot overflow. A total of
-cent amounts is exact up to about a billion euros and has ordinary double precision beyond.
+An amount counts as the decimal that it prints as, to 18 places. It is added as that decimal and rounded once, so
+1.005 becomes 1.01 as it does on paper, and no total below 10 ** 19 euros depends on the order of the rows.
 """
 
 from pyspark.sql import Column
@@ -11,30 +9,41 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.columns import ColumnOrName, as_column
 
-UNITS_PER_EURO = 1e9
+# One digit short of Spark's widest decimal, so that adding two amounts keeps every place.
+AMOUNT = "decimal(37, 18)"
 
 
-def to_units(amount: ColumnOrName) -> Column:
-    """An amount in euros as a whole number of units."""
-    return F.rint(as_column(amount) * UNITS_PER_EURO)
+def exact(amount: ColumnOrName) -> Column:
+    """An amount as a decimal."""
+    return as_column(amount).cast(AMOUNT)
 
 
-def round_units(units: ColumnOrName, places: int = 2, divisor: Column | int = 1) -> Column:
-    """`units / divisor` in euros, with halves rounded away from zero. Null when the divisor is 0."""
-    steps = F.try_divide(units, F.lit(divisor * (UNITS_PER_EURO / 10**places)))
-    return (steps + F.signum(steps) * 0.5).try_cast("long") / 10**places
+def exact_times(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """An amount times an integer, as a decimal.
+
+    Spark rounds a product whose factors have over 37 digits between them. A double of a billion or more prints with
+    fewer than nine places, so 27 digits hold any amount.
+    """
+    amount, count = as_column(amount), as_column(count).cast("int")
+    small, large = ((amount.cast(f"decimal(27, {places})") * count).cast(AMOUNT) for places in (18, 9))
+    return F.when(F.abs(amount) < 1e9, small).otherwise(large)
+
+
+def rounded(decimal: ColumnOrName, places: int = 2) -> Column:
+    """A decimal as a double of so many places, with halves rounded away from zero."""
+    return F.round(decimal, places).cast("double")
 
 
 def money_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the exact total, 0 when there is nothing to add."""
-    return F.zeroifnull(F.sum(to_units(amount))) / UNITS_PER_EURO
+    return F.zeroifnull(F.sum(exact(amount)).cast("double"))
 
 
 def cents_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the exact total rounded to the cent, null when there is nothing to add."""
-    return round_units(F.sum(to_units(amount)))
+    return rounded(F.sum(exact(amount)))
 
 
 def money_mean(amount: ColumnOrName) -> Column:
     """Aggregate: a mean that does not depend on row order, null when there is nothing to average."""
-    return F.avg(to_units(amount)) / UNITS_PER_EURO
+    return F.try_divide(F.sum(exact(amount)), F.count(amount)).cast("double")

@@ -1,18 +1,22 @@
 """Tariffs and revenue, derived from the payments because no table holds the price list."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import mapped, named
-from brewledger.functions.money import UNITS_PER_EURO, cents_sum, round_units, to_units
+from brewledger.functions.money import cents_sum, exact, exact_times, rounded
 from brewledger.operators.joins import asof_join, lookup
+from brewledger.operators.ranking import value_positions, values_around
 from brewledger.operators.subscriptions import PLAN_EVENTS
 
 # The months that one payment covers.
 PLAN_MONTHS = {"monthly": 1, "quarterly": 3, "annual": 12}
 TARIFF = ["tier", "plan_at_month"]
+# Counted in these parts of a payment, a month's slice of any plan is a whole number.
+PARTS = math.lcm(*PLAN_MONTHS.values())
 
 
 def billed_payments(payments: DataFrame, spells: DataFrame) -> DataFrame:
@@ -41,73 +45,74 @@ def infer_price_list(billed: DataFrame) -> DataFrame:
     full_price = billed.where(
         F.col("is_collected") & ~F.col("is_welcome_price") & F.col("plan_at_month").isin(*PLAN_MONTHS)
     )
-    # An exact median keeps one counter per distinct amount: it grows with the price points, not with the payments.
-    median, months = F.median(to_units("amount_eur")), mapped("plan_at_month", PLAN_MONTHS)
-    return full_price.groupBy(*TARIFF).agg(
+    median = sum(map(exact, values_around("amount_eur", 0.5))) / 2
+    months = mapped("plan_at_month", PLAN_MONTHS)
+    amounts = value_positions(full_price, TARIFF, "amount_eur")
+    return amounts.groupBy(*TARIFF).agg(
         *named(
             plan_months=months,
-            payments_observed=F.count("*"),
-            cycle_price_eur=round_units(median),
-            monthly_price_eur=round_units(median, divisor=months),
+            payments_observed=F.sum("equal"),
+            cycle_price_eur=rounded(median),
+            monthly_price_eur=rounded(median / months),
         )
     )
 
 
-def monthly_billing(billed: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per subscription and month: the cash that came in or failed to, and the revenue earned.
+def revenue_slices(billed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each payment once for every `month_start` that it pays for, with `PARTS` times what it earns there.
 
-    A collected payment is earned in equal `slices` over the months of its plan, or at once if its tariff is not on
-    the price list. `earned_eur` is their exact sum, and `recognized_eur` the same to the cent.
+    A collected payment is earned in equal slices over the months of its plan, or at once if its tariff is not on the
+    price list. A failed one has a single row and earns nothing.
     """
     collected = F.col("is_collected")
     months = F.coalesce(F.when(collected, F.col("plan_months")), F.lit(1))
-    slices = (
+    return (
         billed.join(prices.select(*TARIFF, "plan_months"), TARIFF, "left")
-        .withColumn("months", months)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+        .withColumn("earned_parts", F.when(collected, exact_times("amount_eur", PARTS / months)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), months - 1)))
+        .withColumn("month_start", F.add_months("payment_month", "offset"))
     )
-    # Counted in these parts of a money unit, a slice of any plan is still a whole number.
-    parts = math.lcm(*PLAN_MONTHS.values())
-    earned = F.sum(F.when(collected, to_units("amount_eur") * (parts / F.col("months"))))
+
+
+def billing_totals() -> dict[str, Column]:
+    """Aggregates over a month's `revenue_slices`: the cash that came in or failed to, and the revenue earned."""
+    collected = F.col("is_collected")
     paid_now = collected & (F.col("offset") == 0)
-    return slices.groupBy("subscription_id", F.add_months("payment_month", "offset").alias("month_start")).agg(
-        *named(
-            collected_eur=cents_sum(F.when(paid_now, F.col("amount_eur"))),
-            payments_collected=F.count_if(paid_now),
-            failed_eur=cents_sum(F.when(~collected, F.col("amount_eur"))),
-            payments_failed=F.count_if(~collected),
-            slices=F.count_if(collected),
-            earned_eur=earned / (parts * UNITS_PER_EURO),
-            recognized_eur=round_units(earned, divisor=parts),
-        )
-    )
+    return {
+        "collected_eur": cents_sum(F.when(paid_now, F.col("amount_eur"))),
+        "payments_collected": F.count_if(paid_now),
+        "failed_eur": cents_sum(F.when(~collected, F.col("amount_eur"))),
+        "payments_failed": F.count_if(~collected),
+        "recognized_eur": rounded(F.sum("earned_parts") / PARTS),
+    }
 
 
 def recognize_revenue(billed: DataFrame, prices: DataFrame) -> DataFrame:
     """The whole revenue schedule, months after a cancellation included. It adds up to the cash collected."""
-    earning = monthly_billing(billed, prices).where(F.col("slices") > 0)
-    return earning.select(
-        "subscription_id", *named(revenue_month="month_start", slices="slices", recognized_eur="earned_eur")
+    earning = revenue_slices(billed.where("is_collected"), prices).withColumnRenamed("month_start", "revenue_month")
+    return earning.groupBy("subscription_id", "revenue_month").agg(
+        *named(slices=F.count("*"), recognized_eur=(F.sum("earned_parts") / PARTS).cast("double"))
     )
 
 
-def with_revenue(state: DataFrame, billed: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add contracted, collected and recognised revenue to the monthly state.
+def with_revenue(state: DataFrame, prices: DataFrame, entries: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Add contracted revenue to the monthly state, and the `totals` of each month's `entries`, in one join.
 
-    The three are not interchangeable. Contracted revenue is the tariff, collected revenue is cash, and recognised
-    revenue is cash spread over the months it pays for, less the slices that fall after the subscription's last row.
+    The three kinds of revenue are not interchangeable. Contracted revenue is the tariff, collected revenue is cash,
+    and recognised revenue is cash spread over the months it pays for, less the slices after a subscription's last row.
     """
-    measures = ["collected_eur", "payments_collected", "failed_eur", "payments_failed", "recognized_eur"]
     key = ["subscription_id", "month_start"]
     price = F.zeroifnull("monthly_price_eur")
     contracted = {
         "contracted_mrr_eur": F.when(F.col("is_active_net"), price).otherwise(0.0),
         "paused_mrr_eur": F.when(F.col("is_paused"), price).otherwise(0.0),
     }
+    # The totals have about as many rows as the state, however small their compressed source looks to Spark.
+    monthly = entries.groupBy(*key).agg(*named(**totals)).hint("merge")
     return (
         state.join(prices.select(*TARIFF, "monthly_price_eur"), TARIFF, "left")
         .withColumns(contracted)
         .drop("monthly_price_eur")
-        .join(monthly_billing(billed, prices).select(*key, *measures), key, "left")
-        .fillna(0, measures)
+        .join(monthly, key, "left")
+        .fillna(0, list(totals))
     )

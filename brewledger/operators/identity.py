@@ -2,21 +2,32 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
 from brewledger.functions.text import email_key
 from brewledger.operators.joins import lookup
+from brewledger.operators.ranking import with_position
+from brewledger.sources.keyed_table import ranges_of
+from brewledger.sources.scratch import stored
 
 
-def resolve_identity(customers: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Add its person to every staged sign-up record, and the `match_rule` by which it joined them.
+def people_of(customers: DataFrame, aliases: Mapping[str, str], lowest: Sequence[str] = ()) -> DataFrame:
+    """Add its person to every staged sign-up record, and lower the `lowest` columns to the person's least.
 
     Records whose emails reach the same inbox are one person, named after the earliest record. A record without an
     email is a person alone.
     """
-    records = _group_into_people(customers.withColumn("email_key", email_key("email_clean", aliases)))
+    return _group_into_people(customers.withColumn("email_key", email_key("email_clean", aliases)), lowest)
+
+
+def resolve_identity(customers: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Every record with its person, its `record_rank` among theirs, and the `match_rule` by which it joined them."""
+    records = stored(people_of(customers, aliases))
+    ranked = with_position(records.where("record_count > 1"), "customer_key", ["signup_date", "customer_id"])
+    ranks = ranked.select(*records.columns, F.col("position").alias("record_rank"))
+    records = ranks.unionByName(records.where("record_count = 1").withColumn("record_rank", F.lit(1)))
     rule = (
         F.when(F.col("record_count") == 1, "no_match")
         .when(F.col("email_clean") == F.col("email_key"), "exact_match")
@@ -32,8 +43,7 @@ def resolve_subscribers(customers: DataFrame, subscriptions: DataFrame, aliases:
     The subscription is handed on while the records are merged, so a fact finds both with a single lookup.
     """
     own_first = subscriptions.groupBy("customer_id").agg(earliest_subscription().alias("first"))
-    records = customers.withColumn("email_key", email_key("email_clean", aliases))
-    people = _group_into_people(records.join(own_first, "customer_id", "left"), lowest=["first"])
+    people = people_of(customers.join(own_first, "customer_id", "left"), aliases, lowest=["first"])
     return people.select("*", "first.*").drop("first")
 
 
@@ -43,10 +53,10 @@ def identity_changes(known: DataFrame, delivery: DataFrame, aliases: Mapping[str
     Only the people who gain a record are resolved again. Records that are already known are ignored, so a delivery
     that comes twice changes nothing.
     """
-    arrivals = delivery.join(known.select("customer_id"), "customer_id", "left_anti").select(
-        "customer_id", "signup_date", email_key("email_clean", aliases).alias("email_key")
-    )
-    relatives = lookup(known, arrivals.select("email_key").distinct(), "email_key", how="left_semi").select(
+    delivery = delivery.select("customer_id", "signup_date", email_key("email_clean", aliases).alias("email_key"))
+    by_id, by_email = (known.where(ranges_of(delivery, column)) for column in ("customer_id", "email_key"))
+    arrivals = delivery.join(by_id.select("customer_id"), "customer_id", "left_anti")
+    relatives = lookup(by_email, arrivals.select("email_key").distinct(), "email_key", how="left_semi").select(
         "customer_id", "signup_date", "email_key", F.col("customer_key").alias("previous_key")
     )
     change_kind = (
@@ -69,38 +79,26 @@ def earliest_subscription() -> Column:
 
 
 def _group_into_people(records: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
-    """Add each record's person, their number of records and its rank; lower the `lowest` columns to the person's least.
-
-    One address, such as a till's, may be on a large share of the records. They are therefore ranked within their
-    sign-up day, and only one summary row per day is brought together for the person.
-    """
-    # Joining on a key that cannot be null keeps Spark from working it out a second time to filter on it.
-    records = records.withColumn("inbox", F.coalesce("email_key", F.lit("")))
-    day = ["inbox", "signup_date"]
-    so_far = Window.partitionBy("inbox").orderBy("signup_date")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shared_days = (
-        records.groupBy(*day)
-        .agg(F.count("email_key").alias("records"), *[F.min(name).alias(name) for name in ("customer_id", *lowest)])
-        .select(
-            *day,
+    """Only inboxes with several records are looked up. One that is on very many, such as a till's, is aggregated."""
+    earliest = F.min(F.struct("signup_date", "customer_id"))
+    # A key that cannot be null keeps Spark from working it out a second time to filter on it.
+    shared = (
+        records.groupBy(F.coalesce("email_key", F.lit("")).alias("email_key"))
+        .agg(
             *named(
-                customer_key=F.first("customer_id").over(overall),
-                first_signup_date=F.first("signup_date").over(overall),
-                record_count=F.sum("records").over(overall),
-                earlier_records=F.sum("records").over(so_far) - F.col("records"),
+                customer_key=earliest["customer_id"],
+                first_signup_date=earliest["signup_date"],
+                record_count=F.count("email_key"),
             ),
-            *[F.min(name).over(overall).alias(f"person_{name}") for name in lowest],
+            *[F.min(name).alias(f"person_{name}") for name in lowest],
         )
         .where(F.col("record_count") > 1)
     )
-    rank_in_day = F.row_number().over(Window.partitionBy(*day).orderBy("customer_id"))
     person = {
         "customer_key": F.coalesce("customer_key", "customer_id"),
         "first_signup_date": F.coalesce("first_signup_date", "signup_date"),
         "record_count": F.coalesce("record_count", F.lit(1)),
-        "record_rank": F.coalesce(F.col("earlier_records") + rank_in_day, F.lit(1)),
         **{name: F.least(name, f"person_{name}") for name in lowest},
     }
-    helpers = ["inbox", "earlier_records", *(f"person_{name}" for name in lowest)]
-    return records.join(shared_days, day, "left").withColumns(person).drop(*helpers)
+    matched = lookup(records, shared, "email_key", spread_by="customer_id")
+    return matched.withColumns(person).drop(*(f"person_{name}" for name in lowest))

@@ -1,24 +1,26 @@
 """Marketing touches placed in their person's journey.
 
-One account may have a large share of all touches. Touches are therefore only ever put in order within a person's
-*day*, and what is brought together for a whole person is a summary per day. *Orphans*, the many touches without a
-known person, are never brought together at all.
+One account may have a large share of all touches, even at one instant. Touches are therefore only ever put in order
+within a *slice* of a journey (see `ranking.in_slices`), and what is brought together for a whole person is a summary
+per slice. *Orphans*, the many touches without a known person, are never brought together at all.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import is_true, named, whole_report
-from brewledger.functions.money import round_units, to_units
+from brewledger.functions.money import exact, rounded
 from brewledger.functions.text import UNKNOWN_CHANNEL
 from brewledger.operators.identity import with_person
+from brewledger.operators.joins import lookup
+from brewledger.operators.ranking import SLICE, in_slices, with_position
 
-PERSON_DAY = ["customer_key", "touchpoint_date"]
-CLAIM = [*PERSON_DAY, "influencer_code"]
+CLAIM = ["customer_key", "touchpoint_date", "influencer_code"]
 TOUCH_ORDER = ["touchpoint_at", "touchpoint_id"]
-SLICE = ["customer_key", "day_slice"]
+JOURNEY_SLICE = ["customer_key", SLICE]
+RANKS_PER_SLICE = 100_000
 
 
 def is_orphan() -> Column:
@@ -41,55 +43,41 @@ def identify_touches(touches: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def in_journey_slices(touches: DataFrame) -> DataFrame:
+    """Add each touch's `slice`. That takes a shuffle, unless the touches already know their rank."""
+    if "journey_rank" in touches.columns and SLICE not in touches.columns:
+        return touches.withColumn(SLICE, F.floor(F.col("journey_rank") / RANKS_PER_SLICE))
+    return in_slices(touches, "customer_key", TOUCH_ORDER)
+
+
 def with_journey_position(touches: DataFrame) -> DataFrame:
     """Add each touch's rank, its journey's size, the flags for both ends and its linear credit; null for orphans."""
-    touches = _sliced(touches)
-    so_far = Window.partitionBy("customer_key").orderBy("day_slice")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = (
-        touches.where(~is_orphan())
-        .groupBy(*SLICE)
-        .count()
-        .select(
-            *SLICE,
-            *named(earlier=F.sum("count").over(so_far) - F.col("count"), journey_size=F.sum("count").over(overall)),
-        )
-    )
-    rank, size = F.col("earlier") + F.col("rank_in_day"), F.col("journey_size")
-    position = {
-        "journey_rank": rank,
-        "is_first_touch": rank == 1,
-        "is_last_touch": rank == size,
-        "linear_credit": _share_of(F.lit(1.0), size, places=6),
-    }
-    return (
-        touches.withColumn("rank_in_day", F.row_number().over(Window.partitionBy(*SLICE).orderBy(*TOUCH_ORDER)))
-        .join(days, SLICE, "left")
-        .withColumns(position)
-        .drop("earlier", "rank_in_day")
-    )
+    rank, size = F.col("position"), F.col("total")
+    ends = {"is_first_touch": rank == 1, "is_last_touch": rank == size, "linear_credit": _one_part_in(size, places=6)}
+    placed = with_position(touches, "customer_key", TOUCH_ORDER).withColumns(ends)
+    return placed.withColumnsRenamed({"position": "journey_rank", "total": "journey_size"})
 
 
 def with_claim_weight(touches: DataFrame) -> DataFrame:
-    """Split the cost of a code among the creators who each claim it in full, and say if a touch is attributable."""
-    claim = Window.partitionBy(*SLICE, "influencer_code")
-    creators = F.max("creator_number").over(claim)
-    claimed = (
-        _sliced(touches)
-        .withColumn("creator_number", F.dense_rank().over(claim.orderBy("influencer_creator")))
-        .withColumn("creators_claiming", F.when(is_claim(), creators).otherwise(1).cast("long"))
-        .drop("creator_number")
-    )
+    """Split the cost of a code among the creators who each claim it in full, and say if a touch is attributable.
+
+    Creators are counted by aggregation, and only the touches that are claims are shuffled to meet the counts.
+    """
+    claims = touches.where(is_claim()).withColumn("claim", F.struct(*CLAIM))
+    creators = claims.groupBy("claim").agg(F.count_distinct("influencer_creator").alias("creators_claiming"))
+    others = touches.where(~is_claim()).withColumn("creators_claiming", F.lit(1))
+    claimed = lookup(claims, creators, "claim").drop("claim").unionByName(others)
     claimants = F.col("creators_claiming")
     status = (
         F.when(claimants > 1, "ambiguous_shared_code")
         .when(is_orphan() | (F.col("channel") == UNKNOWN_CHANNEL), "unattributable")
         .otherwise("attributable")
     )
+    shared_cost = rounded(exact("cost_eur") / claimants, places=4)
     return claimed.withColumns(
         {
-            "claim_weight": _share_of(F.lit(1.0), claimants, places=4),
-            "weighted_cost_eur": _share_of(F.col("cost_eur"), claimants, places=4),
+            "claim_weight": _one_part_in(claimants, places=4),
+            "weighted_cost_eur": F.when(claimants > 1, shared_cost).otherwise(F.round("cost_eur", 4)),
             "attribution_status": status,
         }
     )
@@ -115,15 +103,15 @@ def journey_steps(window: DataFrame) -> DataFrame:
 def journey_paths(steps: DataFrame) -> DataFrame:
     """One row per person with the whole list of their channels.
 
-    Each day is sorted on its own and travels on as bare channel names. A path has to fit in one row, so the
+    Each slice is sorted on its own and travels on as bare channel names. A path has to fit in one row, so the
     attribution models do not use this form: they work from the steps.
     """
-    days = steps.groupBy(*PERSON_DAY, "is_converter").agg(
-        F.sort_array(F.collect_list(F.struct("touchpoint_at", "touchpoint_id", "channel")))["channel"].alias("leg")
-    )
-    path = F.flatten(F.sort_array(F.collect_list(F.struct("touchpoint_date", "leg")))["leg"])
-    paths = days.groupBy("customer_key", "is_converter").agg(
-        *named(channel_path=path, first_touch_date=F.min("touchpoint_date"))
+    leg = F.sort_array(F.collect_list(F.struct(*TOUCH_ORDER, "channel")))["channel"]
+    slices = in_journey_slices(steps).groupBy(*JOURNEY_SLICE, "is_converter")
+    legs = slices.agg(*named(leg=leg, began_on=F.min("touchpoint_date")))
+    path = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "leg")))["leg"])
+    paths = legs.groupBy("customer_key", "is_converter").agg(
+        *named(channel_path=path, first_touch_date=F.min("began_on"))
     )
     return paths.select(
         "customer_key", "channel_path", F.size("channel_path").alias("path_length"), "is_converter", "first_touch_date"
@@ -150,5 +138,5 @@ def _sliced(touches: DataFrame) -> DataFrame:
     return touches.withColumn("day_slice", day_slice)
 
 
-def _share_of(amount: Column, parts: Column, places: int) -> Column:
-    return round_units(to_units(amount), places, divisor=parts)
+def _one_part_in(parts: Column, places: int) -> Column:
+    return F.floor(10**places / parts + 0.5) / 10**places

@@ -1,11 +1,12 @@
 """Learned counterparts of the rule-based analyses, fitted with Spark ML."""
 
+import logging
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +18,28 @@ from brewledger.operators.frames import attach
 from brewledger.operators.ranking import value_positions
 from brewledger.sources.scratch import checkpointed
 
-MAX_TRAITS = 1024
+log = logging.getLogger(__name__)
+
 RIDGE = 1e-5
 SMALLEST_PROBABILITY = 1e-6
-# Ages and path lengths beyond these are too rare to tell apart, and share one coefficient each.
-OLDEST_DISTINCT_AGE = 24
-OLDEST_OFFER_AGE = 7
-LONGEST_DISTINCT_PATH = 8
-MOST_DISTINCT_REPEATS = 3
+MAX_ITERATIONS = 500
+# The longest vector that Spark can index, so that no trait is ever left out.
+EVERY_TRAIT = 2**31 - 1
 
 STANDARDISED = {"recency_z": "recency_days", "frequency_z": "order_count", "spend_z": "spend_eur"}
 
 
-def churn_risk(state: DataFrame, holdout: Period) -> DataFrame:
+def churn_risk(state: DataFrame, holdout: Period, oldest_age: int = 24, oldest_offer_age: int = 7) -> DataFrame:
     """Each active subscription's `probability` of cancelling in the next month, for the held-out months.
 
-    The model learns from earlier months, and only from what was known at each month's end.
+    The model learns from earlier months, and only from what was known at each month's end. Ages from
+    `oldest_age` on share one coefficient, as do the effects of a gift or discount from `oldest_offer_age` on.
     """
-    age = F.least("age", F.lit(OLDEST_DISTINCT_AGE))
+    age = F.least("age", F.lit(oldest_age))
     renews_next = (F.col("age") + 1) % mapped("plan_at_month", PLAN_MONTHS) == 0
     traits = _traits(
         age=[age],
-        offer=["gifted", "had_welcome_discount", F.least("age", F.lit(OLDEST_OFFER_AGE))],
+        offer=["gifted", "had_welcome_discount", F.least("age", F.lit(oldest_offer_age))],
         plan=["plan_at_month", renews_next],
         tier=["tier"],
         channel=["acquisition_channel"],
@@ -54,18 +55,19 @@ def churn_risk(state: DataFrame, holdout: Period) -> DataFrame:
     return score_held_out(examples, "churned_next", is_held_out=holdout.contains("month_start"))
 
 
-def conversion_chance(steps: DataFrame, holdout_start: date) -> DataFrame:
+def conversion_chance(steps: DataFrame, holdout_start: date, longest_path: int = 8, most_visits: int = 3) -> DataFrame:
     """Each held-out person's `probability` of subscribing, from their path of channels alone.
 
     The path's length, ends and touches per channel are aggregated from the steps, so no path is ever assembled.
+    Lengths from `longest_path` on share one coefficient, as do a channel's touches from `most_visits` on.
     """
     touch = F.struct("touchpoint_at", "touchpoint_id", "channel")
     visits = steps.groupBy("customer_key", "is_converter", "channel").agg(
         *named(touches=F.count("*"), first=F.min(touch), last=F.max(touch))
     )
-    repeats = _trait("visits", ["channel", F.least("touches", F.lit(MOST_DISTINCT_REPEATS))])
+    repeats = _trait("visits", ["channel", F.least("touches", F.lit(most_visits))])
     shape = _traits(
-        length=[F.least(F.sum("touches"), F.lit(LONGEST_DISTINCT_PATH))],
+        length=[F.least(F.sum("touches"), F.lit(longest_path))],
         first=[F.min("first")["channel"]],
         last=[F.max("last")["channel"]],
     )
@@ -82,27 +84,22 @@ def conversion_chance(steps: DataFrame, holdout_start: date) -> DataFrame:
 def score_held_out(examples: DataFrame, label: str, is_held_out: Column) -> DataFrame:
     """Fit a logistic model on the examples' `traits`, and add its `probability` to the held-out ones.
 
-    Training examples with the same traits are pooled into one weighted row first, so the iterations of the fit do
-    not get slower as the data grows. A trait that was not seen in training has no effect. `base_rate` is the share
-    of positives in training, and the prediction when there is nothing to learn from.
+    Training examples with the same traits and label are pooled into one weighted row first, so the iterations of the
+    fit do not get slower as the data grows. Every trait seen in training gets a coefficient; others have no effect.
+    `base_rate` is the share of positives in training, and the prediction when there is nothing to learn from.
     """
-    cells = checkpointed(
-        examples.where(~is_held_out)
-        .groupBy("traits")
-        .agg(*named(examples=F.count("*"), positives=F.count_if(label)))
-        .withColumn("rate", F.col("positives") / F.col("examples"))
-    )
-    positives, seen = cells.agg(F.sum("positives"), F.sum("examples")).fillna(0).first()
+    outcome = F.col(label).cast("int").alias("outcome")
+    cells = checkpointed(examples.where(~is_held_out).groupBy("traits", outcome).count())
+    positives, seen = cells.agg(F.sum(F.col("count") * F.col("outcome")), F.sum("count")).fillna(0).first()
     scored = examples.where(is_held_out).withColumn("base_rate", F.lit(positives / seen if seen else 0.5))
-    if 0 < positives < seen:
-        vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS).fit(cells)
-        logistic = GeneralizedLinearRegression(
-            family="binomial", labelCol="rate", weightCol="examples", regParam=RIDGE, tol=1e-3, maxIter=10
-        )
-        scored = logistic.fit(vocabulary.transform(cells)).transform(vocabulary.transform(scored))
-    else:
-        scored = scored.withColumn("prediction", F.col("base_rate"))
-    return scored.withColumn("probability", _never_certain("prediction")).drop("traits", "features", "prediction")
+    if not 0 < positives < seen:
+        return scored.withColumn("probability", _never_certain("base_rate")).drop("traits")
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=EVERY_TRAIT).fit(cells)
+    logistic = LogisticRegression(labelCol="outcome", weightCol="count", regParam=RIDGE, maxIter=MAX_ITERATIONS)
+    model = logistic.setTol(1e-4).setPredictionCol("").setRawPredictionCol("").fit(vocabulary.transform(cells))
+    _report_convergence("logistic model", model.summary.totalIterations)
+    chance = _never_certain(vector_to_array(F.col("probability"))[1])
+    return model.transform(vocabulary.transform(scored)).withColumn("probability", chance).drop("traits", "features")
 
 
 def held_out_quality(scored: DataFrame, label: str) -> DataFrame:
@@ -141,7 +138,8 @@ def rfm_clusters(scores: DataFrame, clusters: int = 8, seed: int = 1) -> DataFra
     if people.isEmpty():
         return people.withColumn("cluster_id", F.lit(0))
     points = people.withColumn("features", array_to_vector(F.array(*STANDARDISED)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01, predictionCol="cluster_id").fit(points)
+    _report_convergence("clustering", model.summary.numIter)
     return model.transform(points).drop("features")
 
 
@@ -153,5 +151,12 @@ def _traits(**traits: list[ColumnOrName]) -> Column:
     return F.array(*[_trait(name, values) for name, values in traits.items()])
 
 
-def _never_certain(probability: str) -> Column:
-    return clip(F.col(probability), SMALLEST_PROBABILITY, 1 - SMALLEST_PROBABILITY)
+def _never_certain(probability: ColumnOrName) -> Column:
+    return clip(as_column(probability), SMALLEST_PROBABILITY, 1 - SMALLEST_PROBABILITY)
+
+
+def _report_convergence(fit: str, iterations: int) -> None:
+    if iterations < MAX_ITERATIONS:
+        log.info("The %s converged after %d iterations", fit, iterations)
+    else:
+        log.warning("The %s had not converged after %d iterations", fit, iterations)

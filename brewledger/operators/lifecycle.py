@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import mapped, named, whole_report
-from brewledger.functions.money import money_mean, money_sum
+from brewledger.functions.money import exact, money_mean, money_sum
 from brewledger.functions.numeric import pct
 from brewledger.operators.billing import PLAN_MONTHS
 from brewledger.operators.series import share_of
@@ -41,18 +41,21 @@ def pause_rates(panel: DataFrame) -> DataFrame:
         "age": F.when(paid & F.col("is_active_eom"), F.col("age")),
         "overall": F.when(paid, 0),
     }
-    facts = ["subscription_id", "is_paused", "paused_mrr_eur", "contracted_mrr_eur"]
-    rows = panel.select(*facts, *named(**buckets)).unpivot(facts, list(buckets), "breakdown", "bucket")
+    paused_id = F.when(F.col("is_paused"), F.col("subscription_id")).alias("paused_id")
+    sums = {"rows": F.count("*"), **{name: F.sum(exact(name)) for name in ("paused_mrr_eur", "contracted_mrr_eur")}}
+    cells = panel.groupBy(paused_id, *named(**buckets)).agg(*named(**sums))
     withdrawn = money_sum("paused_mrr_eur")
+    paused_rows = F.sum(F.when(F.isnotnull("paused_id"), F.col("rows")).otherwise(0))
     return (
-        rows.where(F.isnotnull("bucket"))
+        cells.unpivot(["paused_id", *sums], list(buckets), "breakdown", "bucket")
+        .where(F.isnotnull("bucket"))
         .groupBy("breakdown", "bucket")
         .agg(
             *named(
-                month_rows=F.count("*"),
-                paused_rows=F.count_if("is_paused"),
-                paused_subscriptions=F.count_distinct(F.when(F.col("is_paused"), F.col("subscription_id"))),
-                paused_pct=pct(F.count_if("is_paused"), F.count("*")),
+                month_rows=F.sum("rows"),
+                paused_rows=paused_rows,
+                paused_subscriptions=F.count_distinct("paused_id"),
+                paused_pct=pct(paused_rows, F.sum("rows")),
                 paused_mrr_eur=withdrawn,
                 paused_mrr_pct=pct(withdrawn, withdrawn + money_sum("contracted_mrr_eur")),
             )

@@ -4,23 +4,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
-from brewledger.sources.scratch import checkpointed, has_at_most, stored
+from brewledger.operators.joins import lookup
+from brewledger.sources.scratch import stored
 
-SMALL_CATALOG = 1_000
+LEAPS_PER_PASS = 3
 
 
-def sku_lineage(products: DataFrame, small_catalog: int = SMALL_CATALOG) -> DataFrame:
+def sku_lineage(products: DataFrame) -> DataFrame:
     """One row per SKU that can be reached from a root, a SKU that replaces nothing, along `replaced_by_sku`.
 
     The root is the `canonical_sku`, the smallest if there are several, and has `version_number` 1. Chains may be of
     any depth and may run into a cycle; a cycle that no root leads to gives no rows.
 
-    A catalogue of at most `small_catalog` SKUs is walked in a single stage and broadcast to the facts. A larger one
-    is resolved by joins and stored, which leaves it to Spark to broadcast it or not by its real size.
+    The result is written down, which leaves it to Spark to broadcast it to the facts or not by its real size.
     """
-    links = products.select("product_sku", F.col("replaced_by_sku").alias("successor"))
-    is_small = has_at_most(products, small_catalog)
-    origins = _origins_by_walking(links) if is_small else _origins_by_doubling(links)
+    replacing = products.select(F.col("replaced_by_sku").alias("product_sku"))
+    roots = _walks(products).join(replacing, "product_sku", "left_anti").withColumnRenamed("product_sku", "root")
+    visits = roots.select("root", F.posexplode("walk").alias("steps", "product_sku"))
+    origins = visits.groupBy("product_sku").agg(F.min(F.struct("root", "steps")).alias("origin"))
     is_relaunch = F.col("origin.steps") > 0
     lineage = products.join(origins, "product_sku").select(
         "product_sku",
@@ -36,7 +37,7 @@ def sku_lineage(products: DataFrame, small_catalog: int = SMALL_CATALOG) -> Data
         "discontinue_date",
         "list_price_eur",
     )
-    return F.broadcast(lineage) if is_small else stored(lineage)
+    return stored(lineage)
 
 
 def is_capsule() -> Column:
@@ -44,38 +45,14 @@ def is_capsule() -> Column:
     return F.col("product_type") == "capsule"
 
 
-def _origins_by_walking(links: DataFrame) -> DataFrame:
-    """Let every root follow a map of all the replacements."""
-    replacements = links.dropna().agg(F.map_from_entries(F.collect_list(F.struct("product_sku", "successor"))))
-    roots = links.select(*named(root="product_sku", successors=replacements.scalar())).where(
-        ~F.array_contains(F.map_values("successors"), F.col("root"))
-    )
-
-    def step(walk: Column, _: Column) -> Column:
-        ahead = F.try_element_at("successors", F.element_at(walk, -1))
-        return F.when(~F.array_contains(walk, ahead), F.array_append(walk, ahead)).otherwise(walk)
-
-    walks = F.aggregate(F.map_keys("successors"), F.array("root"), step)
-    visits = roots.select("root", F.posexplode(walks).alias("steps", "product_sku"))
-    return visits.groupBy("product_sku").agg(F.min(F.struct("root", "steps")).alias("origin"))
-
-
-def _origins_by_doubling(links: DataFrame) -> DataFrame:
-    """Hand each SKU's best origin 1, 2, 4, ... steps ahead until none improves: log(depth) passes in all."""
-    replacing = links.select(F.col("successor").alias("product_sku"), F.lit(True).alias("replaces")).distinct()
-    own_origin = F.when(F.isnull("replaces"), F.struct(*named(root="product_sku", steps=F.lit(0))))
-    skus = links.join(replacing, "product_sku", "left").select("product_sku", "successor", own_origin.alias("origin"))
-    stride = 1
+def _walks(products: DataFrame) -> DataFrame:
+    """Each SKU's `walk` through its successors. Walks are appended to each other, so each pass quadruples them."""
+    walks = products.select("product_sku", *named(walk=F.array("product_sku"), ahead="replaced_by_sku"))
+    extended = named(walk=F.coalesce(F.array_union("walk", "onward"), "walk"), ahead="beyond")
     while True:
-        offer = F.struct(*named(root="origin.root", steps=F.col("origin.steps") + stride))
-        offers = skus.dropna().groupBy(F.col("successor").alias("product_sku")).agg(F.min(offer).alias("offer"))
-        leaps = skus.select(*named(successor="product_sku", leap="successor"))
-        best = F.least("origin", "offer")
-        skus = checkpointed(
-            skus.join(offers, "product_sku", "left")
-            .join(leaps, "successor", "left")
-            .select("product_sku", *named(successor="leap", origin=best, improved=~best.eqNullSafe(F.col("origin"))))
-        )
-        if skus.where("improved").isEmpty():
-            return skus.select("product_sku", "origin").dropna()
-        stride *= 2
+        leaps = walks.toDF("ahead", "onward", "beyond")
+        for _ in range(LEAPS_PER_PASS):
+            walks = lookup(walks, leaps, "ahead", spread_by="product_sku").select("product_sku", *extended)
+        walks = stored(walks.withColumn("ahead", F.when(~F.array_contains("walk", F.col("ahead")), F.col("ahead"))))
+        if walks.where(F.isnotnull("ahead")).isEmpty():
+            return walks

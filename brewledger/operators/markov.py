@@ -8,16 +8,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewledger.functions.columns import named
 from brewledger.functions.dates import month_of
 from brewledger.functions.numeric import clip
-from brewledger.operators.frames import attach
-from brewledger.operators.journeys import PERSON_DAY, TOUCH_ORDER
+from brewledger.operators.frames import attach, stack
+from brewledger.operators.journeys import JOURNEY_SLICE, TOUCH_ORDER, in_journey_slices
+from brewledger.operators.ranking import SLICE, with_nearest
 from brewledger.operators.series import share_of
+from brewledger.sources.scratch import stored
 
 START = "(start)"
 CONVERSION = "(conversion)"
@@ -31,26 +33,30 @@ NEGLIGIBLE_MASS = 1e-30
 def count_transitions(steps: DataFrame) -> DataFrame:
     """Moves between states per `entry_month`, the month of a journey's first touch.
 
-    Moves within a person's day are counted first. What is left per day is its opening touch, its closing touch and
-    one row per kind of move; only these are brought together for the person, to link each day to the next.
+    Moves within a slice of a journey are counted first. What is left per slice is its opening touch, its closing
+    touch and one row per kind of move; only these are brought together for the person, to link each slice to the next.
     """
-    day = Window.partitionBy(*PERSON_DAY).orderBy(*TOUCH_ORDER)
-    in_day = steps.select(
-        *PERSON_DAY,
+    along = Window.partitionBy(*JOURNEY_SLICE).orderBy(*TOUCH_ORDER)
+    previous = F.lag("channel").over(along)
+    in_slice = in_journey_slices(steps).select(
+        *JOURNEY_SLICE,
         "is_converter",
         "channel",
-        *named(previous=F.lag("channel").over(day), closes_day=F.lead("channel").over(day).isNull()),
+        *named(
+            previous=previous,
+            opened_on=F.when(previous.isNull(), F.col("touchpoint_date")),
+            closes=F.lead("channel").over(along).isNull(),
+        ),
     )
-    journey = Window.partitionBy("customer_key").orderBy("touchpoint_date", F.isnotnull("previous"), "closes_day")
-    ending = F.when(F.col("is_converter"), CONVERSION).otherwise(NO_CONVERSION)
+    journey = Window.partitionBy("customer_key").orderBy(SLICE, F.isnotnull("previous"), "closes")
     linked = (
-        in_day.groupBy(*in_day.columns)
+        in_slice.groupBy(*in_slice.columns)
         .count()
         .withColumns(
             {
-                "entry_month": month_of(F.first("touchpoint_date").over(journey)),
+                "entry_month": month_of(F.first("opened_on").over(journey)),
                 "source": F.coalesce("previous", F.lag("channel", default=START).over(journey)),
-                "ending": F.when(F.lead("channel").over(journey).isNull(), ending),
+                "ending": F.when(F.lead("channel").over(journey).isNull(), _ending()),
             }
         )
     )
@@ -86,8 +92,8 @@ def markov_credit(counts: DataFrame, by: Sequence[str] = (), steps: int = STEPS)
     return channels.withColumn("removal_effect", effect).withColumn("credit_pct", share_of("removal_effect", by))
 
 
-def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEPS) -> DataFrame:
-    """Run each chain for `steps` steps, whole (a null `channel`) and with each of its channels removed.
+def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEPS, removals: bool = True) -> DataFrame:
+    """Run each chain for `steps` steps, whole (a null `channel`) and, with `removals`, without each of its channels.
 
     `unsettled` is the chance that the whole chain has reached neither end by then.
     """
@@ -99,22 +105,21 @@ def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEP
     def evaluate(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
         channels = sorted({*edges.from_state, *edges.to_state} - {START, CONVERSION, NO_CONVERSION})
         states = pd.Index([START, *channels, CONVERSION, NO_CONVERSION])
-        edges = edges.sort_values(["to_state", "from_state"])
-        source, chance = states.get_indexer(edges.from_state), edges.probability.to_numpy()[:, None]
-        first_edges = np.flatnonzero(~edges.to_state.duplicated())
-        targets = states.get_indexer(edges.to_state.iloc[first_edges])
+        removed = [None, *channels] if removals else [None]
+        chances = np.zeros((len(states), len(states)))
+        chances[states.get_indexer(edges.to_state), states.get_indexer(edges.from_state)] = edges.probability
         # A row per state and a column per scenario. Scenario n loses whatever reaches state n, and since nothing
         # returns to the start, scenario 0 is the whole chain.
-        mass, converted = np.zeros((len(states), len(channels) + 1)), 0.0
+        mass, converted = np.zeros((len(states), len(removed))), 0.0
         mass[0] = 1
         for _ in range(steps):
-            flow, mass = mass[source] * chance, np.zeros_like(mass)
-            mass[targets] = np.add.reduceat(flow, first_edges)
+            # Unlike BLAS, einsum adds up every column in the same order, so equal scenarios give equal numbers.
+            mass = np.einsum("ts,sc->tc", chances, mass)
             np.fill_diagonal(mass, 0)
             converted = converted + mass[-2]
             if mass.max() < NEGLIGIBLE_MASS:
                 break
-        return pd.DataFrame({"channel": [None, *channels], "removed_probability": converted}).assign(
+        return pd.DataFrame({"channel": removed, "removed_probability": converted}).assign(
             **dict(zip(by, key)),
             path_count=edges.transitions[edges.from_state == START].sum(),
             converter_count=edges.transitions[edges.to_state == CONVERSION].sum(),
@@ -132,21 +137,35 @@ def chains_off_observed_rate(evaluated: DataFrame) -> DataFrame:
     return evaluated.where(~shortfall.between(-TOLERANCE, F.col("unsettled") + TOLERANCE))
 
 
-def splice_busiest_channel(steps: DataFrame, counts: DataFrame) -> DataFrame:
-    """Count moves again with the busiest channel cut out of every path; emptied paths go straight to their end.
+def splice_each_channel(steps: DataFrame, counts: DataFrame) -> DataFrame:
+    """For every channel (`spliced`), the counted moves with that channel cut out of all paths.
 
-    This is a negative control. No path changes its outcome, so the chain must convert exactly as before, which is
+    This is a negative control. No path changes its outcome, so each chain must convert exactly as before, which is
     why a channel's effect has to be measured by losing its journeys instead.
     """
-    is_end = F.col("to_state").isin(CONVERSION, NO_CONVERSION)
-    visits = counts.where(~is_end).groupBy("to_state").agg(F.sum("transitions").alias("visits"))
-    busiest = visits.agg(F.max(F.struct("visits", "to_state"))["to_state"].alias("spliced"))
-    remaining = count_transitions(attach(steps, busiest).where(F.col("channel") != F.col("spliced")))
-    # Every path is first counted as empty; each one that remains then takes its own count back.
-    direct = F.struct(F.lit(START).alias("from_state"), "to_state", (-F.col("transitions")).alias("transitions"))
-    kept = remaining.select(F.inline(F.array_compact(F.array(F.struct(*EDGE, "transitions"), F.when(is_end, direct)))))
-    all_empty = counts.where(is_end).select(F.lit(START).alias("from_state"), "to_state", "transitions")
-    return _add_up(kept.unionByName(all_empty), ()).where(F.col("transitions") > 0)
+    channels = counts.where(F.col("from_state") != START).agg(F.collect_set("from_state").alias("channels"))
+    moves = attach(_add_up(counts, ()), channels)
+    untouched = moves.withColumn("spliced", F.explode(F.array_except("channels", F.array(*EDGE))))
+    return _add_up(stack([untouched, bridges(steps)]), ["spliced"])
+
+
+def bridges(steps: DataFrame) -> DataFrame:
+    """For each run of touches in one channel, the move from the state before it to the state after it."""
+
+    def with_previous(rows: DataFrame, column: str, name: str) -> DataFrame:
+        return with_nearest(rows, "customer_key", TOUCH_ORDER, name, F.col(column)).fillna(START, name)
+
+    steps = in_journey_slices(steps).select(*JOURNEY_SLICE, *TOUCH_ORDER, "channel", _ending().alias("ending"))
+    runs = stored(with_previous(steps, "channel", "previous").where(F.col("previous") != F.col("channel")))
+    inner = with_previous(runs, "previous", "from_state").where(F.col("previous") != START)
+    last_run = F.struct(*named(spliced="channel", from_state="previous", to_state="ending"))
+    final = runs.groupBy("customer_key").agg(F.max_by(last_run, F.struct(*TOUCH_ORDER)).alias("run")).select("run.*")
+    moves = final.unionByName(inner.select("from_state", *named(spliced="previous", to_state="channel")))
+    return moves.withColumn("transitions", F.lit(1))
+
+
+def _ending() -> Column:
+    return F.when(F.col("is_converter"), CONVERSION).otherwise(NO_CONVERSION)
 
 
 def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:

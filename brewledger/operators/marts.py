@@ -2,21 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
-from brewledger.functions.money import cents_sum, round_units, to_units
+from brewledger.functions.money import cents_sum, exact, rounded
 from brewledger.operators.frames import attach
 from brewledger.operators.joins import lookup
 
 
 @dataclass(frozen=True)
 class Mart:
-    """The grain and the published columns of a mart."""
+    """The grain and the published columns of a mart, and the month by which a dated one is partitioned."""
 
     key: tuple[str, ...]
     columns: list[str]
+    month: str | None = None
 
 
 MARTS = {
@@ -27,6 +28,7 @@ MARTS = {
         is_upgrade_month is_downgrade_month is_voluntary_churn contracted_mrr_eur paused_mrr_eur collected_eur
         payments_collected failed_eur payments_failed recognized_eur shipment_count shipped_units shipped_eur
         late_shipments""".split(),
+        "month_start",
     ),
     "subscription_dim": Mart(
         ("subscription_id",),
@@ -39,17 +41,20 @@ MARTS = {
         """order_id product_sku order_date order_month channel store_id store_city customer_key is_identified_customer
         canonical_sku version_number product_type flavor is_capsule quantity unit_price_eur line_amount_eur
         was_consolidated order_total_eur order_units order_line_count""".split(),
+        "order_month",
     ),
     "shipment_facts": Mart(
         ("shipment_id",),
         """shipment_id subscription_id customer_key acquisition_channel tier gifted cohort_month ship_date ship_month
         capsule_sku canonical_sku flavor version_number was_relaunched quantity shipped_eur on_time""".split(),
+        "ship_month",
     ),
     "machine_order_facts": Mart(
         ("order_id",),
         """order_id customer_key order_date order_month channel store_id store_city machine_model_id machine_name
         list_price_eur price_paid_eur discount_rate bundled_capsules_trial is_trial_conversion was_already_subscriber
         matches_same_day subscription_id lag_days""".split(),
+        "order_month",
     ),
     "attribution_facts": Mart(
         ("touchpoint_id",),
@@ -57,6 +62,7 @@ MARTS = {
         journey_rank journey_size is_first_touch is_last_touch first_subscription_date is_pre_conversion
         resolved_to_conversion cost_eur creators_claiming claim_weight weighted_cost_eur linear_credit
         attribution_status""".split(),
+        "touchpoint_month",
     ),
     "customer_360": Mart(
         ("customer_key",),
@@ -67,21 +73,16 @@ MARTS = {
         recency_days lifetime_revenue_eur""".split(),
     ),
 }
-SHIPMENT_TOTALS = ("shipment_count", "shipped_units", "shipped_eur", "late_shipments")
 
 
-def with_shipment_totals(panel: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Add what was shipped to each subscription in each of its months."""
-    monthly = shipments.groupBy("subscription_id", F.col("ship_month").alias("month_start")).agg(
-        *named(
-            shipment_count=F.count("*"),
-            shipped_units=F.sum("quantity"),
-            shipped_eur=cents_sum("shipped_eur"),
-            late_shipments=F.count_if(~F.col("on_time")),
-        )
-    )
-    # The totals have about as many rows as the panel, however small their compressed source looks to Spark.
-    return panel.join(monthly.hint("merge"), ["subscription_id", "month_start"], "left").fillna(0, SHIPMENT_TOTALS)
+def shipment_totals() -> dict[str, Column]:
+    """Aggregates over a subscription's shipments of one month."""
+    return {
+        "shipment_count": F.count("ship_month"),
+        "shipped_units": F.sum("quantity"),
+        "shipped_eur": cents_sum("shipped_eur"),
+        "late_shipments": F.count_if(~F.col("on_time")),
+    }
 
 
 def with_city(facts: DataFrame, stores: DataFrame, record_id: str, role: str = "store") -> DataFrame:
@@ -150,7 +151,7 @@ def customer_profiles(
     for history in (subscribing, paying, buying_machines, shoppers.drop("spend_eur")):
         profiles = profiles.join(history, "customer_key", "left")
     counts_and_money = [name for name, kind in profiles.dtypes if kind in ("bigint", "double")]
-    lifetime = round_units(to_units("collected_eur") + to_units("machine_eur") + to_units("shop_eur"))
+    lifetime = rounded(exact("collected_eur") + exact("machine_eur") + exact("shop_eur"))
     return (
         attach(profiles.fillna(0, counts_and_money).fillna(False), shoppers.agg(F.max("last_shop_date").alias("today")))
         .withColumns({"recency_days": F.datediff("today", "last_shop_date"), "lifetime_revenue_eur": lifetime})

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
+from brewledger.sources.scratch import stored
 
 BANDS_PER_E_FOLD = 256
+SLICE = "slice"
+IDS_PER_PARTITION = 1 << 33
 
 
 def average_rank(value: str, among: WindowSpec) -> Column:
@@ -17,6 +20,55 @@ def average_rank(value: str, among: WindowSpec) -> Column:
     return F.when(F.isnotnull(value), F.floor(rank).cast("int"))
 
 
+def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add a `slice` that never falls along the `order` of a `key`, unless the rows already have one.
+
+    Most keys lie in one slice, and a key with a large share of the rows lies in as many as it needs, also if only the
+    last column of `order` tells its rows apart. Each partition of a range shuffle is cut into the cube root of its rows:
+    enough slices to hash evenly, and few enough to bring one row of each together. The result is written down, so
+    that all its readers see the same cuts.
+    """
+    if SLICE in rows.columns:
+        return rows
+    place = F.col(SLICE) % IDS_PER_PARTITION
+    ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    numbered = ordered.withColumn(SLICE, F.monotonically_increasing_id())
+    return stored(numbered.withColumn(SLICE, F.col(SLICE) - place + F.floor(F.cbrt(place))))
+
+
+def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` from 1 in the `order` of its `key`, and the key's `total`; null for a null key."""
+    rows, whole, own = in_slices(rows, key, order), Window.partitionBy(key), F.col("count")
+    earlier, total = F.sum(own).over(whole.orderBy(SLICE)) - own, F.sum(own).over(whole)
+    slices = rows.where(F.isnotnull(key)).groupBy(key, SLICE).count()
+    return (
+        rows.withColumn("position", F.row_number().over(Window.partitionBy(key, SLICE).orderBy(*order)))
+        .join(slices.select(key, SLICE, *named(_earlier=earlier, total=total)), [key, SLICE], "left")
+        .withColumn("position", F.col("_earlier") + F.col("position"))
+        .drop("_earlier")
+    )
+
+
+def with_nearest(
+    rows: DataFrame, key: str, order: Sequence[str], name: str, value: Column, following: bool = False
+) -> DataFrame:
+    """Add as `name` the nearest non-null `value` among the earlier, or else `following`, rows of the non-null `key`."""
+    rows = in_slices(rows, key, order)
+    towards, outermost = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+
+    def nearest(candidate: Column, among: Sequence[str], along: Sequence[str]) -> Column:
+        passed = Window.partitionBy(*among).orderBy(*map(towards, along)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(candidate, ignorenulls=True).over(passed)
+
+    edges = rows.groupBy(key, SLICE).agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))
+    return (
+        rows.withColumn(name, nearest(value, [key, SLICE], order))
+        .join(edges.select(key, SLICE, nearest(F.col("_edge"), [key], [SLICE]).alias("_handed_on")), [key, SLICE])
+        .withColumn(name, F.coalesce(name, "_handed_on"))
+        .drop("_handed_on")
+    )
+
+
 def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct `value`, with how many rows are `equal` to it, `below` it, and in `total`.
 
@@ -48,10 +100,11 @@ def value_positions(frame: DataFrame, by: Sequence[str], value: str) -> DataFram
 
 def quantile_of_positions(value: str, share: float) -> Column:
     """Aggregate over `value_positions`: the exact quantile, interpolated between the two rows around it."""
-    place = (F.col("total") - 1) * share
+    lower, upper = values_around(value, share)
+    return lower + (upper - lower) * F.max((F.col("total") - 1) * share % 1)
 
-    def value_at(row: Column) -> Column:
-        return F.max(F.when(F.col("below") <= row, F.col(value)))
 
-    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-    return lower + (upper - lower) * F.max(place % 1)
+def values_around(value: str, share: float) -> list[Column]:
+    """Aggregates over `value_positions`: the values of the two rows around a quantile, which may be the same row."""
+    place = (F.col("total") - 1) * share
+    return [F.max(F.when(F.col("below") <= row, F.col(value))) for row in (F.floor(place), F.ceil(place))]

@@ -66,6 +66,25 @@ def retention_curve(
     return _with_tail_hazard(curve, by, tail_ages)
 
 
+def interpolate_retention(panel: DataFrame, by: Sequence[str] = (), tail_ages: int = TAIL_AGES) -> DataFrame:
+    """Gap-free curves from a panel that lacks some ages, which are put on the line between their observed neighbours."""
+    ahead = Window.partitionBy(*by).orderBy("observed_age")
+    observed = retention_curve(cohort_counts(panel, by), by).withColumnRenamed("age", "observed_age")
+    gap, rise = (F.lead(column).over(ahead) - F.col(column) for column in ("observed_age", "retention"))
+    spans = observed.withColumns({"gap": F.coalesce(gap, F.lit(1)), "rise": F.zeroifnull(rise)})
+    step = F.col("step")
+    filled = spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1))).select(
+        *by,
+        *named(
+            age=F.col("observed_age") + step,
+            is_interpolated=step > 0,
+            cohort_count=F.when(step == 0, F.col("cohort_count")).otherwise(0),
+            retention=F.col("retention") + F.col("rise") * step / F.col("gap"),
+        ),
+    )
+    return _with_tail_hazard(filled.withColumn("hazard", _hazard(by)), by, tail_ages)
+
+
 def project_retention(
     curve: DataFrame,
     by: Sequence[str] = (),

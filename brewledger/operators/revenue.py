@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.columns import mapped, named, whole_report
 from brewledger.functions.dates import Period, month_of, months_apart
-from brewledger.functions.money import UNITS_PER_EURO, money_sum, to_units
+from brewledger.functions.money import exact, money_sum
 from brewledger.functions.numeric import pct
 from brewledger.operators.frames import stack
 from brewledger.operators.series import moving_average, on_calendar
@@ -27,12 +27,14 @@ def revenue_measures(panel: DataFrame) -> DataFrame:
 
 def payment_gap(measures: DataFrame) -> DataFrame:
     """Rank months by cash over contracted revenue. Lost payments lower the first and leave the second alone."""
+    # A ratio of whole numbers is rounded once, so months with equal ratios tie.
+    cents = (F.rint(F.col(total) * 100) for total in ("collected_eur", "contracted_mrr_eur"))
     ratios = measures.withColumns(
         {
             "collected_per_active": F.try_divide("collected_eur", "active_net"),
             "mrr_per_active": F.try_divide("contracted_mrr_eur", "active_net"),
             "payments_per_active": F.try_divide("payments_collected", "active_net"),
-            "cash_ratio": F.try_divide(to_units("collected_eur"), to_units("contracted_mrr_eur")),
+            "cash_ratio": F.try_divide(*cents),
         }
     )
     median = F.median("cash_ratio").over(whole_report())
@@ -117,7 +119,7 @@ def revenue_by_channel(gap: DataFrame, shop_sales: DataFrame, machine_orders: Da
             F.bool_or("is_payment_gap_month").alias("is_gap"),
         )
     )
-    month_total = sum(to_units(channel) for channel in REVENUE_CHANNELS) / UNITS_PER_EURO
+    month_total = sum(map(exact, REVENUE_CHANNELS)).cast("double")
     return (
         on_calendar(totals, "month_start", history.each_month())
         .withColumn("month_total_eur", month_total)

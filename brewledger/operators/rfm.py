@@ -7,7 +7,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewledger.functions.columns import named, whole_report
+from brewledger.functions.columns import is_true, named, whole_report
+from brewledger.functions.dates import Period
 from brewledger.functions.money import money_mean, money_sum
 from brewledger.functions.numeric import change_pct, pct
 from brewledger.operators.frames import attach, labels
@@ -89,6 +90,28 @@ def rfm_scores(metrics: DataFrame, bands: DataFrame) -> DataFrame:
     return scored.withColumns({"rfm_code": F.concat_ws("", r, f, "m_score"), "segment": segment})
 
 
+def segment_outcomes(scores: DataFrame, baskets: DataFrame, subscribers: DataFrame, follow_up: Period) -> DataFrame:
+    """Per segment, who bought again in the `follow_up`, and who of those that had never subscribed did so then."""
+    later = baskets.where(follow_up.contains("order_date"))
+    purchases = later.groupBy("customer_key").agg(money_sum("sold_eur").alias("later_eur"))
+    starts = subscribers.select("customer_key", F.col("first_subscription_date").alias("subscribed_on"))
+    people, repurchasers = F.count("*"), F.count("later_eur")
+    prospects = F.count_if(~is_true(F.col("subscribed_on") < follow_up.start))
+    won = F.count_if(follow_up.contains("subscribed_on"))
+    followed = scores.join(purchases, "customer_key", "left").join(starts, "customer_key", "left")
+    return followed.groupBy("segment").agg(
+        *named(
+            people=people,
+            repurchasers=repurchasers,
+            repurchase_pct=pct(repurchasers, people),
+            follow_up_eur=money_sum("later_eur"),
+            prospects=prospects,
+            new_subscribers=won,
+            subscribe_pct=pct(won, prospects),
+        )
+    )
+
+
 def rf_matrix(scores: DataFrame) -> DataFrame:
     """People and their mean spend on the full grid of recency and frequency scores; null in an empty cell."""
     key = ["r_score", "f_score"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
-from brewledger.functions.money import UNITS_PER_EURO, money_sum, to_units
+from brewledger.functions.money import exact, money_sum
 from brewledger.operators.lineage import is_capsule
 
 ORDER_HEADER = ("order_id", "order_date", "order_month", "channel", "store_id", "is_identified_customer")
@@ -21,7 +21,7 @@ def sold_lines(lines: DataFrame, orders: DataFrame, lineage: DataFrame) -> DataF
     """
     order = Window.partitionBy("order_id")
     totals = {
-        "order_total_eur": F.sum(to_units("line_amount_eur")).over(order) / UNITS_PER_EURO,
+        "order_total_eur": F.sum(exact("line_amount_eur")).over(order).cast("double"),
         "order_units": F.sum("quantity").over(order),
         "order_line_count": F.count("*").over(order),
     }

@@ -3,15 +3,12 @@
 Dates lose their meaningless time of day, dated facts gain their month, and rows that a feed sent twice count once.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
 from brewledger.functions.dates import month_of
-from brewledger.functions.money import UNITS_PER_EURO, round_units, to_units
+from brewledger.functions.money import exact_times, rounded
 from brewledger.functions.text import influencer_parts, marketing_channel, sales_channel, tidy
 
 INVOLUNTARY_REASON = "involuntary_payment_failure"
@@ -112,9 +109,9 @@ def clean_machine_orders(raw: DataFrame) -> DataFrame:
 
 def consolidate_lines(raw: DataFrame) -> DataFrame:
     """One line per order and SKU at its weighted price. A line scanned twice was sold twice, and voids subtract."""
-    worth = F.col("quantity") * to_units("unit_price")
+    worth = exact_times("unit_price", "quantity")
     totals = raw.groupBy("order_id", "product_sku").agg(
-        *named(quantity=F.sum("quantity"), units=F.sum(worth), raw_lines=F.count("*"))
+        *named(quantity=F.sum("quantity"), unrounded_eur=F.sum(worth), raw_lines=F.count("*"))
     )
     return totals.select(
         "order_id",
@@ -122,12 +119,12 @@ def consolidate_lines(raw: DataFrame) -> DataFrame:
         F.concat("order_id", F.lit("::"), "product_sku").alias("order_line_id"),
         "quantity",
         *named(
-            line_amount_eur=round_units("units"),
-            unit_price_eur=round_units("units", places=4, divisor=F.col("quantity")),
+            line_amount_eur=rounded("unrounded_eur"),
+            unit_price_eur=rounded(F.try_divide("unrounded_eur", "quantity"), places=4),
             was_consolidated=F.col("raw_lines") > 1,
-            raw_lines="raw_lines",
-            unrounded_eur=F.col("units") / UNITS_PER_EURO,
         ),
+        "raw_lines",
+        "unrounded_eur",
     )
 
 
@@ -189,16 +186,8 @@ def clean_stores(raw: DataFrame) -> DataFrame:
 
 
 def _once(raw: DataFrame, record_id: str) -> DataFrame:
-    """Drop re-sent rows, which are exact copies."""
-    if not raw.isStreaming:
-        return raw.distinct()
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    # A stream only has to remember ids. But it shuffles every copy, so a flood of one row is thinned out first.
-    return raw.mapInArrow(thin_out, raw.schema).dropDuplicates([record_id])
+    """Drop re-sent rows, which are exact copies. A stream only has to remember their ids."""
+    return raw.dropDuplicates([record_id]) if raw.isStreaming else raw.distinct()
 
 
 def _day_and_month(column: str, month_name: str) -> list[Column]:

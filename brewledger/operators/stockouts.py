@@ -146,12 +146,17 @@ def detection_summary(scores: DataFrame) -> DataFrame:
     """One row: how many detections were right, wrong and missing, and the error in the size of all true stockouts."""
     outcome = F.col("outcome")
     found = F.zeroifnull(F.sum(F.when(outcome == "hit", F.col("lines_estimated"))))
+    real = F.zeroifnull(F.sum("lines_real"))
     return scores.agg(
         *named(
-            hits=F.count_if(outcome == "hit"),
+            real_count=F.count_if(outcome != "false_positive"),
+            detected_count=F.count_if(outcome != "miss"),
+            true_positives=F.count_if(outcome == "hit"),
             false_positives=F.count_if(outcome == "false_positive"),
-            misses=F.count_if(outcome == "miss"),
-            error_pct=change_pct(found, F.sum("lines_real")),
+            false_negatives=F.count_if(outcome == "miss"),
+            real_lines=real,
+            estimated_lines=found,
+            aggregate_error_pct=change_pct(found, real),
         )
     )
 

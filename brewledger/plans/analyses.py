@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from brewledger.functions.columns import ColumnOrName, as_column, is_true
 from brewledger.operators.markov import chains_off_observed_rate
 from brewledger.operators.quality import require_none
-from brewledger.plans.insights import FOR_ATTRIBUTION, FOR_COHORTS, FOR_ECONOMICS, Insights
+from brewledger.plans.insights import FOR_COHORTS, FOR_ECONOMICS, Insights
 from brewledger.plans.outputs import output_root, publication
 from brewledger.plans.results import RESULT_SCHEMAS
 from brewledger.session import concurrently
@@ -133,7 +133,7 @@ def attribution_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish credit and acquisition cost per channel under first-touch, last-touch, linear and Markov attribution."""
-    return ATTRIBUTION.publish(Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION), output_dir)
+    return ATTRIBUTION.publish(Insights(spark, data_dir, settings), output_dir)
 
 
 def cac_ltv_analysis(

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.operators import lifecycle, retention, treatment, trials
+from brewledger.operators import episodes, lifecycle, retention, treatment, trials
 from brewledger.operators.retention import paying
 from brewledger.operators.subscriptions import monthly_state
 from brewledger.plans.insights import CHANNEL, FOR_COHORTS, Insights
+from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
+from brewledger.sources.scratch import stored
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,11 @@ def plan_mix_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise machine trials: how many convert, how late, and how badly a same-day match would measure it."""
     return trials.trial_summary(Warehouse(spark, data_dir, settings).machine_trials)
+
+
+def pause_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild every pause, of gifts too, with its length and how it ended, and publish a summary per outcome."""
+    warehouse = Warehouse(spark, data_dir)
+    spells = stored(episodes.pause_spells(warehouse.events(), warehouse.subscriptions))
+    publish_side_output(episodes.pause_outcomes(spells), output_dir, "pause_outcomes")
+    return spells

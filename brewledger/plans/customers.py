@@ -1,12 +1,16 @@
 """Queries that score, segment and value people."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brewledger.operators import rfm
+from brewledger.operators import rfm, shop
 from brewledger.plans.insights import Insights
 from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
+from brewledger.sources.scratch import stored
 
 
 def rfm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +51,12 @@ def approx_rfm_cutpoints(spark: SparkSession, data_dir: str, settings: Settings
 def customer_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare people's whole lifetime revenue by the channel that first brought them."""
     return rfm.customer_value(Warehouse(spark, data_dir, settings, keep={"people"}).customer_profiles)
+
+
+def segment_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Back-test the shop segments: segment people as of a cutoff, and see who buys again and who subscribes."""
+    insights, follow_up = Insights(spark, data_dir, settings, keep={"people", "owned_baskets"}), settings.segment_trial
+    cutoff = follow_up.start - timedelta(days=1)
+    shoppers = shop.shoppers(insights.owned_baskets.where(F.col("order_date") <= cutoff))
+    insights.use({"rfm_metrics": stored(rfm.rfm_metrics(shoppers, cutoff))})
+    return rfm.segment_outcomes(insights.rfm_scores, insights.owned_baskets, insights.subscribers, follow_up)

@@ -67,6 +67,45 @@ SOURCE_CHECKS: list[Check] = [
     Accepted("marketing_touchpoints", "channel", MARKETING_CHANNELS),
 ]
 
+_STAGED_KEYS = [
+    Unique(table, ("order_line_id" if table == "shop_order_lines" else id_column(table),)) for table in RAW_SCHEMAS
+]
+_STAGED_CATEGORIES = [
+    *[check for check in SOURCE_CHECKS if isinstance(check, Accepted)],
+    *[Accepted(table, "channel", (*SALES_CHANNELS, "unknown")) for table in ("shop_orders", "machine_orders")],
+]
+
+# A staged column that only renames a raw one goes by its raw name here.
+RAW_NAMES = {"subscriptions": {"current_plan": "plan"}, "machines": {"list_price_eur": "price"}}
+STAGING_CHECKS: list[Check] = [
+    *_STAGED_KEYS,
+    *_STAGED_CATEGORIES,
+    *[check for check in SOURCE_CHECKS if isinstance(check, References)],
+    *[NotNull(it.table, it.column) for it in _STAGED_KEYS + _STAGED_CATEGORIES if it.column != "cancel_reason"],
+    *_filled("customers", "signup_date has_unknown_acquisition_channel"),
+    *_filled("subscriptions", "customer_id is_involuntary_churn cohort_month"),
+    *_filled("subscription_events", "subscription_id event_family"),
+    *_filled("payments", "subscription_id is_collected"),
+    *_filled("shipments", "subscription_id capsule_sku quantity"),
+    *_filled("shop_orders", "is_identified_customer"),
+    *_filled("shop_order_lines", "order_id product_sku line_amount_eur was_consolidated"),
+    *_filled("machine_orders", "machine_model_id bundled_capsules_trial"),
+    *_filled("marketing_touchpoints", "touchpoint_at"),
+    *_filled("machines", "price"),
+    *_filled("stores", "opening_date"),
+]
+
+# The models of the warehouse under test, by the name of the job that returns each.
+TESTED_MODELS = {
+    "resolve_identity": "matched_records",
+    "sku_lineage": "lineage",
+    "monthly_state": "state",
+    "infer_price_list": "prices",
+    "trial_conversions": "tracked_trials",
+    "marketing_journeys": "placed_touches",
+    **{mart: mart for mart in MARTS},
+}
+
 # A person in any mart must be in the mart of people. A failure here is a fault of the build, not of the data.
 PERSON_CHECKS: list[Check] = [
     References(mart, "customer_key", "customer_360", "customer_key") for mart in MARTS if mart != "customer_360"
@@ -75,12 +114,18 @@ PERSON_CHECKS: list[Check] = [
 MODEL_CHECKS: list[Check] = [
     *[check for name, mart in MARTS.items() for check in key_checks(name, mart.key)],
     *PERSON_CHECKS,
-    *key_checks("matched_records", ("customer_id",)),
-    *key_checks("lineage", ("product_sku",)),
-    *key_checks("prices", ("tier", "plan_at_month")),
-    *_filled("matched_records", "customer_key email_key match_rule"),
-    *_filled("lineage", "canonical_sku version_number was_relaunched"),
-    *_filled("prices", "monthly_price_eur"),
+    *key_checks("resolve_identity", ("customer_id",)),
+    *key_checks("sku_lineage", ("product_sku",)),
+    *key_checks("infer_price_list", ("tier", "plan_at_month")),
+    *key_checks("monthly_state", ("subscription_id", "month_start")),
+    *key_checks("trial_conversions", ("order_id",)),
+    *key_checks("marketing_journeys", ("touchpoint_id",)),
+    *_filled("monthly_state", "plan_at_month age is_paused is_active_net is_dunning_month"),
+    *_filled("trial_conversions", "customer_key is_trial_conversion was_already_subscriber"),
+    *_filled("marketing_journeys", "channel is_pre_conversion"),
+    *_filled("resolve_identity", "customer_key email_key match_rule is_duplicate_identity is_secondary_record"),
+    *_filled("sku_lineage", "canonical_sku version_number was_relaunched"),
+    *_filled("infer_price_list", "monthly_price_eur"),
     *_filled("subscription_months", "customer_key cohort_month age plan_at_month tier is_paused is_active_net"),
     *_filled("subscription_months", "is_dunning_month contracted_mrr_eur collected_eur recognized_eur"),
     *_filled("subscription_dim", "customer_key start_date cohort_month status tier had_welcome_discount gifted"),
@@ -91,16 +136,18 @@ MODEL_CHECKS: list[Check] = [
     *_filled("machine_order_facts", "bundled_capsules_trial is_trial_conversion was_already_subscriber"),
     *_filled("attribution_facts", "channel touchpoint_at cost_eur weighted_cost_eur claim_weight attribution_status"),
     *_filled("customer_360", "first_signup_date record_count acquisition_channel lifetime_revenue_eur"),
-    *_points_to("customers", "matched_records.customer_key", "customer_360.customer_key"),
+    *_points_to("customers", "resolve_identity.customer_key", "customer_360.customer_key"),
     *_points_to(
         "subscriptions",
+        "monthly_state.subscription_id",
+        "trial_conversions.subscription_id",
         "subscription_months.subscription_id",
         "shipment_facts.subscription_id",
         "machine_order_facts.subscription_id",
     ),
     *_points_to(
         "products",
-        "lineage.canonical_sku",
+        "sku_lineage.canonical_sku",
         "shop_lines.product_sku",
         "shop_lines.canonical_sku",
         "shipment_facts.capsule_sku",
@@ -108,7 +155,11 @@ MODEL_CHECKS: list[Check] = [
     ),
     *_points_to("shop_orders", "shop_lines.order_id"),
     *_points_to("stores", "subscription_dim.home_store_id"),
-    Accepted("matched_records", "match_rule", MATCH_RULES),
+    References("trial_conversions", "customer_key", "resolve_identity", "customer_key"),
+    References("marketing_journeys", "customer_key", "resolve_identity", "customer_key"),
+    Accepted("resolve_identity", "match_rule", MATCH_RULES),
+    Accepted("monthly_state", "plan_at_month", PLANS),
+    Accepted("marketing_journeys", "channel", MARKETING_CHANNELS),
     Accepted("subscription_months", "plan_at_month", PLANS),
     Accepted("subscription_months", "tier", TIERS),
     Accepted("subscription_dim", "status", SUBSCRIPTION_STATUSES),

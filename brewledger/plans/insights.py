@@ -4,6 +4,8 @@ Each analysis reduces its facts once, to a summary whose size is set by the cale
 channels. That summary is checkpointed, and everything after it is cheap.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,9 @@ from brewledger.plans.warehouse import Warehouse
 
 # What to keep for jobs that take several results from one subject.
 FOR_COHORTS = frozenset({"channel_panel"})
-FOR_ATTRIBUTION = frozenset({"identified_touches"})
 FOR_SHOP = frozenset({"line_amounts"})
-FOR_ECONOMICS = FOR_COHORTS | FOR_ATTRIBUTION
-FOR_EVERYTHING = FOR_ECONOMICS | FOR_SHOP | {"people"}
+FOR_ECONOMICS = FOR_COHORTS | {"people"}
+FOR_EVERYTHING = FOR_ECONOMICS | FOR_SHOP
 
 CHANNEL = ["acquisition_channel"]
 
@@ -249,7 +250,7 @@ class Insights(Warehouse):
     @model
     def journey_steps(self) -> DataFrame:
         """The touches that make up people's paths."""
-        return journeys.journey_steps(self.censor_window)
+        return journeys.journey_steps(journeys.censor_window(self.ordered_touches, self.settings.attribution_cutoff))
 
     @computed
     def channel_totals(self) -> DataFrame:
@@ -329,3 +330,17 @@ class Insights(Warehouse):
             costly_channel=self.settings.costly_channel,
             low_value_channel=self.settings.low_value_channel,
         )
+
+
+class PathInsights(Insights):
+    """For jobs that need only people's paths, and so read neither costs and campaigns nor later or anonymous touches."""
+
+    @model
+    def journey_steps(self) -> DataFrame:
+        """The touches that make up people's paths."""
+        cutoff = self.settings.attribution_cutoff
+        is_in_time = F.col("touchpoint_at") < F.lit(cutoff + timedelta(days=1)).cast("timestamp_ntz")
+        touches = self.touches("customer_id").where(is_in_time & F.isnotnull("customer_id"))
+        steps = journeys.journey_steps(journeys.censor_window(journeys.identify_touches(touches, self.people), cutoff))
+        path = ("customer_key", *journeys.TOUCH_ORDER, "touchpoint_date", "channel", "is_converter")
+        return journeys.in_journey_slices(steps.select(*path))

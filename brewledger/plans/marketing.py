@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewledger.operators import attribution, journeys, markov
+from brewledger.operators import attribution, creators, journeys, markov
 from brewledger.operators.frames import attach
 from brewledger.operators.identity import with_person
 from brewledger.operators.quality import require_none
-from brewledger.plans.insights import FOR_ATTRIBUTION, Insights
+from brewledger.plans.insights import Insights, PathInsights
 from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
@@ -15,25 +15,27 @@ from brewledger.sources.scratch import checkpointed, stored
 
 def touch_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the touches, cost and people reached, per channel and per attribution status."""
-    return attribution.touch_summary(journeys.with_claim_weight(_owned_touches(Warehouse(spark, data_dir, settings))))
+    return attribution.touch_summary(Warehouse(spark, data_dir, settings).attribution_facts)
 
 
 def approx_channel_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the distinct people that each channel reaches per month, quarter and year."""
-    return attribution.approx_channel_reach(_owned_touches(Warehouse(spark, data_dir, settings)))
+    warehouse = Warehouse(spark, data_dir, settings)
+    touches = with_person(warehouse.touches("customer_id"), warehouse.identity, "touchpoint_id")
+    return attribution.approx_channel_reach(touches)
 
 
 def apparent_cac(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show monthly marketing pressure, and how unfinished journeys make recent acquisition look falsely cheap."""
     warehouse = Warehouse(spark, data_dir, settings)
     return attribution.apparent_cac(
-        warehouse.marketing_touchpoints, warehouse.subscribers, settings.cac_baseline, settings.attribution_cutoff
+        warehouse.touches("cost"), warehouse.subscribers, settings.cac_baseline, settings.attribution_cutoff
     )
 
 
 def tracking_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each channel's resolution rate fell during a tracking outage, against control channels."""
-    touches = Warehouse(spark, data_dir).marketing_touchpoints
+    touches = Warehouse(spark, data_dir).touches("resolved_to_conversion")
     return attribution.tracking_loss(touches, settings.tracking_outage, settings.control_channels)
 
 
@@ -53,39 +55,40 @@ def journey_paths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each person's path of channels and whether it ended in a subscription, and publish the paths' lengths."""
-    paths = stored(journeys.journey_paths(Insights(spark, data_dir, settings).journey_steps))
+    paths = stored(journeys.journey_paths(PathInsights(spark, data_dir, settings).journey_steps))
     publish_side_output(journeys.path_lengths(paths), output_dir, "path_lengths")
     return paths
 
 
 def heuristic_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Share conversions among channels by first touch, by last touch and in equal parts."""
-    return attribution.heuristic_credit(Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION).channel_totals)
+    return attribution.heuristic_credit(Insights(spark, data_dir, settings).channel_totals)
 
 
 def markov_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the moves between channels over all journeys and turn them into transition probabilities."""
-    return Insights(spark, data_dir, settings).markov_transitions
+    return PathInsights(spark, data_dir, settings).markov_transitions
 
 
 def markov_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Credit each channel by how much the chance of converting falls when it is removed from the chain.
 
-    The chain must first reproduce the observed conversion rate, and still do so with a channel spliced out of the
-    paths.
+    The chain must first reproduce the observed conversion rate, and still do so with any one channel spliced out of
+    the paths.
     """
-    insights = Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION)
+    insights = PathInsights(spark, data_dir, settings)
     credit, counts = insights.markov_credit, insights.transition_counts
     require_none(markov.chains_off_observed_rate(credit), "The chain misses the observed conversion rate")
-    control = markov.evaluate_chains(markov.splice_busiest_channel(insights.journey_steps, counts))
-    against_all_paths = attach(control.select("base_probability", "unsettled"), markov.path_outcomes(counts))
+    spliced = markov.splice_each_channel(insights.journey_steps, counts)
+    control = markov.evaluate_chains(spliced, ["spliced"], removals=False)
+    against_all_paths = attach(control.select("spliced", "base_probability", "unsettled"), markov.path_outcomes(counts))
     require_none(markov.chains_off_observed_rate(against_all_paths), "Splicing a channel out changed the conversions")
     return credit.select("channel", "base_probability", "removed_probability", "removal_effect", "credit_pct")
 
 
 def markov_credit_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit one chain per month in which journeys began, to show how credit shifts over time."""
-    credit = markov.markov_credit(Insights(spark, data_dir, settings).transition_counts, by=["entry_month"])
+    credit = markov.markov_credit(PathInsights(spark, data_dir, settings).transition_counts, by=["entry_month"])
     return credit.select(
         "entry_month", "channel", "path_count", "converter_count", "base_probability", "removal_effect", "credit_pct"
     )
@@ -93,13 +96,16 @@ def markov_credit_by_month(spark: SparkSession, data_dir: str, settings: Setting
 
 def credit_by_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the four attribution models side by side, to show how much the choice of model matters for each channel."""
-    return attribution.credit_by_model(Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION).attribution_analysis)
+    return attribution.credit_by_model(Insights(spark, data_dir, settings).attribution_analysis)
 
 
 def attribution_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per channel how much spend has no known person, and how much that raises its acquisition cost."""
-    return Insights(spark, data_dir, settings, keep=FOR_ATTRIBUTION).attribution_gap
+    return Insights(spark, data_dir, settings).attribution_gap
 
 
-def _owned_touches(warehouse: Warehouse) -> DataFrame:
-    return with_person(warehouse.marketing_touchpoints, warehouse.identity, "touchpoint_id")
+def creator_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what each influencer cost, how many subscribers they reached, and how many of those stayed a year."""
+    insights = Insights(spark, data_dir, settings, keep={"people"})
+    window, panel = insights.together("censor_window", "panel")
+    return creators.creator_audit(window, insights.subscribers, creators.first_years(panel, insights.horizon))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brewledger.operators import learning
 from brewledger.operators.subscriptions import monthly_state
-from brewledger.plans.insights import Insights
+from brewledger.plans.insights import Insights, PathInsights
 from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
@@ -29,7 +29,7 @@ def conversion_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn from marketing paths who goes on to subscribe, as a check on rule-based and Markov attribution."""
-    steps = Insights(spark, data_dir, settings).journey_steps
+    steps = PathInsights(spark, data_dir, settings).journey_steps
     scored = checkpointed(learning.conversion_chance(steps, settings.conversion_holdout_start))
     publish_side_output(learning.held_out_quality(scored, "is_converter"), output_dir, "conversion_model_quality")
     return scored.select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewledger.operators import revenue
+from brewledger.operators import episodes, recurring, revenue
 from brewledger.plans.insights import Insights
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ def payment_gap_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def dunning_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cross the event log with the payments, to find the very days on which payment records are missing."""
     warehouse = Warehouse(spark, data_dir)
-    return revenue.dunning_reconciliation(warehouse.subscription_events, warehouse.payments, settings.history)
+    return revenue.dunning_reconciliation(warehouse.events(), warehouse.payments, settings.history)
 
 
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,18 @@ def store_openings(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Date the stores that opened during the history by their first sale, since each lifts the series for good."""
     warehouse = Warehouse(spark, data_dir)
     return revenue.store_openings(warehouse.baskets, warehouse.stores, settings.history)
+
+
+def mrr_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each plan's mean monthly recurring revenue, to show what a longer commitment gives away."""
+    return recurring.mrr_by_plan(Warehouse(spark, data_dir).panel)
+
+
+def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in recurring revenue by starts, cancellations, pauses, returns and plan changes."""
+    return recurring.mrr_bridge(Warehouse(spark, data_dir).panel)
+
+
+def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every failed charge to its recovery or cancellation, and give the monthly share recovered in time."""
+    return episodes.payment_recovery(Warehouse(spark, data_dir).events())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.functions.money import money_sum
+from brewledger.functions.columns import named
+from brewledger.functions.money import exact, money_sum
 from brewledger.operators import decomposition, demand, series
 from brewledger.operators.frames import labels, stack
 from brewledger.operators.series import as_series
@@ -17,10 +18,13 @@ REPORTING_FREQUENCIES = ("hour", "day", "week", "month", "quarter", "year")
 
 def regular_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put each marketing channel's touches and spend on gap-free calendars, from hourly to yearly."""
-    touches = Warehouse(spark, data_dir).marketing_touchpoints
-    measures = {"touches": F.count("*"), "cost_eur": money_sum("cost_eur")}
+    # Every calendar is made of whole hours, so only hourly totals have to be repeated for each.
+    hour = series.FREQUENCIES["hour"].bucket(F.col("touchpoint_at"))
+    hours = Warehouse(spark, data_dir).touches("cost").groupBy("channel", hour)
+    hourly = hours.agg(*named(at=F.min("touchpoint_at"), touches=F.count("*"), cost_eur=F.sum(exact("cost_eur"))))
+    measures = {"touches": F.sum("touches"), "cost_eur": money_sum("cost_eur")}
     pressure = series.regular_series(
-        touches, "touchpoint_at", measures, REPORTING_FREQUENCIES, by=["channel"], period=settings.history
+        hourly, "at", measures, REPORTING_FREQUENCIES, by=["channel"], period=settings.history
     )
     return pressure.withColumn("mean_cost_eur", F.try_divide("cost_eur", "touches"))
 

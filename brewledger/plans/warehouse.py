@@ -13,10 +13,12 @@ serves it, and so never reads a table that it has no use for. The subscription b
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brewledger.operators import billing, identity, journeys, lineage, marts, shop, staging, subscriptions, trials
+from brewledger.operators.frames import stack
 from brewledger.plans.models import Models, model, written
-from brewledger.sources.raw import RAW_SCHEMAS, read_raw
+from brewledger.sources.raw import RAW_SCHEMAS, id_column, read_raw
 from brewledger.sources.scratch import broadcast_if_small
 
 # The leaner models that a finished mart can stand in for.
@@ -26,9 +28,12 @@ SERVED_BY_MART = {
     "shop_lines": ("sold_lines",),
     "shipment_facts": ("shipped_lines",),
     "machine_order_facts": ("machine_trials",),
+    "attribution_facts": ("placed_touches",),
     "customer_360": ("customer_profiles",),
 }
 
+# The orders of the line mart, which are written beside the marts because several analyses read them.
+BASKETS = "owned_baskets"
 IDENTITY_COLUMNS = "customer_id customer_key first_signup_date record_count acquisition_channel home_store_id".split()
 
 
@@ -56,9 +61,24 @@ class Warehouse(Models):
     machines = _staged("machines", staging.clean_machines)
     stores = _staged("stores", staging.clean_stores)
 
-    def raw(self, table: str) -> DataFrame:
-        """A raw table as it was delivered."""
-        return read_raw(self.spark, self.data_dir, table)
+    def raw(self, table: str, *only: str) -> DataFrame:
+        """A raw table as it was delivered, or with nulls in all but its id and the columns named.
+
+        Dropping re-sent rows compares every column, which keeps Spark from pruning any. Naming those that a job needs
+        spares it from reading and shuffling the others.
+        """
+        rows = read_raw(self.spark, self.data_dir, table)
+        unread = [field for field in rows.schema if only and field.name not in (id_column(table), *only)]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unread})
+
+    def touches(self, *columns: str) -> DataFrame:
+        """Staged touches of which only the channel, the instant and the raw `columns` are read."""
+        return staging.clean_touchpoints(self.raw("marketing_touchpoints", "channel", "touchpoint_at", *columns))
+
+    def events(self, *columns: str) -> DataFrame:
+        """Staged events of which only the subscription, the type, the day and the raw `columns` are read."""
+        needed = ("subscription_id", "event_type", "event_date", *columns)
+        return staging.clean_events(self.raw("subscription_events", *needed))
 
     def staged(self, *tables: str) -> dict[str, DataFrame]:
         """Staged tables by name; all twelve if none is named."""
@@ -67,8 +87,10 @@ class Warehouse(Models):
     def use_marts(self, finished: Mapping[str, DataFrame]) -> None:
         """From now on, read these marts, and all that they contain, instead of building from the raw tables."""
         self.use({name: table for mart, table in finished.items() for name in (mart, *SERVED_BY_MART.get(mart, ()))})
-        if "shop_lines" in finished:
-            self.use(dict.fromkeys(["baskets", "owned_baskets"], shop.baskets_of_mart(finished["shop_lines"])))
+        if BASKETS in finished:
+            self.use({"baskets": finished[BASKETS]})
+        if "attribution_facts" in finished:
+            self.use({"ordered_touches": journeys.in_journey_slices(finished["attribution_facts"])})
         if "customer_360" in finished:
             self.use({"subscribers": finished["customer_360"].where("subscription_count > 0")})
 
@@ -82,7 +104,8 @@ class Warehouse(Models):
     @model
     def identity(self) -> DataFrame:
         """What facts need to know of a sign-up record."""
-        return self._kept_or("people", lambda: self.matched_records.select(*IDENTITY_COLUMNS))
+        aliases = self.settings.email_aliases
+        return self._kept_or("people", lambda: identity.people_of(self.customers, aliases).select(*IDENTITY_COLUMNS))
 
     @model
     def owned_subscriptions(self) -> DataFrame:
@@ -112,16 +135,20 @@ class Warehouse(Models):
 
     # Subscriptions
 
+    @model
+    def horizon(self) -> DataFrame:
+        """The last month in which anything happened to a subscription."""
+        return subscriptions.horizon(self.subscriptions, self.subscription_events, self.payments, self.shipments)
+
     @model
     def lifetimes(self) -> DataFrame:
         """Subscriptions with the time for which they were observed."""
-        horizon = subscriptions.horizon(self.subscriptions, self.subscription_events, self.payments, self.shipments)
-        return subscriptions.observed_lifetimes(self.subscriptions, horizon)
+        return subscriptions.observed_lifetimes(self.subscriptions, self.horizon)
 
     @written
     def spells(self) -> DataFrame:
         """Stretches of months in which a subscription's state did not change."""
-        return subscriptions.state_spells(self.lifetimes, self.subscription_events)
+        return subscriptions.state_spells(self.lifetimes, self.events("new_plan"))
 
     @written
     def billed_payments(self) -> DataFrame:
@@ -156,7 +183,7 @@ class Warehouse(Models):
     @model
     def channel_panel(self) -> DataFrame:
         """The panel with the acquisition channel. When kept, it serves as the four leaner models too."""
-        return self.subscription_months.drop("customer_key", *marts.SHIPMENT_TOTALS)
+        return self.subscription_months.drop("customer_key", *marts.shipment_totals())
 
     @model
     def shipped_lines(self) -> DataFrame:
@@ -196,9 +223,19 @@ class Warehouse(Models):
         return trials.machine_trials(self.machine_orders, self.people, self.owned_subscriptions)
 
     @model
-    def identified_touches(self) -> DataFrame:
-        """Touches with their person and that person's first subscription."""
-        return journeys.identify_touches(self.marketing_touchpoints, self.people)
+    def tracked_trials(self) -> DataFrame:
+        """The trial orders of known people."""
+        return self.machine_trials.where(trials.is_tracked_trial())
+
+    @model
+    def ordered_touches(self) -> DataFrame:
+        """Touches with their person and that person's first subscription, written down in slices of journeys."""
+        return journeys.in_journey_slices(journeys.identify_touches(self.marketing_touchpoints, self.people))
+
+    @model
+    def placed_touches(self) -> DataFrame:
+        """Touches with their position in their journey."""
+        return journeys.with_journey_position(self.ordered_touches)
 
     @model
     def customer_profiles(self) -> DataFrame:
@@ -212,8 +249,7 @@ class Warehouse(Models):
     def subscription_months(self) -> DataFrame:
         """One row per subscription and month."""
         self.together("identity", "prices")
-        panel = self._with_revenue(self.with_owner(self.spells))
-        return _as_mart("subscription_months", marts.with_shipment_totals(panel, self.shipments))
+        return _as_mart("subscription_months", self._with_revenue(self.with_owner(self.spells), and_shipments=True))
 
     @model
     def subscription_dim(self) -> DataFrame:
@@ -241,7 +277,7 @@ class Warehouse(Models):
     @model
     def attribution_facts(self) -> DataFrame:
         """One row per marketing touch."""
-        facts = journeys.with_claim_weight(journeys.with_journey_position(self.identified_touches))
+        facts = journeys.with_journey_position(journeys.with_claim_weight(self.ordered_touches))
         return _as_mart("attribution_facts", facts)
 
     @model
@@ -250,8 +286,12 @@ class Warehouse(Models):
         located = marts.with_city(self.customer_profiles, self.stores, "customer_key", role="home_store")
         return _as_mart("customer_360", located)
 
-    def _with_revenue(self, spells: DataFrame) -> DataFrame:
-        return billing.with_revenue(subscriptions.monthly_state(spells), self.billed_payments, self.prices)
+    def _with_revenue(self, spells: DataFrame, and_shipments: bool = False) -> DataFrame:
+        entries, totals = billing.revenue_slices(self.billed_payments, self.prices), billing.billing_totals()
+        if and_shipments:
+            entries = stack([entries, self.shipments.withColumn("month_start", F.col("ship_month"))])
+            totals |= marts.shipment_totals()
+        return billing.with_revenue(subscriptions.monthly_state(spells), self.prices, entries, totals)
 
     def _kept_or(self, wider: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A wider model with the same rows, if the job writes that down anyway."""

@@ -19,11 +19,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full refresh compiles far more than the 100 classes that Spark remembers by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # No row is ever too late for the streams, so their state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

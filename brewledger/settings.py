@@ -35,6 +35,7 @@ class Settings:
         survival_cutoff: The month as of which active subscriptions are scored.
         churn_holdout: The months on which the churn model is scored. It learns from earlier ones.
         conversion_holdout_start: Journeys that begin on or after this day are scored, not learned from.
+        segment_trial: The days on which shop segments, formed the day before, are put to the test.
     """
 
     history: Period = Period(date(2023, 9, 1), date(2026, 8, 31))
@@ -51,6 +52,7 @@ class Settings:
     survival_cutoff: date = date(2026, 2, 1)
     churn_holdout: Period = Period(date(2026, 2, 1), date(2026, 7, 31))
     conversion_holdout_start: date = date(2025, 12, 1)
+    segment_trial: Period = Period(date(2026, 7, 3), date(2026, 8, 31))
 
     @property
     def attribution_cutoff(self) -> date:

@@ -34,6 +34,10 @@ class Folder:
         """The names in the folder; none if it does not exist yet."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def write(self, child: str, content: bytes) -> str:
         """Create a small file, failing if it is already there, and return its path."""
         with closing(self._files.create(self._hadoop_path(self._root, child), False)) as stream:
@@ -76,6 +80,11 @@ class Publication:
         """The version that readers should use, if there is one."""
         return next(self.history(), None)
 
+    def superseded(self) -> list[Version]:
+        """All versions before the latest, abandoned drafts included, for their owner to remove when no one reads them."""
+        latest = self.latest()
+        return [version for version, _ in self._versions() if latest and version.number < latest.number]
+
     def current_path(self) -> str:
         """The folder of the latest version."""
         version = self.latest()

@@ -13,4 +13,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     arranged = frame.hint("rebalance", *partition_by) if partition_by else frame
     arranged.write.partitionBy(*partition_by).parquet(path)
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    if partition_by and not written.inputFiles():
+        # Without rows there is no partition, and so no file from which a later reader could learn the columns.
+        written.write.parquet(path, mode="append")
     return written.select(*frame.columns) if partition_by else written

@@ -11,8 +11,16 @@ from brewledger.operators.frames import stack
 from brewledger.plans.outputs import output_root
 from brewledger.sources.keyed_table import KeyedTable
 from brewledger.sources.raw import stream_raw
+from brewledger.sources.scratch import checkpointed
 
 FILES_PER_BATCH = 1_000
+# No row is ever too late, so state has to be able to outgrow the heap. A session's own choice of these stands.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Feed:
@@ -40,6 +48,8 @@ class Feed:
             # belongs to the session of its first frame, so this brings the batch into the job's.
             apply(stack([self.spark.range(1).limit(0).select(), rows]), str(number))
 
+        for setting, default in STATE_DEFAULTS.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, default))
         writer = stream.writeStream.foreachBatch(hand_over).outputMode(mode)
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start()
         try:
@@ -57,5 +67,6 @@ def add_to_totals(totals: KeyedTable, increments: DataFrame, batch: str) -> None
         for field in totals.schema
         if field.name not in totals.key
     ]
-    standing = totals.read().join(increments, totals.key, "left_semi")
+    increments = checkpointed(increments)
+    standing = totals.read(near=increments).join(increments, totals.key, "left_semi")
     totals.merge(stack([standing, increments]).groupBy(*totals.key).agg(*sums), batch)

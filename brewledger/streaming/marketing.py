@@ -7,7 +7,7 @@ from brewledger.operators import attribution, journeys, staging
 from brewledger.operators.identity import with_person
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
-from brewledger.sources.scratch import stored
+from brewledger.sources.scratch import checkpointed, stored
 from brewledger.streaming.feed import FILES_PER_BATCH, Feed, add_to_totals
 
 CLAIMS = """touchpoint_id string, customer_key string, touchpoint_date date, channel string, influencer_code string,
@@ -29,7 +29,7 @@ def stream_marketing_spend(
     that a batch competes with are taken out of the totals and put back at their new weight.
     """
     feed = Feed(spark, data_dir, output_dir, "marketing_spend", files_per_batch)
-    claims = feed.table("claims", CLAIMS, ["touchpoint_id"])
+    claims = feed.table("claims", CLAIMS, ["touchpoint_date", "touchpoint_id"])
     spend = feed.table("spend", SPEND, ["touchpoint_date", "channel"])
     identity = stored(Warehouse(spark, data_dir, settings).identity.select("customer_id", "customer_key"))
     reversal = {measure: -F.col(measure) for measure in spend.schema.names if measure not in spend.key}
@@ -38,9 +38,9 @@ def stream_marketing_spend(
         return attribution.daily_spend(journeys.with_claim_weight(touches))
 
     def book(touches: DataFrame, batch: str) -> None:
-        arrivals = stored(with_person(touches, identity, "touchpoint_id").select(*claims.schema.names))
+        arrivals = checkpointed(with_person(touches, identity, "touchpoint_id").select(*claims.schema.names))
         new_claims = arrivals.where(journeys.is_claim())
-        rivals = claims.read().join(new_claims, journeys.CLAIM, "left_semi")
+        rivals = checkpointed(claims.read(near=new_claims).join(new_claims, journeys.CLAIM, "left_semi"))
         rebooking = spend_of(rivals.unionByName(arrivals)).unionByName(spend_of(rivals).withColumns(reversal))
         # Claims are saved last, so that a replayed batch never finds its own claims among its rivals.
         add_to_totals(spend, rebooking, batch)

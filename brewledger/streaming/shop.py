@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
-from brewledger.functions.money import money_sum, round_units, to_units
+from brewledger.functions.money import money_sum
 from brewledger.operators import demand, marts, shop, staging, stockouts
 from brewledger.operators.frames import stack
 from brewledger.plans.insights import Insights
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
+from brewledger.sources.keyed_table import ranges_of
 from brewledger.streaming.feed import FILES_PER_BATCH, Feed, add_to_totals
 
-LINE_TOTALS = "order_id string, product_sku string, raw_lines bigint, quantity bigint, unrounded_eur double"
+LINE_TOTALS = "order_id string, product_sku string, raw_lines bigint, quantity bigint, unrounded_eur decimal(38,18)"
 ORDER_TOTALS = """order_id string, raw_lines bigint, order_line_count bigint, order_units bigint,
     order_total_eur double, order_date date, channel string"""
 DAILY_DEMAND = "flavor string, demand_date date, raw_lines bigint, shop_units bigint, shipped_units bigint"
@@ -34,16 +35,17 @@ def stream_order_totals(
 
     def total(scanned: DataFrame, batch: str) -> None:
         add_to_totals(lines, staging.consolidate_lines(scanned), batch)
-        touched = lines.read().join(scanned.select("order_id").distinct(), "order_id", "left_semi")
+        is_near = ranges_of(scanned, "order_id")
+        touched = lines.read().where(is_near).join(scanned.select("order_id").distinct(), "order_id", "left_semi")
         totals = touched.groupBy("order_id").agg(
             *named(
                 raw_lines=F.sum("raw_lines"),
                 order_line_count=F.count("*"),
                 order_units=F.sum("quantity"),
-                order_total_eur=money_sum(round_units(to_units("unrounded_eur"))),
+                order_total_eur=money_sum(F.round("unrounded_eur", 2)),
             )
         )
-        orders.merge(totals.join(headers, "order_id", "left"), batch)
+        orders.merge(totals.join(headers.where(is_near), "order_id", "left"), batch)
 
     feed.catch_up(feed.source("shop_order_lines"), total)
     return orders.read()
@@ -64,17 +66,18 @@ def stream_stockout_alert(
     feed = Feed(spark, data_dir, output_dir, "stockout_alert", files_per_batch)
     daily = feed.table("daily_demand", DAILY_DEMAND, demand.CELL)
     alerts = feed.table("alerts", ALERTS, ["flavor", "start_date"])
-    fixed = Insights(spark, data_dir, settings, keep={"lineage"})
+    fixed = Insights(spark, data_dir, settings)
 
     def watch(rows: DataFrame, batch: str) -> None:
         lines = staging.consolidate_lines(rows.where(F.isnotnull("order_id")))
         sold = (
-            shop.sold_lines(lines, fixed.shop_orders, fixed.lineage)
+            shop.sold_lines(lines, fixed.shop_orders.where(ranges_of(rows, "order_id")), fixed.lineage)
             .where("is_capsule")
             .groupBy("flavor", F.col("order_date").alias("demand_date"))
             .agg(*named(raw_lines=F.sum("raw_lines"), shop_units=F.sum("quantity")))
         )
-        shipped = demand.shipped_demand(marts.shipment_facts(rows, fixed.subscriptions, fixed.lineage))
+        recipients = fixed.subscriptions.where(ranges_of(rows, "subscription_id"))
+        shipped = demand.shipped_demand(marts.shipment_facts(rows, recipients, fixed.lineage))
         add_to_totals(daily, stack([sold, shipped]).where(F.isnotnull("flavor")), batch)
         grid = demand.demand_grid(fixed.flavor_days, daily.read().withColumnRenamed("raw_lines", "line_count"))
         alerts.replace(stockouts.stockout_alerts(grid), batch)

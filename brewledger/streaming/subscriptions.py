@@ -12,6 +12,7 @@ from brewledger.operators.subscriptions import current_state
 from brewledger.operators.trials import with_trial_outcome
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
+from brewledger.sources.keyed_table import ranges_of
 from brewledger.sources.scratch import checkpointed, stored
 from brewledger.streaming.feed import FILES_PER_BATCH, Feed
 
@@ -71,15 +72,16 @@ def stream_trial_conversions(
     and each person's first subscription are kept as tables, and the people in a batch are judged again.
     """
     feed = Feed(spark, data_dir, output_dir, "trial_conversions", files_per_batch)
-    trials = feed.table("trials", TRIALS, ["order_id"])
+    trials = feed.table("trials", TRIALS, ["customer_key", "order_id"])
     subscribers = feed.table("subscribers", SUBSCRIBERS, ["customer_key"])
     conversions = feed.table("conversions", CONVERSIONS, ["order_id"])
     identity = stored(Warehouse(spark, data_dir, settings).identity.select("customer_id", "customer_key"))
 
     def match(rows: DataFrame, batch: str) -> None:
-        arrivals = checkpointed(with_person(rows, identity, "order_id").where(F.isnotnull("customer_key")))
+        records = identity.where(ranges_of(rows, "customer_id"))
+        arrivals = checkpointed(with_person(rows, records, "order_id").where(F.isnotnull("customer_key")))
         people = arrivals.select("customer_key").distinct()
-        known = subscribers.read().join(people, "customer_key", "left_semi")
+        known = subscribers.read(near=people).join(people, "customer_key", "left_semi")
         earlier = known.select(
             "customer_key", *named(start_date="first_subscription_date", subscription_id="first_subscription_id")
         )
@@ -87,7 +89,7 @@ def stream_trial_conversions(
         firsts = checkpointed(candidates.agg(earliest_subscription().alias("first")).select("customer_key", "first.*"))
         subscribers.merge(firsts, batch)
         trials.merge(arrivals.where(F.isnotnull("order_id")), batch)
-        affected = lookup(trials.read(), people, "customer_key", how="left_semi")
+        affected = lookup(trials.read(near=people), people, "customer_key", how="left_semi")
         judged = with_trial_outcome(lookup(affected, firsts, "customer_key"))
         conversions.merge(judged.withColumn("is_deleted", ~F.col("is_trial_conversion")), batch)
 

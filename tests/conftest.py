@@ -35,14 +35,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class Folders(dict):
+    """Folders of raw tables by name. Only the tests that ask for the `realistic` ones need `TEST_DATA_DIR`."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"realistic": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of raw tables: realistic ones, small ones full of odd rows, and ones without any row."""
-    return {
-        "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_raw(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_raw(tmp_path_factory.mktemp("empty"), {}),
-    }
+def folders(tmp_path_factory: pytest.TempPathFactory) -> Folders:
+    """Realistic tables, small ones full of odd rows, and ones without any row."""
+    return Folders(
+        awkward=write_raw(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_raw(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 class Results:

@@ -51,8 +51,14 @@ def test_repeated_lines_get_their_weighted_price_and_voided_ones_none(spark):
     ]
 
 
-@pytest.mark.parametrize("small_catalog", [1000, 0], ids=["walked", "joined"])
-def test_lineage_follows_long_merging_and_circular_chains(spark, small_catalog):
+def test_prices_count_as_the_decimals_they_print_as_and_are_rounded_once(spark):
+    prices = {1.0049999999999997: 1.0, 1.0049999999: 1.0, 0.12499999999999999: 0.12, -1.005: -1.01, 2.5e12: 2.5e12}
+    lines = [(f"O{number}", "A", 1, price) for number, price in enumerate(prices)]
+    result = consolidate_lines(frame(spark, RAW_SCHEMAS["shop_order_lines"], lines))
+    assert [amount for _, amount in tuples(result, "order_id", "line_amount_eur")] == list(prices.values())
+
+
+def test_lineage_follows_long_merging_and_circular_chains(spark):
     draw = random.Random(3)
     successors = {f"R{n}": draw.choice([None, f"R{draw.randrange(130)}", f"R{n + 1}"]) for n in range(120)}
     successors |= {f"L{n}": f"L{n + 1}" for n in range(40)} | {"L40": "L30", "A": "L35", "X": "Y", "Y": "X", "Z": "Z"}
@@ -63,7 +69,7 @@ def test_lineage_follows_long_merging_and_circular_chains(spark, small_catalog):
             walk.append(ahead)
         expected |= {sku: (sku, root, place) for place, sku in enumerate(walk, start=1)}
     rows = [(sku, "capsule", "f", "2024-01-01", None, successor, 1.0) for sku, successor in successors.items()]
-    lineage = sku_lineage(clean_products(frame(spark, RAW_SCHEMAS["products"], rows)), small_catalog)
+    lineage = sku_lineage(clean_products(frame(spark, RAW_SCHEMAS["products"], rows)))
     assert tuples(lineage, "product_sku", "canonical_sku", "version_number") == sorted(expected.values())
 
 

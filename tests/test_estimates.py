@@ -101,3 +101,12 @@ def test_identical_people_share_a_cluster(spark):
     schema = "customer_key string, segment string, recency_days int, order_count bigint, spend_eur double"
     clustered = learning.rfm_clusters(frame(spark, schema, [(key, "loyal", -3, 1, 0.1) for key in "ABC"]))
     assert set(tuples(clustered, "recency_z", "frequency_z", "spend_z", "cluster_id")) == {(0.0, 0.0, 0.0, 0)}
+
+
+def test_every_one_of_thousands_of_traits_is_learned(spark):
+    examples = spark.range(55_000).selectExpr(
+        "array(string(id % 5000)) AS traits", "(id % 2 = 0) = (id >= 5000) AS y", "id >= 50000 AS is_later"
+    )
+    scored = learning.score_held_out(examples, "y", F.col("is_later"))
+    extremes = tuples(scored.groupBy("y").agg(F.count("*"), F.min("probability"), F.max("probability")))
+    assert [row[1:] for row in extremes] == [pytest.approx((2500, chance, chance), abs=0.02) for chance in (0.1, 0.9)]

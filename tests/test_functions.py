@@ -57,7 +57,7 @@ def test_influencer_parts(spark):
 @given(st.lists(st.tuples(st.integers(-(10**9), 10**9), st.integers(1, 24)), min_size=100, max_size=200))
 def test_amounts_round_as_the_decimals_they_print_as(spark, cases):
     cases += [(1005, 1), (-2675, 1), (10010, 2), (-4, 1)]
-    rounded = money.round_units(money.to_units("amount"), divisor=F.col("parts"))
+    rounded = money.rounded(money.exact("amount") / F.col("parts"))
     actual = evaluate(spark, "amount double, parts int", [(mills / 1000, parts) for mills, parts in cases], rounded)
     exact = [(Decimal(mills) / 1000 / parts).quantize(Decimal("0.01"), ROUND_HALF_UP) for mills, parts in cases]
     assert actual == [float(amount) for amount in exact]
@@ -69,6 +69,12 @@ def test_money_adds_up_exactly_and_to_zero_when_there_is_none(spark):
     assert evaluate(spark, "x double", [], money.money_sum("x")) == [0]
 
 
+def test_a_huge_total_is_exact_in_any_order(spark):
+    amounts = [(9e12,), *[(0.01,)] * 1001, (4e15,), (-4e15,)]
+    for rows in (amounts, amounts[::-1], sorted(amounts)):
+        assert evaluate(spark, "x double", rows, money.money_sum("x")) == [9_000_000_000_010.01]
+
+
 def test_division_rounds_half_to_even_beyond_the_precision_of_doubles(spark):
     cases = [(n, d) for n in range(-9, 10) for d in (1, 2, 3, 4)] + [(5 * 10**17 + 1, 2 * 10**17)]
     quotient = numeric.divide_half_even(F.col("n"), F.col("d"))

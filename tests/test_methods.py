@@ -1,7 +1,9 @@
 """The analytical methods on cases small enough to work out by hand."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -61,8 +63,8 @@ def test_detections_are_scored_on_flavour_and_first_day(spark):
         scores = stockouts.score_detections(found, truth)
         return tuples(scores, "outcome", "error_pct"), *tuples(stockouts.detection_summary(scores))
 
-    assert score("2024-02-20") == ([("hit", pytest.approx(20))], (1, 0, 0, pytest.approx(20)))
-    assert score("2024-02-21") == ([("false_positive", None), ("miss", None)], (0, 1, 1, -100))
+    assert score("2024-02-20") == ([("hit", pytest.approx(20))], pytest.approx((1, 1, 1, 0, 0, 20, 24, 20)))
+    assert score("2024-02-21") == ([("false_positive", None), ("miss", None)], (1, 1, 0, 1, 1, 20, 0, -100))
 
 
 def test_bootstrap_interval_agrees_with_plain_resampling_in_any_partitioning(spark):
@@ -138,17 +140,17 @@ def test_a_channel_that_leads_nowhere_has_exactly_no_effect(spark):
     assert tuples(credit.where("channel = 'Z'"), "removal_effect", "credit_pct") == [(0, 0)]
 
 
-def test_splicing_out_the_busiest_channel_keeps_every_path_and_outcome(spark):
-    steps = steps_of(spark, [("ABBBBCB", True), ("BB", True), ("B", False), ("C", False)])
-    assert tuples(markov.splice_busiest_channel(steps, markov.count_transitions(steps))) == [
-        ("(start)", "(conversion)", 1),
-        ("(start)", "(null)", 1),
-        ("(start)", "A", 1),
-        ("(start)", "C", 1),
-        ("A", "C", 1),
-        ("C", "(conversion)", 1),
-        ("C", "(null)", 1),
-    ]
+def test_splicing_out_each_channel_gives_the_moves_of_the_shortened_paths(spark):
+    paths = [("ABBBBCB", True), ("BB", True), ("B", False), ("C", False), ("ACACA", False)]
+    expected = Counter(
+        (spliced, *move)
+        for spliced in "ABC"
+        for path, converts in paths
+        for move in pairwise(["(start)", *path.replace(spliced, ""), "(conversion)" if converts else "(null)"])
+    )
+    steps = steps_of(spark, paths)
+    actual = markov.splice_each_channel(steps, markov.count_transitions(steps))
+    assert tuples(actual) == sorted((*move, count) for move, count in expected.items())
 
 
 def test_a_chain_that_has_not_settled_is_told_from_a_wrong_one(spark):

@@ -1,10 +1,13 @@
 """The whole run, its restart, the export, and the command line."""
 
+import re
+
 import pytest
 
 from brewledger import Settings
 from brewledger.__main__ import main
 from brewledger.catalog import jobs
+from brewledger.operators.marts import MARTS
 from brewledger.plans import refresh
 from brewledger.plans.export import DATASETS
 from brewledger.plans.insights import Insights
@@ -19,7 +22,7 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_a_stopped_run_resumes_and_new_input_starts_over(spark, results, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_new_input_starts_over(spark, results, tmp_path, monkeypatch, capsys):
     tables, output = write_raw(tmp_path / "in", awkward_tables()), tmp_path / "out"
 
     def run(**options):
@@ -41,6 +44,13 @@ def test_a_stopped_run_resumes_and_new_input_starts_over(spark, results, tmp_pat
     for name in DATASETS:
         assert_same_rows(read_csv(spark, dashboard, name, RESULT_SCHEMAS[name]).toArrow(), results.of(name, "awkward"))
 
+    warehouse = refresh.open_warehouse(spark, str(output))
+    for name, mart in MARTS.items():
+        assert getattr(warehouse, name).columns[: len(mart.columns)] == mart.columns
+        if mart.month:
+            getattr(warehouse, name).where(f"{mart.month} = DATE '2024-03-01'").explain("formatted")
+            assert re.search(rf"PartitionFilters: .*{mart.month}#\d+ = 2024-03-01", capsys.readouterr().out)
+
     monkeypatch.setattr(refresh, "copy_sources", stop)
     with pytest.raises(InterruptedError):
         run(settings=Settings(journey_days=30))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brewledger.catalog import jobs
 from brewledger.operators import identity, journeys, markov
 from brewledger.operators.joins import lookup
+from brewledger.operators.ranking import with_nearest
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources.scratch import broadcast_if_small
 from tests.support import tuples
@@ -34,11 +35,11 @@ def cluster(spark):
 
 
 def with_hot_key(session, hot="'hot'") -> DataFrame:
-    """Rows over a year, a third of which share one key."""
+    """Rows over a year, a third of which share one key and one day."""
     return session.range(ROWS, numPartitions=16).selectExpr(
         "format_string('%06d', id) AS id",
         f"if(id % 3 = 0, {hot}, string(id)) AS key",
-        "date_add(DATE '2024-01-01', int(id % 365)) AS day",
+        "date_add(DATE '2024-01-01', if(id % 3 = 0, 0, int(id % 365))) AS day",
     )
 
 
@@ -63,6 +64,8 @@ def test_one_email_on_a_third_of_all_records_is_ranked_in_many_tasks(cluster):
     customers = with_hot_key(cluster).selectExpr("id AS customer_id", "key AS email_clean", "day AS signup_date")
     people = identity.resolve_identity(customers, {})
     assert largest_task_share(people, "record_rank") < 0.15
+    without_email = customers.withColumn("email_clean", F.nullif("email_clean", F.lit("hot")))
+    assert largest_task_share(identity.people_of(without_email, {}), "customer_key") < 0.15
     ranks = tuples(people.where("email_key = 'hot@'"), "signup_date", "customer_id", "record_rank")
     assert [rank for *_, rank in ranks] == list(range(1, ROWS // 3 + 1))
 
@@ -83,6 +86,25 @@ def test_one_person_with_a_third_of_all_touches_is_ordered_in_many_tasks(cluster
     ]
 
 
+def test_one_code_claimed_on_a_third_of_all_touches_is_weighed_in_many_tasks(cluster):
+    touches = with_hot_key(cluster).selectExpr(
+        "id AS touchpoint_id", "key AS customer_key", "day AS touchpoint_date", "right(id, 1) AS influencer_creator"
+    )
+    claims = touches.selectExpr("*", "'CODE' AS influencer_code", "'influencer_code' AS channel", "5D AS cost_eur")
+    weighed = journeys.with_claim_weight(claims).withColumn("both", F.concat("touchpoint_id", "claim_weight"))
+    assert largest_task_share(weighed, "both") < 0.15
+    assert tuples(weighed.groupBy("weighted_cost_eur").count()) == [(0.5, ROWS // 3), (5, 2 * ROWS // 3)]
+
+
+@pytest.mark.parametrize("following", [False, True])
+def test_the_nearest_value_is_found_across_many_slices_of_a_hot_key(cluster, following):
+    marker = F.when(F.col("id").isin("003000", "087000"), F.col("id"))
+    rows = with_nearest(with_hot_key(cluster), "key", ["day", "id"], "nearest", marker, following)
+    assert largest_task_share(rows, "nearest") < 0.15
+    counts = (1000, 1000, 28_000) if following else (1001, 28_000, 999)
+    assert tuples(rows.where("key = 'hot'").groupBy("nearest").count()) == list(zip((None, "003000", "087000"), counts))
+
+
 def test_orphans_of_one_day_are_not_brought_together(cluster):
     touches = with_hot_key(cluster, "NULL").selectExpr(
         "id AS touchpoint_id", "key AS customer_key", "DATE '2024-01-01' AS touchpoint_date", "day AS touchpoint_at"
@@ -106,7 +128,18 @@ def test_marts_use_only_equi_joins_and_no_python(spark, folders, capsys, mart):
 
 @pytest.mark.parametrize(
     "name, unneeded",
-    [("retention_curve", "email_raw"), ("plan_mix_by_age", "amount_eur"), ("censor_window", "row_number")],
+    [
+        ("retention_curve", "email_raw"),
+        ("plan_mix_by_age", "amount_eur"),
+        ("censor_window", "row_number"),
+        *[(job, "campaign_id") for job in ("tracking_loss", "regular_series", "apparent_cac", "approx_channel_reach")],
+    ],
 )
 def test_parts_of_a_shared_model_that_a_job_does_not_use_are_not_computed(spark, folders, capsys, name, unneeded):
     assert unneeded not in plan_of(jobs()[name](spark, folders["awkward"]), capsys)
+
+
+@pytest.mark.parametrize("model, most", [("identity", 3), ("subscription_months", 4)])
+def test_heavy_models_keep_to_their_number_of_shuffles(cluster, folders, capsys, model, most):
+    warehouse = Warehouse(cluster, folders["awkward"], keep={"identity"} - {model})
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(getattr(warehouse, model), capsys), re.MULTILINE)) <= most

@@ -15,7 +15,7 @@ from brewledger.plans import loading
 from brewledger.sources.csv_datasets import ExportError, read_csv, write_csv
 from brewledger.sources.folders import Publication
 from brewledger.sources.json_results import read_json, write_json
-from brewledger.sources.keyed_table import MERGES_PER_FULL_COPY, KeyedTable
+from brewledger.sources.keyed_table import LAYERS_BEFORE_FOLDING, KeyedTable
 from brewledger.sources.parquet import write_table
 from brewledger.sources.raw import RAW_SCHEMAS, SourceError, read_raw, table_path, verify_raw
 from brewledger.sources.scratch import scratch_dir, shared_folder
@@ -43,7 +43,7 @@ def test_a_keyed_table_follows_its_merges_across_full_copies(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"])
     assert not table.exists() and tuples(table.read()) == []
     expected = {}
-    for turn in range(MERGES_PER_FULL_COPY + 3):
+    for turn in range(LAYERS_BEFORE_FOLDING + 3):
         inserted, updated = (turn, turn, False), (100, turn or None, False)
         deleted, coming_and_going = (turn - 4, None, True), (200, 0, turn % 2 == 1)
         changes = [inserted, updated, deleted, coming_and_going]
@@ -55,6 +55,21 @@ def test_a_keyed_table_follows_its_merges_across_full_copies(spark, tmp_path):
     assert len(list(tmp_path.glob("*-full-*"))) == 2
 
 
+def test_small_merges_neither_rewrite_nor_read_all_of_a_large_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.replace(spark.range(400_000, numPartitions=8).selectExpr("id", "xxhash64(id) AS value"))
+    for turn in range(LAYERS_BEFORE_FOLDING):
+        table.merge(frame(spark, "id bigint, value bigint, is_deleted boolean", [(turn, 0, turn == 1)]))
+    assert len(list(tmp_path.glob("*-full"))) == 1
+    assert [version.number for version in table.superseded()] == list(range(LAYERS_BEFORE_FOLDING, 1, -1))
+
+    nearby = table.read(near=frame(spark, "id bigint", [(1,), (2,), (399_999,)]))
+    assert tuples(nearby.selectExpr("id", "value = 0")) == [(2, True), (399_999, False)]
+    nearby.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 3 and all("LessThanOrEqual(id,399999)" in scan for scan in scans)
+
+
 def test_a_partitioned_table_round_trips(spark, tmp_path):
     rows = frame(spark, "month date, id int", [("2024-01-01", 1), ("2024-02-01", 2), (None, 3)])
     assert tuples(write_table(rows, str(tmp_path / "t"), partition_by=["month"])) == tuples(rows)

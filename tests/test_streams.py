@@ -67,7 +67,7 @@ def test_a_replayed_batch_adds_nothing(spark, tmp_path):
     assert tuples(totals.read()) == [("a", 2, 0.3)]
 
 
-@pytest.mark.parametrize("failing_key", [["touchpoint_date", "channel"], ["touchpoint_id"]], ids=["spend", "claims"])
+@pytest.mark.parametrize("failing_key", ["channel", "touchpoint_id"], ids=["spend", "claims"])
 def test_a_late_claim_is_booked_once_even_if_its_batch_fails_halfway(spark, tmp_path, monkeypatch, failing_key):
     def claim(touch, creator):
         return touch, "C", "influencer_code", f"INFL-CODE-{creator}", 10.0, "2024-01-01T09:00", False
@@ -76,7 +76,7 @@ def test_a_late_claim_is_booked_once_even_if_its_batch_fails_halfway(spark, tmp_
         return stream_marketing_spend(spark, str(tmp_path), str(tmp_path / "out"))
 
     def failing_merge(table, *arguments, merge=KeyedTable.merge):
-        if table.key == failing_key:
+        if failing_key in table.key:
             raise OSError("The storage went away")
         merge(table, *arguments)
 
@@ -100,3 +100,8 @@ def test_the_cash_control_exists_before_any_payment_file_does(spark, tmp_path):
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(SourceError):
         stream_subscription_state(spark, str(tmp_path))
+
+
+def test_state_is_kept_off_the_heap_in_a_session_that_has_not_chosen(spark, folders, tmp_path):
+    stream_subscription_state(spark.newSession(), folders["awkward"], str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "subscription_state/checkpoint/offsets/0").read_text()
