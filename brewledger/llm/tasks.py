@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ Columns = Mapping[str, object]
 
 SLICE_BYTES = 1 << 20
 LIBRARY_ARCHIVE = "brewledger.zip"
+SHIPPING = Lock()
 
 
 def whole_text() -> Column:
@@ -91,8 +93,9 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     """Send the library to the executors, once per application, and translate the schema of a kernel's result."""
-    if not any(file.endswith(f"/{LIBRARY_ARCHIVE}") for file in spark.sparkContext.listFiles):
-        spark.sparkContext.addPyFile(Folder(spark, scratch_dir(spark)).write(LIBRARY_ARCHIVE, _zipped_library()))
+    with SHIPPING:
+        if not any(file.endswith(f"/{LIBRARY_ARCHIVE}") for file in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(Folder(spark, scratch_dir(spark)).write(LIBRARY_ARCHIVE, _zipped_library()))
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
