@@ -24,9 +24,9 @@ def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add a `slice` that never falls along the `order` of a `key`, unless the rows already have one.
 
     Most keys lie in one slice, and a key with a large share of the rows lies in as many as it needs, also if only the
-    last column of `order` tells its rows apart. Each partition of a range shuffle is cut into the cube root of its rows:
-    enough slices to hash evenly, and few enough to bring one row of each together. The result is written down, so
-    that all its readers see the same cuts.
+    last column of `order` tells its rows apart. Each partition of a range shuffle is cut into the cube root of its
+    rows: enough slices to hash evenly, and few enough to bring one row of each together. The result is written down,
+    so that all its readers see the same cuts.
     """
     if SLICE in rows.columns:
         return rows

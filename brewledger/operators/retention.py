@@ -67,7 +67,7 @@ def retention_curve(
 
 
 def interpolate_retention(panel: DataFrame, by: Sequence[str] = (), tail_ages: int = TAIL_AGES) -> DataFrame:
-    """Gap-free curves from a panel that lacks some ages, which are put on the line between their observed neighbours."""
+    """Gap-free curves from a panel that lacks some ages, which are put on the line between their neighbours."""
     ahead = Window.partitionBy(*by).orderBy("observed_age")
     observed = retention_curve(cohort_counts(panel, by), by).withColumnRenamed("age", "observed_age")
     gap, rise = (F.lead(column).over(ahead) - F.col(column) for column in ("observed_age", "retention"))

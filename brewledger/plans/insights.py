@@ -333,7 +333,7 @@ class Insights(Warehouse):
 
 
 class PathInsights(Insights):
-    """For jobs that need only people's paths, and so read neither costs and campaigns nor later or anonymous touches."""
+    """For jobs that need only people's paths, and so read no costs, campaigns, or later or anonymous touches."""
 
     @model
     def journey_steps(self) -> DataFrame:

@@ -81,7 +81,7 @@ class Publication:
         return next(self.history(), None)
 
     def superseded(self) -> list[Version]:
-        """All versions before the latest, abandoned drafts included, for their owner to remove when no one reads them."""
+        """All versions before the latest, abandoned drafts included, for their owner to remove once unread."""
         latest = self.latest()
         return [version for version, _ in self._versions() if latest and version.number < latest.number]
 

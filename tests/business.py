@@ -26,7 +26,7 @@ def business_tables() -> dict[str, list[tuple]]:
         for n in range(5)
     ]
     return {
-        "customers": [(name, "2025-11-10", channel, None, f"{name}@mail.example") for name, channel in channels.items()],
+        "customers": [(name, "2025-11-10", channel, None, f"{name}@x.example") for name, channel in channels.items()],
         "subscriptions": [*map(_subscription, range(60)), *gifts],
         "subscription_events": [(f"E{number:03}", *event) for number, event in enumerate(_events())],
         "payments": [payment for n in range(60) for payment in _payments(n)],

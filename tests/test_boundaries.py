@@ -97,7 +97,8 @@ def test_a_placebo_keeps_a_whole_window_away_from_the_relaunch(spark, distance,
 
 def test_a_regular_december_peak_has_its_ratio_to_the_yearly_mean(spark):
     months = [("f", date(2020 + n // 12, n % 12 + 1, 1), 130.0 if n % 12 == 11 else 10.0) for n in range(41)]
-    index = series.seasonal_index(frame(spark, "flavor string, month_start date, units double", months), ["flavor"], "units")
+    monthly = frame(spark, "flavor string, month_start date, units double", months)
+    index = series.seasonal_index(monthly, ["flavor"], "units")
     assert tuples(index.where("month_of_year >= 11")) == [("f", 11, 0.5, -1), ("f", 12, 6.5, approx(math.log2(6.5)))]
 
 
