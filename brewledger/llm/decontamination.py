@@ -10,7 +10,6 @@ them to reach the threshold are skipped, which loses nothing and spares nearly a
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -156,14 +155,13 @@ def _passages(benchmark: DataFrame, settings: SimHashSettings) -> DataFrame:
         count = F.col("size") - F.size(F.array_remove("shingles", shingle))
         return F.struct(shingle.alias("shingle"), count.alias("count"))
 
-    tallies = [_tally(F.col("shingles"), counter) for counter in range(COUNTER_BITS)]
     return grouped.select(
         F.monotonically_increasing_id().alias("passage"),
         "key.item_id",
         "size",
         "shingles",
         F.filter(F.transform(F.array_distinct("shingles"), counted), lambda it: it["count"] > 1).alias("repeated"),
-        _majority(tallies, F.col("size")).alias("target"),
+        _majority(F.aggregate("shingles", _no_votes(), _with_votes), F.col("size")).alias("target"),
     )
 
 
@@ -177,6 +175,8 @@ def _windows(known: DataFrame, shortest: int, longest: int, settings: SimHashSet
     own, previous = F.floor(position / SEGMENT_SHINGLES), F.floor((position - longest) / SEGMENT_SHINGLES)
     segments = (
         known.withColumn("segment", F.explode(F.sequence(F.greatest(previous, F.lit(0)), own)))
+        # A stated number of partitions, because few bytes here make much work and must not be merged into one task.
+        .repartition(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "segment")
         .groupBy("key", "n_shingles", "segment")
         .agg(F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("hits"))
     )
@@ -195,43 +195,53 @@ def _windows(known: DataFrame, shortest: int, longest: int, settings: SimHashSet
     smallest = F.greatest(F.col("positions")[first + votes - 1] - start + 1, F.lit(shortest))
     reachable = (votes / settings.threshold + ROUNDING).cast("int")
     largest = F.least(F.get("positions", first + votes) - start, reachable, F.lit(longest))
-    before, after = F.col("tallies")[first], F.col("tallies")[first + votes]
+
+    def fingerprint_up_to(tally: Column, extra: Column) -> Column:
+        since_first = F.zip_with(tally, F.col("tallies")[first], lambda after, before: after - before)
+        return F.struct((extra + fewest).alias("votes"), _majority(since_first, extra + fewest).alias("fingerprint"))
+
+    fingerprints = F.transform(F.slice("tallies", first + fewest + 1, longest - fewest + 1), fingerprint_up_to)
     return (
         segments.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("positions") - fewest)))
         .where(F.floor(start / SEGMENT_SHINGLES) == F.col("segment"))
-        .withColumn("votes", F.explode(F.sequence(F.lit(fewest), F.least(F.size("positions") - first, F.lit(longest)))))
+        .select("*", F.inline(fingerprints))
         .withColumn("size", F.explode(F.when(smallest <= largest, F.sequence(smallest, largest))))
         .withColumn("span", F.least(size, F.col("n_shingles") - start))
         .where(votes / (F.col("span") + size - votes) >= settings.threshold)
-        .withColumn("fingerprint", _majority([after[at] - before[at] for at in range(COUNTER_BITS)], votes))
         .select("key", "size", "span", "fingerprint", "shingles", "first", "votes")
     )
 
 
-def _vote(shingle: Column, counter: int) -> Column:
-    return F.shiftrightunsigned(shingle, counter).bitwiseAND(EVERY_COUNTER)
+def _no_votes() -> Column:
+    return F.array_repeat(F.lit(0).cast("long"), COUNTER_BITS)
 
 
-def _tally(shingles: Column, counter: int) -> Column:
-    return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, shingle: total + _vote(shingle, counter))
+def _with_votes(tally: Column, shingle: Column) -> Column:
+    """The counters after each bit of the shingle has voted."""
+    return F.transform(tally, lambda counts, bit: counts + _bit_of_each_counter(shingle, bit))
 
 
 def _running_tallies(shingles: Column) -> Column:
     """The counters before each shingle, and after the last."""
 
     def extended(tallies: Column, shingle: Column) -> Column:
-        latest = F.element_at(tallies, -1)
-        return F.concat(tallies, F.array(F.array(*(latest[at] + _vote(shingle, at) for at in range(COUNTER_BITS)))))
+        return F.concat(tallies, F.array(_with_votes(F.element_at(tallies, -1), shingle)))
 
-    nothing = F.array(F.array_repeat(F.lit(0), COUNTER_BITS)).cast("array<array<long>>")
-    return F.aggregate(shingles, nothing, extended)
+    return F.aggregate(shingles, F.array(_no_votes()), extended)
 
 
-def _majority(tallies: list[Column], votes: Column) -> Column:
+def _majority(tally: Column, votes: Column) -> Column:
     """The fingerprint whose bits more than half of the votes are for. The bias carries such a count into one bit."""
     bias = ((1 << MAJORITY_BIT) - 1 - F.shiftright(votes, 1)) * EVERY_COUNTER
-    bits = (F.shiftleft(_vote(tally + bias, MAJORITY_BIT), counter) for counter, tally in enumerate(tallies))
-    return reduce(lambda low, high: low.bitwiseOR(high), bits)
+
+    def with_next(bits: Column, counts: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(_bit_of_each_counter(counts + bias, F.lit(MAJORITY_BIT)))
+
+    return F.aggregate(tally, F.lit(0).cast("long"), with_next)
+
+
+def _bit_of_each_counter(value: Column, bit: Column) -> Column:
+    return F.call_function("shiftrightunsigned", value, bit).bitwiseAND(EVERY_COUNTER)
 
 
 def _bits(value: Column, low: int, width: int) -> Column:
