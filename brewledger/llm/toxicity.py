@@ -6,7 +6,7 @@ difference of their logits (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewledger.llm.arrays import offsets_of, row_counts, row_sums, rows_of
+from brewledger.llm.arrays import row_counts, row_sums
 from brewledger.llm.labels import with_labels
+from brewledger.llm.logistic import fit_logistic, sigmoid
 from brewledger.llm.tasks import Columns, ids_and_texts, map_partitions, per_text, text_slices
 from brewledger.llm.words import Words
 from brewledger.sources.scratch import stored
 
-LinearMap = Callable[[np.ndarray], np.ndarray]
-
 # Words for groups of people. Those in one line can stand for each other in a sentence.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
@@ -42,7 +41,6 @@ HASH_BITS, STEM_BYTES = 21, 6
 FEATURES = 2 << HASH_BITS
 SHORT_TEXT_WORDS = 100
 BIAS_RIDGE = 0.01
-NEWTON_STEPS, TOLERANCE = 200, 1e-3
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ class ToxicityModel:
         table = np.zeros(FEATURES, np.float32)
         table[self.features] = self.weights
         features, offsets = _occurrences(texts)
-        return _sigmoid(self.bias + row_sums(table.take(features), offsets) * _density_of_one(offsets))
+        return sigmoid(self.bias + row_sums(table.take(features), offsets) * _density_of_one(offsets))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -100,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     def penalty_gradient(weights: np.ndarray) -> np.ndarray:
         return shrinkage * weights + np.bincount(first, pairing * weights[second], len(weights))
 
-    solution = _fit_logistic(design.toArrow().sort_by("key"), len(features), penalty_gradient)
+    solution = fit_logistic(design.toArrow().sort_by("key"), len(features), penalty_gradient)
     return ToxicityModel(features, solution[:-1], float(solution[-1]))
 
 
@@ -173,7 +171,8 @@ def _swap_moments(examples: DataFrame, terms: Sequence[Sequence[str]]) -> DataFr
     pairs = stored(map_partitions(examples, changes, "change map<int, double>"))
     products = pairs.select("change", F.explode("change").alias("first", "x"))
     products = products.select("first", "x", F.explode("change").alias("second", "y"))
-    return products.groupBy("first", "second").agg((F.sum(F.col("x") * F.col("y")) / max(pairs.count(), 1)).alias("mean"))
+    mean = F.sum(F.col("x") * F.col("y")) / max(pairs.count(), 1)
+    return products.groupBy("first", "second").agg(mean.alias("mean"))
 
 
 def _design(selected: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -186,52 +185,3 @@ def _design(selected: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator
         values = counts * np.repeat(_density_of_one(bounds), np.diff(offsets))
         columns, values = (pa.LargeListArray.from_arrays(offsets, flat) for flat in (columns, values.astype("f4")))
         yield {"key": rows["key"], "label": rows["label"], "columns": columns, "values": values}
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def _fit_logistic(design: pa.Table, width: int, penalty_gradient: LinearMap) -> np.ndarray:
-    """The weights, bias last, that minimise the logistic loss plus a quadratic penalty, by damped Newton steps."""
-    labels, lists = design["label"].to_numpy(), design["columns"].combine_chunks()
-    rows, columns = rows_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-    values = design["values"].combine_chunks().flatten().to_numpy()
-
-    def logits(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
-
-    def by_weight(by_example: np.ndarray, power: int = 1) -> np.ndarray:
-        return np.append(np.bincount(columns, values**power * by_example[rows], width), by_example.sum())
-
-    def objective(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * logits(weights)).sum() + weights @ penalty_gradient(weights) / 2
-
-    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        return by_weight(variances * logits(direction)) + penalty_gradient(direction)
-
-    weights = np.zeros(width + 1)
-    for _ in range(NEWTON_STEPS):
-        chances = _sigmoid(logits(weights))
-        gradient = by_weight(chances - labels) + penalty_gradient(weights)
-        variances = chances * (1 - chances)
-        step = _conjugate_gradients(partial(curvature, variances), gradient, by_weight(variances, power=2) + BIAS_RIDGE)
-        if gradient @ step <= TOLERANCE:
-            return weights
-        while objective(weights - step) > objective(weights):
-            step /= 2
-        weights = weights - step
-    raise ArithmeticError(f"The toxicity model did not converge in {NEWTON_STEPS} steps")
-
-
-def _conjugate_gradients(multiply: LinearMap, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Solve a positive definite system, roughly of that `diagonal`, until the residual has shrunk tenfold."""
-    solution, residual, direction = np.zeros_like(target), target, target / diagonal
-    size = first_size = residual @ direction
-    while size > first_size / 100:
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        size, previous = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / previous * direction
-    return solution
