@@ -3,8 +3,8 @@
 A block is cut into up to 4,096 lanes that advance together, one id per step, so that each step is a few array
 operations. The lanes have their own coder state but share one model, which knows nothing at the start of a block.
 
-Layout, little-endian: `HEADER`; the distinct ids by falling frequency, deflated; the first 64 bits of every lane's
-code; the further 32-bit digits of the codes in the order of use; the CRC-32 of all that.
+Layout, little-endian: `HEADER`; the distinct ids by falling frequency, deflated; the head of every lane's code, in
+64 bits; the further 32-bit digits of the codes in the order of use; the CRC-32 of all that.
 """
 
 import struct
@@ -19,12 +19,13 @@ TRAILER = struct.Struct("<I")
 
 MAX_LANES, MIN_LANE_LENGTH = 4096, 256
 MAX_ID = (1 << 20) - 1
-PROBABILITY_BITS, DIGIT_BITS = 16, 32
-FULL_RANGE, MIN_RANGE = np.uint64((1 << 63) - 1), np.uint64(1 << 31)
+PROBABILITY_BITS, WEIGHT_BITS, DIGIT_BITS = 16, 24, 32
+# Below 2 ** 53, a floating-point quotient has the exact integer part, and is far quicker than an integer one.
+FULL_RANGE, MIN_RANGE = (1 << 53) - 1, 1 << 21
 
 # The model predicts one of 256 symbols. Frequent ids have a symbol each; rarer ones share one, and are told apart by
 # so many further, evenly distributed bits.
-EXTRA_BITS = np.repeat(np.arange(20), [128, 48, 24, 16, 8, 6, 4, 4, 4, 2, 2, 2] + [1] * 8).astype(np.uint64)
+EXTRA_BITS = np.repeat(np.arange(20), [128, 48, 24, 16, 8, 6, 4, 4, 4, 2, 2, 2] + [1] * 8)
 FIRST_RANKS = np.cumsum(1 << EXTRA_BITS) - (1 << EXTRA_BITS)
 SYMBOLS = len(EXTRA_BITS)
 PAIR_CONTEXTS, MIN_PAIR_COUNT = 1024, 32
@@ -77,7 +78,7 @@ class ContextMixer:
         order0 = _blend(pair_counts.sum(0, keepdims=True), even)
         order1 = _blend(pair_counts, order0)
         order2 = _blend(triple_counts.reshape(-1, SYMBOLS)[SYMBOLS:], order1[common % SYMBOLS])
-        widths = np.concatenate([order1, order2]).astype(np.uint16) + 1
+        widths = np.concatenate([order1, order2]) + 1
         self.widths, self.starts = widths.ravel(), (np.cumsum(widths, 1, np.uint16) - widths).ravel()
 
 
@@ -109,7 +110,7 @@ def decompress(block: bytes) -> np.ndarray:
     at = HEADER.size + listed
     vocabulary = np.frombuffer(zlib.decompress(body[HEADER.size : at]), "<u4")
     codes, digits = np.frombuffer(body, "<u8", lanes, at), np.frombuffer(body, "<u4", offset=at + 8 * lanes)
-    ids = vocabulary.take(_decode(codes.copy(), digits, steps).T.ravel()[:count])
+    ids = vocabulary.take(_decode(codes.astype(np.int64), digits, steps).T.ravel()[:count])
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("The decoded ids do not match their checksum")
     return ids
@@ -122,8 +123,11 @@ def _shape(count: int) -> tuple[int, int]:
 
 def _blend(counts: np.ndarray, lower_order: np.ndarray | int) -> np.ndarray:
     escape = DISTRUST * np.count_nonzero(counts, axis=1, keepdims=True) + 1
-    mass = (1 << PROBABILITY_BITS) - SYMBOLS
-    return (counts * mass + lower_order * escape) // (counts.sum(1, keepdims=True) + escape)
+    total, mass = counts.sum(1, keepdims=True) + escape, (1 << PROBABILITY_BITS) - SYMBOLS
+    mixed = counts * ((mass << WEIGHT_BITS) // total)
+    mixed += lower_order * ((escape << WEIGHT_BITS) // total)
+    mixed >>= WEIGHT_BITS
+    return mixed.astype(np.uint16)
 
 
 def _widen(ranges: np.ndarray) -> np.ndarray:
@@ -135,7 +139,7 @@ def _widen(ranges: np.ndarray) -> np.ndarray:
 
 def _encode(ranks: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray]:
     """Narrow each lane's interval id by id, then add up its lower end from the last digit, which settles carries."""
-    symbol_of_rank = np.searchsorted(FIRST_RANKS, np.arange(distinct, dtype=np.uint64), "right") - 1
+    symbol_of_rank = np.searchsorted(FIRST_RANKS, np.arange(distinct), "right") - 1
     model, ranges, moves = ContextMixer(*ranks.shape), np.full(ranks.shape[1], FULL_RANGE), []
     for rank in ranks:
         symbols = symbol_of_rank.take(rank)
@@ -168,7 +172,7 @@ def _decode(codes: np.ndarray, digits: np.ndarray, steps: int) -> np.ndarray:
 
     for step in range(steps):
         unit = ranges >> PROBABILITY_BITS
-        target, cells = (codes // unit).astype(np.uint16), model.contexts()
+        target, cells = (codes / unit).astype(np.uint16), model.contexts()
         for half in (128, 64, 32, 16, 8, 4, 2, 1):
             cells += (model.starts[half:].take(cells) <= target) * np.uint8(half)
         codes -= unit * model.starts.take(cells)
@@ -176,7 +180,7 @@ def _decode(codes: np.ndarray, digits: np.ndarray, steps: int) -> np.ndarray:
         refill()
         symbols = cells & (SYMBOLS - 1)
         ranges >>= EXTRA_BITS.take(symbols)
-        within = codes // ranges
+        within = (codes / ranges).astype(np.int64)
         codes -= within * ranges
         refill()
         ranks[step] = FIRST_RANKS.take(symbols) + within

@@ -1,10 +1,11 @@
 """Token ids from a `tokenizers` file, several times faster than encoding every text in full.
 
-Prose repeats its words, and a tokenizer that never merges across a space gives a word the same ids wherever it stands.
-Texts are therefore cut before spaces, and the library sees only the pieces that this worker has not met yet.
+Prose repeats its words, and a tokenizer that splits words apart before merging gives a word the same ids wherever it
+stands. Texts are therefore cut between words, and the library sees only the pieces that this worker has not met yet.
 """
 
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 
@@ -16,11 +17,17 @@ from tokenizers import Tokenizer
 from brewledger.llm.arrays import binary_rows, bytes_of, offsets_of
 
 ENCODING_SLICE_BYTES = 4 << 20
-REMEMBERED_BYTES = 48 << 20
-PIECES_PER_CALL = 1024
+REMEMBERED_BYTES = 64 << 20
+# A call to the library costs as much as a word does, so words go to it together, with a divider after each.
+WORDS_PER_CALL, DIVIDER = 128, " ~"
+# The bytes of a piece that begins with a gap and ink, and has no divider in it.
+PLAIN_WORD = r"^[ \n][!-}\xc3-\xe0][^~]*$"
 # A byte that can only begin a character other than white space. The four excluded ones begin the Unicode spaces.
 BEGINS_INK = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-AWKWARD_SPACING = "It's  a\n\n test of the 1234 56, 'd \t café ́x  y!! ?  "
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+GAP, MARK = 1, 2
+KIND_OF_BYTE = np.array([GAP * (byte in b" \n") + MARK * (byte in b".,:;!?#$%&*()") for byte in range(256)], np.uint8)
+AWKWARD_TEXT = "It's  a\n\n test.\nOf the 1234 56, 'd \t cafe\u0301 \u0301x\n\n\nf(x), e.g. a.com\xa0 y!! ?\r\nz:  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,20 +78,33 @@ class Encoder:
         return ids.take(slots)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        lengths, ids = [], [np.empty(0, np.uint32)]
-        for start in range(0, len(pieces), PIECES_PER_CALL):
-            texts = pieces.slice(start, PIECES_PER_CALL).cast(pa.large_string()).to_pylist()
-            rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            lengths += map(len, rows)
-            ids.append(np.fromiter(chain.from_iterable(rows), np.uint32))
-        return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
+        together = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        ids = pa.concat_arrays([self._one_by_one(pieces.filter(~together)), self._divided(pieces.filter(together))])
+        return ids.take(np.where(together, np.cumsum(together) + np.sum(~together), np.cumsum(~together)) - 1)
+
+    def _library_ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    def _one_by_one(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(map(self._library_ids, pieces.to_pylist()), self._ids.type)
+
+    def _divided(self, words: pa.Array) -> pa.Array:
+        """The same as `_one_by_one`, for pieces that may follow a cut and do not contain the divider."""
+        data, bounds = bytes_of(pc.binary_join_element_wise(words.cast(pa.binary()), b"", DIVIDER.encode()))
+        runs = np.split(data, bounds[WORDS_PER_CALL::WORDS_PER_CALL])
+        ids = np.fromiter(chain.from_iterable(self._library_ids(run.tobytes()) for run in runs), np.uint32)
+        dividers = np.flatnonzero(np.isin(ids, self._library_ids(DIVIDER.encode())))
+        if len(dividers) != len(words):
+            # The tokenizer normalises some other character to the divider.
+            return self._one_by_one(words)
+        return pa.LargeListArray.from_arrays(offsets_of(np.diff(dividers, prepend=-1) - 1), np.delete(ids, dividers))
 
     def _ignores_cuts(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(" " in token.content or token.lstrip or token.rstrip for token in added):
             return False
-        whole, cut = (self._tokenize(_cut(pa.array([AWKWARD_SPACING]), at)[0]).values for at in (False, True))
-        return whole.equals(cut)
+        cut = self._one_by_one(_cut(pa.array([AWKWARD_TEXT]), between_words=True)[0]).values.to_pylist()
+        return cut == self._library_ids(AWKWARD_TEXT.encode()) and len(self._library_ids(DIVIDER.encode())) == 1
 
 
 @lru_cache(maxsize=1)
@@ -94,13 +114,17 @@ def worker_encoder(path: str, plain_text: bool = False) -> Encoder:
     return Encoder(path, plain_text)
 
 
-def _cut(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
-    """The texts' pieces, each but a text's first beginning with a space and ink, and the texts' offsets in them."""
+def _cut(texts: pa.Array, between_words: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts' pieces, and the texts' offsets in them.
+
+    A piece begins at a space or line break that ink follows, and at a punctuation mark that follows a letter.
+    """
     data, bounds = bytes_of(texts)
     begins = np.zeros(len(data) + 1, bool)
-    if at_spaces:
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        begins[spaces] = BEGINS_INK.take(data.take(spaces + 1))
+    if between_words:
+        kinds = KIND_OF_BYTE[data[:-1]]
+        gaps, marks = np.flatnonzero(kinds == GAP), np.flatnonzero(kinds == MARK)
+        begins[gaps], begins[marks] = BEGINS_INK[data[gaps + 1]], IS_LETTER[data[marks - 1]]
         begins[bounds - 1] = False
     begins[bounds] = True
     cuts = np.flatnonzero(begins)

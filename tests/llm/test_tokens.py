@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from brewledger.llm import tokenizing
 from brewledger.llm.flat_tokens import FlatFormat, count_document_tokens, write_flat_tokens
@@ -21,7 +21,7 @@ from brewledger.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.samples import BYTE_BPE, WORD_BPE, bag, documents, library_ids, odd_documents, prose
 
 CORPUS = [*((997 * n % 50, prose(n, 7 * n)) for n in range(50)), (-5, "a <|endoftext|> b"), *odd_documents()]
-FRAGMENTS = [*"  \n\n\t\r.,!?(#'", *"ab Z9é日🙂\u0301\xa0\x85\u2003\u3000Σİ\x1f", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r.,!?(#'~", *"ab Z9é日🙂\u0301\xa0\x85\u2003\u3000Σİ\x1f", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -52,10 +52,14 @@ def test_a_full_memory_does_not_change_the_ids(monkeypatch):
     assert [encoded(encoder, [text])[0] for text in texts] == library_ids(BYTE_BPE, texts)
 
 
-def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts(tmp_path):
-    library, text = Tokenizer.from_file(tokenizer_file(BYTE_BPE)), prose(1, 100)
-    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    library.save(path := str(tmp_path / "prefixing.json"))
+@pytest.mark.parametrize(
+    "part, replacement",
+    [("pre_tokenizer", pre_tokenizers.ByteLevel(add_prefix_space=True)), ("normalizer", normalizers.NFKC())],
+)
+def test_a_tokenizer_that_minds_the_cuts_or_the_divider_still_gives_its_own_ids(tmp_path, part, replacement):
+    library, text = Tokenizer.from_file(tokenizer_file(BYTE_BPE)), f"{prose(1, 100)} a \N{FULLWIDTH TILDE} b\xa0～"
+    setattr(library, part, replacement)
+    library.save(path := str(tmp_path / "altered.json"))
     assert encoded(Encoder(path), [text]) == [library.encode(text).ids]
 
 
