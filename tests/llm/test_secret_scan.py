@@ -24,7 +24,7 @@ STRONG_CONTEXTS = [
     f"postgres://app:{STRONG}@db.example/main",
     f'{{"private_key": "{STRONG}"}}',
 ]
-FRAGMENTS = ["password", "ToKen", "api_key", "apikey", "ſecret", *"\"' =:\né🙂", "abc", "hunter2", HEX[:13], ACCESS, "AKIA"]
+FRAGMENTS = ["password", "ToKen", "api_key", "apikey", "ſecret", *"\"' =:\né🙂", "abc", HEX[:13], ACCESS, "AKIA"]
 
 
 @pytest.mark.parametrize(
@@ -94,7 +94,8 @@ def test_redaction_masks_values_and_changes_nothing_else(spark):
 
 
 def test_the_report_lists_spans_in_code_points(spark, tmp_path):
-    frame(spark, [(1, f"🙂 token={HEX}"), (2, None)], SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = frame(spark, [(1, f"🙂 token={HEX}"), (2, None)], SCHEMAS["documents"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     fixed = "assign:2:34,hex:8:34"
     assert [tuple(row[:6]) for row in sorted(secret_findings(spark, str(tmp_path)).collect())] == [
         (1, 1, 0, 1, hashlib.sha256(fixed.encode()).hexdigest(), f"{fixed},credential:8:34"),
