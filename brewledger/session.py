@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full refresh compiles far more than the 100 classes that Spark remembers by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Ten years of monthly partitions are listed sooner than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "120",
 }
 
 
