@@ -75,8 +75,8 @@ def _components(nodes: DataFrame, docs: DataFrame, settings: MinHashSettings) ->
     time. Where the other members of a bucket still lie in several groups after that, they are compared tile by tile.
     """
     members = _shared_buckets(nodes)
-    wanted = nodes.join(members, "node", "left_semi").select("digest", "node")
-    texts = stored(docs.join(stored(wanted), "digest").select("node", "text").dropDuplicates(["node"]))
+    wanted = stored(nodes.join(members, "node", "left_semi").select("digest", "node"))
+    texts = _growing(stored(docs.join(_growing(wanted), "digest").select("node", "text").dropDuplicates(["node"])))
 
     spokes = stored(members.join(_hubs(members), "bucket").where("node != hub"))
     pairs = spokes.select("node", "hub").distinct().join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub")
@@ -91,10 +91,15 @@ def _components(nodes: DataFrame, docs: DataFrame, settings: MinHashSettings) ->
     return connected_components(found.unionByName(further))
 
 
+def _growing(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is joined by shuffle and is never broadcast."""
+    return table.hint("merge")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "bytes", F.explode("buckets").alias("bucket"))
     crowds = stored(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    return stored(entries.join(crowds, "bucket"))
+    return stored(entries.join(_growing(crowds), "bucket"))
 
 
 def _hubs(members: DataFrame) -> DataFrame:
