@@ -30,6 +30,7 @@ class Models:
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
         self.keep = frozenset(keep)
         self._built: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
         self._locks: dict[str, RLock] = {}
         self._require_models(self.keep)
         self.use(given or {})
@@ -38,6 +39,7 @@ class Models:
         """From now on, let these frames stand in for the models of the same name."""
         self._require_models(frames)
         self._built.update(frames)
+        self._given.update(frames)
 
     def together(self, *names: str) -> list[DataFrame]:
         """Several models, with whatever has to be computed for them running side by side."""

@@ -61,24 +61,18 @@ class Warehouse(Models):
     machines = _staged("machines", staging.clean_machines)
     stores = _staged("stores", staging.clean_stores)
 
-    def raw(self, table: str, *only: str) -> DataFrame:
-        """A raw table as it was delivered, or with nulls in all but its id and the columns named.
-
-        Dropping re-sent rows compares every column, which keeps Spark from pruning any. Naming those that a job needs
-        spares it from reading and shuffling the others.
-        """
-        rows = read_raw(self.spark, self.data_dir, table)
-        unread = [field for field in rows.schema if only and field.name not in (id_column(table), *only)]
-        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unread})
+    def raw(self, table: str) -> DataFrame:
+        """A raw table as it was delivered."""
+        return read_raw(self.spark, self.data_dir, table)
 
     def touches(self, *columns: str) -> DataFrame:
-        """Staged touches of which only the channel, the instant and the raw `columns` are read."""
-        return staging.clean_touchpoints(self.raw("marketing_touchpoints", "channel", "touchpoint_at", *columns))
+        """Staged touches for a job that needs only the channel, the instant and the raw `columns`."""
+        return self._narrowed("marketing_touchpoints", staging.clean_touchpoints, "channel", "touchpoint_at", *columns)
 
     def events(self, *columns: str) -> DataFrame:
-        """Staged events of which only the subscription, the type, the day and the raw `columns` are read."""
+        """Staged events for a job that needs only the subscription, the type, the day and the raw `columns`."""
         needed = ("subscription_id", "event_type", "event_date", *columns)
-        return staging.clean_events(self.raw("subscription_events", *needed))
+        return self._narrowed("subscription_events", staging.clean_events, *needed)
 
     def staged(self, *tables: str) -> dict[str, DataFrame]:
         """Staged tables by name; all twelve if none is named."""
@@ -286,6 +280,17 @@ class Warehouse(Models):
         located = marts.with_city(self.customer_profiles, self.stores, "customer_key", role="home_store")
         return _as_mart("customer_360", located)
 
+    def _narrowed(self, table: str, clean: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:
+        """Stage a table with nulls in all but its id and the `needed` columns, unless the whole one is at hand.
+
+        Dropping re-sent rows compares every column, which would keep Spark from pruning any.
+        """
+        if table in self._given or table in self.keep:
+            return getattr(self, table)
+        rows = self.raw(table)
+        unread = [field for field in rows.schema if field.name not in (id_column(table), *needed)]
+        return clean(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unread}))
+
     def _with_revenue(self, spells: DataFrame, and_shipments: bool = False) -> DataFrame:
         entries, totals = billing.revenue_slices(self.billed_payments, self.prices), billing.billing_totals()
         if and_shipments:

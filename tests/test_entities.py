@@ -151,3 +151,12 @@ def test_positions_are_exact_across_bands_signs_and_ties(spark):
 def test_a_misspelt_model_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="identiy"):
         Warehouse(spark, str(tmp_path), keep={"identiy"})
+
+
+def test_a_staged_table_that_is_given_also_serves_the_jobs_that_need_few_columns(spark, tmp_path):
+    events = [event("E1", "paused", "2024-01-01"), event("E2", "resumed", "2024-02-01")]
+    tables = write_raw(tmp_path, {"subscription_events": events * 2})
+    whole = Warehouse(spark, tables)
+    first_only = whole.subscription_events.where("event_id = 'E1'")
+    earlier = Warehouse(spark, tables, given={"subscription_events": first_only})
+    assert (whole.events().count(), earlier.events().count()) == (2, 1)
