@@ -8,7 +8,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.llm.arrays import offsets_of
@@ -16,14 +16,18 @@ from brewledger.llm.chat_template import Turn, render
 from brewledger.llm.prefix_sums import with_prefix_sum
 from brewledger.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_texts, text_slices, whole_text
 from brewledger.llm.tokenizing import worker_encoder
-from brewledger.sources.scratch import stored
+from brewledger.operators.joins import lookup
+from brewledger.sources.scratch import broadcast_if_small, stored
 
 TURNS = "conv_id long, turn long, role string, text string, tokens long"
 WINDOWS = (
     "conv_id long, position long, text string, loss_spans array<struct<start: long, end: long>>, "
-    "n_repeated int, n_tokens long, over_budget boolean"
+    "n_repeated int, n_tokens long, over_budget boolean, is_spread boolean"
 )
-TURNS_PER_BAND = 4096
+# What the template adds to a turn at most, so that very many empty turns make a long conversation too.
+MARKER_BYTES = len("".join(render(Turn("", ""))))
+# Spark gathers a sample of the sort keys to cut ranges, so a key must not grow with its text.
+SORT_KEY_CHARS = 128
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,11 @@ class WindowBudget:
     history: int = 256
     section_windows: int = 256
 
+    @property
+    def section_tokens(self) -> int:
+        """The new turns of a section begin within so many tokens."""
+        return self.tokens * self.section_windows
+
 
 def format_conversations(turns: DataFrame, tokenizer: str, budget: WindowBudget = WindowBudget()) -> DataFrame:
     """Cut each conversation between turns into as few windows as the budget allows, and write them in the template.
@@ -46,22 +55,25 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: WindowBudget
     which are not repeated, so each is a target exactly once. `position`, the conversation's tokens before the first
     new turn, orders the windows. Nothing is cut off: a turn that cannot fit gets a window that is `over_budget`.
 
-    Rows are ordered by `turn` with nulls last, then by `role` and `text`; repeated rows are all kept. A null text or
-    role is empty, rows with a null `conv_id` form one conversation, and an empty table gives no windows.
+    An ordinary conversation is shuffled once, and its windows follow each other in one partition of the result. One
+    with more bytes than a section has tokens `is_spread` over tasks, however its rows are numbered.
+
+    Rows are ordered by `turn` with nulls last, then by `role`, by how their `text` begins, and by its hash; repeated
+    rows are all kept. A null text or role is empty, rows with a null `conv_id` form one conversation, and an empty
+    table gives no windows.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, whole_text())
-    counted = stored(map_texts(turns, partial(_count_tokens, tokenizer), TURNS))
-    band = F.struct(F.isnull("turn"), F.floor(F.col("turn") / TURNS_PER_BAND))
-    placed = with_prefix_sum(counted, "tokens", ["conv_id"], band, ["turn", "role", "text"])
+    ordinary, long = _by_length(turns, budget.section_tokens)
+    sections = _in_one_section(ordinary, tokenizer).unionByName(_in_sections(long, tokenizer, budget))
+    ordered = sections.withColumn("is_system", _is_system()).sortWithinPartitions("conv_id", "section", "before")
+    return map_partitions(ordered.drop("turn"), partial(_format_sections, budget), WINDOWS)
 
-    is_system = (F.col("before") == 0) & (F.col("role") == "system")
-    needed_until = F.when(is_system, F.col("total")).otherwise(F.col("before") + budget.history)
-    own, last = (F.floor(at / (budget.tokens * budget.section_windows)) for at in (F.col("before"), needed_until))
-    dealt = placed.withColumn("section", F.explode(F.sequence(own, last)))
-    dealt = dealt.withColumns({"is_new": F.col("section") == own, "is_system": is_system}).drop("turn", "total")
-    ordered = dealt.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", "before")
-    return map_partitions(ordered, partial(_format_sections, budget), WINDOWS)
+
+def in_bands(turns: DataFrame) -> DataFrame:
+    """Add a `band` that never falls along a conversation. Even copies of one row are dealt over many bands."""
+    ranged = turns.withColumn("band", F.spark_partition_id()).repartitionByRange("conv_id", *_turn_order(), "band")
+    return ranged.withColumn("band", F.spark_partition_id())
 
 
 def choose_spans(tokens: Sequence[int], first_new: int, room: int, history: int) -> Iterator[tuple[int, int, int]]:
@@ -75,6 +87,42 @@ def choose_spans(tokens: Sequence[int], first_new: int, room: int, history: int)
         start = end
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.substring("text", 1, SORT_KEY_CHARS), F.xxhash64("text")]
+
+
+def _is_system() -> Column:
+    return (F.col("before") == 0) & (F.col("role") == "system")
+
+
+def _by_length(turns: DataFrame, most_bytes: int) -> list[DataFrame]:
+    """The turns of the conversations of up to `most_bytes`, and those of the longer ones."""
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + MARKER_BYTES)
+    sizes = keyed.groupBy("conversation").agg(size.alias("bytes"))
+    long = broadcast_if_small(sizes.where(F.col("bytes") > most_bytes).drop("bytes"))
+    return [lookup(keyed, long, "conversation", how=how).drop("conversation") for how in ("left_anti", "left_semi")]
+
+
+def _in_one_section(turns: DataFrame, tokenizer: str) -> DataFrame:
+    """Each conversation in one partition, with the tokens `before` each turn."""
+    counted = map_texts(turns, partial(_count_tokens, tokenizer), TURNS).repartition("conv_id")
+    so_far = Window.partitionBy("conv_id").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("before", F.sum("tokens").over(so_far) - F.col("tokens"))
+    return placed.withColumns({"section": F.lit(0), "is_new": F.lit(True), "is_spread": F.lit(False)})
+
+
+def _in_sections(turns: DataFrame, tokenizer: str, budget: WindowBudget) -> DataFrame:
+    """Each `section` in one partition, with copies of the system turn and of the history that it may repeat."""
+    counted = stored(map_texts(in_bands(turns), partial(_count_tokens, tokenizer), f"{TURNS}, band int"))
+    placed = with_prefix_sum(counted, "tokens", ["conv_id"], F.col("band"), _turn_order())
+    needed_until = F.when(_is_system(), F.col("total")).otherwise(F.col("before") + budget.history)
+    own, last = (F.floor(at / budget.section_tokens) for at in (F.col("before"), needed_until))
+    dealt = placed.withColumn("section", F.explode(F.sequence(own, last)))
+    dealt = dealt.withColumns({"is_new": F.col("section") == own, "is_spread": F.lit(True)})
+    return dealt.drop("band", "total").repartition("conv_id", "section")
+
+
 def _count_tokens(tokenizer: str, turns: pa.RecordBatch) -> Columns:
     lines = ["".join(render(turn)) for turn in map(Turn, turns["role"].to_pylist(), turns["text"].to_pylist())]
     _, offsets = worker_encoder(tokenizer, plain_text=True).encode(pa.array(lines))
@@ -113,4 +161,5 @@ def _window(turns: list[dict], n_repeated: int, budget: WindowBudget) -> dict:
         "n_repeated": n_repeated,
         "n_tokens": n_tokens,
         "over_budget": n_tokens > budget.tokens,
+        "is_spread": turns[0]["is_spread"],
     }

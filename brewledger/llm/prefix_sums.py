@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_prefix_sum(rows: DataFrame, value: str, by: Sequence[str], band: Column, order: Sequence[str]) -> DataFrame:
+def with_prefix_sum(
+    rows: DataFrame, value: str, by: Sequence[str], band: Column, order: Sequence[str | Column]
+) -> DataFrame:
     """Add `before`, the sum of `value` over the earlier rows of the same group `by`, and the group's `total`.
 
     Rows are ordered by `band`, then by `order`. Each band is summed up in a task of its own, and only one row per

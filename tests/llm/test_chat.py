@@ -1,11 +1,15 @@
 """The chat template and its windows. All conversations are made up for the tests."""
 
+from dataclasses import replace
+from itertools import groupby
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from brewledger.llm.chat_template import CONTROL, CONTROL_STRINGS, Turn, escape, parse, render, unescape
-from brewledger.llm.chat_windows import WindowBudget, choose_spans, format_conversations
+from brewledger.llm.chat_windows import WindowBudget, choose_spans, format_conversations, in_bands
 from brewledger.llm.tokenizing import tokenizer_file
 from tests.llm.samples import BYTE_BPE, frame, library_ids, prose
 
@@ -39,8 +43,8 @@ def test_spans_fill_the_room_after_the_history_that_fits():
     ]
 
 
-@pytest.fixture(scope="module")
-def windows(spark) -> list:
+@pytest.fixture(scope="module", params=[BUDGET, replace(BUDGET, section_windows=10_000)], ids=["spread", "whole"])
+def windows(spark, request) -> list:
     rows = [
         (conv_id, 1000 * number - 3000, turn.role or None, turn.text or None)
         for conv_id, turns in CONVERSATIONS.items()
@@ -48,7 +52,7 @@ def windows(spark) -> list:
     ]
     tied = [(6, None, "assistant", "z"), (6, 1, "user", "b"), (6, 1, "user", "a"), *[(6, 1, "assistant", "c")] * 2]
     turns = frame(spark, rows[::-1] + tied, SCHEMA)
-    return format_conversations(turns, tokenizer_file(BYTE_BPE), BUDGET).orderBy("position").collect()
+    return format_conversations(turns, tokenizer_file(BYTE_BPE), request.param).orderBy("position").collect()
 
 
 def new_turns(windows: list, conv_id: int | None) -> list[Turn]:
@@ -82,5 +86,35 @@ def test_tied_and_repeated_rows_are_all_kept_in_a_fixed_order(windows):
     assert [turn.text for turn in new_turns(windows, 6)] == ["c", "c", "a", "b", "z"]
 
 
+@pytest.fixture
+def flood(spark):
+    """A third of the rows are copies of one turn of conversation 0. The others are conversations of three turns."""
+    is_copy = F.col("id") % 3 == 0
+    return spark.range(9000, numPartitions=24).select(
+        F.when(is_copy, 0).otherwise(F.col("id") % 3000).alias("conv_id"),
+        F.when(~is_copy, F.col("id")).alias("turn"),
+        F.lit("assistant").alias("role"),
+        F.when(is_copy, "Once more. " * 20).otherwise(F.concat(F.lit("Say " * 60), "id")).alias("text"),
+    )
+
+
+def test_copies_of_one_turn_are_dealt_over_bands(spark, flood):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        sizes = [row["count"] for row in in_bands(flood).groupBy("band").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 9000 and max(sizes) < 0.2 * 9000
+
+
+def test_a_flood_keeps_every_copy_and_ordinary_conversations_stay_together(flood):
+    made = format_conversations(flood, tokenizer_file(BYTE_BPE), replace(BUDGET, section_windows=50)).collect()
+    assert new_turns(made, 0) == [Turn("assistant", "Once more. " * 20)] * 3000
+    assert {row.conv_id for row in made if row.is_spread} == {0}
+    ordinary = groupby((row for row in made if not row.is_spread), lambda row: row.conv_id)
+    runs = [[row.position for row in run] for _, run in ordinary]
+    assert len(runs) == 2000 and all(len(run) > 1 and run == sorted(run) for run in runs)
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert format_conversations(frame(spark, [], SCHEMA), tokenizer_file(BYTE_BPE)).collect() == []
