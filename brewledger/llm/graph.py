@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewledger.operators.joins import lookup
 from brewledger.sources.scratch import stored
 
 TILE = ("tile_row", "tile_column")
@@ -27,18 +28,40 @@ def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def with_settled_part(members: DataFrame, bucket: str, load: Column, block_size: int) -> DataFrame:
+    """Prepare for `in_tiles` the members of buckets in which those of one `root` need not be compared any more.
+
+    Adds the bucket's `size`, the sum of its members' `load`. The largest root's share of it is `settled`, if it is more
+    than a block, and that root's members are marked `is_settled`. A bucket with a single root gives no rows.
+    """
+    roots = members.groupBy(bucket, "root").agg(F.sum(load).alias("load"))
+    largest = F.max(F.when(F.col("load") > block_size, F.struct("load", "root")))
+    buckets = roots.groupBy(bucket).agg(F.count("*"), F.sum("load"), largest).toDF(bucket, "roots", "size", "largest")
+    sized = lookup(members, buckets.where("roots > 1").drop("roots"), bucket, how="inner")
+    settled = {"settled": F.zeroifnull("largest.load"), "is_settled": F.col("root").eqNullSafe(F.col("largest.root"))}
+    return sized.withColumns(settled).drop("largest")
+
+
 def in_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Deal the `size` members of each bucket into blocks, and repeat each `node` once per block that it has to meet.
 
     Grouped by the bucket and `TILE`, every pair of members is then in exactly one group's `tile_pairs`, and a group
     has about twice `block_size` rows at most, however large the bucket.
+
+    Members that `with_settled_part` has marked get blocks of their own, which meet only the blocks of the others. So a
+    huge group with a few strangers in its bucket costs in proportion to its size, not to the square of it.
     """
-    blocks = F.ceil(F.col("size") / block_size)
+    defaults = {"settled": F.lit(0), "is_settled": F.lit(False)}
+    members = members.withColumns({name: value for name, value in defaults.items() if name not in members.columns})
+    loose, settled = (F.ceil(load / block_size) for load in (F.col("size") - F.col("settled"), F.col("settled")))
+    draw = F.xxhash64("node")
+    block = F.when(F.col("is_settled"), loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
+    partners = F.when(F.col("is_settled"), loose).otherwise(loose + settled)
     return (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.withColumn("block", block)
+        .withColumn("_partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"tile_row": F.least("block", "_partner"), "tile_column": F.greatest("block", "_partner")})
-        .drop("_partner", "size")
+        .drop("_partner", "size", *defaults)
     )
 
 

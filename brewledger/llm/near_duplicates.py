@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
 from brewledger.llm.arrays import mix, offsets_of, random_words
-from brewledger.llm.graph import TILE, connected_components, in_tiles, tile_pairs, with_root
+from brewledger.llm.graph import TILE, connected_components, in_tiles, tile_pairs, with_root, with_settled_part
 from brewledger.llm.probminhash import Shingles
 from brewledger.llm.tasks import Columns, ids_and_texts, map_groups, map_partitions, map_texts, text_slices, whole_text
 from brewledger.sources.scratch import stored
@@ -72,7 +72,8 @@ def _components(nodes: DataFrame, docs: DataFrame, settings: MinHashSettings) ->
     """Settle every bucket without listing its pairs.
 
     Each member is first verified against the bucket's hub alone, which joins up a group of near copies in linear
-    time. Where the other members of a bucket still lie in several groups after that, they are compared tile by tile.
+    time. Where the other members of a bucket still lie in several groups after that, they are compared tile by tile,
+    the largest group only with the others.
     """
     members = _shared_buckets(nodes)
     wanted = stored(nodes.join(members, "node", "left_semi").select("digest", "node"))
@@ -83,9 +84,8 @@ def _components(nodes: DataFrame, docs: DataFrame, settings: MinHashSettings) ->
     found = connected_components(map_partitions(pairs, partial(_verify_spokes, settings), "a long, b long"))
 
     placed = with_root(spokes.select("bucket", "node", "bytes"), found)
-    load = F.greatest(F.count("*"), F.sum("bytes") * BLOCK_TEXTS / BLOCK_BYTES)
-    buckets = placed.groupBy("bucket").agg(load.alias("size"), (F.min("root") < F.max("root")).alias("is_divided"))
-    unsettled = placed.join(buckets.where("is_divided"), "bucket").select("bucket", "node", "root", "size")
+    load = F.greatest(F.lit(1), F.col("bytes") / BLOCK_BYTES * BLOCK_TEXTS)
+    unsettled = with_settled_part(placed, "bucket", load, BLOCK_TEXTS).drop("bytes")
     tiles = in_tiles(unsettled.join(texts, "node"), BLOCK_TEXTS)
     further = map_groups(tiles, ["bucket", *TILE], partial(_verify_tile, settings), "node long, root long")
     return connected_components(found.unionByName(further))

@@ -3,14 +3,17 @@
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from types import ModuleType
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from brewledger.llm.graph import in_tiles
 from brewledger.llm.tokenizing import tokenizer_file
 
 SYLLABLES = "ka lo mi ren tu sha vel or in es dra pu é zan".split()
@@ -63,6 +66,18 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, result.select(*columns).collect()))
 
 
+def watch_tiles(monkeypatch: pytest.MonkeyPatch, operator: ModuleType) -> list[DataFrame]:
+    """A list that gains the rows which the operator sends to its tiles, so that a test can measure its work."""
+    seen = []
+
+    def watched(members: DataFrame, block_size: int) -> DataFrame:
+        seen.append(in_tiles(members, block_size))
+        return seen[-1]
+
+    monkeypatch.setattr(operator, "in_tiles", watched)
+    return seen
+
+
 def library_ids(name: str, texts: Iterable[str | None], plain_text: bool = False) -> list[list[int]]:
     """What the tokenizer itself makes of whole texts."""
     tokenizer = Tokenizer.from_file(tokenizer_file(name))

@@ -9,13 +9,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.llm import near_duplicates
-from brewledger.llm.graph import TILE, connected_components, in_tiles, tile_pairs
+from brewledger.llm.graph import TILE, connected_components, in_tiles, tile_pairs, with_settled_part
 from brewledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from brewledger.llm.probminhash import Shingles
-from tests.llm.samples import bag, documents, edited, odd_documents, prose
+from tests.llm.samples import bag, documents, edited, odd_documents, prose, watch_tiles
 
 
 def weighted_shingles(text: str) -> dict[tuple, float]:
@@ -85,6 +86,18 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, corpus, monkeypatch):
     assert bag(classes, "doc_id", "class_id", "class_size") == classes_by_all_pairs(corpus)
 
 
+def test_a_stranger_does_not_make_a_large_group_meet_itself(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    base = prose(1, 200)
+    stranger = edited(base, 999, 7)
+    assert 0.65 < probability_jaccard(weighted_shingles(base), weighted_shingles(stranger)) < 0.8
+    rows = [*((number, f"{base} copy{number}") for number in range(600)), (600, stranger)]
+    tiles = watch_tiles(monkeypatch, near_duplicates)
+    assert bag(near_duplicate_classes(documents(spark, rows)), "class_id") == {(0,): 600, (600,): 1}
+    # Each copy in a bucket goes to one tile, and the stranger to its own and to those of up to 30 blocks of copies.
+    assert 500 < max(bag(tiles[0], "bucket").values()) <= 600 + 31
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 20)
     rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (5, None), (6, ""), *[(None, other)] * 2]
@@ -105,11 +118,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert bag(connected_components(spark.createDataFrame(links, "a long, b long")), "*") == Counter(expected)
 
 
-def test_tiles_are_small_and_cover_each_pair_once(spark):
-    members = spark.range(200).select(F.col("id").alias("node"), F.lit(200).alias("size"))
+def pairs_in_small_tiles(members: DataFrame) -> Counter:
     pairs = Counter()
     for _, rows in in_tiles(members, 20).toArrow().to_pandas().groupby(list(TILE)):
         assert len(rows) <= 70
         compared = np.argwhere(tile_pairs(pa.Table.from_pandas(rows)))
         pairs.update(tuple(sorted(pair)) for pair in rows.node.to_numpy()[compared].tolist())
+    return pairs
+
+
+def test_tiles_leave_out_only_the_pairs_within_the_largest_root(spark):
+    members = spark.range(200).selectExpr("0 AS bucket", "id AS node", "IF(id < 150, 0, id - id % 5) AS root")
+    pairs = pairs_in_small_tiles(with_settled_part(members, "bucket", F.lit(1), 20))
+    assert pairs == Counter(pair for pair in combinations(range(200), 2) if max(pair) >= 150)
+
+
+def test_tiles_are_small_and_cover_each_pair_once(spark):
+    pairs = pairs_in_small_tiles(spark.range(200).select(F.col("id").alias("node"), F.lit(200).alias("size")))
     assert pairs == Counter(combinations(range(200), 2))
