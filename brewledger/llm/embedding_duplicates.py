@@ -1,6 +1,6 @@
 """Groups of near-duplicate vectors, by a forest of random-projection trees with spill."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,12 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.llm.arrays import mix, random_words
-from brewledger.llm.graph import TILE, connected_components, in_tiles, spanning_links, tile_pairs, with_root
+from brewledger.llm.graph import (
+    TILE,
+    connected_components,
+    in_tiles,
+    spanning_links,
+    tile_pairs,
+    with_root,
+    with_settled_part,
+)
 from brewledger.llm.tasks import Columns, map_groups, map_partitions
+from brewledger.operators.joins import lookup
 from brewledger.sources.scratch import stored
 
 COMPONENTS_AT_ONCE = 1 << 15
 BYTE_DEVIATION = np.arange(256).std()
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,8 @@ def embedding_duplicate_groups(vectors: DataFrame, settings: ForestSettings = Fo
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id reachable by links) and `kept`.
 
     Two rows are linked if their `label` is equal, they share a leaf of some tree, and the cosine of their `embedding`
-    in double precision reaches the threshold. Links are counted inside the tasks and never listed.
+    in double precision reaches the threshold. Links are counted inside the tasks and never listed. The tight core of
+    a crowd that no tree can split is verified against its centre alone, which proves all links within it.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths never link. Every row counts, also with a repeated or null `vec_id`;
@@ -48,16 +59,21 @@ def embedding_duplicate_groups(vectors: DataFrame, settings: ForestSettings = Fo
     complete = F.size(F.array_compact("embedding")) == F.size("embedding")
     usable = F.coalesce(F.isnotnull("label") & complete & (reach > 0) & (reach < float("inf")), F.lit(False))
 
-    copies = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id"), F.count("*"))
-    copies = copies.toDF("label", "embedding", "first_id", "copies")
+    digest = F.struct("label", *(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")))
+    comparable = rows.where(usable).withColumn("digest", digest)
+    copies = comparable.groupBy("digest", "label", "embedding").agg(F.min("vec_id"), F.count("*"))
+    copies = copies.toDF("digest", "label", "embedding", "first_id", "copies")
     nodes = stored(copies.withColumn("node", F.monotonically_increasing_id()))
-    findings = stored(_compare_in_leaves(nodes, _grow_forest(nodes, settings), settings))
+    leaves = _grow_forest(nodes, settings)
+    cores = stored(_cores(nodes, leaves.where(F.col("size") > settings.leaf_size), settings))
+    findings = stored(_compare_in_leaves(nodes, leaves, cores.drop("links"), settings)).unionByName(cores)
 
-    counted = nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    links = findings.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = nodes.drop("label", "embedding").join(links, "node", "left")
     rooted = with_root(counted, connected_components(findings.select("node", "root")))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    compared = rows.where(usable).join(named, ["label", "embedding"]).select("vec_id", n_links, "component_id")
+    compared = lookup(comparable, named, "digest", how="inner").select("vec_id", n_links, "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
     return compared.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -80,14 +96,36 @@ def _grow_forest(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
         crowded = sized.where(is_crowded).groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("cells"))
         descending = crowded.join(nodes.select("node", "embedding"), "node")
         schema = "node long, cell long, parent_size long"
-        places = stored(map_partitions(descending, partial(_descend_all, settings), schema))
+        places = stored(_map_vectors(descending, partial(_descend, settings), schema))
 
 
-def _compare_in_leaves(nodes: DataFrame, leaves: DataFrame, settings: ForestSettings) -> DataFrame:
-    """For each linked `node` of each tile, its `links` there and the `root` that they connect it to."""
-    homes = leaves.groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("homes"))
-    members = nodes.join(homes, "node").select(
+def _cores(nodes: DataFrame, crowded: DataFrame, settings: ForestSettings) -> DataFrame:
+    """For each `node` in the core of a crowd, its `links` within the core and the core's smallest node as `root`.
+
+    A node's crowd is its largest leaf, and the core is what lies within half the threshold's angle of the crowd's mean
+    direction. By the triangle inequality any two members of a core are linked.
+    """
+    crowds = crowded.groupBy("node").agg(F.max(F.struct("size", "cell"))["cell"].alias("crowd"))
+    members = stored(nodes.select("node", "embedding", "copies").join(stored(crowds), "node"))
+    sums = _map_vectors(members, _direction_sums, "crowd long, axis long, total double")
+    axes = sums.groupBy("crowd", "axis").agg(F.sum("total").alias("total"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre")
+    centred = lookup(members, stored(axes.groupBy("crowd").agg(centre)), "crowd")
+    inside = stored(_map_vectors(centred, partial(_near_centre, settings), "node long, crowd long, copies long"))
+    totals = inside.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return lookup(inside, totals, "crowd").select("node", (F.col("rows") - F.col("copies")).alias("links"), "root")
+
+
+def _compare_in_leaves(nodes: DataFrame, leaves: DataFrame, cores: DataFrame, settings: ForestSettings) -> DataFrame:
+    """For each node that a tile links beyond its core, its `links` there and the `root` that they connect it to."""
+    crowded = with_root(leaves.where(F.col("size") > settings.leaf_size).drop("size"), cores)
+    crowded = with_settled_part(crowded, "cell", F.lit(1), settings.leaf_size).drop("root")
+    roomy = leaves.where(F.col("size").between(2, settings.leaf_size))
+    places = crowded.unionByName(roomy.withColumns({"settled": F.lit(0), "is_settled": F.lit(False)}))
+    homes = places.groupBy("node").agg(F.collect_list(F.struct("cell", "size", "settled", "is_settled")).alias("homes"))
+    members = nodes.join(with_root(homes, cores), "node").select(
         "node",
+        "root",
         "label",
         "embedding",
         "copies",
@@ -105,17 +143,43 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])
 
 
-def _descend_all(settings: ForestSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _units(embeddings: pa.Array) -> np.ndarray:
+    matrix = _matrix(embeddings)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _map_vectors(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply `kernel` to small batches of rows whose `embedding` has one length."""
+    return map_partitions(frame, lambda batches: map(kernel, _by_dimension(batches)), schema)
+
+
+def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = batch["embedding"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
             alike, step = batch.filter(dimensions == dimension), max(1, COMPONENTS_AT_ONCE // dimension)
-            yield from (_descend(settings, alike.slice(start, step)) for start in range(0, alike.num_rows, step))
+            yield from (alike.slice(start, step) for start in range(0, alike.num_rows, step))
+
+
+def _direction_sums(batch: pa.RecordBatch) -> Columns:
+    units = _units(batch["embedding"])
+    crowds, crowd_of_row = np.unique(batch["crowd"].to_numpy(), return_inverse=True)
+    sums = np.zeros((len(crowds), units.shape[1]))
+    np.add.at(sums, crowd_of_row, units)
+    crowd, axis = np.indices(sums.shape).reshape(2, -1)
+    return {"crowd": crowds[crowd], "axis": axis, "total": sums.ravel()}
+
+
+def _near_centre(settings: ForestSettings, batch: pa.RecordBatch) -> Columns:
+    half_angle_cosine = np.sqrt((1 + settings.threshold) / 2) + ROUNDING
+    centres = _matrix(batch["centre"])
+    along = np.einsum("ij,ij->i", _units(batch["embedding"]), centres)
+    inside = batch.filter(along > half_angle_cosine * np.linalg.norm(centres, axis=1))
+    return dict(zip(inside.column_names, inside.columns))
 
 
 def _descend(settings: ForestSettings, batch: pa.RecordBatch) -> Columns:
-    units = _matrix(batch["embedding"])
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units = _units(batch["embedding"])
     row, starts = batch["cells"].value_parent_indices().to_numpy(), batch["cells"].flatten()
     cell, size = starts.field("cell").to_numpy().view(np.uint64), starts.field("size").to_numpy()
     levels = np.ceil(np.log2(size / settings.leaf_size)) + 1
@@ -133,8 +197,9 @@ def _descend(settings: ForestSettings, batch: pa.RecordBatch) -> Columns:
 def _compare(settings: ForestSettings, tile: pa.Table) -> Columns:
     """Verify the tile's pairs. A pair that shares several leaves is counted only in the one with the lowest id."""
     matrix = _matrix(tile["embedding"].combine_chunks())
-    norms = np.linalg.norm(matrix, axis=1)
-    linked = tile_pairs(tile) & (matrix @ matrix.T / np.outer(norms, norms) >= settings.threshold)
+    norms, core = np.linalg.norm(matrix, axis=1), tile["root"].to_numpy()
+    is_close = matrix @ matrix.T / np.outer(norms, norms) >= settings.threshold
+    linked = tile_pairs(tile) & (core[:, None] != core) & is_close
     linked |= linked.T
     involved = np.flatnonzero(linked.any(1))
     this_leaf, tile, linked = tile["cell"][0].as_py(), tile.take(involved), linked[np.ix_(involved, involved)]

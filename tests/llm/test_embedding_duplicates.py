@@ -4,22 +4,14 @@ from collections import Counter
 
 import numpy as np
 
+from brewledger.llm import embedding_duplicates
 from brewledger.llm.embedding_duplicates import ForestSettings, embedding_duplicate_groups
-from tests.llm.samples import bag, frame
+from tests.llm.samples import bag, frame, watch_tiles
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
 
-def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
-    draw = np.random.default_rng(0)
-    spread = draw.normal(size=(400, 24))
-    crowd = spread[0] + 0.12 * draw.normal(size=(250, 24))
-    twins = spread[:80] + 0.17 * draw.normal(size=(80, 24))
-    angles = np.arange(12) * 0.17
-    arc = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22)))
-    vectors = np.vstack([spread, crowd, twins, arc, [spread[5]] * 20, 3 * spread[6:9], spread[10:14]])
-    labels = (np.arange(len(vectors)) >= len(vectors) - 4).astype(int)
-
+def assert_equal_to_all_pairs(spark, vectors: np.ndarray, labels: np.ndarray) -> None:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     component = np.arange(len(vectors))
@@ -31,6 +23,30 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     assert bag(embedding_duplicate_groups(rows, ForestSettings(leaf_size=64)), "*") == Counter(expected)
 
 
+def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
+    draw = np.random.default_rng(0)
+    spread = draw.normal(size=(400, 24))
+    crowd = spread[0] + 0.12 * draw.normal(size=(250, 24))
+    twins = spread[:80] + 0.17 * draw.normal(size=(80, 24))
+    angles = np.arange(12) * 0.17
+    arc = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22)))
+    vectors = np.vstack([spread, crowd, twins, arc, [spread[5]] * 20, 3 * spread[6:9], spread[10:14]])
+    labels = (np.arange(len(vectors)) >= len(vectors) - 4).astype(int)
+    assert_equal_to_all_pairs(spark, vectors, labels)
+
+
+def test_a_tight_crowd_is_counted_exactly_without_meeting_itself(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    spread = draw.normal(size=(300, 24))
+    centre = spread[0] / np.linalg.norm(spread[0])
+    crowd, rim = centre + 0.002 * draw.normal(size=(3000, 24)), centre + 0.04 * draw.normal(size=(20, 24))
+    vectors = np.vstack([spread, crowd, rim, crowd[:50]])
+    tiles = watch_tiles(monkeypatch, embedding_duplicates)
+    assert_equal_to_all_pairs(spark, vectors, np.zeros(len(vectors), int))
+    # Meeting itself, each member would be in 47 tiles of every tree.
+    assert tiles[0].count() < 6 * ForestSettings().trees * len(vectors)
+
+
 def test_unusable_vectors_link_with_nothing_and_every_row_counts(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]] * 2
