@@ -19,6 +19,11 @@ def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def seconds_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """The exact time between two instants without a zone, as a decimal. Every day has 24 hours."""
+    return (as_column(later) - as_column(earlier)).cast("decimal(19, 6)")
+
+
 @dataclass(frozen=True)
 class Period:
     """A stretch of days, both ends included."""

@@ -10,7 +10,8 @@ from brewledger.functions.text import email_key
 from brewledger.operators.joins import lookup
 from brewledger.operators.ranking import with_position
 from brewledger.sources.keyed_table import ranges_of
-from brewledger.sources.scratch import stored
+
+RECORD_ORDER = ["signup_date", "customer_id"]
 
 
 def people_of(customers: DataFrame, aliases: Mapping[str, str], lowest: Sequence[str] = ()) -> DataFrame:
@@ -24,10 +25,16 @@ def people_of(customers: DataFrame, aliases: Mapping[str, str], lowest: Sequence
 
 def resolve_identity(customers: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Every record with its person, its `record_rank` among theirs, and the `match_rule` by which it joined them."""
-    records = stored(people_of(customers, aliases))
-    ranked = with_position(records.where("record_count > 1"), "customer_key", ["signup_date", "customer_id"])
-    ranks = ranked.select(*records.columns, F.col("position").alias("record_rank"))
-    records = ranks.unionByName(records.where("record_count = 1").withColumn("record_rank", F.lit(1)))
+    keyed = customers.withColumn("email_key", email_key("email_clean", aliases))
+    first = F.struct(*RECORD_ORDER)
+    placed = with_position(keyed, "email_key", RECORD_ORDER, first="first")
+    person = {
+        "customer_key": F.coalesce("first", first)["customer_id"],
+        "first_signup_date": F.coalesce("first", first)["signup_date"],
+        "record_count": F.coalesce("total", F.lit(1)),
+        "record_rank": F.coalesce("position", F.lit(1)),
+    }
+    records = placed.select(*keyed.columns, *named(**person))
     rule = (
         F.when(F.col("record_count") == 1, "no_match")
         .when(F.col("email_clean") == F.col("email_key"), "exact_match")
@@ -80,7 +87,7 @@ def earliest_subscription() -> Column:
 
 def _group_into_people(records: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
     """Only inboxes with several records are looked up. One that is on very many, such as a till's, is aggregated."""
-    earliest = F.min(F.struct("signup_date", "customer_id"))
+    earliest = F.min(F.struct(*RECORD_ORDER))
     # A key that cannot be null keeps Spark from working it out a second time to filter on it.
     shared = (
         records.groupBy(F.coalesce("email_key", F.lit("")).alias("email_key"))

@@ -1,8 +1,16 @@
 """Joins that hold up when one key, or the null key, has a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewledger.functions.columns import named
+from brewledger.operators.frames import stack
+from brewledger.operators.hot_keys import in_slices
+from brewledger.operators.ranking import with_nearest
+
 
 def lookup(
     facts: DataFrame,
@@ -26,16 +34,46 @@ def lookup(
     return facts.join(dimension.withColumnRenamed(key, "_dimension_key"), condition, how).drop("_dimension_key")
 
 
-def asof_join(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str, tie_break: str) -> DataFrame:
-    """Add to each left row the key's latest right row on or before its day; the highest `tie_break` wins a day.
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    left_time: str,
+    right_time: str,
+    tie_break: str,
+    *,
+    forward: bool = False,
+    inclusive: bool = True,
+    tolerance: timedelta | float | None = None,
+) -> DataFrame:
+    """Add to each left row the latest right row with its `keys` at or before its time; nulls if there is none.
 
-    The right side is first reduced to one row per key and day, so the window over a key is no longer than the
-    calendar, however many rows the key has. Apart from `key`, the two sides must have different column names.
+    Times may be days, instants or numbers. Right rows of one time follow each other by `tie_break`, so the highest
+    is the latest. With `forward`, the earliest right row at or after the time is taken instead. Without `inclusive`,
+    an equal time does not count, and with `tolerance`, nor does one that is further away. A null key or time matches
+    nothing. Apart from the keys, of which there may be none, the two sides must have different column names.
+
+    Both sides are merged into one timeline per key, along which the last right row is carried. That takes one shuffle
+    and no pairs of rows. A hot key is cut into slices that run side by side, even if all its rows share one instant.
     """
-    payload = [column for column in right.columns if column not in (key, right_day)]
-    latest = right.groupBy(key, right_day).agg(F.max_by(F.struct(*payload), tie_break).alias("_row"))
-    superseded_on = F.lead(right_day).over(Window.partitionBy(key).orderBy(right_day))
-    spans = latest.select(key, right_day, "_row.*", superseded_on.alias("_superseded_on"))
-    day, end = F.col(left_day), F.col("_superseded_on")
-    in_force = (day >= F.col(right_day)) & (end.isNull() | (day < end))
-    return lookup(left, spans, key, where=in_force).drop("_superseded_on")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    added = [column for column in right.columns if column not in keys]
+    if shared := set(added) & set(left.columns):
+        raise ValueError(f"Both sides have the columns {sorted(shared)}")
+
+    def place(time: str, comes_last: bool) -> list[Column]:
+        is_complete = ~F.array_contains(F.array(*map(F.isnull, [*keys, time])), True)
+        key = F.struct(*keys) if len(keys) > 1 else F.col(*keys) if keys else F.lit(0)
+        return named(key=F.when(is_complete, key), time=time, comes_last=F.lit(comes_last))
+
+    asking = left.select(*place(left_time, inclusive != forward), F.struct("*").alias("own"))
+    offered = right.select(*place(right_time, inclusive == forward), *named(tie=tie_break, offer=F.struct(*added)))
+    # The serial number only serves to cut between rows that are otherwise equal.
+    merged = stack([asking, offered.dropna(subset="key")]).withColumn("serial", F.monotonically_increasing_id())
+    order = ["time", "comes_last", "tie", "serial"]
+    timeline = in_slices(merged, "key", order)
+    carried = with_nearest(timeline, "key", order, "match", F.col("offer"), following=forward)
+    if tolerance is not None:
+        distance = F.abs(F.col("time") - F.col("match")[right_time])
+        carried = carried.withColumn("match", F.when(distance <= F.lit(tolerance), F.col("match")))
+    return stack([carried.where(F.isnotnull("own")), timeline.where(F.isnull("key"))]).select("own.*", "match.*")

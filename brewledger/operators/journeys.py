@@ -1,7 +1,7 @@
 """Marketing touches placed in their person's journey.
 
 One account may have a large share of all touches, even at one instant. Touches are therefore only ever put in order
-within a *slice* of a journey (see `ranking.in_slices`), and what is brought together for a whole person is a summary
+within a *slice* of a journey (see `hot_keys.slice_of`), and what is brought together for a whole person is a summary
 per slice. *Orphans*, the many touches without a known person, are never brought together at all.
 """
 
@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import is_true, named, whole_report
+from brewledger.functions.dates import seconds_between
 from brewledger.functions.money import exact, rounded
+from brewledger.functions.numeric import pct
 from brewledger.functions.text import UNKNOWN_CHANNEL
+from brewledger.operators.hot_keys import SLICE, in_slices
 from brewledger.operators.identity import with_person
-from brewledger.operators.joins import lookup
-from brewledger.operators.ranking import SLICE, in_slices, with_position
+from brewledger.operators.joins import asof_join, lookup
+from brewledger.operators.ranking import with_position
 
 CLAIM = ["customer_key", "touchpoint_date", "influencer_code"]
 TOUCH_ORDER = ["touchpoint_at", "touchpoint_id"]
@@ -44,9 +47,10 @@ def identify_touches(touches: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def in_journey_slices(touches: DataFrame) -> DataFrame:
-    """Add each touch's `slice`. That takes a shuffle, unless the touches already know their rank."""
+    """Add each touch's `slice`. The touches are written down and sampled, unless they already know their rank."""
     if "journey_rank" in touches.columns and SLICE not in touches.columns:
-        return touches.withColumn(SLICE, F.floor(F.col("journey_rank") / RANKS_PER_SLICE))
+        by_rank = F.when(F.col("journey_size") > RANKS_PER_SLICE, F.ceil(F.col("journey_rank") / RANKS_PER_SLICE))
+        return touches.withColumn(SLICE, by_rank.otherwise(0))
     return in_slices(touches, "customer_key", TOUCH_ORDER)
 
 
@@ -118,8 +122,9 @@ def journey_paths(steps: DataFrame) -> DataFrame:
     )
 
 
-def path_lengths(paths: DataFrame) -> DataFrame:
-    """Paths and converters per path length, beside the overall conversion rate and mean length."""
+def path_lengths(steps: DataFrame) -> DataFrame:
+    """Paths and converters per path length, beside the overall conversion rate and mean length. No path is built."""
+    paths = steps.groupBy("customer_key", "is_converter").agg(F.count("*").alias("path_length"))
     lengths = paths.groupBy("path_length").agg(*named(paths=F.count("*"), converters=F.count_if("is_converter")))
     all_paths = F.sum("paths").over(whole_report())
     return lengths.withColumns(
@@ -130,12 +135,24 @@ def path_lengths(paths: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(touches: DataFrame) -> DataFrame:
-    """Add `day_slice`: the day's number, or a scattered one for an orphan. It stays, so that steps share a shuffle."""
-    if "day_slice" in touches.columns:
-        return touches
-    day_slice = F.when(is_orphan(), F.hash("touchpoint_id")).otherwise(F.unix_date("touchpoint_date"))
-    return touches.withColumn("day_slice", day_slice)
+def preceding_paid_touch(touches: DataFrame) -> DataFrame:
+    """Match each free touch to its person's latest paid one up to that instant, and give the seconds between them.
+
+    A touch is paid if it cost anything, whatever its channel. Of paid touches at one instant the highest id counts.
+    Orphans keep their row and match nothing.
+    """
+    is_paid, touch = F.col("cost_eur") > 0, ["touchpoint_id", "customer_key", "channel", "touchpoint_at"]
+    paid = touches.where(is_paid).select(*touch).toDF("paid_touchpoint_id", "customer_key", "paid_channel", "paid_at")
+    free = touches.where(~is_paid).select(*touch)
+    matched = asof_join(free, paid, "customer_key", "touchpoint_at", "paid_at", "paid_touchpoint_id")
+    return matched.withColumn("gap_seconds", seconds_between("touchpoint_at", "paid_at").cast("double"))
+
+
+def paid_media_halo(matched: DataFrame) -> DataFrame:
+    """Per channel, the free touches of known people and the share of them that follows a paid touch."""
+    counts = named(free_touches=F.count("*"), after_paid=F.count("paid_touchpoint_id"))
+    channels = matched.where(~is_orphan()).groupBy("channel").agg(*counts)
+    return channels.withColumn("after_paid_pct", pct("after_paid", "free_touches"))
 
 
 def _one_part_in(parts: Column, places: int) -> Column:

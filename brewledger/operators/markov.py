@@ -16,8 +16,9 @@ from brewledger.functions.columns import named
 from brewledger.functions.dates import month_of
 from brewledger.functions.numeric import clip
 from brewledger.operators.frames import attach, stack
+from brewledger.operators.hot_keys import SLICE
 from brewledger.operators.journeys import JOURNEY_SLICE, TOUCH_ORDER, in_journey_slices
-from brewledger.operators.ranking import SLICE, with_nearest
+from brewledger.operators.ranking import with_nearest
 from brewledger.operators.series import share_of
 from brewledger.sources.scratch import stored
 

@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
-from brewledger.sources.scratch import stored
+from brewledger.operators.hot_keys import SLICE, in_slices
 
 BANDS_PER_E_FOLD = 256
-SLICE = "slice"
-IDS_PER_PARTITION = 1 << 33
 
 
 def average_rank(value: str, among: WindowSpec) -> Column:
@@ -20,50 +18,58 @@ def average_rank(value: str, among: WindowSpec) -> Column:
     return F.when(F.isnotnull(value), F.floor(rank).cast("int"))
 
 
-def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add a `slice` that never falls along the `order` of a `key`, unless the rows already have one.
+def with_position(rows: DataFrame, key: str, order: Sequence[str], first: str | None = None) -> DataFrame:
+    """Add each row's `position` from 1 in the `order` of its `key`, and the key's `total`.
 
-    Most keys lie in one slice, and a key with a large share of the rows lies in as many as it needs, also if only the
-    last column of `order` tells its rows apart. Each partition of a range shuffle is cut into the cube root of its
-    rows: enough slices to hash evenly, and few enough to bring one row of each together. The result is written down,
-    so that all its readers see the same cuts.
+    A column called `first`, if that is given, holds the `order` columns of the key's first row. Rows are shuffled once
+    and numbered within their slice. Those with a null key get nulls and stay where they are.
     """
-    if SLICE in rows.columns:
-        return rows
-    place = F.col(SLICE) % IDS_PER_PARTITION
-    ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    numbered = ordered.withColumn(SLICE, F.monotonically_increasing_id())
-    return stored(numbered.withColumn(SLICE, F.col(SLICE) - place + F.floor(F.cbrt(place))))
-
-
-def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add each row's `position` from 1 in the `order` of its `key`, and the key's `total`; null for a null key."""
-    rows, whole, own = in_slices(rows, key, order), Window.partitionBy(key), F.col("count")
-    earlier, total = F.sum(own).over(whole.orderBy(SLICE)) - own, F.sum(own).over(whole)
-    slices = rows.where(F.isnotnull(key)).groupBy(key, SLICE).count()
+    rows, whole, own = in_slices(rows, key, order), Window.partitionBy(key), F.col("_rows")
+    hot = _hot_slices(rows, key).agg(*named(_rows=F.count("*"), _opening=F.min(F.struct(*order))))
+    across = named(
+        _earlier=F.sum(own).over(whole.orderBy(SLICE)) - own,
+        _total=F.sum(own).over(whole),
+        _first=F.min("_opening").over(whole),
+    )
+    along = Window.partitionBy(key, SLICE).orderBy(*order)
+    within = named(
+        _number=F.row_number().over(along),
+        _rows=F.count("*").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        _opening=F.struct(*(F.first(column).over(along).alias(column) for column in order)),
+    )
+    added = {
+        "position": F.zeroifnull("_earlier") + F.col("_number"),
+        "total": F.coalesce("_total", "_rows"),
+        **({first: F.coalesce("_first", "_opening")} if first else {}),
+    }
     return (
-        rows.withColumn("position", F.row_number().over(Window.partitionBy(key, SLICE).orderBy(*order)))
-        .join(slices.select(key, SLICE, *named(_earlier=earlier, total=total)), [key, SLICE], "left")
-        .withColumn("position", F.col("_earlier") + F.col("position"))
-        .drop("_earlier")
+        rows.where(F.isnotnull(key))
+        .select("*", *within)
+        .join(hot.select(key, SLICE, *across), [key, SLICE], "left")
+        .select(*rows.columns, *named(**added))
+        .unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
     )
 
 
 def with_nearest(
     rows: DataFrame, key: str, order: Sequence[str], name: str, value: Column, following: bool = False
 ) -> DataFrame:
-    """Add as `name` the nearest non-null `value` among the earlier, or else `following`, rows of the non-null `key`."""
-    rows = in_slices(rows, key, order)
+    """Add as `name` the nearest non-null `value` among the earlier, or else `following`, rows of the non-null `key`.
+
+    The value is carried along each slice, and the slices of a hot key hand their outermost one on to each other.
+    """
+    rows = in_slices(rows, key, order).where(F.isnotnull(key))
     towards, outermost = (F.desc, F.min_by) if following else (F.asc, F.max_by)
 
     def nearest(candidate: Column, among: Sequence[str], along: Sequence[str]) -> Column:
         passed = Window.partitionBy(*among).orderBy(*map(towards, along)).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(candidate, ignorenulls=True).over(passed)
 
-    edges = rows.groupBy(key, SLICE).agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))
+    edges = _hot_slices(rows, key).agg(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias("_edge"))
+    handed_on = edges.select(key, SLICE, nearest(F.col("_edge"), [key], [SLICE]).alias("_handed_on"))
     return (
         rows.withColumn(name, nearest(value, [key, SLICE], order))
-        .join(edges.select(key, SLICE, nearest(F.col("_edge"), [key], [SLICE]).alias("_handed_on")), [key, SLICE])
+        .join(handed_on, [key, SLICE], "left")
         .withColumn(name, F.coalesce(name, "_handed_on"))
         .drop("_handed_on")
     )
@@ -108,3 +114,7 @@ def values_around(value: str, share: float) -> list[Column]:
     """Aggregates over `value_positions`: the values of the two rows around a quantile, which may be the same row."""
     place = (F.col("total") - 1) * share
     return [F.max(F.when(F.col("below") <= row, F.col(value))) for row in (F.floor(place), F.ceil(place))]
+
+
+def _hot_slices(rows: DataFrame, key: str) -> GroupedData:
+    return rows.where(F.col(SLICE) > 0).groupBy(key, SLICE)

@@ -55,9 +55,20 @@ def journey_paths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each person's path of channels and whether it ended in a subscription, and publish the paths' lengths."""
-    paths = stored(journeys.journey_paths(PathInsights(spark, data_dir, settings).journey_steps))
-    publish_side_output(journeys.path_lengths(paths), output_dir, "path_lengths")
-    return paths
+    steps = PathInsights(spark, data_dir, settings).journey_steps
+    publish_side_output(journeys.path_lengths(steps), output_dir, "path_lengths")
+    return journeys.journey_paths(steps)
+
+
+def preceding_paid_touch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Match every free touch to its person's latest paid one, and publish how much free traffic follows paid media."""
+    warehouse = Warehouse(spark, data_dir, settings)
+    touches = with_person(warehouse.touches("customer_id", "cost"), warehouse.identity, "touchpoint_id")
+    matched = stored(journeys.preceding_paid_touch(touches))
+    publish_side_output(journeys.paid_media_halo(matched), output_dir, "paid_media_halo")
+    return matched
 
 
 def heuristic_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -35,6 +35,23 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that treats small data as a cluster treats large: nothing is small enough to broadcast or coalesce."""
+    session = spark.newSession()
+    for name, value in {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(name, value)
+    return session
+
+
 class Folders(dict):
     """Folders of raw tables by name. Only the tests that ask for the `realistic` ones need `TEST_DATA_DIR`."""
 

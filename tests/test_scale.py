@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.catalog import jobs
@@ -12,46 +11,9 @@ from brewledger.operators.joins import lookup
 from brewledger.operators.ranking import with_nearest
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources.scratch import broadcast_if_small
+from tests.skew import ROWS, largest_task_share, plan_of, with_hot_key
 from tests.support import tuples
 
-ROWS = 90_000
-
-
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that treats small data as a cluster treats large: nothing is small enough to broadcast or coalesce."""
-    session = spark.newSession()
-    for name, value in {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }.items():
-        session.conf.set(name, value)
-    return session
-
-
-def with_hot_key(session, hot="'hot'") -> DataFrame:
-    """Rows over a year, a third of which share one key and one day."""
-    return session.range(ROWS, numPartitions=16).selectExpr(
-        "format_string('%06d', id) AS id",
-        f"if(id % 3 = 0, {hot}, string(id)) AS key",
-        "date_add(DATE '2024-01-01', if(id % 3 = 0, 0, int(id % 365))) AS day",
-    )
-
-
-def largest_task_share(rows: DataFrame, depends_on: str) -> float:
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(depends_on))
-    return max(size for _, size, _ in tuples(tasks)) / ROWS
-
-
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
 
 @pytest.mark.parametrize("hot", ["'hot'", "NULL"])
 def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(cluster, hot):
