@@ -1,16 +1,23 @@
 """Each operator with its production settings, over a whole corpus in `data_dir`."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewledger.functions.columns import named, whole_report
+from brewledger.llm.clustering import cluster_embeddings
 from brewledger.llm.decontamination import find_contamination
 from brewledger.llm.embedding_duplicates import embedding_duplicate_groups
+from brewledger.llm.importance import importance_ranks
 from brewledger.llm.labels import is_held_out, training_labels
 from brewledger.llm.near_duplicates import near_duplicate_classes
 from brewledger.llm.packing import pack_documents
 from brewledger.llm.quality import fit_quality, score_quality
 from brewledger.llm.secret_scan import FIXED_RULES, scan_secrets
+from brewledger.llm.sharding import equal_shards, read_shards, shard_of, write_shards
 from brewledger.llm.tables import read_corpus
+from brewledger.llm.tasks import whole_text
 from brewledger.llm.token_archive import read_token_archive, write_token_archive
 from brewledger.llm.tokenizing import tokenizer_file
 from brewledger.llm.toxicity import fit_toxicity, score_toxicity
@@ -20,6 +27,7 @@ TRAINING_TOKENIZER, TRAINING_END_ID = "byte_bpe_50k.json", 0
 ARCHIVE_TOKENIZER, ARCHIVE_END_ID = "word_bpe_49k.json", 1
 # Losing a good document costs more than keeping a doubtful one, so the bar for quality is below even odds.
 MIN_QUALITY, MIN_TOXICITY = 0.3, 0.5
+SHARDS = 16
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +99,41 @@ def packed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def sharded_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents into 16 shards, and report from the files where each lies and where a 17th would put it."""
+    path = f"{output_dir or scratch_dir(spark)}/shards"
+    write_shards(read_corpus(spark, data_dir, "documents"), path, equal_shards(SHARDS))
+    return read_shards(spark, path).select(
+        "doc_id",
+        *named(size=F.octet_length(whole_text()).cast("long") + 1, text_crc32=F.crc32(whole_text()), law=F.lit("key")),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), equal_shards(SHARDS + 1)).alias("grown_shard"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every usable vector into one of 40 clusters, with the inertia and a checksum of its centroid."""
+    clustering = cluster_embeddings(read_corpus(spark, data_dir, "embeddings"))
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    is_known = F.bool_and(F.isnotnull("cluster_inertia")).over(whole_report())
+    clusters = clustering.summary().select(
+        "cluster",
+        "cluster_inertia",
+        F.when(is_known, F.try_sum("cluster_inertia").over(whole_report())).alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+    # There is a row for each of at most 40 clusters.
+    described = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much it resembles the benchmark, and rank the twentieth that is drawn."""
+    docs, target = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark")
+    return importance_ranks(docs, target).drop("text_hash")
+
+
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

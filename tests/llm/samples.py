@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from types import ModuleType
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from brewledger.llm.graph import in_tiles
+from brewledger.llm.tables import SCHEMAS
 from brewledger.llm.tokenizing import tokenizer_file
 
 SYLLABLES = "ka lo mi ren tu sha vel or in es dra pu é zan".split()
@@ -52,9 +55,18 @@ def odd_documents(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The rows in three partitions, beside extra columns whose names an operator might want for itself."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     extras = {name: F.lit("extra") for name in CLASHING if name not in struct.names}
-    return spark.createDataFrame(table, struct).coalesce(3).withColumns(extras)
+    return spark.createDataFrame(_table(rows, struct), struct).coalesce(3).withColumns(extras)
+
+
+def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write corpus tables, each as three files. Columns that a row leaves out at its end are null."""
+    for name, rows in tables.items():
+        struct, rows = StructType.fromDDL(SCHEMAS[name]), list(rows)
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(3):
+            pq.write_table(_table(rows[part::3], struct), folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
@@ -83,3 +95,7 @@ def library_ids(name: str, texts: Iterable[str | None], plain_text: bool = False
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = plain_text
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def _table(rows: Iterable[Sequence], struct: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
