@@ -1,60 +1,73 @@
 """Trend, seasons and residual of many series at once, and what can be read from them."""
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from brewledger.functions.calendars import SEASONAL_PERIODS
 from brewledger.functions.columns import is_true, named
 from brewledger.functions.numeric import clip, pct
 from brewledger.operators import loess
+from brewledger.operators.calendars import InferredCalendars
 from brewledger.operators.frames import spread
 from brewledger.operators.series import among_last
+from brewledger.sources.scratch import stored
 
 cloudpickle.register_pickle_by_value(loess)
 
 STL_WINDOW = 7
 STL_DEGREE = 0
+# A task fits equally long series together, but no more of them than have so many points.
+POINTS_AT_ONCE = 1 << 20
 
 
 def stl(
     series: DataFrame,
     by: Sequence[str],
     time: str,
-    period: int = 12,
+    period: int | DataFrame | None = None,
     seasonal_window: int = STL_WINDOW,
     seasonal_degree: int = STL_DEGREE,
     robust: bool = True,
 ) -> DataFrame:
     """Split the `observed` values of gap-free series into `trend`, `seasonal` and `residual`.
 
-    A series with a null or with fewer than two full periods keeps its rows and gets null components. The season is
-    locally constant by default: through three cycles a line fits almost exactly, and the robust weights collapse.
+    Without a `period`, each series takes the shortest season of its own calendar: 7 if it is daily, 12 if monthly.
+    Calendars are inferred from `time`, unless you pass an `InferredCalendars.summary()` in place of the period.
+
+    A series keeps its rows and gets null components if it has a null or fewer than two full periods, or if its
+    inferred calendar has no season or is not met exactly. The season is locally constant by default: through three
+    cycles a line fits almost exactly, and the robust weights collapse.
     """
-    parts = _decompose(series, by, time, {period: seasonal_window}, seasonal_degree, robust)
-    return parts.withColumnRenamed(f"seasonal_{period}", "seasonal")
+    periods = [period] if isinstance(period, int) else period
+    method = _Method(1, seasonal_window, seasonal_degree, seasonal_degree, robust)
+    parts = _decompose(series, by, time, periods, method)
+    seasons = [column for column in parts.drop(*by, time).columns if column.startswith("seasonal_")]
+    return parts.select(*by, time, "observed", "trend", F.coalesce(*seasons).alias("seasonal"), "residual", "adjusted")
 
 
 def mstl(
     series: DataFrame,
     by: Sequence[str],
     time: str,
-    periods: Sequence[int],
+    periods: Sequence[int] | DataFrame | None = None,
     seasonal_degree: int = 1,
     robust: bool = True,
 ) -> DataFrame:
-    """Like `stl`, with a `seasonal_<period>` for each period.
+    """Like `stl`, with a `seasonal_<period>` for each period, or for each that any calendar has if they are inferred.
 
-    The season of a period that a series does not cover twice is null. If only one is left, it is fitted as by `stl`.
+    The season of a period that a series does not have, or does not cover twice, is null. If only one is left, it is
+    fitted as by `stl`. Memory is linear in a series' length, also for a period as long as the 8,766 hours of a year.
     """
-    windows = {period: STL_WINDOW + 4 * place for place, period in enumerate(sorted(set(periods)), start=1)}
-    if len(windows) == 1:
-        windows, seasonal_degree = dict.fromkeys(windows, STL_WINDOW), STL_DEGREE
-    return _decompose(series, by, time, windows, seasonal_degree, robust)
+    return _decompose(series, by, time, periods, _Method(None, STL_WINDOW, STL_DEGREE, seasonal_degree, robust))
 
 
 def component_strength(components: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -123,50 +136,81 @@ def residual_spread_by_year(components: DataFrame, by: Sequence[str], time: str)
     return components.groupBy(*by, F.year(time).alias("year")).agg(F.stddev_samp("residual").alias("residual_sd"))
 
 
+class _Method(NamedTuple):
+    """How many seasons to fit at most, how to smooth a lone one, and the degree of each of several."""
+
+    most_seasons: int | None
+    lone_window: int
+    lone_degree: int
+    degree: int
+    robust: bool
+
+
 def _decompose(
-    series: DataFrame, by: Sequence[str], time: str, windows: Mapping[int, int], degree: int, robust: bool
+    series: DataFrame, by: Sequence[str], time: str, periods: Sequence[int] | DataFrame | None, method: _Method
 ) -> DataFrame:
     """Pack each series into one row, fit whole batches of rows, and unpack them again."""
-    if not windows or min(windows) < 2:
-        raise ValueError(f"Seasonal periods must be at least 2, not {list(windows)}")
-    if any(window < 7 or window % 2 == 0 for window in windows.values()) or degree not in (0, 1):
+    if method.lone_window < 7 or method.lone_window % 2 == 0 or method.degree not in (0, 1):
         raise ValueError("A seasonal window must be odd and at least 7, and its degree 0 or 1")
+    if periods is None:
+        if not isinstance(series.schema[time].dataType, DateType | TimestampNTZType | TimestampType):
+            raise ValueError(f"A period can be inferred only from days or instants; give one for {time}")
+        series = stored(series.select(*by, time, "observed"))
+        periods = InferredCalendars(series, by, time).summary()
     points = F.sort_array(F.collect_list(F.struct(time, F.col("observed").cast("double").alias("observed"))))
     packed = series.groupBy(*by).agg(points[time].alias(time), points["observed"].alias("observed"))
-    seasons = [f"seasonal_{period}" for period in windows]
-    fit = _batch_fitter(dict(windows), degree, robust)
-    fitted = (spread(packed) if by else packed).withColumn("_fit", fit("observed")).select("*", "_fit.*")
+    if isinstance(periods, DataFrame):
+        packed, periods = _with_own_periods(packed, by, time, periods), sorted(set().union(*SEASONAL_PERIODS.values()))
+    elif (periods := sorted(set(periods))) and periods[0] >= 2:
+        packed = packed.withColumn("_periods", F.lit(periods))
+    else:
+        raise ValueError(f"Seasonal periods must be at least 2, not {periods}")
+    seasons = [f"seasonal_{period}" for period in periods]
+    fit = _batch_fitter(seasons, *method)("observed", "_periods")
+    fitted = (spread(packed) if by else packed).withColumn("_fit", fit).select("*", "_fit.*")
     adjusted = F.col("observed") - sum(F.zeroifnull(season) for season in seasons)
     return fitted.select(*by, F.inline(F.arrays_zip(time, "observed", "trend", *seasons))).withColumns(
         {"residual": adjusted - F.col("trend"), "adjusted": F.when(F.isnotnull("trend"), adjusted)}
     )
 
 
-def _batch_fitter(windows: dict[int, int], degree: int, robust: bool) -> Callable[[str], Column]:
-    names = ["trend", *(f"seasonal_{period}" for period in windows)]
+def _with_own_periods(packed: DataFrame, by: Sequence[str], time: str, calendars: DataFrame) -> DataFrame:
+    """Add the `_periods` of each series that has exactly one row for every step of its calendar."""
+    key = F.struct(F.lit(0), *by).alias("_series")
+    gap_free = calendars.where("missing_points = 0 AND stray_points = 0")
+    matched = packed.select("*", key).join(
+        gap_free.select(key, *named(_points="point_count", _periods="periods")), "_series", "left"
+    )
+    return matched.withColumn("_periods", F.when(F.col("_points") == F.size(time), F.col("_periods")))
+
+
+def _batch_fitter(
+    seasons: Sequence[str], most_seasons: int | None, lone_window: int, lone_degree: int, degree: int, robust: bool
+) -> Callable[[str, str], Column]:
+    names = ["trend", *seasons]
 
-    def components(observed: np.ndarray) -> dict[str, np.ndarray]:
-        usable = {period: window for period, window in windows.items() if observed.shape[1] >= 2 * period}
-        if not usable:
-            return {}
-        if len(usable) == 1 < len(windows):
-            trend, seasons = loess.decompose(observed, dict.fromkeys(usable, STL_WINDOW), STL_DEGREE, robust)
+    def components(observed: np.ndarray, periods: Sequence[int]) -> dict[str, np.ndarray]:
+        if len(periods) == 1:
+            trend, fitted = loess.decompose(observed, {periods[0]: lone_window}, lone_degree, robust)
         else:
-            trend, seasons = loess.decompose(observed, usable, degree, robust)
-        return {"trend": trend} | {f"seasonal_{period}": season for period, season in seasons.items()}
+            windows = {period: STL_WINDOW + 4 * place for place, period in enumerate(periods, start=1)}
+            trend, fitted = loess.decompose(observed, windows, degree, robust)
+        return {"trend": trend} | {f"seasonal_{period}": season for period, season in fitted.items()}
 
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in names))
-    def fit(batch: pd.Series) -> pd.DataFrame:
-        rows_by_length = defaultdict(list)
-        for row, values in enumerate(batch):
-            if np.isfinite(values).all():
-                rows_by_length[len(values)].append(row)
+    def fit(batch: pd.Series, offered: pd.Series) -> pd.DataFrame:
+        alike = defaultdict(list)
+        for row, (values, periods) in enumerate(zip(batch, offered)):
+            if periods is not None and np.isfinite(values).all():
+                if usable := tuple(int(period) for period in periods[:most_seasons] if len(values) >= 2 * period):
+                    alike[len(values), usable].append(row)
         # A component that is left empty is padded with nulls when the arrays are zipped.
         columns = {name: [np.empty(0)] * len(batch) for name in names}
-        for rows in rows_by_length.values():
-            for name, matrix in components(np.stack(batch.iloc[rows].tolist())).items():
-                for row, values in zip(rows, matrix):
-                    columns[name][row] = values
+        for (length, usable), rows in alike.items():
+            for some in np.array_split(rows, min(len(rows), math.ceil(len(rows) * length / POINTS_AT_ONCE))):
+                for name, matrix in components(np.stack(batch.iloc[some].tolist()), usable).items():
+                    for row, values in zip(some, matrix):
+                        columns[name][row] = values
         return pd.DataFrame(columns)
 
     return fit

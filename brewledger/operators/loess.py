@@ -2,10 +2,11 @@
 
 It follows Cleveland, Cleveland, McRae and Terpenning (1990) and, for several seasons, Bandara, Hyndman and Bergmeir
 (2021). Every function takes a matrix with one equally long series per row, so that a task fits all its series with
-a few matrix products. The module is sent to the executors with the task and may import nothing but NumPy.
+a few matrix products. The module is sent to the executors with the task and may need no library but NumPy.
 """
 
 import math
+from functools import cache
 
 import numpy as np
 
@@ -16,6 +17,9 @@ NO_WEIGHT_ABOVE = 0.999
 MIN_SPREAD = 0.001
 ROBUST_SCALE = 6
 BLOCK_POINTS = 128
+# A wider window is fitted only at evenly spaced anchors, so many to a window, and followed in straight lines between.
+WIDEST_EXACT_WINDOW = 1024
+ANCHORS_PER_WINDOW, BLOCK_ANCHORS = 64, 16
 
 
 def taper(ratio: np.ndarray, power: int) -> np.ndarray:
@@ -25,20 +29,30 @@ def taper(ratio: np.ndarray, power: int) -> np.ndarray:
 
 
 class Smoother:
-    """Loess for sequences of one length. With `extend`, it also fits one point beyond each end."""
+    """Loess for sequences of one length. With `extend`, it also fits one point beyond each end.
+
+    Away from the ends, all blocks of points share one kernel, so memory grows with the window and not with the length.
+    """
 
     def __init__(self, length: int, window: int, degree: int, extend: bool = False) -> None:
         self.length, self.degree, self.extend = length, degree, extend
-        targets = np.arange(-1, length + 1) if extend else np.arange(length)
         span = min(window, length)
+        self.targets, per_block = np.arange(-1, length + 1) if extend else np.arange(length), BLOCK_POINTS
+        if span > WIDEST_EXACT_WINDOW and not extend:
+            self.targets, per_block = np.r_[0 : length - 1 : span // ANCHORS_PER_WINDOW, length - 1], BLOCK_ANCHORS
+
+        @cache
+        def kernels(places: tuple[int, ...], bandwidths: tuple[int, ...], width: int) -> list[np.ndarray]:
+            offset = np.arange(width)[:, None] - places
+            kernel = taper(np.abs(offset) / bandwidths, 3)
+            return [kernel * offset**power for power in range(2 * degree + 1)]
+
         self.blocks = []
-        for at in np.array_split(targets, math.ceil(len(targets) / BLOCK_POINTS)):
+        for at in np.array_split(self.targets, math.ceil(len(self.targets) / per_block)):
             first = np.clip(at - window // 2, 0, length - span)
             bandwidth = np.maximum(at - first, first + span - 1 - at) + (window - span) // 2
-            reach = slice(first[0], first[-1] + span)
-            offset = np.arange(length)[reach, None] - at
-            kernel = taper(np.abs(offset) / bandwidth, 3)
-            self.blocks.append((reach, [kernel * offset**power for power in range(2 * degree + 1)]))
+            start, stop = first[0], first[-1] + span
+            self.blocks.append((slice(start, stop), kernels(tuple(at - start), tuple(bandwidth), stop - start)))
 
     def __call__(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
         weighted = values * weights
@@ -53,10 +67,15 @@ class Smoother:
             has_spread = variance > (MIN_SPREAD * (self.length - 1)) ** 2
             fit -= centre * covariance / np.where(has_spread, variance, np.inf)
         if not self.extend:
-            return np.where(has_weight, fit, values)
+            return self._between_anchors(np.where(has_weight, fit, values[:, self.targets]))
         inner = np.where(has_weight[:, 1:-1], fit[:, 1:-1], values)
         return np.where(has_weight, fit, np.hstack([inner[:, :1], inner, inner[:, -1:]]))
 
+    def _between_anchors(self, fit: np.ndarray) -> np.ndarray:
+        if len(self.targets) == self.length:
+            return fit
+        return np.stack([np.interp(np.arange(self.length), self.targets, anchors) for anchors in fit])
+
     def _moment(self, values: np.ndarray, power: int) -> np.ndarray:
         return np.hstack([values[:, reach] @ kernels[power] for reach, kernels in self.blocks])
 

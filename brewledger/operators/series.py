@@ -5,10 +5,22 @@ A series is never longer than its calendar, so a window over one series is bound
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewledger.functions.calendars import (
+    SEASONAL_PERIODS,
+    UNIT_MONTHS,
+    UNITS,
+    Calendar,
+    business_day_date,
+    business_day_number,
+    day_date,
+    day_number,
+    midnight,
+)
 from brewledger.functions.columns import ColumnOrName, as_column, named
 from brewledger.functions.dates import Period
 from brewledger.functions.money import money_sum
@@ -27,88 +39,104 @@ class Frequency:
     periods: tuple[int, ...]
 
 
-# Days are numbered from a Monday, so that whole weeks are multiples of seven.
-EPOCH_WEEKDAY = 3
-
-
-def _day_number(instant: Column) -> Column:
-    return F.unix_date(F.to_date(instant)) + EPOCH_WEEKDAY
-
-
-def _midnight(day_number: Column) -> Column:
-    return F.date_from_unix_date((day_number - EPOCH_WEEKDAY).cast("int")).cast("timestamp_ntz")
-
-
 def _every_months(months: int, periods: tuple[int, ...]) -> Frequency:
     def label(bucket: Column) -> Column:
-        return F.make_date(F.floor(bucket * months / 12), bucket * months % 12 + 1, F.lit(1)).cast("timestamp_ntz")
+        return midnight(F.make_date(F.floor(bucket * months / 12), bucket * months % 12 + 1, F.lit(1)))
 
     return Frequency(lambda at: F.floor((F.year(at) * 12 + F.month(at) - 1) / months), label, periods)
 
 
+def _hour_label(bucket: Column) -> Column:
+    return midnight(day_date(F.floor(bucket / 24))) + F.make_dt_interval(F.lit(0), F.pmod(bucket, F.lit(24)))
+
+
 # A week is labelled by its Sunday, and a weekend counts towards the business day before it.
 FREQUENCIES = {
-    "hour": Frequency(
-        lambda at: _day_number(at) * 24 + F.hour(at),
-        lambda bucket: _midnight(F.floor(bucket / 24)) + F.make_dt_interval(F.lit(0), F.pmod(bucket, F.lit(24))),
-        periods=(24, 8766),
-    ),
-    "day": Frequency(_day_number, _midnight, periods=(7, 365)),
+    "hour": Frequency(lambda at: day_number(at) * 24 + F.hour(at), _hour_label, SEASONAL_PERIODS["hour"]),
+    "day": Frequency(day_number, lambda bucket: midnight(day_date(bucket)), SEASONAL_PERIODS["day"]),
     "business_day": Frequency(
-        lambda at: F.floor(_day_number(at) / 7) * 5 + F.least(F.weekday(at), F.lit(4)),
-        lambda bucket: _midnight(F.floor(bucket / 5) * 7 + F.pmod(bucket, F.lit(5))),
-        periods=(5, 261),
+        business_day_number, lambda bucket: midnight(business_day_date(bucket)), SEASONAL_PERIODS["business_day"]
+    ),
+    "week": Frequency(
+        lambda at: F.floor(day_number(at) / 7),
+        lambda bucket: midnight(day_date(bucket * 7 + 6)),
+        SEASONAL_PERIODS["week"],
     ),
-    "week": Frequency(lambda at: F.floor(_day_number(at) / 7), lambda bucket: _midnight(bucket * 7 + 6), periods=(52,)),
-    "month": _every_months(1, periods=(12,)),
-    "quarter": _every_months(3, periods=(4,)),
-    "year": _every_months(12, periods=()),
+    **{unit: _every_months(months, SEASONAL_PERIODS.get(unit, ())) for unit, months in UNIT_MONTHS.items()},
 }
 
 
+def every(multiple: int, unit: str, anchor: date | datetime, closing: bool = False) -> Frequency:
+    """Buckets of several units, one of which begins at `anchor`, such as fortnights, shifts or fiscal years.
+
+    With `closing`, one ends with the day `anchor` instead, and each is labelled by its last day. Months that are
+    anchored on the last day of a month stay on month ends.
+    """
+    if unit not in UNITS or multiple < 1 or (closing and unit in ("hour", "minute", "second")):
+        raise ValueError(f"Expected a positive multiple of one of {UNITS}, and whole days for closing buckets")
+    start, ends_month = F.lit(str(anchor)).cast("timestamp_ntz"), (anchor + timedelta(days=1)).day == 1
+    calendar = Calendar(F.lit(unit), F.lit(multiple), start, F.lit(ends_month))
+    bucket = (lambda at: calendar.step_from(midnight(at))) if closing else calendar.step
+    return Frequency(bucket, calendar.instant, SEASONAL_PERIODS.get(unit, ()))
+
+
 def regular_series(
     facts: DataFrame,
     time: str,
     measures: Mapping[str, Column],
-    frequencies: Sequence[str] = ("month",),
+    frequencies: Sequence[str] | Mapping[str, Frequency] = ("month",),
     by: Sequence[str] = (),
     period: Period | None = None,
     fill: float | None = 0,
+    additive: bool = False,
 ) -> DataFrame:
     """Aggregate facts into one row per series, `frequency` and `bucket_at`, empty buckets included.
 
-    Each series covers `period`, or else its own first to last bucket. `fill` is the value of an empty bucket; pass
-    None where silence means missing data rather than zero. Facts without a time are dropped.
+    `frequencies` are names in `FREQUENCIES`, or your own names for those that `every` makes. Each series covers
+    `period`, or else its own first to last bucket. `fill` is the value of an empty bucket; pass None where silence
+    means missing data rather than zero. Facts without a time are dropped.
+
+    Say that the measures are `additive` if they are all sums or counts. Facts are then aggregated once, into the
+    stretches that no calendar cuts, and only those totals are repeated for each frequency.
     """
-    calendars = {name: FREQUENCIES[name] for name in frequencies}
+    calendars = frequencies if isinstance(frequencies, Mapping) else {name: FREQUENCIES[name] for name in frequencies}
 
     def per_frequency(value: Callable[[Frequency], Column]) -> Column:
         return F.coalesce(*[F.when(F.col("frequency") == name, value(each)) for name, each in calendars.items()])
 
-    def bucket_of(instant: Column) -> Column:
-        return per_frequency(lambda frequency: frequency.bucket(instant.cast("timestamp_ntz"))).cast("int")
+    def bucket_of(instant: Column) -> Callable[[Frequency], Column]:
+        return lambda frequency: frequency.bucket(instant.cast("timestamp_ntz")).cast("long")
+
+    own = {f"_bucket_{number}": bucket_of(F.col(time))(each) for number, each in enumerate(calendars.values())}
+    dated = facts.where(period.contains(F.to_date(time)) if period else F.isnotnull(time)).withColumns(own)
+    if additive and len(calendars) > 1:
+        dated = dated.groupBy(*by, *own).agg(*named(**measures))
+        measures = {name: F.sum(name) for name in measures}
+    places = [F.struct(*named(frequency=F.lit(name), _filled=bucket)) for name, bucket in zip(calendars, own)]
+    filled = dated.select("*", F.inline(F.array(*places))).groupBy(*by, "frequency", "_filled").agg(*named(**measures))
+    ends = [f"{period.start} 00:00:00", f"{period.end} 23:59:59"] if period else []
+    reach = [per_frequency(bucket_of(F.lit(end))) for end in ends]
+    buckets = with_empty_buckets(filled, [*by, "frequency"], list(measures), fill, reach)
+    bucket_at = per_frequency(lambda frequency: frequency.label(F.col("_bucket"))).alias("bucket_at")
+    return buckets.select(*by, "frequency", bucket_at, *measures)
+
+
+def with_empty_buckets(
+    filled: DataFrame, series: Sequence[str], measures: Sequence[str], fill: float | None, reach: Sequence[Column] = ()
+) -> DataFrame:
+    """From a row per `_filled` bucket to one per `_bucket`, within each series or from the first to the last `reach`.
 
-    dated = facts.where(period.contains(F.to_date(time)) if period else F.isnotnull(time))
-    filled_buckets = (
-        dated.withColumn("frequency", F.explode(F.lit(list(calendars))))
-        .groupBy(*by, "frequency", bucket_of(F.col(time)).alias("_filled"))
-        .agg(*named(**measures))
-    )
-    # Each bucket with facts also emits the empty ones up to the next, and the first emits those before it.
-    own, order = F.col("_filled"), Window.partitionBy(*by, "frequency").orderBy("_filled")
-    opening = bucket_of(F.lit(f"{period.start} 00:00:00")) if period else own
-    closing = bucket_of(F.lit(f"{period.end} 23:59:59")) if period else own
-    reach = {
+    Each bucket with facts also emits the empty ones up to the next, and the first emits those before it.
+    """
+    own, order = F.col("_filled"), Window.partitionBy(*series).orderBy("_filled")
+    opening, closing = reach or (own, own)
+    stretch = {
         "_first": F.when(F.lag(own).over(order).isNull(), opening).otherwise(own),
         "_last": F.coalesce(F.lead(own).over(order) - 1, closing),
     }
-    buckets = filled_buckets.withColumns(reach).withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
-    return buckets.select(
-        *by,
-        "frequency",
-        per_frequency(lambda frequency: frequency.label(F.col("_bucket"))).alias("bucket_at"),
-        *[F.when(F.col("_bucket") == own, F.col(name)).otherwise(fill).alias(name) for name in measures],
-    )
+    buckets = filled.withColumns(stretch).withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
+    is_filled = F.col("_bucket") == own
+    return buckets.withColumns({name: F.when(is_filled, F.col(name)).otherwise(fill) for name in measures})
 
 
 def on_calendar(totals: DataFrame, time: str, calendar: Column) -> DataFrame:

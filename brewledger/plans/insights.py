@@ -55,7 +55,7 @@ class Insights(Warehouse):
     def subscriber_components(self) -> DataFrame:
         """Trend, season and residual of the subscribers who are active and not paused."""
         observed = self.subscriber_series.withColumnRenamed("active_net", "observed")
-        return decomposition.stl(observed, (), "month_start")
+        return decomposition.stl(observed, (), "month_start", period=12)
 
     @model
     def subscriber_analysis(self) -> DataFrame:

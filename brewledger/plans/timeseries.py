@@ -1,32 +1,56 @@
 """Queries about how subscribers, revenue, demand and marketing move over time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.functions.columns import named
+from brewledger.functions.calendars import midnight
+from brewledger.functions.columns import is_true, named
 from brewledger.functions.money import exact, money_sum
 from brewledger.operators import decomposition, demand, series
+from brewledger.operators.calendars import InferredCalendars
 from brewledger.operators.frames import labels, stack
+from brewledger.operators.quality import require_none
 from brewledger.operators.series import as_series
 from brewledger.plans.insights import FOR_SHOP, Insights
+from brewledger.plans.outputs import publication
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
+from brewledger.sources.parquet import write_table
+from brewledger.sources.scratch import checkpointed, stored
 
 SERIES = ["metric", "segment"]
 REPORTING_FREQUENCIES = ("hour", "day", "week", "month", "quarter", "year")
+# A retry follows its failure by some days, and so is not on the billing calendar.
+FIRST_ATTEMPTS = ("success", "failed")
 
 
 def regular_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put each marketing channel's touches and spend on gap-free calendars, from hourly to yearly."""
-    # Every calendar is made of whole hours, so only hourly totals have to be repeated for each.
-    hour = series.FREQUENCIES["hour"].bucket(F.col("touchpoint_at"))
-    hours = Warehouse(spark, data_dir).touches("cost").groupBy("channel", hour)
-    hourly = hours.agg(*named(at=F.min("touchpoint_at"), touches=F.count("*"), cost_eur=F.sum(exact("cost_eur"))))
-    measures = {"touches": F.sum("touches"), "cost_eur": money_sum("cost_eur")}
+    touches = Warehouse(spark, data_dir).touches("cost")
+    measures = {"touches": F.count("*"), "cost_eur": F.sum(exact("cost_eur"))}
     pressure = series.regular_series(
-        hourly, "at", measures, REPORTING_FREQUENCIES, by=["channel"], period=settings.history
+        touches, "touchpoint_at", measures, REPORTING_FREQUENCIES, ["channel"], settings.history, additive=True
     )
-    return pressure.withColumn("mean_cost_eur", F.try_divide("cost_eur", "touches"))
+    cost = F.col("cost_eur").cast("double")
+    return pressure.withColumns({"cost_eur": cost, "mean_cost_eur": F.try_divide(cost, "touches")})
+
+
+def infer_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Infer how often each subscription is billed, store sells and campaign runs, and publish the missing points."""
+    calendars = InferredCalendars(_business_rhythms(Warehouse(spark, data_dir)), ["source", "series_id"], "at")
+    with publication(spark, output_dir, "missing_points").draft() as path:
+        write_table(calendars.missing_points(), path)
+    return calendars.summary().drop("on_month_ends", "stray_points")
+
+
+def billing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each subscription's charges on its own inferred billing calendar, so that cycles without one show."""
+    payments = Warehouse(spark, data_dir).payments.where(F.col("status").isin(*FIRST_ATTEMPTS))
+    failed = F.count_if(~F.col("is_collected"))
+    measures = {"charges": F.count("*"), "failed_charges": failed, "charged_eur": money_sum("amount_eur")}
+    return InferredCalendars(payments, ["subscription_id"], "payment_date").regular_series(measures)
 
 
 def daily_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,7 +61,7 @@ def daily_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the monthly demand of every outlet and flavour into trend, season and residual."""
     monthly = demand.outlet_demand(Warehouse(spark, data_dir).sold_lines)
-    return decomposition.stl(monthly, ["outlet", "flavor"], "month_start").drop("adjusted")
+    return decomposition.stl(monthly, ["outlet", "flavor"], "month_start", period=12).drop("adjusted")
 
 
 def mstl_decomposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,6 +71,23 @@ def mstl_decomposition(spark: SparkSession, data_dir: str, settings: Settings =
     return parts.withColumnsRenamed({f"seasonal_{week}": "weekly", f"seasonal_{year}": "annual"})
 
 
+def hourly_decomposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Separate trend, time of day and time of year in each channel's hourly touches, both robustly and not.
+
+    The seasons are those of each series' inferred calendar, which must have no gap and hold each of them twice.
+    """
+    touches, count = Warehouse(spark, data_dir).touches(), {"observed": F.count("*")}
+    hourly = stored(series.regular_series(touches, "touchpoint_at", count, ["hour"], ["channel"], settings.history))
+    calendars = checkpointed(InferredCalendars(hourly, ["channel"], "bucket_at").summary())
+    is_fit = (F.col("missing_points") == 0) & (F.col("point_count") >= 2 * F.array_max("periods"))
+    require_none(calendars.where(~is_true(is_fit)), "A series has gaps or fewer than two cycles of a season")
+    fit = partial(decomposition.mstl, hourly, ["channel"], "bucket_at", calendars)
+    parts = stack(fit(robust=robust).withColumn("is_robust", F.lit(robust)) for robust in (True, False))
+    day, year = (f"seasonal_{period}" for period in series.FREQUENCIES["hour"].periods)
+    components = ["observed", "trend", *named(daily=day, annual=year), "residual", "adjusted"]
+    return parts.select("channel", "bucket_at", "is_robust", *components)
+
+
 def weekday_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how sign-ups, shop revenue and demand vary by weekday, raw and net of trend and annual season."""
     components = mstl_decomposition(spark, data_dir, settings)
@@ -86,6 +127,22 @@ def growth_and_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return Insights(spark, data_dir, settings, keep=FOR_SHOP).growth_and_mix
 
 
+def _business_rhythms(warehouse: Warehouse) -> DataFrame:
+    """When subscriptions are charged, stores sell and campaigns reach someone. Re-sent rows add no instant."""
+    charges = warehouse.raw("payments").where(F.col("status").isin(*FIRST_ATTEMPTS))
+    hour = series.FREQUENCIES["hour"]
+    touched = hour.label(hour.bucket(F.col("touchpoint_at")))
+    sources = {
+        "billing": (charges, "subscription_id", midnight(F.col("payment_date"))),
+        "store": (warehouse.raw("shop_orders"), "store_id", midnight(F.col("order_date"))),
+        "campaign": (warehouse.raw("marketing_touchpoints"), "campaign_id", touched),
+    }
+    return stack(
+        rows.where(F.isnotnull(key)).select(*named(source=F.lit(source), series_id=key, at=at))
+        for source, (rows, key, at) in sources.items()
+    )
+
+
 def _flavor_series(insights: Insights) -> DataFrame:
     return as_series(insights.demand_analysis, "flavor_demand", "units", segment="flavor")
 
@@ -99,4 +156,4 @@ def _monthly_components(insights: Insights) -> DataFrame:
         as_series(units, "demand", "units"),
         series.positive_span(_flavor_series(insights), SERIES, "month_start", "observed"),
     ]
-    return decomposition.stl(stack(monthly), SERIES, "month_start")
+    return decomposition.stl(stack(monthly), SERIES, "month_start", period=12)

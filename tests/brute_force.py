@@ -22,12 +22,14 @@ def loess_at(values: np.ndarray, trust: np.ndarray, at: int, window: int, degree
     return weights @ values
 
 
-def stl(observed: np.ndarray, period: int, windows: tuple[int, int, int], degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """Robust STL, one point at a time. The windows are those of the season, the trend and the low-pass filter."""
+def stl(
+    observed: np.ndarray, period: int, windows: tuple[int, int, int], degree: int, robust: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """STL, one point at a time. The windows are those of the season, the trend and the low-pass filter."""
     season_window, trend_window, low_pass_window = windows
     trend, trust = np.zeros(len(observed)), np.ones(len(observed))
-    for _ in range(16):
-        for _ in range(2):
+    for _ in range(16 if robust else 1):
+        for _ in range(2 if robust else 5):
             cycle = np.empty(len(observed) + 2 * period)
             for phase in range(period):
                 values, weights = (observed - trend)[phase::period], trust[phase::period]
@@ -44,12 +46,14 @@ def stl(observed: np.ndarray, period: int, windows: tuple[int, int, int], degree
     return trend, season
 
 
-def mstl(observed: np.ndarray, windows: dict[int, tuple[int, int, int]]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def mstl(
+    observed: np.ndarray, windows: dict[int, tuple[int, int, int]], robust: bool = True
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Each season fitted twice to what the others leave."""
     seasons = {period: np.zeros(len(observed)) for period in windows}
     for period in [*windows] * 2:
         others = sum(season for other, season in seasons.items() if other != period)
-        trend, seasons[period] = stl(observed - others, period, windows[period], degree=1)
+        trend, seasons[period] = stl(observed - others, period, windows[period], degree=1, robust=robust)
     return trend, seasons
 
 

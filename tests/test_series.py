@@ -51,7 +51,7 @@ def test_stl_recovers_a_known_trend_and_season_despite_an_outlier(spark):
     months = np.arange(72)
     trend, season = 100 + 2.0 * months, 10 * np.sin(2 * np.pi * months / 12)
     observed = trend + season + np.random.default_rng(1).normal(0, 0.1, 72) + 500 * (months == 40)
-    parts = by_name(decomposition.stl(long_form(spark, x=observed), ["name"], "t"))["x"]
+    parts = by_name(decomposition.stl(long_form(spark, x=observed), ["name"], "t", 12))["x"]
     np.testing.assert_allclose(parts.trend, trend, atol=0.4)
     np.testing.assert_allclose(parts.seasonal, season, atol=0.4)
     assert parts.residual.iloc[40] == pytest.approx(500, abs=1)
@@ -60,7 +60,7 @@ def test_stl_recovers_a_known_trend_and_season_despite_an_outlier(spark):
 def test_stl_matches_the_literal_method_on_series_of_mixed_lengths(spark):
     noise = np.random.default_rng(2)
     series = {f"s{n}": noise.gamma(2, 50, length) for n, length in enumerate([24, 25, 36, 36, 47, 100])}
-    fitted = by_name(decomposition.stl(long_form(spark, **series), ["name"], "t"))
+    fitted = by_name(decomposition.stl(long_form(spark, **series), ["name"], "t", 12))
     for name, observed in series.items():
         actual = fitted[name][["trend", "seasonal", "residual"]].to_numpy().T
         np.testing.assert_allclose(actual, monthly_parts(observed), atol=1e-7)
@@ -68,7 +68,7 @@ def test_stl_matches_the_literal_method_on_series_of_mixed_lengths(spark):
 
 def test_short_and_holed_series_get_no_components_and_flat_ones_no_strength(spark):
     series = long_form(spark, short=[1.0] * 23, holed=[1.0, None] * 15, flat=[0.1] * 30)
-    strengths = decomposition.component_strength(decomposition.stl(series, ["name"], "t"), ["name"])
+    strengths = decomposition.component_strength(decomposition.stl(series, ["name"], "t", 12), ["name"])
     assert tuples(strengths) == [("flat", 30, 0.0, 0.0), ("holed", 30, None, None), ("short", 23, None, None)]
 
 
@@ -83,10 +83,10 @@ def test_mstl_matches_the_literal_method_and_skips_a_season_that_does_not_fit(sp
     np.testing.assert_allclose(fitted["short"].trend, brute_force.stl(observed[:40], 7, (7, 15, 9), degree=0)[0])
 
 
-@pytest.mark.parametrize("options", [{"period": 1}, {"seasonal_window": 5}, {"seasonal_window": 8}])
+@pytest.mark.parametrize("options", [{"period": 1}, {"period": None}, {"seasonal_window": 5}, {"seasonal_window": 8}])
 def test_stl_refuses_unusable_parameters(spark, options):
     with pytest.raises(ValueError):
-        decomposition.stl(long_form(spark, x=[1.0]), ["name"], "t", **options)
+        decomposition.stl(long_form(spark, x=[1.0]), ["name"], "t", **{"period": 12} | options)
 
 
 def test_every_outlet_and_flavour_with_two_years_of_sales_is_decomposed(results):
