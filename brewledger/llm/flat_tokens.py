@@ -1,19 +1,22 @@
 """Flat token files: little-endian ids without header or index, in which an end id closes each document."""
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewledger.llm.arrays import binary_rows
-from brewledger.llm.tasks import Columns, map_partitions, text_slices, whole_text
+from brewledger.llm.tasks import Columns, ids_and_texts, map_partitions, text_slices, whole_text
 from brewledger.llm.tokenizing import ENCODING_SLICE_BYTES, worker_encoder
+from brewledger.sources.folders import Folder
 from brewledger.sources.scratch import stored
 
 SEPARATORS = "path string, file_tokens long, block long, is_last boolean, ends array<long>, n_ends long, last_end long"
@@ -39,9 +42,38 @@ def write_flat_tokens(docs: DataFrame, path: str, tokenizer: str, layout: FlatFo
     Special tokens that a text spells out stay plain text. An id that is too wide, or is the end id, raises.
     """
     ids = map_partitions(docs.select(whole_text()), partial(_encode, tokenizer=tokenizer, layout=layout), "ids binary")
-    # The text sink copies each value's bytes as they are and adds the line separator, which here is the end id.
-    separator = layout.end_id.to_bytes(layout.width, "little").decode("latin-1")
-    ids.select(F.col("ids").cast("string")).write.options(encoding="ISO-8859-1", lineSep=separator).text(path)
+    _as_flat_files(ids, layout).text(path)
+
+
+def write_named_tokens(docs: DataFrame, path: str, tokenizer: str, layout: FlatFormat) -> None:
+    """Like `write_flat_tokens`, into `<path>/part=tokens`, with each file's `doc_id`s beside it in `part=names`.
+
+    One task writes both files and commits them together. The list holds no lengths or offsets, and it may hold null
+    and repeated ids.
+    """
+    kernel = partial(_encode_and_name, tokenizer=tokenizer, layout=layout)
+    rows = map_partitions(ids_and_texts(docs), kernel, "part string, place long, ids binary")
+    writer = _as_flat_files(rows.sortWithinPartitions("part", "place").drop("place"), layout)
+    writer.option("maxRecordsPerFile", 0).partitionBy("part").text(path)
+
+
+def count_named_tokens(spark: SparkSession, path: str, layout: FlatFormat) -> DataFrame:
+    """`count_document_tokens` of what `write_named_tokens` wrote, with each document's `doc_id` and `file`.
+
+    Reading the result raises if a file holds more or fewer documents than its list names.
+    """
+    folder = Folder(spark, path)
+    is_empty = not any(child.startswith("part=") for child in folder.children())
+    tokens, lists = (path if is_empty else f"{path}/part={part}" for part in ("tokens", "names"))
+    file = F.substring_index("path", "/", -1).alias("file")
+    listed = F.from_json(F.substring("content", 1, F.length("content") - layout.width).cast("string"), "array<long>")
+    names = spark.read.format("binaryFile").load(lists).select(file, F.posexplode(listed).alias("ordinal", "doc_id"))
+    counts = count_document_tokens(spark, tokens, layout).withColumn("file", file)
+    paired = counts.join(names.withColumn("is_named", F.lit(True)), ["file", "ordinal"], "full")
+    mismatch = F.raise_error(F.concat(F.lit("The documents and names differ in number in "), "file"))
+    return paired.where(F.when(F.col("is_named") & F.isnotnull("n_tokens"), True).otherwise(mismatch)).select(
+        "doc_id", "n_tokens", "file", "ordinal", "start", "terminated"
+    )
 
 
 def count_document_tokens(spark: SparkSession, path: str, layout: FlatFormat, block_tokens: int = 1 << 22) -> DataFrame:
@@ -83,6 +115,23 @@ def count_document_tokens(spark: SparkSession, path: str, layout: FlatFormat, bl
     )
 
 
+def _as_flat_files(rows: DataFrame, layout: FlatFormat) -> DataFrameWriter:
+    """The text sink copies each value's bytes as they are and adds the line separator, which here is the end id."""
+    separator = layout.end_id.to_bytes(layout.width, "little").decode("latin-1")
+    return rows.withColumn("ids", F.col("ids").cast("string")).write.options(encoding="ISO-8859-1", lineSep=separator)
+
+
+def _encode_and_name(batches: Iterable[pa.RecordBatch], tokenizer: str, layout: FlatFormat) -> Iterator[Columns]:
+    names, places = [], count()
+    for batch in batches:
+        names += batch["doc_id"].to_pylist()
+        for encoded in _encode([batch], tokenizer, layout):
+            rows = len(encoded["ids"])
+            yield {"part": ["tokens"] * rows, "place": list(islice(places, rows)), **encoded}
+    if names:
+        yield {"part": ["names"], "place": [0], "ids": [json.dumps(names).encode()]}
+
+
 def _encode(batches: Iterable[pa.RecordBatch], tokenizer: str, layout: FlatFormat) -> Iterator[Columns]:
     for docs in text_slices(batches, ENCODING_SLICE_BYTES):
         ids, offsets = worker_encoder(tokenizer, plain_text=True).encode(docs["text"])
@@ -98,16 +147,16 @@ def _find_ends(batches: Iterable[pa.RecordBatch], layout: FlatFormat, block_toke
         if torn:
             raise ValueError(f"{block['path']} ends within an id of {layout.width} bytes")
         first = block["block"] * block_tokens
-        count = min(block_tokens, file_tokens - first)
+        size = min(block_tokens, file_tokens - first)
         store, name = FileSystem.from_uri(quote(block["path"], safe="/:@"))
         with store.open_input_file(name) as file:
-            ids = np.frombuffer(file.read_at(count * layout.width, first * layout.width), layout.dtype, count)
+            ids = np.frombuffer(file.read_at(size * layout.width, first * layout.width), layout.dtype, size)
         ends = np.flatnonzero(ids == layout.end_id) + first + 1
         yield {
             "path": [block["path"]],
             "file_tokens": [file_tokens],
             "block": [block["block"]],
-            "is_last": [first + count == file_tokens],
+            "is_last": [first + size == file_tokens],
             "ends": [ends],
             "n_ends": [len(ends)],
             "last_end": [ends[-1] if len(ends) else None],

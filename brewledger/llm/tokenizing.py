@@ -12,6 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 from brewledger.llm.arrays import binary_rows, bytes_of, offsets_of
@@ -49,11 +50,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
+        added = sorted(token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._added_token = regex.compile(b"|".join(map(regex.escape, reversed(added)))) if added else None
         self._may_cut = self._ignores_cuts()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by `end_id` if given, and the offsets of the texts."""
-        pieces, first_pieces = _cut(texts, self._may_cut)
+        pieces, first_pieces = _cut(texts, self._may_cut, self._added_token)
         coded = pieces.dictionary_encode()
         by_piece = self._recall(coded.dictionary).take(coded.indices)
         ids, offsets = by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[first_pieces]
@@ -101,7 +104,9 @@ class Encoder:
 
     def _ignores_cuts(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(" " in token.content or token.lstrip or token.rstrip for token in added):
+        if any(regex.search(r"\s", it.content) or it.lstrip or it.rstrip or it.single_word for it in added):
+            return False
+        if self._tokenizer.normalizer is not None and any(token.normalized for token in added):
             return False
         cut = self._one_by_one(_cut(pa.array([AWKWARD_TEXT]), between_words=True)[0]).values.to_pylist()
         return cut == self._library_ids(AWKWARD_TEXT.encode()) and len(self._library_ids(DIVIDER.encode())) == 1
@@ -114,10 +119,11 @@ def worker_encoder(path: str, plain_text: bool = False) -> Encoder:
     return Encoder(path, plain_text)
 
 
-def _cut(texts: pa.Array, between_words: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, between_words: bool, added_token: regex.Pattern | None = None) -> tuple[pa.Array, np.ndarray]:
     """The texts' pieces, and the texts' offsets in them.
 
-    A piece begins at a space or line break that ink follows, and at a punctuation mark that follows a letter.
+    A piece begins at a space or line break that ink follows, and at a punctuation mark that follows a letter. There
+    is no cut in or just before an added token: the library splits there first, which changes how it reads white space.
     """
     data, bounds = bytes_of(texts)
     begins = np.zeros(len(data) + 1, bool)
@@ -126,6 +132,8 @@ def _cut(texts: pa.Array, between_words: bool) -> tuple[pa.Array, np.ndarray]:
         gaps, marks = np.flatnonzero(kinds == GAP), np.flatnonzero(kinds == MARK)
         begins[gaps], begins[marks] = BEGINS_INK[data[gaps + 1]], IS_LETTER[data[marks - 1]]
         begins[bounds - 1] = False
+        for token in added_token.finditer(data.tobytes(), overlapped=True) if added_token else ():
+            begins[max(token.start() - 1, 0) : token.end()] = False
     begins[bounds] = True
     cuts = np.flatnonzero(begins)
     return binary_rows(data, cuts), np.searchsorted(cuts, bounds)

@@ -2,18 +2,24 @@
 
 from collections import Counter
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from brewledger.llm import tokenizing
-from brewledger.llm.flat_tokens import FlatFormat, count_document_tokens, write_flat_tokens
+from brewledger.llm.flat_tokens import (
+    FlatFormat,
+    count_document_tokens,
+    count_named_tokens,
+    write_flat_tokens,
+    write_named_tokens,
+)
 from brewledger.llm.packing import pack_documents
 from brewledger.llm.range_coder import MAX_ID, CorruptBlock, compress, decompress
 from brewledger.llm.token_archive import read_token_archive, write_token_archive
@@ -46,6 +52,15 @@ def test_remembering_words_never_changes_the_ids(name, texts):
     assert encoded(encoder, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_white_space_around_an_added_token_gets_the_ids_of_the_library(name):
+    encoder, library = tokenizers_of(name)
+    gaps = ["".join(gap) for length in range(4) for gap in product(" \n\t", repeat=length)]
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    texts = [f"The end.{before}{token}{after}Next" for token in added for before in gaps for after in gaps[:13]]
+    assert encoded(encoder, texts) == library_ids(name, texts)
+
+
 def test_a_full_memory_does_not_change_the_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
     encoder, texts = Encoder(tokenizer_file(BYTE_BPE)), [prose(seed, 300) for seed in range(4)]
@@ -130,6 +145,19 @@ def test_scanning_flat_files_recovers_every_length(spark, tmp_path):
     assert [row.n_tokens - 1 for row in counts] == list(map(len, library_ids(BYTE_BPE, (r[1] for r in CORPUS), True)))
 
 
+def test_counts_find_their_documents_however_rows_are_dealt_and_files_roll_over(spark, tmp_path):
+    session, layout, path = spark.newSession(), FlatFormat(end_id=50256), f"{tmp_path}/named"
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 4)
+    write_named_tokens(documents(session, CORPUS).repartition(3), path, tokenizer_file(BYTE_BPE), layout)
+    lengths = [len(ids) + 1 for ids in library_ids(BYTE_BPE, (text for _, text in CORPUS), plain_text=True)]
+    expected = Counter(zip((doc_id for doc_id, _ in CORPUS), lengths))
+    assert bag(count_named_tokens(session, path, layout), "doc_id", "n_tokens") == expected
+
+    (tmp_path / "named" / "part=tokens" / "unlisted").write_bytes(b"\x01\x00")
+    with pytest.raises(PySparkException, match="differ in number in unlisted"):
+        count_named_tokens(session, path, layout).select("doc_id").collect()
+
+
 @pytest.mark.parametrize("block_tokens", [1, 4])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, block_tokens):
     files = {"a b": [7, 7, 1, 7, 2, 3, 4, 5, 6, 8, 9, 7 << 8, 0, 7, 5, 5], "c": [1, 2], "d": []}
@@ -158,4 +186,6 @@ def test_an_empty_table_gives_empty_outputs(spark, tmp_path):
     write_flat_tokens(nothing, f"{tmp_path}/flat", tokenizer, layout)
     assert read_token_archive(spark, f"{tmp_path}/archive").collect() == []
     assert count_document_tokens(spark, f"{tmp_path}/flat", layout).collect() == []
+    write_named_tokens(nothing, f"{tmp_path}/named", tokenizer, layout)
+    assert count_named_tokens(spark, f"{tmp_path}/named", layout).collect() == []
     assert pack_documents(nothing, tokenizer, 0).collect() == []
