@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby, islice, takewhile
 from operator import itemgetter
 
 import numpy as np
@@ -16,6 +16,7 @@ from brewledger.llm.chat_template import Turn, render
 from brewledger.llm.prefix_sums import with_prefix_sum
 from brewledger.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_texts, text_slices, whole_text
 from brewledger.llm.tokenizing import worker_encoder
+from brewledger.operators.frames import stack
 from brewledger.operators.joins import lookup
 from brewledger.sources.scratch import broadcast_if_small, stored
 
@@ -24,6 +25,7 @@ WINDOWS = (
     "conv_id long, position long, text string, loss_spans array<struct<start: long, end: long>>, "
     "n_repeated int, n_tokens long, over_budget boolean, is_spread boolean"
 )
+SECTION = ("conv_id", "section")
 # What the template adds to a turn at most, so that very many empty turns make a long conversation too.
 MARKER_BYTES = len("".join(render(Turn("", ""))))
 # Spark gathers a sample of the sort keys to cut ranges, so a key must not grow with its text.
@@ -35,6 +37,7 @@ class WindowBudget:
     """A window holds at most `tokens`, of which at most `history` repeat the turns before it.
 
     A conversation is worked on in sections of `section_windows` budgets, so that a very long one spreads over tasks.
+    Its windows are the same for any size of section.
     """
 
     tokens: int = 1024
@@ -54,6 +57,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: WindowBudget
     with one, and the latest history that fits. `loss_spans` are the code points of `text` that hold assistant texts
     which are not repeated, so each is a target exactly once. `position`, the conversation's tokens before the first
     new turn, orders the windows. Nothing is cut off: a turn that cannot fit gets a window that is `over_budget`.
+    A system turn of over half the budget counts as an ordinary turn, since repeating it would crowd out all others.
 
     An ordinary conversation is shuffled once, and its windows follow each other in one partition of the result. One
     with more bytes than a section has tokens `is_spread` over tasks, however its rows are numbered.
@@ -65,9 +69,8 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: WindowBudget
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, whole_text())
     ordinary, long = _by_length(turns, budget.section_tokens)
-    sections = _in_one_section(ordinary, tokenizer).unionByName(_in_sections(long, tokenizer, budget))
-    ordered = sections.withColumn("is_system", _is_system()).sortWithinPartitions("conv_id", "section", "before")
-    return map_partitions(ordered.drop("turn"), partial(_format_sections, budget), WINDOWS)
+    sections = stack([_in_one_section(ordinary, tokenizer), _in_sections(long, tokenizer, budget)])
+    return map_partitions(_in_order(sections, budget).drop("turn"), partial(_format_sections, budget), WINDOWS)
 
 
 def in_bands(turns: DataFrame) -> DataFrame:
@@ -78,21 +81,32 @@ def in_bands(turns: DataFrame) -> DataFrame:
 
 def choose_spans(tokens: Sequence[int], first_new: int, room: int, history: int) -> Iterator[tuple[int, int, int]]:
     """Cover the turns from `first_new` on. Each window is (first repeated turn, first new turn, end)."""
-    sums, start = offsets_of(np.array(tokens, np.int64)), first_new
+    repeated_from, ends = _span_from_each_turn(tokens, room, history)
+    start = first_new
     while start < len(tokens):
-        spare = max(0, min(history, room - tokens[start]))
-        repeated_from = int(np.searchsorted(sums, sums[start] - spare))
-        end = max(start + 1, int(np.searchsorted(sums, sums[repeated_from] + room, "right")) - 1)
-        yield repeated_from, start, end
-        start = end
+        yield repeated_from[start], start, ends[start]
+        start = ends[start]
+
+
+def _span_from_each_turn(tokens: Sequence[int], room: int, history: int) -> tuple[list[int], list[int]]:
+    """The first repeated turn and the end of the window whose first new turn is each turn in order."""
+    sizes = np.array(tokens, np.int64)
+    sums = offsets_of(sizes)
+    repeated_from = np.searchsorted(sums, sums[:-1] - np.clip(room - sizes, 0, history))
+    ends = np.maximum(np.arange(len(sizes)) + 1, np.searchsorted(sums, sums[repeated_from] + room, "right") - 1)
+    return repeated_from.tolist(), ends.tolist()
 
 
 def _turn_order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.col("role"), F.substring("text", 1, SORT_KEY_CHARS), F.xxhash64("text")]
 
 
-def _is_system() -> Column:
-    return (F.col("before") == 0) & (F.col("role") == "system")
+def _is_system(budget: WindowBudget) -> Column:
+    return (F.col("before") == 0) & (F.col("role") == "system") & (2 * F.col("tokens") <= budget.tokens)
+
+
+def _in_order(sections: DataFrame, budget: WindowBudget) -> DataFrame:
+    return sections.withColumn("is_system", _is_system(budget)).sortWithinPartitions(*SECTION, "before")
 
 
 def _by_length(turns: DataFrame, most_bytes: int) -> list[DataFrame]:
@@ -113,14 +127,61 @@ def _in_one_section(turns: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _in_sections(turns: DataFrame, tokenizer: str, budget: WindowBudget) -> DataFrame:
-    """Each `section` in one partition, with copies of the system turn and of the history that it may repeat."""
+    """Each `section` in one partition, with copies of the turns around it that its windows may hold.
+
+    Where a section's first window begins depends on all windows before it. So each section first works out, from
+    token counts alone, where every possible beginning would lead. Following these gives it a leading row with its
+    true `entry`.
+    """
     counted = stored(map_texts(in_bands(turns), partial(_count_tokens, tokenizer), f"{TURNS}, band int"))
-    placed = with_prefix_sum(counted, "tokens", ["conv_id"], F.col("band"), _turn_order())
-    needed_until = F.when(_is_system(), F.col("total")).otherwise(F.col("before") + budget.history)
-    own, last = (F.floor(at / budget.section_tokens) for at in (F.col("before"), needed_until))
-    dealt = placed.withColumn("section", F.explode(F.sequence(own, last)))
-    dealt = dealt.withColumns({"is_new": F.col("section") == own, "is_spread": F.lit(True)})
-    return dealt.drop("band", "total").repartition("conv_id", "section")
+    placed, before = with_prefix_sum(counted, "tokens", ["conv_id"], F.col("band"), _turn_order()), F.col("before")
+    needed_from = F.greatest(F.least(before, before + F.col("tokens") - budget.tokens), F.lit(0))
+    needed_until = F.when(_is_system(budget), F.col("total")).otherwise(before + budget.history)
+    first, own, last = (F.floor(at / budget.section_tokens) for at in (needed_from, before, needed_until))
+    dealt = placed.withColumn("section", F.explode(F.sequence(first, last)))
+    dealt = dealt.withColumns({"is_new": F.col("section") == own, "is_spread": F.lit(True)}).drop("band", "total")
+
+    sizes = _in_order(dealt.drop("text").repartition(*SECTION), budget)
+    routes = map_partitions(sizes, partial(_routes, budget), "conv_id long, section long, exits map<long, long>")
+    in_turn = routes.repartition("conv_id").sortWithinPartitions(*SECTION)
+    entries = map_partitions(in_turn, _entries, "conv_id long, section long, entry long")
+    return stack([dealt, entries.withColumn("text", F.lit(""))]).repartition(*SECTION)
+
+
+def _routes(budget: WindowBudget, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per section: from each position at which its first window may begin, to where its last would then end."""
+    for (conv_id, section), turns in groupby(_rows(batches), itemgetter(*SECTION)):
+        _, talk, room = _beside_system_turn(list(turns), budget)
+        _, ends = _span_from_each_turn([turn["tokens"] for turn in talk], room, budget.history)
+        exits = {}
+        for turn, end in reversed(list(zip(talk, ends))):
+            if turn["is_new"]:
+                reached = talk[end - 1]["before"] + talk[end - 1]["tokens"]
+                exits[turn["before"]] = exits.get(reached, reached)
+        if exits:
+            within_reach = min(exits) + budget.tokens
+            possible = [route for route in exits.items() if route[0] <= within_reach]
+            yield {"conv_id": [conv_id], "section": [section], "exits": [possible]}
+
+
+def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    position = 0
+    for batch in batches:
+        entries = []
+        for section, exits in zip(batch["section"].to_pylist(), map(dict, batch["exits"].to_pylist())):
+            entries.append(position if section else min(exits))
+            position = exits.get(entries[-1], entries[-1])
+        yield {"conv_id": batch["conv_id"], "section": batch["section"], "entry": entries}
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _beside_system_turn(turns: list[dict], budget: WindowBudget) -> tuple[list[dict], list[dict], int]:
+    """The system turn if there is one, the other turns, and the tokens that a window has left for those."""
+    system, talk = (turns[:1], turns[1:]) if turns[0]["is_system"] else ([], turns)
+    return system, talk, budget.tokens - sum(turn["tokens"] for turn in system)
 
 
 def _count_tokens(tokenizer: str, turns: pa.RecordBatch) -> Columns:
@@ -130,19 +191,19 @@ def _count_tokens(tokenizer: str, turns: pa.RecordBatch) -> Columns:
 
 
 def _format_sections(budget: WindowBudget, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    rows = (row for batch in text_slices(batches) for row in batch.to_pylist())
-    sections = (list(section) for _, section in groupby(rows, itemgetter("conv_id", "section")))
+    sections = (list(section) for _, section in groupby(_rows(text_slices(batches)), itemgetter(*SECTION)))
     windows = (window for section in sections for window in _windows(section, budget))
     while some := list(islice(windows, max(1, SLICE_BYTES // budget.tokens))):
         yield {column: [window[column] for window in some] for column in some[0]}
 
 
 def _windows(section: list[dict], budget: WindowBudget) -> Iterator[dict]:
-    system, talk = (section[:1], section[1:]) if section[0]["is_system"] else ([], section)
-    room = budget.tokens - sum(turn["tokens"] for turn in system)
-    first_new = sum(not turn["is_new"] for turn in talk)
-    spans = list(choose_spans([turn["tokens"] for turn in talk], first_new, room, budget.history))
-    opens_here = section[0]["is_new"] and section[0]["before"] == 0
+    entry = section.pop(0)["entry"] if section[0]["before"] is None else 0
+    system, talk, room = _beside_system_turn(section, budget)
+    first_new = next((n for n, turn in enumerate(talk) if turn["is_new"] and turn["before"] >= entry), len(talk))
+    onward = choose_spans([turn["tokens"] for turn in talk], first_new, room, budget.history)
+    spans = list(takewhile(lambda span: talk[span[1]]["is_new"], onward))
+    opens_here = section[0]["section"] == 0
     for repeated_from, start, end in spans or ([(0, 0, 0)] if opens_here else []):
         n_repeated = 0 if opens_here and start == 0 else len(system) + start - repeated_from
         yield _window(system + talk[repeated_from:end], n_repeated, budget)

@@ -1,6 +1,7 @@
 """The chat template and its windows. All conversations are made up for the tests."""
 
 from dataclasses import replace
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from brewledger.llm.chat_digests import digest_conversations
 from brewledger.llm.chat_template import CONTROL, CONTROL_STRINGS, Turn, escape, parse, render, unescape
 from brewledger.llm.chat_windows import WindowBudget, choose_spans, format_conversations, in_bands
 from brewledger.llm.tokenizing import tokenizer_file
@@ -43,16 +45,25 @@ def test_spans_fill_the_room_after_the_history_that_fits():
     ]
 
 
-@pytest.fixture(scope="module", params=[BUDGET, replace(BUDGET, section_windows=10_000)], ids=["spread", "whole"])
-def windows(spark, request) -> list:
+@pytest.fixture(scope="module")
+def turns(spark):
     rows = [
         (conv_id, 1000 * number - 3000, turn.role or None, turn.text or None)
         for conv_id, turns in CONVERSATIONS.items()
         for number, turn in enumerate(turns)
     ]
     tied = [(6, None, "assistant", "z"), (6, 1, "user", "b"), (6, 1, "user", "a"), *[(6, 1, "assistant", "c")] * 2]
-    turns = frame(spark, rows[::-1] + tied, SCHEMA)
-    return format_conversations(turns, tokenizer_file(BYTE_BPE), request.param).orderBy("position").collect()
+    return frame(spark, rows[::-1] + tied, SCHEMA)
+
+
+def formatted(turns, budget: WindowBudget) -> list:
+    made = format_conversations(turns, tokenizer_file(BYTE_BPE), budget).drop("is_spread").collect()
+    return sorted(made, key=lambda row: (row.position, str(row.conv_id)))
+
+
+@pytest.fixture(scope="module")
+def windows(turns) -> list:
+    return formatted(turns, BUDGET)
 
 
 def new_turns(windows: list, conv_id: int | None) -> list[Turn]:
@@ -82,6 +93,27 @@ def test_later_windows_repeat_the_system_turn_and_all_the_history_that_fits(wind
         seen += len(parse(row.text)) - row.n_repeated
 
 
+@pytest.mark.parametrize("section_windows", [1, 10_000])
+def test_windows_do_not_depend_on_how_a_conversation_is_spread(turns, windows, section_windows):
+    assert formatted(turns, replace(BUDGET, section_windows=section_windows)) == windows
+
+
+def test_a_system_turn_that_would_crowd_out_the_others_is_not_repeated(windows):
+    first, second = (row for row in windows if row.conv_id == 5)
+    assert (parse(first.text), parse(second.text)) == (CONVERSATIONS[5][:1], CONVERSATIONS[5][1:])
+
+
+def test_digests_of_the_windows_are_those_of_the_conversations(turns, windows):
+    found = {row[0]: row[1:] for row in digest_conversations(turns, tokenizer_file(BYTE_BPE), BUDGET).collect()}
+    assert set(found) == {*CONVERSATIONS, 6}
+    for conv_id, said in CONVERSATIONS.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in said)
+        answers = "".join(text for role, text in said if role == "assistant")
+        sizes = [len(row.text) for row in windows if row.conv_id == conv_id]
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, answers)]
+        assert found[conv_id] == (len(said), digests[0], len(answers), digests[1], sum(sizes), len(sizes))
+
+
 def test_tied_and_repeated_rows_are_all_kept_in_a_fixed_order(windows):
     assert [turn.text for turn in new_turns(windows, 6)] == ["c", "c", "a", "b", "z"]
 
