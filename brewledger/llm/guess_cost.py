@@ -6,10 +6,11 @@ base-2 logarithm of the guesses that it takes, and the cheapest chain is the val
 
 import re
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import merge
 from math import inf, log2
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +44,13 @@ DATE_FORMS = [(re.compile(f"(?=({YEAR}))", re.ASCII), 200)] + [
 ]
 ALPHABETS = {"[a-z]": 26, "[A-Z]": 26, "[0-9]": 10, "[^a-zA-Z0-9]": 33}
 CHOICE_OF_KIND = log2(5)
-LONGEST_PERIOD = LONGEST_WALK = 32
+# A walk is three or more neighbouring keys or letters. It pays for its first key, each key's step and each direction.
+STEP_BITS, TURN_BITS = 0.5, log2(len(NEIGHBOURING_KEYS))
+WALK_OPENINGS = [log2(len(layout)) + 2 * STEP_BITS + TURN_BITS for layout in LAYOUTS]
+SHORTEST_PROBE = 16
+
+# A period, and the start and stop of the characters that equal those one period earlier.
+Run = tuple[int, int, int]
 
 
 class Segment(NamedTuple):
@@ -67,32 +74,39 @@ class Guesser:
         return sum(segment.bits + CHOICE_OF_KIND for segment in self.explain(value))
 
     def explain(self, value: str) -> list[Segment]:
-        """The cheapest segmentation, by dynamic programming over prefixes, in time linear in the value's length."""
-        ending_at = defaultdict(list)
-        for pattern in self.patterns(value):
-            ending_at[pattern.end].append(pattern)
-        per_character = brute_force_bits(value)
-        costs, last_segments = [0.0], [None]
-        brute_start, brute_cost = 0, inf
-        for end in range(1, len(value) + 1):
-            if costs[-1] < brute_cost:
-                brute_start, brute_cost = end - 1, costs[-1]
-            brute_cost += per_character
-            cost, best = brute_cost, Segment("brute", brute_start, end, (end - brute_start) * per_character)
-            for pattern in ending_at.get(end, ()):
-                if costs[pattern.start] + pattern.bits < cost:
-                    cost, best = costs[pattern.start] + pattern.bits, pattern
-            costs.append(cost + CHOICE_OF_KIND)
-            last_segments.append(best)
+        """The cheapest segmentation, by dynamic programming over prefixes.
+
+        Patterns stream past in order of their start and are not kept. Brute force and walks are priced by the
+        character, so the cheapest one of each that is still open stands for all. Memory is three numbers a character.
+        """
+        costs, starts = array("d", [0.0]) + array("d", [inf]) * len(value), array("q", [0]) * (len(value) + 1)
+        kinds, per_character = [""] * (len(value) + 1), brute_force_bits(value)
+
+        def offer(kind: str, cost: float, start: int, end: int) -> None:
+            if cost + CHOICE_OF_KIND < costs[end]:
+                costs[end], starts[end], kinds[end] = cost + CHOICE_OF_KIND, start, kind
+
+        patterns, brute, walks = self.patterns(value), (inf, 0), [(inf, 0)] * len(LAYOUTS)
+        pattern = next(patterns, None)
+        for at, steps in enumerate(zip(*(walk_steps(value, layout) for layout in LAYOUTS))):
+            while pattern and pattern.start == at:
+                offer(pattern.kind, costs[at] + pattern.bits, at, pattern.end)
+                pattern = next(patterns, None)
+            cost, start = min(brute, (costs[at], at))
+            offer("brute", *(brute := (cost + per_character, start)), at + 1)
+            for layout, step in enumerate(steps):
+                cost, start = min(walks[layout], (costs[max(at - 2, 0)] + WALK_OPENINGS[layout], at - 2))
+                walks[layout] = cost + step, start
+                offer("walk", cost + step, start, at + 1)
         segments, end = [], len(value)
         while end:
-            segments.append(last_segments[end])
-            end = segments[-1].start
+            segments.append(Segment(kinds[end], starts[end], end, costs[end] - costs[starts[end]] - CHOICE_OF_KIND))
+            end = starts[end]
         return segments[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every stretch of the value that has an explanation other than brute force."""
-        return chain(self._words(value), _dates(value), _repeats(value), _walks(value))
+        """The words, dates and repeats in the value, in order of their start."""
+        return merge(self._words(value), *_dates(value), *_repeats(value), key=attrgetter("start"))
 
     def _words(self, value: str) -> Iterator[Segment]:
         plain = value.translate(PLAIN_LETTERS)
@@ -116,31 +130,64 @@ def _disguise_bits(spelling: str, word: str) -> int:
     return 1 + sum(written != letter for written, letter in zip(spelling, word))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for form, guesses in DATE_FORMS:
+def walk_steps(value: str, layout: Mapping[str, tuple[int, int]]) -> Iterator[float]:
+    """What each character adds to a walk over the two before it; infinity unless all three are neighbours in turn."""
+    key = move = None
+    for following in map(layout.get, value):
+        earlier, move = move, key and following and (following[0] - key[0], following[1] - key[1])
+        goes_on = move in NEIGHBOURING_KEYS and earlier in NEIGHBOURING_KEYS
+        yield STEP_BITS + (move != earlier) * TURN_BITS if goes_on else inf
+        key = following
+
+
+def _dates(value: str) -> list[Iterator[Segment]]:
+    def written_as(form: re.Pattern, guesses: int) -> Iterator[Segment]:
         for date in form.finditer(value):
             yield Segment("date", *date.span(1), log2(guesses * (1 if date[1].isdigit() else 4)))
 
+    return [written_as(*form) for form in DATE_FORMS]
+
+
+def _repeats(value: str) -> list[Iterator[Segment]]:
+    """Further copies of the characters just before, whose first copy is paid for by other segments.
+
+    A unit may be of any length. Each short length is tried in turn, and longer ones in ranges that double.
+    """
+
+    def copies(runs: Iterator[Run]) -> Iterator[Segment]:
+        for period, start, stop in runs:
+            unit = value[start - period : start]
+            # A unit that is itself a repeat is left to its shorter period.
+            if unit not in (unit + unit)[1:-1]:
+                for count in range(1, (stop - start) // period + 1):
+                    yield Segment("repeat", start, start + count * period, log2(period * (count + 1)))
 
-def _repeats(value: str) -> Iterator[Segment]:
-    """Further copies of the characters just before, whose first copy is paid for by other segments."""
     codes = np.frombuffer(value.encode("utf-32-le"), "<u4")
-    for period in range(1, min(LONGEST_PERIOD, len(value) // 2) + 1):
-        streaks = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False)) + period
-        for start, stop in streaks.reshape(-1, 2).tolist():
-            for copies in range(1, (stop - start) // period + 1):
-                yield Segment("repeat", start, start + copies * period, log2(period * (copies + 1)))
-
-
-def _walks(value: str) -> Iterator[Segment]:
-    """Three or more neighbouring keys, or letters of the alphabet, priced by first key, length and turns."""
-    for layout in LAYOUTS:
-        moves = []
-        for end, (key, following) in enumerate(zip(map(layout.get, value), map(layout.get, value[1:])), 2):
-            move = key and following and (following[0] - key[0], following[1] - key[1])
-            moves = [move, *moves[: LONGEST_WALK - 2]] if move in NEIGHBOURING_KEYS else []
-            directions = 1
-            for length, (later, earlier) in enumerate(zip(moves, moves[1:]), 3):
-                directions += later != earlier
-                guesses = len(layout) * length * len(NEIGHBOURING_KEYS) ** directions
-                yield Segment("walk", end - length, end, log2(guesses))
+    short = (_runs_of_period(codes, period) for period in range(1, min(2 * SHORTEST_PROBE, len(value) // 2 + 1)))
+    probes = (SHORTEST_PROBE << doubling for doubling in range((len(value) // (4 * SHORTEST_PROBE)).bit_length()))
+    return [*map(copies, short), *(copies(_runs_by_probe(value, codes, probe)) for probe in probes)]
+
+
+def _runs_of_period(codes: np.ndarray, period: int) -> Iterator[Run]:
+    streaks = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False)).reshape(-1, 2)
+    return ((period, *streak.tolist()) for streak in streaks[streaks[:, 1] - streaks[:, 0] >= period] + period)
+
+
+def _runs_by_probe(value: str, codes: np.ndarray, probe: int) -> Iterator[Run]:
+    """Units of two to four probes. Each holds an aligned stretch of one probe, whose next copy gives the period."""
+    runs, stop = set(), 0
+    for at in range(0, len(value) - 3 * probe + 1, probe):
+        if at + 3 * probe > stop and (copy := value.find(value[at : at + probe], at + 2 * probe, at + 5 * probe)) > 0:
+            start = copy - _shared_length(codes[:at][::-1], codes[:copy][::-1])
+            stop = copy + _shared_length(codes[copy:], codes[at:])
+            runs.add((copy - at, start, stop))
+    return iter(sorted(runs, key=itemgetter(1)))
+
+
+def _shared_length(shorter: np.ndarray, longer: np.ndarray) -> int:
+    length = SHORTEST_PROBE
+    while not (differs := shorter[:length] != longer[: len(shorter[:length])]).any():
+        if length >= len(shorter):
+            return len(shorter)
+        length *= 4
+    return int(differs.argmax())

@@ -1,7 +1,9 @@
 """Guess costs and secret spans. Every credential in this file is made up for the tests."""
 
 import hashlib
+import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -9,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from brewledger.llm.guess_cost import CHOICE_OF_KIND, Guesser, brute_force_bits
+from brewledger.llm.guess_cost import CHOICE_OF_KIND, LAYOUTS, WALK_OPENINGS, Guesser, brute_force_bits, walk_steps
 from brewledger.llm.jobs import secret_findings
 from brewledger.llm.secret_scan import FIXED_RULES, find_secrets, redact_secrets, scan_secrets
 from brewledger.llm.tables import SCHEMAS
@@ -33,6 +35,7 @@ FRAGMENTS = ["password", "ToKen", "api_key", "apikey", "ſecret", *"\"' =:\né
         ("P@ssw0rd", ["word"]),
         ("dragon31.12.1999", ["word", "date"]),
         ("zxcvbnm,./", ["walk"]),
+        ("1234567890poiuytrewqasdfghjklkmnbvcxz", ["walk"]),
         ("k7Qk7Qk7Qk7Q", ["brute", "repeat"]),
         ("summer2024asdfgh%Z%", ["word", "date", "walk", "brute"]),
         (STRONG, ["brute"]),
@@ -52,12 +55,35 @@ def test_no_segmentation_is_cheaper(parts):
     @cache
     def cheapest(start: int) -> float:
         brute = [(end, (end - start) * brute_force_bits(value)) for end in range(start + 1, len(value) + 1)]
-        choices = brute + [(pattern.end, pattern.bits) for pattern in patterns if pattern.start == start]
+        walks = [
+            (end, opening + sum(list(walk_steps(value[start:end], layout))[2:]))
+            for layout, opening in zip(LAYOUTS, WALK_OPENINGS)
+            for end in range(start + 3, len(value) + 1)
+        ]
+        choices = brute + walks + [(pattern.end, pattern.bits) for pattern in patterns if pattern.start == start]
         return min((CHOICE_OF_KIND + bits + cheapest(end) for end, bits in choices), default=0)
 
     assert GUESSER.bits(value) == pytest.approx(cheapest(0))
 
 
+@pytest.mark.parametrize("period", [31, 32, 33, 63, 64, 65, 1000])
+@pytest.mark.parametrize("copies", [2, 4])
+def test_a_unit_of_any_length_is_paid_for_once(period, copies):
+    unit = "".join(random.Random(period).choices("BEHKNZ#69", k=period))
+    for lead in ("", "é" * 7):
+        assert GUESSER.bits(lead + unit * copies) < GUESSER.bits(lead + unit) + 15
+
+
+def test_a_long_repetitive_value_takes_a_few_bytes_a_character():
+    value = "12" * 25_000
+    tracemalloc.start()
+    try:
+        assert GUESSER.bits(value) < 30
+        assert tracemalloc.get_traced_memory()[1] < 50 * len(value)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("text", STRONG_CONTEXTS)
 def test_only_values_that_are_costly_to_guess_are_added(text):
     assert [(it.kind, text[it.start : it.end]) for it in find_secrets(text, GUESSER)] == [("credential", STRONG)]
