@@ -6,9 +6,11 @@ difference of their logits (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewledger.llm.arrays import row_counts, row_sums
+from brewledger.llm.arrays import row_counts, row_sums, rows_of
 from brewledger.llm.labels import with_labels
 from brewledger.llm.logistic import fit_logistic, sigmoid
 from brewledger.llm.tasks import Columns, ids_and_texts, map_partitions, per_text, text_slices
@@ -50,13 +52,15 @@ class ToxicitySettings:
     A feature is used if the G statistic of its presence against the label, over all examples, is `min_evidence` or
     more; the weaker its evidence, the harder `ridge` shrinks it. `fairness` weighs the mean squared change of a
     sentence's logit under a swap against the mean logistic loss, and 0 turns that off. The evidence and the swaps
-    cover all examples, whereas the loss is taken on a hash sample of about `max_examples` of them.
+    cover all examples, whereas the loss is taken on a hash sample of about `max_examples` of them, or of as many as
+    hold about `max_sample_bytes` of text if that is fewer. Only that sample's features reach Spark's driver.
     """
 
     fairness: float = 1.0
     ridge: float = 0.3
     min_evidence: float = 10.0
     max_examples: int = 30_000
+    max_sample_bytes: int = 128 << 20
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -83,16 +87,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Without examples of both labels, the model gives every text the same score, which is 0.5 without any.
     """
     examples = stored(with_labels(ids_and_texts(docs), labels).select("text", "label").distinct())
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    total, toxic, size = examples.selectExpr("count(*)", "count_if(label = 1)", "avg(octet_length(text))").first()
+    sampled = min(total, settings.max_examples, int(settings.max_sample_bytes / (size or 1)))
     features, evidence = _columns(_evidence(examples, total, toxic).where(F.col("g") >= settings.min_evidence))
-    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < settings.max_examples)
+    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < sampled)
     schema = "key long, label int, columns array<int>, values array<float>"
     design = map_partitions(sample.withColumn("key", F.xxhash64("text", "label")), partial(_design, features), schema)
 
-    first, second, products = _columns(_swap_moments(examples, settings.identity_terms))
+    moments = swap_moments(examples, settings.identity_terms)
+    (first, second), products = np.array(list(moments), int).reshape(-1, 2).T, np.array(list(moments.values()))
     used = np.isin(first, features) & np.isin(second, features)
     first, second = (np.searchsorted(features, side[used]) for side in (first, second))
-    pairing = products[used] * settings.fairness * min(total, settings.max_examples)
+    pairing = products[used] * settings.fairness * sampled
     shrinkage = np.append(settings.ridge / evidence, BIAS_RIDGE)
 
     def penalty_gradient(weights: np.ndarray) -> np.ndarray:
@@ -109,11 +115,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def counterfactuals(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> Iterator[tuple[str, str]]:
     """Each sentence with an identity term, in lower case, paired with its version for each other term of that kind."""
-    for sentence in dict.fromkeys(SENTENCE.findall(text.lower())):
-        words = set(re.findall(r"\w+", sentence))
-        for term, other in ((term, other) for kind in terms for term in kind if term in words for other in kind):
-            if other != term:
-                yield sentence, re.sub(rf"\b{term}\b", other, sentence)
+    for sentence in _sentences(text):
+        pieces = re.split(r"([^\W_]+)", sentence)
+        for term, other in _swaps(terms):
+            if term in pieces:
+                yield sentence, "".join(other if piece == term else piece for piece in pieces)
+
+
+def swap_moments(examples: DataFrame, terms: Sequence[Sequence[str]]) -> dict[tuple[int, int], float]:
+    """For pairs of features, the mean product of their changes over the `counterfactuals` of every `text`.
+
+    With weights `w`, the mean squared change of a logit is the sum of `w[a] * w[b]` times these. A swap only moves the
+    density of one term to another, so two sums per term settle all its pairs and no swapped sentence is built.
+    """
+    listed = list(dict.fromkeys(term for kind in terms for term in kind))
+    features, offsets = _occurrences(pa.array(listed, pa.string()))
+    if (np.diff(offsets) != 2).any():
+        raise ValueError("Every identity term must be a single word")
+    features_of = dict(zip(listed, features.reshape(-1, 2).tolist()))
+    sums = map_partitions(examples, partial(_mentions, listed), "term string, sentences long, squares double")
+    totals = {term: figures for term, *figures in sums.groupBy("term").sum("sentences", "squares").collect()}
+    swaps = [(term, other, *totals[term]) for term, other in _swaps(terms) if term in totals and totals[term][0]]
+    pairs, moments = sum(sentences for _, _, sentences, _ in swaps), defaultdict(float)
+    for term, other, _, squares in swaps:
+        change = list(zip(features_of[term] + features_of[other], (1, 1, -1, -1)))
+        for (first, x), (second, y) in product(change, change):
+            moments[first, second] += x * y * squares / pairs
+    return dict(moments)
+
+
+def _sentences(text: str) -> Iterable[str]:
+    return dict.fromkeys(SENTENCE.findall(text.lower()))
+
+
+def _swaps(terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
+    return (swap for kind in terms for swap in permutations(kind, 2))
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,26 +189,19 @@ def _evidence(examples: DataFrame, total: int, toxic: int) -> DataFrame:
     return counts.agg((2 * (entropy(*everywhere) - entropy(*present) - entropy(*absent))).alias("g"))
 
 
-def _swap_moments(examples: DataFrame, terms: Sequence[Sequence[str]]) -> DataFrame:
-    """The mean outer product of how a swap changes a sentence's features, which only those of identity terms do."""
-    any_term = rf"(?i)\b(?:{'|'.join(term for kind in terms for term in kind)})\b"
-
-    def change(pair: tuple[str, str]) -> list[tuple[int, float]]:
-        features, offsets = _occurrences(pa.array(pair))
-        distinct, index = np.unique(features, return_inverse=True)
-        difference = np.bincount(index, np.repeat([1, -1], np.diff(offsets))) * _density_of_one(offsets)[0]
-        return list(zip(distinct[difference != 0].tolist(), difference[difference != 0].tolist()))
-
-    def changes(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            texts = rows["text"].filter(pc.match_substring_regex(rows["text"], any_term)).to_pylist()
-            yield {"change": [change(pair) for text in texts for pair in counterfactuals(text, terms)]}
-
-    pairs = stored(map_partitions(examples, changes, "change map<int, double>"))
-    products = pairs.select("change", F.explode("change").alias("first", "x"))
-    products = products.select("first", "x", F.explode("change").alias("second", "y"))
-    mean = F.sum(F.col("x") * F.col("y")) / max(pairs.count(), 1)
-    return products.groupBy("first", "second").agg(mean.alias("mean"))
+def _mentions(terms: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per term: the sentences that hold it, and the sum of the squares of its density in them."""
+    any_term, hashes = f"(?i){'|'.join(terms)}", pa.array(Words.of(pa.array(terms, pa.string())).hashes())
+    sentence_counts, squares = np.zeros(len(terms), np.int64), np.zeros(len(terms))
+    for rows in text_slices(batches):
+        texts = rows["text"].filter(pc.match_substring_regex(rows["text"], any_term)).to_pylist()
+        words = Words.of(pa.array([sentence for text in texts for sentence in _sentences(text)], pa.string()))
+        term = pc.index_in(words.hashes(), hashes).fill_null(-1).to_numpy()
+        cells, counts = np.unique((rows_of(words.per_text) * len(terms) + term)[term >= 0], return_counts=True)
+        sentence, term = np.divmod(cells, len(terms))
+        sentence_counts += np.bincount(term, minlength=len(terms))
+        squares += np.bincount(term, (counts * _density_of_one(2 * words.offsets)[sentence]) ** 2, len(terms))
+    yield {"term": terms, "sentences": sentence_counts, "squares": squares}
 
 
 def _design(selected: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
