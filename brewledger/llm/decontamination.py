@@ -6,18 +6,26 @@ Jaccard similarity of their shingles has the last word. A shingle's weight is ho
 
 Shingles that no item has cannot add to a similarity. They get no vote in a fingerprint, and windows with too many of
 them to reach the threshold are skipped, which loses nothing and spares nearly all of a clean corpus.
+
+A long item is indexed in parts, and a document in which any part turns up is verified against the whole item. An item
+that is shorter than a shingle is a single shingle of its own length, whose hash is its fingerprint.
 """
 
 import math
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewledger.functions.columns import named
+from brewledger.operators.frames import stack
 from brewledger.sources.scratch import broadcast_if_small, stored
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
+# Thai and Lao, Myanmar, Khmer, kana and Han, which are written without spaces: each character counts as a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+LETTERS = r"\p{L}\p{N}\p{M}"
+WORD = f"[0-9A-Z[{LETTERS}&&[^{UNSPACED}]]]+|[{UNSPACED}&&[{LETTERS}]]"
 BROADCAST_ROWS = 2_000_000
 # The 64 vote counts of a SimHash are kept as four 16-bit counters in each of 16 longs.
 COUNTER_BITS, EVERY_COUNTER, MAJORITY_BIT = 16, 0x0001_0001_0001_0001, 14
@@ -29,7 +37,7 @@ ROUNDING = 1e-9
 class SimHashSettings:
     """With the defaults, a window right at the threshold lies within the radius with probability 0.997.
 
-    Items of over `passage_shingles` shingles are searched for in equal parts of at most that many.
+    Items of over `passage_shingles` shingles are indexed in equal parts of at most that many.
     """
 
     threshold: float = 0.8
@@ -58,9 +66,10 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document: `doc_id`, `contaminated`, `n_items`, the best matching `item_id` and its `similarity`.
 
-    Case, punctuation and spacing do not count. Null, empty and shorter texts than a shingle match nothing, as
-    documents and as items. Rows with a repeated or null `doc_id` are judged each by its own text, and a tie between
-    items goes to the smallest id. A clean document has no item and similarity 0; all are clean if `benchmark` is empty.
+    Case, punctuation and spacing do not count. Null, empty and wordless texts match nothing, as documents and as
+    items. An item of any other length is found, so leave out those that are too short to be telling. Rows with a
+    repeated or null `doc_id` are judged each by its own text, and a tie between items goes to the smallest id. A clean
+    document has no item and similarity 0; all are clean if `benchmark` is empty.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "item_id"))["item_id"]
     verdicts = (
@@ -104,14 +113,29 @@ def _row_key() -> Column:
 
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings) -> DataFrame:
     """The best `similarity` of each document `key` and `item_id` that reaches the threshold."""
-    passages = stored(_passages(benchmark, settings))
-    shortest, longest = passages.agg(F.min("size"), F.max("size")).first()
+    item_key = F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text")).alias("key")
+    items, texts = benchmark.select(item_key, "text").dropDuplicates(["key"]), docs.select(_row_key(), "text")
+    passages = stored(_passages(items, settings))
+    shortest, longest, has_parts = passages.agg(F.min("size"), F.max("size"), F.bool_or("is_part")).first()
+    found = _passage_matches(texts, passages, shortest or 1, longest or 1, settings)
+    if has_parts:
+        found = stored(found)
+        found = stack([found.where("NOT is_part"), _long_item_matches(texts, items, found.where("is_part"), settings)])
+    widths = benchmark.select(F.least(F.size(_words()), F.lit(settings.shingle_words))).distinct().collect()
+    short = [_short_item_matches(texts, items, width) for (width,) in widths if 0 < width < settings.shingle_words]
+    best = stack([found, *short]).groupBy("key", "item.item_id").agg(F.max("similarity").alias("similarity"))
+    return best.where(F.col("similarity") >= settings.threshold)
+
+
+def _passage_matches(
+    texts: DataFrame, passages: DataFrame, shortest: int, longest: int, settings: SimHashSettings
+) -> DataFrame:
+    """The exact `similarity` of each window whose fingerprint is near that of an `item`, or of a part of one."""
     vocabulary = passages.select(F.explode("shingles").alias("shingle")).distinct()
     index = hamming_index(passages.select("passage", "size", "target"), settings)
-
-    texts = docs.select(_row_key(), "text")
-    known = _shingles(texts, settings).join(broadcast_if_small(vocabulary, BROADCAST_ROWS), "shingle", "left_semi")
-    windows = _windows(known, shortest or 1, longest or 1, settings)
+    shingles = _shingles(texts, settings.shingle_words)
+    known = shingles.join(broadcast_if_small(vocabulary, BROADCAST_ROWS), "shingle", "left_semi")
+    windows = _windows(known, shortest, longest, settings)
     candidates = within_radius(windows, broadcast_if_small(index, BROADCAST_ROWS), settings).select(
         "key", "passage", "span", F.slice("shingles", F.col("first") + 1, "votes").alias("window")
     )
@@ -121,33 +145,70 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings) -
         return total + F.greatest(F.least(in_window, entry["count"]) - 1, F.lit(0))
 
     shared = F.aggregate("repeated", F.size(F.array_intersect("window", "shingles")), shared_repeats)
-    return (
-        candidates.join(passages, "passage")
-        .withColumn("shared", shared)
-        .groupBy("key", "item_id")
-        .agg(F.max(F.col("shared") / (F.col("span") + F.col("size") - F.col("shared"))).alias("similarity"))
-        .where(F.col("similarity") >= settings.threshold)
-    )
+    verified = candidates.join(passages, "passage").withColumn("shared", shared)
+    return verified.select("key", "item", "is_part", _jaccard())
+
+
+def _long_item_matches(texts: DataFrame, items: DataFrame, suspects: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """The exact `similarity` of every item-sized window of each suspected `key` and `item`, in one sweep.
+
+    A shingle that an item has m times is shared by the windows that hold it and fewer than m of its earlier copies.
+    Their starts are an interval, so a running sum over the intervals' ends gives what every window shares.
+    """
+    pairs = suspects.select("key", "item").distinct()
+    wanted = _shingles(items, settings.shingle_words).groupBy(*named(item="key", size="n_shingles"), "shingle").count()
+    suspected = texts.join(broadcast_if_small(pairs.select("key").distinct()), "key", "left_semi")
+    hits = _shingles(suspected.dropDuplicates(["key"]), settings.shingle_words)
+    positions = F.sort_array(F.collect_list("position")).alias("positions")
+    copies = hits.groupBy("key", "n_shingles", "shingle").agg(positions)
+
+    def interval(position: Column, number: Column) -> Column:
+        displaced = F.get("positions", (number - F.col("count")).cast("int"))
+        opening = F.struct(*named(start=F.greatest(position - F.col("size"), displaced) + 1, change=F.lit(1)))
+        return F.array(opening, F.struct(*named(start=position, change=F.lit(-1))))
+
+    shared = copies.join(pairs, "key").join(wanted, ["item", "shingle"])
+    ends = shared.select("key", "item", "n_shingles", "size", F.inline(F.flatten(F.transform("positions", interval))))
+    sweep = Window.partitionBy("key", "item").orderBy("start", F.desc("change"))
+    window = {
+        "shared": F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, -1)),
+        "span": F.least("size", F.col("n_shingles") - F.col("start")),
+    }
+    return ends.withColumns(window).where("change < 0").select("key", "item", _jaccard())
+
+
+def _short_item_matches(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Items of so few words that a window either equals them or shares nothing."""
+    wanted = _shingles(items, width).where("n_shingles = 1").select(F.col("key").alias("item"), "shingle")
+    found = _shingles(texts, width).join(broadcast_if_small(wanted, BROADCAST_ROWS), "shingle")
+    return found.select("key", "item", F.lit(1.0).alias("similarity"))
+
+
+def _jaccard() -> Column:
+    return (F.col("shared") / (F.col("span") + F.col("size") - F.col("shared"))).alias("similarity")
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0)
 
 
-def _shingles(texts: DataFrame, settings: SimHashSettings) -> DataFrame:
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
     """One row per `key` and `position`, with the hash of the `shingle` there and the text's `n_shingles`."""
-    words = texts.select("key", F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0).alias("words"))
-    count = F.size("words") - settings.shingle_words + 1
+    words = texts.select("key", _words().alias("words"))
+    count = F.size("words") - width + 1
     positions = F.when(count > 0, F.sequence(F.lit(0), count - 1))
-    shingle = F.xxhash64(*(F.col("words")[F.col("position") + shift] for shift in range(settings.shingle_words)))
+    shingle = F.xxhash64(*(F.col("words")[F.col("position") + shift] for shift in range(width)))
     return words.withColumn("position", F.explode(positions)).select(
         "key", "position", count.alias("n_shingles"), shingle.alias("shingle")
     )
 
 
-def _passages(benchmark: DataFrame, settings: SimHashSettings) -> DataFrame:
+def _passages(items: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each item, or part of a long one, with its shingles, those of them that repeat, and its fingerprint."""
-    key = F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text")).alias("key")
     parts = F.ceil(F.col("n_shingles") / settings.passage_shingles)
     grouped = (
-        _shingles(benchmark.select(key, "text").dropDuplicates(["key"]), settings)
-        .groupBy("key", F.floor(F.col("position") * parts / F.col("n_shingles")))
+        _shingles(items, settings.shingle_words)
+        .groupBy(*named(item="key", is_part=parts > 1), F.floor(F.col("position") * parts / F.col("n_shingles")))
         .agg(F.collect_list("shingle").alias("shingles"), F.count("*").cast("int").alias("size"))
     )
 
@@ -157,7 +218,8 @@ def _passages(benchmark: DataFrame, settings: SimHashSettings) -> DataFrame:
 
     return grouped.select(
         F.monotonically_increasing_id().alias("passage"),
-        "key.item_id",
+        "item",
+        "is_part",
         "size",
         "shingles",
         F.filter(F.transform(F.array_distinct("shingles"), counted), lambda it: it["count"] > 1).alias("repeated"),

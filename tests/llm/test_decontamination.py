@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from brewledger.llm.decontamination import (
@@ -26,8 +27,10 @@ def shingles(text: str) -> list[tuple]:
 
 def best_window(text: str, item: str) -> float:
     runs, wanted = shingles(text), Counter(shingles(item))
-    windows = (Counter(runs[start : start + wanted.total()]) for start in range(len(runs)))
-    return max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
+    numbers = {run: number for number, run in enumerate({*runs, *wanted})}
+    coded, target = np.array([numbers[run] for run in runs], int), np.array([wanted[run] for run in numbers])
+    windows = (np.bincount(coded[start : start + wanted.total()], minlength=len(numbers)) for start in range(len(runs)))
+    return max((np.minimum(window, target).sum() / np.maximum(window, target).sum() for window in windows), default=0)
 
 
 def benchmark(spark, items):
@@ -58,9 +61,33 @@ def test_verdicts_equal_those_of_sliding_every_item_over_every_text(spark):
     assert sum(0.8 <= row.similarity < 1 for row in found) >= 4
 
 
+def test_long_items_are_judged_whole(spark):
+    items = {1: prose(31, 260), 2: prose(32, 262), 3: prose(33, 2000), 4: f"{prose(34, 90)} " * 4}
+
+    def opening(item: int, words: int) -> str:
+        return " ".join(items[item].split()[:words])
+
+    passages = [(1, opening(1, 135)), (2, opening(2, 135)), (3, opening(3, 256)), (2, items[2]), (4, items[4] * 2)]
+    passages += [(1, edited(items[1], 0, 3)), (2, edited(items[2], 0, 3)), (4, edited(items[4], 0, 2))]
+    passages += [(3, edited(items[3], 0, 25)), (3, edited(items[3], 0, 70))]
+    passages += [(3, opening(3, 1850)), (4, opening(4, 200))]
+    texts = [f"{prose(n, 30)} {passage} {prose(70 + n, 30 * (n % 2))}" for n, (_, passage) in enumerate(passages)]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items.items()))
+    exact = [best_window(text, items[item]) for text, (item, _) in zip(texts, passages)]
+    assert [row.similarity for row in sorted(found.collect())] == pytest.approx([x * (x >= 0.8) for x in exact])
+    assert sum(0.8 <= value < 1 for value in exact) >= 5
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = [(1, "Who wrote Don Quixote?"), (2, "中国的首都是哪里？请回答。"), (3, "Zugzwang")]
+    texts = ["Say, who WROTE don Quixote", "问题中国的首都是哪里，请回答好吗", "zugzwang!", "Who wrote Don Juan?", "中国的首都很大"]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert [row.item_id for row in sorted(found.collect())] == [1, 2, 3, None, None]
+
+
 def test_odd_rows_are_each_judged_by_their_own_text_and_keep_their_columns(spark):
     long_item = prose(7, 700)
-    items = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (5, None), (6, ""), (7, "word"), (8, long_item)]
+    items = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[2]), (5, None), (6, ""), (7, "?!"), (8, long_item)]
     clean = [*odd_documents(), (1, prose(20, 30))]
     tainted = [(1, ITEMS[1]), (1, ITEMS[1]), (None, f"See {ITEMS[2]}"), (2, f"{prose(21, 500)} {long_item}")]
     docs = documents(spark, clean + tainted)
