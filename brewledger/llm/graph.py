@@ -93,12 +93,12 @@ def _downward(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest one."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return lookup(edges, lowest, "root").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
+    joined = lookup(edges, edges.groupBy("node").agg(F.min("root").alias("lowest")), "node", how="inner")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return _downward(joined.select(moved.alias("moved"), "lowest"))
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
-from brewledger.llm.arrays import mix, offsets_of, random_words
+from brewledger.llm.arrays import mix, offsets_of, random_words, rows_of
 from brewledger.llm.graph import TILE, connected_components, in_tiles, tile_pairs, with_root, with_settled_part
 from brewledger.llm.probminhash import Shingles
 from brewledger.llm.tasks import Columns, ids_and_texts, map_groups, map_partitions, map_texts, text_slices, whole_text
+from brewledger.operators.joins import lookup
 from brewledger.sources.scratch import stored
 
 ROUNDING = 1e-9
@@ -64,7 +65,7 @@ def _classify(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     rooted = with_root(nodes.drop("buckets"), _components(nodes, docs, settings))
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    classified = rows.select("doc_id", "digest").join(rooted.join(classes, "root"), "digest")
+    classified = lookup(rows.select("doc_id", "digest"), lookup(rooted, classes, "root"), "digest")
     return classified.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
@@ -79,18 +80,44 @@ def _components(nodes: DataFrame, docs: DataFrame, settings: MinHashSettings) ->
     wanted = stored(nodes.join(members, "node", "left_semi").select("digest", "node"))
     texts = _growing(stored(docs.join(_growing(wanted), "digest").select("node", "text").dropDuplicates(["node"])))
 
-    spokes = stored(members.join(_hubs(members), "bucket").where("node != hub"))
+    spokes = stored(lookup(members, _hubs(members), "bucket").where("node != hub"))
     pairs = spokes.select("node", "hub").distinct().join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub")
     found = connected_components(map_partitions(pairs, partial(_verify_spokes, settings), "a long, b long"))
 
-    placed = with_root(spokes.select("bucket", "node", "bytes"), found)
-    load = F.greatest(F.lit(1), F.col("bytes") / BLOCK_BYTES * BLOCK_TEXTS)
-    unsettled = with_settled_part(placed, "bucket", load, BLOCK_TEXTS).drop("bytes")
-    tiles = in_tiles(unsettled.join(texts, "node"), BLOCK_TEXTS)
+    unsettled = stored(_unsettled(with_root(spokes.select("bucket", "node", "bytes"), found)))
+    is_crowded = F.col("size") - F.col("settled") > BLOCK_TEXTS
+    if not (crowded := unsettled.where(is_crowded)).isEmpty():
+        unsettled = unsettled.where(~is_crowded).unionByName(_thinned(crowded, texts, settings))
+    tiles = in_tiles(unsettled.drop("bytes").join(texts, "node"), BLOCK_TEXTS)
     further = map_groups(tiles, ["bucket", *TILE], partial(_verify_tile, settings), "node long, root long")
     return connected_components(found.unionByName(further))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    load = F.greatest(F.lit(1), F.col("bytes") / BLOCK_BYTES * BLOCK_TEXTS)
+    return with_settled_part(members, "bucket", load, BLOCK_TEXTS)
+
+
+def _thinned(crowded: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Spare the tiles the texts that only boilerplate has brought together. No link is lost.
+
+    A new link can rest only on shingles that several groups have. If those are shares x and y of two texts' weight,
+    their similarity is at most xy / (x + y - xy). So a text with a share below the threshold t leaves its bucket, and
+    texts with shares below 2t / (1 + t) need not meet each other.
+    """
+    members = crowded.select("node", "root").distinct().join(texts, "node")
+    schema = "node long, root long, shingle long, share double"
+    shingles = map_texts(members, partial(_shingle_shares, settings), schema)
+    spanning = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
+    common = lookup(shingles.drop("root"), _growing(spanning), "shingle", how="left_semi")
+    shares = stored(common.groupBy("node").agg(F.sum("share").alias("share")))
+    needed = settings.threshold - 2 * ROUNDING
+    hopeful = crowded.select("bucket", "node", "bytes", "root").join(shares.where(F.col("share") >= needed), "node")
+    as_one = F.when(F.col("share") < 2 * needed / (1 + needed), -1).otherwise(F.col("root"))
+    thinned = _unsettled(hopeful.withColumns({"own_root": F.col("root"), "root": as_one}))
+    return thinned.drop("root", "share").withColumnRenamed("own_root", "root")
+
+
 def _growing(table: DataFrame) -> DataFrame:
     """Mark a table that grows with the corpus, so that it is joined by shuffle and is never broadcast."""
     return table.hint("merge")
@@ -119,6 +146,14 @@ def _sketch(settings: MinHashSettings, docs: pa.RecordBatch) -> Columns:
     return {"doc_id": docs["doc_id"], "digest": docs["digest"], "bytes": docs["bytes"], "buckets": lists}
 
 
+def _shingle_shares(settings: MinHashSettings, texts: pa.RecordBatch) -> Columns:
+    shingles = Shingles.of(texts["text"], settings.shingle_words)
+    text = rows_of(np.diff(shingles.offsets))
+    owners = texts.select(["node", "root"]).take(text)
+    share = shingles.weights / np.bincount(text, shingles.weights)[text]
+    return {"node": owners["node"], "root": owners["root"], "shingle": shingles.hashes.view(np.int64), "share": share}
+
+
 def _verify_spokes(settings: MinHashSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for pairs in text_slices(batches, columns=("text", "hub_text")):
         texts = pa.concat_arrays([pairs["text"], pairs["hub_text"]]).dictionary_encode()

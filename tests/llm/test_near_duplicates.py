@@ -98,6 +98,18 @@ def test_a_stranger_does_not_make_a_large_group_meet_itself(spark, monkeypatch):
     assert 500 < max(bag(tiles[0], "bucket").values()) <= 600 + 31
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    boilerplate = prose(1, 150)
+    rows = [(n, " ".join([boilerplate, *(f"own{n}x{word}" for word in range(25 + n % 20))])) for n in range(1000)]
+    rows += [(1000 + n, f"{text} again") for n, text in rows[:100]]
+    tiles = watch_tiles(monkeypatch, near_duplicates)
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert bag(classes, "doc_id", "class_id") == Counter((n, n % 1000) for n, _ in rows)
+    # Meeting each other, a quarter of the texts would be in each of 32 buckets, and there in 13 tiles each.
+    assert tiles[0].count() < len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 20)
     rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (5, None), (6, ""), *[(None, other)] * 2]
