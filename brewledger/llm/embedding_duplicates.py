@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewledger.llm.arrays import mix, random_words
+from brewledger.llm.arrays import MULTIPLIERS, mix, places_of, random_words, rows_of
 from brewledger.llm.graph import (
     TILE,
     connected_components,
@@ -26,6 +27,7 @@ from brewledger.sources.scratch import stored
 COMPONENTS_AT_ONCE = 1 << 15
 BYTE_DEVIATION = np.arange(256).std()
 ROUNDING = 1e-9
+PASS_RECALL = 0.45
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class ForestSettings:
     """`spill` is how far a unit vector's projection, whose deviation is 1, may be from a split to go to both sides.
 
     With the defaults, a split parts a pair at the threshold with probability 0.03 and copies 4% of the vectors. At a
-    depth of 20, which serves half a billion vectors of one label, the forest still finds 99.7% of such pairs.
+    depth of 20, which serves half a billion vectors of one label, the forest still finds 99.7% of such pairs. That
+    holds for well-spread vectors. Those that share a direction are parted more often, and get further subtrees.
     """
 
     threshold: float = 0.98
@@ -42,6 +45,11 @@ class ForestSettings:
     leaf_size: int = 512
     seed: int = 0
 
+    @property
+    def link_distance(self) -> float:
+        """How far apart two unit vectors at the threshold are."""
+        return (2 - 2 * self.threshold) ** 0.5
+
 
 def embedding_duplicate_groups(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id reachable by links) and `kept`.
@@ -71,7 +79,7 @@ def embedding_duplicate_groups(vectors: DataFrame, settings: ForestSettings = Fo
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.drop("label", "embedding").join(links, "node", "left")
     rooted = with_root(counted, connected_components(findings.select("node", "root")))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    named = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     compared = lookup(comparable, named, "digest", how="inner").select("vec_id", n_links, "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
@@ -81,22 +89,33 @@ def embedding_duplicate_groups(vectors: DataFrame, settings: ForestSettings = Fo
 def _grow_forest(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
     """One row per `node` and leaf (`cell`), with the leaf's `size`.
 
-    A cell's split depends only on its id, so each pass takes all crowded cells down as many levels as their size
-    calls for. A cell that such a pass has not even halved is a dense cluster: it stays a leaf and is tiled.
+    The direction of a split depends only on the cell's id, so each pass takes all crowded cells down as many levels as
+    their size calls for. The first pass splits at the origin. Later ones split at the cell's mean, which also parts
+    vectors that share a direction. What lies within about a link of that mean is a dense cluster, in which most pairs
+    are links: it becomes a leaf of any size, and is tiled.
     """
     roots = (F.xxhash64("label", F.size("embedding"), F.lit(settings.seed), F.lit(t)) for t in range(settings.trees))
-    places = nodes.select("node", F.explode(F.array(*roots)).alias("cell"), F.lit(float("inf")).alias("parent_size"))
-    is_crowded = (F.col("size") > settings.leaf_size) & (F.col("size") <= F.col("parent_size") / 2)
+    places = nodes.select("node", F.explode(F.array(*roots)).alias("cell"), F.lit(False).alias("is_dense"))
+    is_crowded, vectors = (F.col("size") > settings.leaf_size) & ~F.col("is_dense"), nodes.select("node", "embedding")
     leaves = []
     while True:
-        sized = stored(places.join(places.groupBy("cell").agg(F.count("*").alias("size")), "cell"))
+        sized = stored(lookup(places, places.groupBy("cell").agg(F.count("*").alias("size")), "cell"))
         leaves.append(sized.where(~is_crowded).select("node", "cell", "size"))
-        if sized.where(is_crowded).isEmpty():
+        if (crowded := sized.where(is_crowded)).isEmpty():
             return reduce(DataFrame.unionByName, leaves)
-        crowded = sized.where(is_crowded).groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("cells"))
-        descending = crowded.join(nodes.select("node", "embedding"), "node")
-        schema = "node long, cell long, parent_size long"
-        places = stored(_map_vectors(descending, partial(_descend, settings), schema))
+        cells = crowded.groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("cells"))
+        members = cells.join(vectors, "node").select("node", "embedding", F.inline("cells").alias("crowd", "size"))
+        if len(leaves) > 1:
+            members = lookup(members, _centres(members), "crowd")
+        places = stored(_map_vectors(members, partial(_descend, settings), "node long, cell long, is_dense boolean"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The sum of the unit vectors of each `crowd`, as its `centre`."""
+    sums = _map_vectors(members, _direction_sums, "crowd long, axis long, total double")
+    axes = sums.groupBy("crowd", "axis").agg(F.sum("total").alias("total"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre")
+    return stored(axes.groupBy("crowd").agg(centre))
 
 
 def _cores(nodes: DataFrame, crowded: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -107,10 +126,7 @@ def _cores(nodes: DataFrame, crowded: DataFrame, settings: ForestSettings) -> Da
     """
     crowds = crowded.groupBy("node").agg(F.max(F.struct("size", "cell"))["cell"].alias("crowd"))
     members = stored(nodes.select("node", "embedding", "copies").join(stored(crowds), "node"))
-    sums = _map_vectors(members, _direction_sums, "crowd long, axis long, total double")
-    axes = sums.groupBy("crowd", "axis").agg(F.sum("total").alias("total"))
-    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre")
-    centred = lookup(members, stored(axes.groupBy("crowd").agg(centre)), "crowd")
+    centred = lookup(members, _centres(members), "crowd")
     inside = stored(_map_vectors(centred, partial(_near_centre, settings), "node long, crowd long, copies long"))
     totals = inside.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
     return lookup(inside, totals, "crowd").select("node", (F.col("rows") - F.col("copies")).alias("links"), "root")
@@ -179,19 +195,42 @@ def _near_centre(settings: ForestSettings, batch: pa.RecordBatch) -> Columns:
 
 
 def _descend(settings: ForestSettings, batch: pa.RecordBatch) -> Columns:
-    units = _units(batch["embedding"])
-    row, starts = batch["cells"].value_parent_indices().to_numpy(), batch["cells"].flatten()
-    cell, size = starts.field("cell").to_numpy().view(np.uint64), starts.field("size").to_numpy()
-    levels = np.ceil(np.log2(size / settings.leaf_size)) + 1
+    cell, size = batch["crowd"].to_numpy().view(np.uint64), batch["size"].to_numpy()
+    offsets, levels = _units(batch["embedding"]), np.ceil(np.log2(size / settings.leaf_size)) + 1
+    subtrees, dense = np.ones(len(cell), np.int64), np.empty(0, np.int64)
+    if "centre" in batch.column_names:
+        means = batch["centre"].flatten().to_numpy().reshape(offsets.shape) / size[:, None]
+        offsets -= means
+        distance, spread = np.linalg.norm(offsets, axis=1), np.sqrt(np.abs(1 - np.square(means).sum(axis=1)))
+        dense = np.flatnonzero(distance <= settings.link_distance + settings.spill)
+        descends = distance > max(settings.link_distance - settings.spill, settings.spill)
+        subtrees = _subtrees(settings, spread, levels) * descends
+    dense_cell, row = mix(cell[dense]), rows_of(subtrees)
+    cell, levels = cell[row] + places_of(subtrees).astype(np.uint64) * MULTIPLIERS[0], levels[row]
     while len(moving := np.flatnonzero(levels > 0)):
-        directions = random_words(cell[moving], -(-units.shape[1] // 8)).view(np.int8)[:, : units.shape[1]] + 0.5
-        projection = np.einsum("ij,ij->i", directions, units[row[moving]]) / BYTE_DEVIATION
+        directions = random_words(cell[moving], -(-offsets.shape[1] // 8)).view(np.int8)[:, : offsets.shape[1]] + 0.5
+        projection = np.einsum("ij,ij->i", directions, offsets[row[moving]]) / BYTE_DEVIATION
         left, right = moving[projection <= settings.spill], moving[projection > -settings.spill]
         resting = np.flatnonzero(levels <= 0)
         cell = np.concatenate([cell[resting], mix(cell[left] + 1), mix(cell[right] + 2)])
         source = np.concatenate([resting, left, right])
-        row, size, levels = row[source], size[source], levels[source] - 1
-    return {"node": batch["node"].take(row), "cell": cell.view(np.int64), "parent_size": size}
+        row, levels = row[source], levels[source] - 1
+    is_dense = np.repeat([False, True], [len(row), len(dense)])
+    cell = np.concatenate([cell, dense_cell]).view(np.int64)
+    return {"node": batch["node"].take(np.concatenate([row, dense])), "cell": cell, "is_dense": is_dense}
+
+
+def _subtrees(settings: ForestSettings, spread: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """How many independent subtrees a cell needs to keep a pair at the threshold together with `PASS_RECALL`.
+
+    The closer a cell's vectors lie to their mean, the likelier a split is to part such a pair. It does so if the pair's
+    midpoint is nearer to it than half their distance less the spill, where both are normal along its direction.
+    """
+    half, spill = NormalDist(0, max(settings.link_distance / 2, ROUNDING)), settings.spill
+    exposed = 2 * (half.variance * half.pdf(spill) - spill * half.cdf(-spill))
+    midpoint_deviation = np.sqrt(np.maximum(spread, 2 * half.stdev + spill) ** 2 - half.variance)
+    kept = np.minimum((1 - np.sqrt(2 / np.pi) * exposed / midpoint_deviation) ** levels, PASS_RECALL)
+    return np.ceil(np.log1p(-PASS_RECALL) / np.log1p(-kept) - ROUNDING).astype(np.int64)
 
 
 def _compare(settings: ForestSettings, tile: pa.Table) -> Columns:

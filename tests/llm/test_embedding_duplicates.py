@@ -47,6 +47,24 @@ def test_a_tight_crowd_is_counted_exactly_without_meeting_itself(spark, monkeypa
     assert tiles[0].count() < 6 * ForestSettings().trees * len(vectors)
 
 
+def test_vectors_that_share_a_direction_are_split_and_their_twins_found(spark, monkeypatch):
+    def units(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+    draw = np.random.default_rng(2)
+    # Any two of these have a cosine of about 0.9, and a twin has one of 0.981.
+    alike = units(3 * units(draw.normal(size=64)) + units(draw.normal(size=(15_500, 64))))
+    noise = draw.normal(size=(500, 64))
+    aside = units(noise - (noise * alike[:500]).sum(axis=1, keepdims=True) * alike[:500])
+    vectors = np.vstack([alike, 0.981 * alike[:500] + np.sqrt(1 - 0.981**2) * aside])
+    tiles = watch_tiles(monkeypatch, embedding_duplicates)
+    groups = embedding_duplicate_groups(frame(spark, [(*row, 0) for row in enumerate(vectors.tolist())], SCHEMA))
+    linked = sum((block @ vectors.T >= 0.98).sum() for block in np.split(vectors, 16)) - len(vectors)
+    found, compared = groups.groupBy().sum("n_links").first()[0], sum(n * n for n in bag(tiles[0], "cell").values())
+    assert 0.95 * linked <= found <= linked
+    assert compared < 0.4 * len(vectors) ** 2
+
+
 def test_unusable_vectors_link_with_nothing_and_every_row_counts(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]] * 2
