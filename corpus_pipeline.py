@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. Its
 result is written as Parquet and read back, so a lost executor never costs more than part of one stage.
+
+Every stage reads texts whole, however long they are, and gives an empty result for an empty table. All but the last
+hand on extra columns as they are, whatever their names; the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +24,47 @@ from brewledger.sources.scratch import scratch_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as an empty one, and a score right at the bar stays. Rows with a repeated or null id are
+    each judged by their own text. Without any label, every document stays.
+    """
     model = fit_quality(docs, training_labels(read_corpus(spark, sf_dir, "labels"), "quality"))
     return keep_quality(docs, model, MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    The one with the smallest id stays, a null id being the last choice, and of repeated rows one. Null and empty texts
+    are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay, and a similarity right at the threshold goes. Rows with a repeated or null id are each
+    judged by their own text.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked."""
+    """Keep every document, with its secrets masked and `n_chars` brought up to date.
+
+    A null text stays null and gets a null length. Overlapping secrets share one mask, and repeated rows all stay.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into numbered training sequences."""
+    """Cut the documents' token ids into numbered training sequences.
+
+    A null or empty text gives a sequence of just the end id. Rows with a repeated or null id are each packed, and
+    pieces of equal length are numbered in no particular order.
+    """
     return pack_documents(docs, tokenizer_file(TRAINING_TOKENIZER), TRAINING_END_ID)
 
 

@@ -41,5 +41,14 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         assert np.frombuffer(packed, "<u4").tolist() == [*ids, 0]
 
 
+def test_a_very_long_text_is_read_to_its_end_by_every_stage(spark, tmp_path):
+    item, body = prose(500, 30), prose(1, 40_000)
+    # The password is made up for the test.
+    rows = [(1, f"{body} password=hjKwqzpv"), (2, edited(body, 0, 20)), (3, f"{prose(2, 40_000)} {item}")]
+    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, item)]))
+    packed = b"".join(row.ids for row in pieces.orderBy("start").collect())
+    assert np.frombuffer(packed, "<u4").tolist() == [*library_ids(BYTE_BPE, [f"{body} password=[SECRET]"])[0], 0]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
