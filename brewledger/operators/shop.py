@@ -9,11 +9,26 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
 from brewledger.functions.money import exact, money_sum
+from brewledger.operators.hot_keys import hot_keys
 from brewledger.operators.lineage import is_capsule
+from brewledger.operators.staging import consolidate_lines
 
 ORDER_HEADER = ("order_id", "order_date", "order_month", "channel", "store_id", "is_identified_customer")
 
 
+def consolidate_in_place(raw_lines: DataFrame, by_order: DataFrame) -> list[DataFrame]:
+    """Consolidate lines without moving them from the partitions of `by_order`, the same lines partitioned by order.
+
+    An order with too many lines for one task is taken from `raw_lines` instead, and added up before it is shuffled.
+    Such orders are a second part of the result, so that the first keeps its partitioning.
+    """
+    if not (hot := hot_keys(raw_lines, "order_id")):
+        return [consolidate_lines(by_order)]
+    is_hot = F.col("order_id").isin(hot)
+    parts = by_order.where(~is_hot | F.isnull("order_id")), raw_lines.where(is_hot)
+    return list(map(consolidate_lines, parts))
+
+
 def sold_lines(lines: DataFrame, orders: DataFrame, lineage: DataFrame) -> DataFrame:
     """Consolidated lines with their product, their order's header and, repeated on each line, its totals.
 

@@ -11,6 +11,7 @@ serves it, and so never reads a table that it has no use for. The subscription b
 """
 
 from collections.abc import Callable, Mapping
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from brewledger.operators import billing, identity, journeys, lineage, marts, shop, staging, subscriptions, trials
 from brewledger.operators.frames import stack
 from brewledger.plans.models import Models, model, written
-from brewledger.sources.raw import RAW_SCHEMAS, id_column, read_raw
-from brewledger.sources.scratch import broadcast_if_small
+from brewledger.session import concurrently
+from brewledger.sources.bucketed import read_bucketed
+from brewledger.sources.raw import RAW_SCHEMAS, id_column, read_raw, table_path
+from brewledger.sources.scratch import BROADCAST_ROWS, broadcast_if_small, has_at_most
 
 # The leaner models that a finished mart can stand in for.
 SERVED_BY_MART = {
@@ -53,14 +56,24 @@ class Warehouse(Models):
     subscription_events = _staged("subscription_events", staging.clean_events)
     payments = _staged("payments", staging.clean_payments)
     shipments = _staged("shipments", staging.clean_shipments)
-    shop_orders = _staged("shop_orders", staging.clean_shop_orders)
-    shop_order_lines = _staged("shop_order_lines", staging.consolidate_lines)
     machine_orders = _staged("machine_orders", staging.clean_machine_orders)
     marketing_touchpoints = _staged("marketing_touchpoints", staging.clean_touchpoints)
     products = _staged("products", staging.clean_products)
     machines = _staged("machines", staging.clean_machines)
     stores = _staged("stores", staging.clean_stores)
 
+    @model
+    def shop_orders(self) -> DataFrame:
+        """Headers of one-off purchases, in their buckets if they were loaded into any."""
+        return staging.clean_shop_orders(self._bucketed("shop_orders") or self.raw("shop_orders"))
+
+    @model
+    def shop_order_lines(self) -> DataFrame:
+        """One line per order and SKU."""
+        if self._bucketed("shop_order_lines"):
+            return stack(self._lines_by_order())
+        return staging.consolidate_lines(self.raw("shop_order_lines"))
+
     def raw(self, table: str) -> DataFrame:
         """A raw table as it was delivered."""
         return read_raw(self.spark, self.data_dir, table)
@@ -122,6 +135,11 @@ class Warehouse(Models):
         """SKUs with their oldest version."""
         return lineage.sku_lineage(self.products)
 
+    @model
+    def catalogue(self) -> DataFrame:
+        """The lineage, to be broadcast if it has few enough rows."""
+        return F.broadcast(self.lineage) if has_at_most(self.lineage, BROADCAST_ROWS) else self.lineage
+
     def with_owner(self, subscription_rows: DataFrame) -> DataFrame:
         """Add the person, and the channel and home store of the subscription's own sign-up record."""
         own_record = ("acquisition_channel", "home_store_id")
@@ -177,7 +195,10 @@ class Warehouse(Models):
     @model
     def channel_panel(self) -> DataFrame:
         """The panel with the acquisition channel. When kept, it serves as the four leaner models too."""
-        return self.subscription_months.drop("customer_key", *marts.shipment_totals())
+        self.together("identity", "prices")
+        unneeded = ("customer_key", *marts.shipment_totals())
+        columns = [column for column in marts.MARTS["subscription_months"].columns if column not in unneeded]
+        return self._with_revenue(self.with_owner(self.spells)).select(*columns)
 
     @model
     def shipped_lines(self) -> DataFrame:
@@ -255,7 +276,9 @@ class Warehouse(Models):
         """One row per shop order and SKU."""
         orders = identity.with_person(self.shop_orders, self.identity, "order_id")
         located = marts.with_city(orders, self.stores, "order_id").hint("merge")
-        return _as_mart("shop_lines", shop.sold_lines(self.shop_order_lines, located, self.lineage))
+        find_lines = (lambda: [self.shop_order_lines]) if self._is_at_hand("shop_order_lines") else self._lines_by_order
+        parts, products = concurrently(self.spark, call, [find_lines, lambda: self.catalogue])
+        return _as_mart("shop_lines", stack(shop.sold_lines(lines, located, products) for lines in parts))
 
     @model
     def shipment_facts(self) -> DataFrame:
@@ -280,12 +303,23 @@ class Warehouse(Models):
         located = marts.with_city(self.customer_profiles, self.stores, "customer_key", role="home_store")
         return _as_mart("customer_360", located)
 
+    def _bucketed(self, table: str) -> DataFrame | None:
+        return read_bucketed(self.spark, table_path(self.data_dir, table), "order_id")
+
+    def _lines_by_order(self) -> list[DataFrame]:
+        """The consolidated lines, in parts. Unless they were loaded into buckets, they are shuffled once for it."""
+        raw = self.raw("shop_order_lines")
+        return shop.consolidate_in_place(raw, self._bucketed("shop_order_lines") or raw.repartition("order_id"))
+
+    def _is_at_hand(self, name: str) -> bool:
+        return name in self._given or name in self.keep
+
     def _narrowed(self, table: str, clean: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:
         """Stage a table with nulls in all but its id and the `needed` columns, unless the whole one is at hand.
 
         Dropping re-sent rows compares every column, which would keep Spark from pruning any.
         """
-        if table in self._given or table in self.keep:
+        if self._is_at_hand(table):
             return getattr(self, table)
         rows = self.raw(table)
         unread = [field for field in rows.schema if field.name not in (id_column(table), *needed)]

@@ -26,6 +26,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified_path(self) -> str:
+        """The path from the root of its file system, with the scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, child: str = ".") -> bool:
         """Whether the folder, or something in it, exists."""
         return self._files.exists(self._hadoop_path(self._root, child))
@@ -38,6 +42,11 @@ class Folder:
         """The bytes of all files in and below the folder."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def read(self, child: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._hadoop_path(self._root, child))) as stream:
+            return bytes(stream.readAllBytes())
+
     def write(self, child: str, content: bytes) -> str:
         """Create a small file, failing if it is already there, and return its path."""
         with closing(self._files.create(self._hadoop_path(self._root, child), False)) as stream:

@@ -19,11 +19,12 @@ JOBS_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
         # Thousands of tiny stages: optimising their code would take longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalogue")),
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
         # A zone in which some midnights do not exist, to show that no result depends on the zone.

@@ -25,3 +25,16 @@ def largest_task_share(rows: DataFrame, depends_on: str) -> float:
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a frame, and count the rows that its scans could not skip."""
+    settings = rows.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", False)
+    try:
+        (fixed := rows.select("*")).collect()
+    finally:
+        settings.unset("spark.sql.adaptive.enabled")
+    leaves = fixed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
