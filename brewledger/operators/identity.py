@@ -9,9 +9,10 @@ from brewledger.functions.columns import named
 from brewledger.functions.text import email_key
 from brewledger.operators.joins import lookup
 from brewledger.operators.ranking import with_position
-from brewledger.sources.keyed_table import ranges_of
+from brewledger.sources.keyed_table import KeyedTable
 
 RECORD_ORDER = ["signup_date", "customer_id"]
+SEARCHED_BY = ("customer_id", "email_key")
 
 
 def people_of(customers: DataFrame, aliases: Mapping[str, str], lowest: Sequence[str] = ()) -> DataFrame:
@@ -54,14 +55,14 @@ def resolve_subscribers(customers: DataFrame, subscriptions: DataFrame, aliases:
     return people.select("*", "first.*").drop("first")
 
 
-def identity_changes(known: DataFrame, delivery: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def identity_changes(known: KeyedTable, delivery: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """The rows of a stored identity table that a delivery of staged sign-ups adds or alters.
 
-    Only the people who gain a record are resolved again. Records that are already known are ignored, so a delivery
-    that comes twice changes nothing.
+    Only the people who gain a record are read and resolved again, for which the table must be searchable by
+    `SEARCHED_BY`. Records that are already known are ignored, so a delivery that comes twice changes nothing.
     """
     delivery = delivery.select("customer_id", "signup_date", email_key("email_clean", aliases).alias("email_key"))
-    by_id, by_email = (known.where(ranges_of(delivery, column)) for column in ("customer_id", "email_key"))
+    by_id, by_email = (known.find(delivery, column) for column in SEARCHED_BY)
     arrivals = delivery.join(by_id.select("customer_id"), "customer_id", "left_anti")
     relatives = lookup(by_email, arrivals.select("email_key").distinct(), "email_key", how="left_semi").select(
         "customer_id", "signup_date", "email_key", F.col("customer_key").alias("previous_key")

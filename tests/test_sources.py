@@ -15,7 +15,7 @@ from brewledger.plans import loading
 from brewledger.sources.csv_datasets import ExportError, read_csv, write_csv
 from brewledger.sources.folders import Publication
 from brewledger.sources.json_results import read_json, write_json
-from brewledger.sources.keyed_table import LAYERS_BEFORE_FOLDING, KeyedTable
+from brewledger.sources.keyed_table import LAYERS_BEFORE_FOLDING, KeyedTable, ranges_of
 from brewledger.sources.parquet import write_table
 from brewledger.sources.raw import RAW_SCHEMAS, SourceError, read_raw, table_path, verify_raw
 from brewledger.sources.scratch import scratch_dir, shared_folder
@@ -70,6 +70,26 @@ def test_small_merges_neither_rewrite_nor_read_all_of_a_large_table(spark, tmp_p
     assert len(scans) == 3 and all("LessThanOrEqual(id,399999)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("key", ["id - 5", "concat('O', 1000000 + id)", "date_add(DATE '1900-01-01', int(id))"])
+def test_late_keys_beside_the_newest_select_little_more_than_themselves(spark, key):
+    table = spark.range(1_000_000).selectExpr(f"{key} AS key", "id >= 990000 OR id % 49999 = 0 AS is_in_batch")
+    selected = dict(table.where(ranges_of(table.where("is_in_batch"), "key")).groupBy("is_in_batch").count().collect())
+    assert selected[True] == 10_020 and selected.get(False, 0) < 10_000
+
+
+def test_a_search_sees_the_last_word_on_each_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id int, tag string, value int", ["id"], searchable=["tag"])
+    wanted = frame(spark, "tag string", [("a",), (None,)])
+    assert tuples(table.find(wanted, "tag")) == []
+    schema = "id int, tag string, value int, is_deleted boolean"
+    table.merge(frame(spark, schema, [(1, "a", 0, False), (2, "a", 0, False), (3, "b", 0, False)]))
+    table.merge(frame(spark, schema, [(1, "a", 1, False), (2, None, None, True)]))
+    assert tuples(table.find(wanted, "tag")) == [(1, "a", 1)]
+    assert tuples(table.find(wanted.limit(0), "tag")) == []
+    with pytest.raises(ValueError):
+        table.find(wanted, "value")
+
+
 def test_a_partitioned_table_round_trips(spark, tmp_path):
     rows = frame(spark, "month date, id int", [("2024-01-01", 1), ("2024-02-01", 2), (None, 3)])
     assert tuples(write_table(rows, str(tmp_path / "t"), partition_by=["month"])) == tuples(rows)
