@@ -1,6 +1,6 @@
 """Product lineage: every relaunch of a product traced back to its oldest version."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
@@ -18,18 +18,16 @@ def sku_lineage(products: DataFrame) -> DataFrame:
 
     The result is written down, which leaves it to Spark to broadcast it to the facts or not by its real size.
     """
-    replacing = products.select(F.col("replaced_by_sku").alias("product_sku"))
-    roots = _walks(products).join(replacing, "product_sku", "left_anti").withColumnRenamed("product_sku", "root")
-    visits = roots.select("root", F.posexplode("walk").alias("steps", "product_sku"))
-    origins = visits.groupBy("product_sku").agg(F.min(F.struct("root", "steps")).alias("origin"))
-    is_relaunch = F.col("origin.steps") > 0
-    lineage = products.join(origins, "product_sku").select(
+    origins, is_relaunch = _origins(products), F.col("steps") > 0
+    relaunched = origins.where("steps = 1").select(*named(product_sku="root", has_successor=F.lit(True)))
+    placed = products.join(origins, "product_sku").join(relaunched, "product_sku", "left")
+    lineage = placed.select(
         "product_sku",
         *named(
-            canonical_sku="origin.root",
-            version_number=F.col("origin.steps") + 1,
+            canonical_sku="root",
+            version_number=(F.col("steps") + 1).cast("int"),
             is_relaunch_version=is_relaunch,
-            was_relaunched=F.max(is_relaunch).over(Window.partitionBy("origin.root")),
+            was_relaunched=is_relaunch | F.isnotnull("has_successor"),
         ),
         "product_type",
         "flavor",
@@ -45,14 +43,28 @@ def is_capsule() -> Column:
     return F.col("product_type") == "capsule"
 
 
-def _walks(products: DataFrame) -> DataFrame:
-    """Each SKU's `walk` through its successors. Walks are appended to each other, so each pass quadruples them."""
-    walks = products.select("product_sku", *named(walk=F.array("product_sku"), ahead="replaced_by_sku"))
-    extended = named(walk=F.coalesce(F.array_union("walk", "onward"), "walk"), ahead="beyond")
+def _origins(products: DataFrame) -> DataFrame:
+    """The smallest `root` that reaches each SKU, and the `steps` that it takes, by pointer jumping.
+
+    A SKU knows its best origin less than a stride behind it, and which SKU is a stride `ahead`. In each pass it offers
+    that origin to the SKUs one, two and three strides on, after which the stride is four times as long. A SKU's state
+    never grows, and a chain of 100,000 takes nine passes. Going round a cycle only adds steps, so such offers lose.
+    """
+    replacing = products.select(*named(product_sku="replaced_by_sku", replaces=F.lit(True))).distinct()
+    origin = F.when(F.isnull("replaces"), F.struct(*named(root="product_sku", steps=F.lit(0).cast("long"))))
+    state = products.join(replacing, "product_sku", "left")
+    state, stride = state.select("product_sku", *named(origin=origin, ahead="replaced_by_sku")), 1
     while True:
-        leaps = walks.toDF("ahead", "onward", "beyond")
+        leaps = state.select("product_sku", "ahead").toDF("ahead", "beyond")
+        walks = state.withColumn("stops", F.array("product_sku"))
         for _ in range(LEAPS_PER_PASS):
-            walks = lookup(walks, leaps, "ahead", spread_by="product_sku").select("product_sku", *extended)
-        walks = stored(walks.withColumn("ahead", F.when(~F.array_contains("walk", F.col("ahead")), F.col("ahead"))))
-        if walks.where(F.isnotnull("ahead")).isEmpty():
-            return walks
+            onward = named(stops=F.array_append("stops", F.col("ahead")), ahead="beyond")
+            walks = lookup(walks, leaps, "ahead", spread_by="product_sku").select("product_sku", "origin", *onward)
+        offers = walks.select("origin", "ahead", F.posexplode("stops").alias("leap", "product_sku"))
+        offer = F.col("origin").withField("steps", F.col("origin.steps") + F.col("leap").cast("long") * stride)
+        best = named(origin=F.min(offer), ahead=F.max(F.when(F.col("leap") == 0, F.col("ahead"))))
+        state = stored(offers.dropna(subset="product_sku").groupBy("product_sku").agg(*best))
+        stride *= LEAPS_PER_PASS + 1
+        # An origin can win further on only if it has won every SKU on the way there.
+        if state.where(F.col("origin.steps") == stride - 1).isEmpty():
+            return state.dropna(subset="origin").select("product_sku", "origin.*")
