@@ -1,10 +1,12 @@
 """Declarative data tests. Each can list its offending rows, and any number can be counted in one job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import reduce
+from operator import or_
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
@@ -26,9 +28,13 @@ class NotNull:
     table: str
     column: str
 
+    def offends(self) -> Column:
+        """Whether a row is without a value."""
+        return F.isnull(self.column)
+
     def violations(self, tables: Tables) -> DataFrame:
         """The rows without a value."""
-        return tables[self.table].where(F.isnull(self.column))
+        return tables[self.table].where(self.offends())
 
 
 @dataclass(frozen=True)
@@ -40,9 +46,13 @@ class Accepted:
     column: str
     values: tuple[str, ...]
 
+    def offends(self) -> Column:
+        """Whether a row has any other value."""
+        return ~F.col(self.column).isin(*self.values)
+
     def violations(self, tables: Tables) -> DataFrame:
         """The rows with any other value."""
-        return tables[self.table].where(~F.col(self.column).isin(*self.values))
+        return tables[self.table].where(self.offends())
 
 
 @dataclass(frozen=True)
@@ -83,17 +93,42 @@ class References:
         return tables[self.table].where(F.isnotnull(self.column)).join(known, self.column, "left_anti")
 
 
-Check = NotNull | Accepted | Unique | References
+# The checks that look at one row at a time.
+ValueCheck = NotNull | Accepted
+Check = ValueCheck | Unique | References
+
+
+class CheckedWrite(NamedTuple):
+    """A table as it was written, with its number of rows and the violations of each check."""
+
+    table: DataFrame
+    row_count: int
+    violations: dict[ValueCheck, int]
+
+
+def write_checked(
+    rows: DataFrame, checks: Sequence[ValueCheck], write: Callable[[DataFrame], DataFrame]
+) -> CheckedWrite:
+    """Count the rows and their violations as they pass into `write`, which must write them once. Nothing is reread.
+
+    The counts are taken in the tasks that write, of which Spark counts one attempt each, so they stay exact if an
+    executor is lost. `write` must therefore not shuffle the rows again.
+    """
+    tally, counts = Observation(), {f"check_{place}": F.count_if(it.offends()) for place, it in enumerate(checks)}
+    table = write(rows.observe(tally, *named(row_count=F.count("*"), **counts)))
+    seen = tally.get
+    return CheckedWrite(table, seen["row_count"], {check: seen[name] for check, name in zip(checks, counts)})
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of `violations`: offending rows, or repeated keys for `Unique`.
 
-    Checks of a kind share their shuffles, so the number of stages does not grow with the number of checks.
+    Checks of a kind share their shuffles, so the number of stages does not grow with the number of checks, and
+    all value checks of a table share one scan.
     """
     numbered = dict(enumerate(checks))
     findings = []
-    for kinds, find in ((NotNull | Accepted, _bad_values), (Unique, _repeated_keys), (References, _dangling_values)):
+    for kinds, find in ((ValueCheck, _bad_values), (Unique, _repeated_keys), (References, _dangling_values)):
         if chosen := {number: check for number, check in numbered.items() if isinstance(check, kinds)}:
             findings.append(find(tables, chosen))
     counts = stack(findings).groupBy("check").agg(F.sum("count").alias("violations"))
@@ -129,9 +164,14 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise DataCheckError(f"{problem}, in {count} rows such as {examples}")
 
 
-def _bad_values(tables: Tables, checks: Mapping[int, NotNull | Accepted]) -> DataFrame:
-    rows = stack(check.violations(tables).select(F.lit(number).alias("check")) for number, check in checks.items())
-    return rows.withColumn("count", F.lit(1))
+def _bad_values(tables: Tables, checks: Mapping[int, ValueCheck]) -> DataFrame:
+    def offences(table: str) -> DataFrame:
+        tests = {number: check.offends() for number, check in checks.items() if check.table == table}
+        failed = F.array(*(F.when(offends, number) for number, offends in tests.items()))
+        return tables[table].where(reduce(or_, tests.values())).select(F.explode(failed).alias("check"))
+
+    rows = stack(map(offences, dict.fromkeys(check.table for check in checks.values())))
+    return rows.dropna().withColumn("count", F.lit(1))
 
 
 def _repeated_keys(tables: Tables, checks: Mapping[int, Unique]) -> DataFrame:

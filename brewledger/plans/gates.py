@@ -4,19 +4,18 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brewledger.operators.frames import stack
 from brewledger.operators.marts import MARTS
-from brewledger.operators.quality import Check, run_checks
-from brewledger.plans.expectations import MODEL_CHECKS, PERSON_CHECKS, STAGING_CHECKS, TESTED_MODELS
-from brewledger.plans.loading import DEDUPLICATED, staged_under_test
+from brewledger.operators.quality import Check, ValueCheck, run_checks, write_checked
+from brewledger.plans.expectations import MODEL_CHECKS, PERSON_CHECKS, RAW_NAMES, STAGING_CHECKS, TESTED_MODELS
+from brewledger.plans.loading import staged_under_test
 from brewledger.plans.marts import ALL_MARTS, write_mart_tables
 from brewledger.plans.outputs import output_root, publication, publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.session import concurrently
 from brewledger.settings import DEFAULTS, Settings
 from brewledger.sources.raw import RAW_SCHEMAS
+from brewledger.sources.scratch import stored
 
 OUTCOMES = """allowed_pct int, model_name string, outcome string, row_count bigint, failed_tests int,
     blocked_by array<string>, is_published boolean"""
@@ -57,9 +56,10 @@ def gated_build(
 
     A test fails if its violations exceed a percentage of its table's rows, and a failed model stops exactly those
     that are built on it. There is one run for each of `allowed_pcts`, which publishes its test results in any case.
-    The runs share their work, so a model is built and tested at most once.
+    The runs share their work, so a model is built and tested at most once. Its rows, nulls and unexpected values are
+    counted while it is written, and only its keys and references are read back.
     """
-    warehouse = Warehouse(spark, data_dir, settings, keep={"people", *DEDUPLICATED, *TESTED_MODELS.values()})
+    warehouse = _CheckedWarehouse(spark, data_dir, settings)
     gates, root = _Gates(warehouse), output_root(spark, output_dir)
     return spark.createDataFrame([row for allowed in allowed_pcts for row in gates.run(allowed, root)], OUTCOMES)
 
@@ -76,13 +76,32 @@ def _table_of(model: str) -> str:
     return model.removeprefix("stg_")
 
 
+class _CheckedWarehouse(Warehouse):
+    """A warehouse that writes down every model under test, and counts what can be seen row by row as it does."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+        self._tested = {TESTED_MODELS.get(model, _table_of(model)): model for layer in LAYERS for model in layer}
+        super().__init__(spark, data_dir, settings, keep={"people", *self._tested})
+        self.row_counts: dict[str, int] = {}
+        self.violations: dict[Check, int] = {}
+
+    def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in self._tested:
+            return stored(rows)
+        model = self._tested[name]
+        checks = [check for check in _tests_of(model) if isinstance(check, ValueCheck)]
+        written = write_checked(rows.withColumnsRenamed(RAW_NAMES.get(name, {})), checks, stored)
+        self.row_counts[_table_of(model)] = written.row_count
+        self.violations.update(written.violations)
+        return written.table.toDF(*rows.columns)
+
+
 class _Gates:
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: _CheckedWarehouse) -> None:
         self._warehouse, self._spark = warehouse, warehouse.spark
-        warehouse.together(*DEDUPLICATED)
+        warehouse.together(*RAW_SCHEMAS)
         self._tables = staged_under_test(warehouse)
-        self._rows: dict[str, int] = {}
-        self._violations: dict[Check, int] = {}
+        self._rows, self._violations = warehouse.row_counts, warehouse.violations
 
     def run(self, allowed_pct: int, output_dir: str) -> list[tuple]:
         """Take the models through their gates layer by layer, publish, and give a row of `OUTCOMES` per model."""
@@ -114,15 +133,11 @@ class _Gates:
         return self._violations[check] * 100 <= allowed_pct * self._rows[check.table]
 
     def _measure(self, models: Iterable[str]) -> None:
-        """Build those models that are new, and count their rows and violations: one number per table and per test."""
-        new = [model for model in models if _table_of(model) not in self._rows]
-        if not new:
-            return
-        unbuilt = [model for model in new if model in TESTED_MODELS]
-        self._tables |= zip(unbuilt, self._warehouse.together(*map(TESTED_MODELS.get, unbuilt)))
-        tables = list(map(_table_of, new))
-        rows = stack(self._tables[table].select(F.lit(table).alias("table")) for table in tables)
-        self._rows |= dict.fromkeys(tables, 0) | dict(rows.groupBy("table").count().collect())
-        checks = {(check.kind, check.table, check.column): check for model in new for check in _tests_of(model)}
-        for kind, table, column, violations, _ in run_checks(self._tables, list(checks.values())).collect():
-            self._violations[checks[kind, table, column]] = violations
+        """Build those models that are new, and count the violations of the tests that their writing has not settled."""
+        models = list(models)
+        built = [model for model in models if model in TESTED_MODELS]
+        self._tables |= zip(built, self._warehouse.together(*map(TESTED_MODELS.get, built)))
+        tests = (check for model in models for check in _tests_of(model) if check not in self._violations)
+        if checks := {(check.kind, check.table, check.column): check for check in tests}:
+            for kind, table, column, violations, _ in run_checks(self._tables, list(checks.values())).collect():
+                self._violations[checks[kind, table, column]] = violations

@@ -48,9 +48,12 @@ class Models:
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, RLock()):
             if name not in self._built:
-                self._built[name] = stored(build()) if name in self.keep else build()
+                self._built[name] = self._write_down(name, build()) if name in self.keep else build()
             return self._built[name]
 
+    def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
+        return stored(rows)
+
     def _require_models(self, names: Collection[str]) -> None:
         if unknown := [name for name in names if not isinstance(getattr(type(self), name, None), property)]:
             raise ValueError(f"{type(self).__name__} has no models called {unknown}")

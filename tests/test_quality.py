@@ -2,11 +2,24 @@
 
 import pytest
 
-from brewledger.operators.quality import Accepted, DataCheckError, NotNull, References, Unique, require_key, run_checks
+from brewledger.operators.quality import (
+    Accepted,
+    DataCheckError,
+    NotNull,
+    References,
+    Unique,
+    ValueCheck,
+    require_key,
+    run_checks,
+    write_checked,
+)
 from brewledger.plans import analyses, loading, marts
-from brewledger.plans.expectations import MODEL_CHECKS
+from brewledger.plans.expectations import MODEL_CHECKS, SOURCE_CHECKS
 from brewledger.plans.results import RESULT_SCHEMAS
 from brewledger.sources.folders import Publication
+from brewledger.sources.raw import read_raw
+from brewledger.sources.scratch import stored
+from tests.skew import plan_of
 from tests.support import frame, tuples, write_raw
 
 
@@ -26,6 +39,28 @@ def test_each_kind_of_check_lists_and_counts_the_same_rows(spark):
     assert tuples(run_checks(tables, list(offenders))) == sorted(report)
 
 
+@pytest.mark.parametrize("size", [1000, 0])
+def test_a_write_counts_its_violations_in_its_only_pass_over_the_rows(spark, size):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(size, numPartitions=3).selectExpr("get(array('a', 'odd', 'odd', 'b'), int(id % 5)) AS kind")
+    checks = [NotNull("t", "kind"), Accepted("t", "kind", ("a", "b"))]
+    written = write_checked(rows.mapInArrow(counted, "kind string"), checks, stored)
+    assert (written.row_count, written.table.count(), passes.value) == (size, size, size)
+    assert written.violations == dict(zip(checks, (size / 5, 2 * size / 5)))
+
+
+def test_all_value_checks_of_a_table_share_one_scan(spark, folders, capsys):
+    checks = [check for check in SOURCE_CHECKS if isinstance(check, ValueCheck)]
+    tables = {table: read_raw(spark, folders["awkward"], table) for table in {check.table for check in checks}}
+    assert len(checks) > plan_of(run_checks(tables, checks), capsys).count("ReadSchema") == len(tables)
+
+
 @pytest.mark.parametrize("rows", [[(1, 1), (1, 1)], [(1, None)]], ids=["repeated", "null"])
 def test_a_broken_key_is_an_error(spark, rows):
     with pytest.raises(DataCheckError, match="key of pairs"):
