@@ -1,13 +1,15 @@
 """Attribution by a first-order Markov chain over marketing channels.
 
-Counting transitions is the part that grows with the data. A chain itself has one state per channel, and each is
-evaluated in a task of its own. `by` names the columns that tell chains apart.
+Counting transitions is the part that grows with the data. A chain itself has one state per channel, which is free
+text, so there may be thousands: it is held as the list of moves that occur, and its scenarios, one per channel, are
+spread over tasks. `by` names the columns that tell chains apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,20 +17,23 @@ from pyspark.sql.types import StructType
 from brewledger.functions.columns import named
 from brewledger.functions.dates import month_of
 from brewledger.functions.numeric import clip
-from brewledger.operators.frames import attach, stack
+from brewledger.operators import absorption
+from brewledger.operators.frames import stack
 from brewledger.operators.hot_keys import SLICE
 from brewledger.operators.journeys import JOURNEY_SLICE, TOUCH_ORDER, in_journey_slices
 from brewledger.operators.ranking import with_nearest
 from brewledger.operators.series import share_of
 from brewledger.sources.scratch import stored
 
+cloudpickle.register_pickle_by_value(absorption)
+
 START = "(start)"
 CONVERSION = "(conversion)"
 NO_CONVERSION = "(null)"
 STEPS = 500
 EDGE = ["from_state", "to_state"]
 TOLERANCE = 1e-9
-NEGLIGIBLE_MASS = 1e-30
+MOVES_PER_TASK, TASKS_PER_CORE = 500, 8
 
 
 def count_transitions(steps: DataFrame) -> DataFrame:
@@ -89,47 +94,32 @@ def path_outcomes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def markov_credit(counts: DataFrame, by: Sequence[str] = (), steps: int = STEPS) -> DataFrame:
     """Credit each channel by how much the chance of converting falls when every journey that reaches it is lost."""
     effect = clip(1 - F.try_divide("removed_probability", "base_probability"), 0.0, 1.0)
-    channels = evaluate_chains(counts, by, steps).where(F.isnotnull("channel"))
+    channels = evaluate_chains(counts, by, steps)
     return channels.withColumn("removal_effect", effect).withColumn("credit_pct", share_of("removal_effect", by))
 
 
-def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEPS, removals: bool = True) -> DataFrame:
-    """Run each chain for `steps` steps, whole (a null `channel`) and, with `removals`, without each of its channels.
+def evaluate_chains(counts: DataFrame, by: Sequence[str] = (), steps: int = STEPS) -> DataFrame:
+    """Run each chain for `steps` steps, whole and without each `channel` of it.
 
     `unsettled` is the chance that the whole chain has reached neither end by then.
     """
-    figures = StructType.fromDDL(
-        "channel string, path_count long, converter_count long, base_probability double, removed_probability double, "
-        "unsettled double"
-    )
 
-    def evaluate(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-        channels = sorted({*edges.from_state, *edges.to_state} - {START, CONVERSION, NO_CONVERSION})
-        states = pd.Index([START, *channels, CONVERSION, NO_CONVERSION])
-        removed = [None, *channels] if removals else [None]
-        chances = np.zeros((len(states), len(states)))
-        chances[states.get_indexer(edges.to_state), states.get_indexer(edges.from_state)] = edges.probability
-        # A row per state and a column per scenario. Scenario n loses whatever reaches state n, and since nothing
-        # returns to the start, scenario 0 is the whole chain.
-        mass, converted = np.zeros((len(states), len(removed))), 0.0
-        mass[0] = 1
-        for _ in range(steps):
-            # Unlike BLAS, einsum adds up every column in the same order, so equal scenarios give equal numbers.
-            mass = np.einsum("ts,sc->tc", chances, mass)
-            np.fill_diagonal(mass, 0)
-            converted = converted + mass[-2]
-            if mass.max() < NEGLIGIBLE_MASS:
-                break
-        return pd.DataFrame({"channel": removed, "removed_probability": converted}).assign(
-            **dict(zip(by, key)),
-            path_count=edges.transitions[edges.from_state == START].sum(),
-            converter_count=edges.transitions[edges.to_state == CONVERSION].sum(),
-            base_probability=converted[0],
-            unsettled=mass[:-2, 0].sum(),
+    def evaluate(states: pd.Index, moves: np.ndarray, channels: range) -> pd.DataFrame:
+        sources, targets, transitions = moves = moves[:3]
+        base, unsettled = absorption.run(moves, len(states), steps)
+        return pd.DataFrame({"channel": states[channels]}).assign(
+            path_count=transitions[sources == absorption.START].sum(),
+            converter_count=transitions[targets == absorption.CONVERSION].sum(),
+            base_probability=base,
+            removed_probability=[absorption.run(moves, len(states), steps, channel)[0] for channel in channels],
+            unsettled=unsettled,
         )
 
-    schema = StructType([*counts.select(*by).schema, *figures])
-    return transition_probabilities(counts, by).groupBy(*by).applyInPandas(evaluate, schema)
+    figures = (
+        "channel string, path_count long, converter_count long, base_probability double, removed_probability double, "
+        "unsettled double"
+    )
+    return _for_each_channel(_add_up(counts, by).withColumn("spliced", F.lit(START)), by, evaluate, figures)
 
 
 def chains_off_observed_rate(evaluated: DataFrame) -> DataFrame:
@@ -138,16 +128,24 @@ def chains_off_observed_rate(evaluated: DataFrame) -> DataFrame:
     return evaluated.where(~shortfall.between(-TOLERANCE, F.col("unsettled") + TOLERANCE))
 
 
-def splice_each_channel(steps: DataFrame, counts: DataFrame) -> DataFrame:
-    """For every channel (`spliced`), the counted moves with that channel cut out of all paths.
+def splice_each_channel(touches: DataFrame, counts: DataFrame, steps: int = STEPS) -> DataFrame:
+    """For every channel, the `base_probability` and `unsettled` of the chain with it `spliced` out of all paths.
 
     This is a negative control. No path changes its outcome, so each chain must convert exactly as before, which is
-    why a channel's effect has to be measured by losing its journeys instead.
+    why a channel's effect has to be measured by losing its journeys instead. Such a chain is the moves that do not
+    touch the channel, and its `bridges`.
     """
-    channels = counts.where(F.col("from_state") != START).agg(F.collect_set("from_state").alias("channels"))
-    moves = attach(_add_up(counts, ()), channels)
-    untouched = moves.withColumn("spliced", F.explode(F.array_except("channels", F.array(*EDGE))))
-    return _add_up(stack([untouched, bridges(steps)]), ["spliced"])
+
+    def evaluate(states: pd.Index, moves: np.ndarray, channels: range) -> pd.DataFrame:
+        def without(channel: int) -> tuple[float, float]:
+            is_kept = np.isin(moves[3], (absorption.START, channel)) & (moves[:2] != channel).all(axis=0)
+            return absorption.run(moves[:3, is_kept], len(states), steps)
+
+        outcomes = pd.DataFrame(map(without, channels), columns=["base_probability", "unsettled"], dtype=float)
+        return outcomes.assign(spliced=states[channels])
+
+    moves = _add_up(stack([counts.withColumn("spliced", F.lit(START)), bridges(touches)]), ["spliced"])
+    return _for_each_channel(moves, (), evaluate, "spliced string, base_probability double, unsettled double")
 
 
 def bridges(steps: DataFrame) -> DataFrame:
@@ -165,6 +163,33 @@ def bridges(steps: DataFrame) -> DataFrame:
     return moves.withColumn("transitions", F.lit(1))
 
 
+def _for_each_channel(
+    moves: DataFrame, by: Sequence[str], evaluate: Callable[[pd.Index, np.ndarray, range], pd.DataFrame], figures: str
+) -> DataFrame:
+    """Deal each chain's channels out to tasks, more of them the more moves it has, and give each task all those moves.
+
+    `evaluate` gets the states, the task's channels as numbers of states, and the moves as rows of sources, targets,
+    counts, and the `spliced` channel that a move bridges. That is the start for a move of the chain itself.
+    """
+
+    def in_task(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
+        *chain, task, tasks = key
+        fixed = [START, CONVERSION, NO_CONVERSION]
+        states = pd.Index([*fixed, *sorted({*edges.from_state, *edges.to_state} - {*fixed})])
+        sources, targets, spliced = (states.get_indexer(edges[column]) for column in (*EDGE, "spliced"))
+        # In a fixed order every task adds up alike, so equal scenarios give equal numbers.
+        numbered = np.stack([sources, targets, edges.transitions, spliced])[:, np.lexsort((spliced, targets, sources))]
+        found = evaluate(states, numbered, range(len(fixed) + task, len(states), tasks))
+        return found.assign(**dict(zip(by, chain)))
+
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    tasks = F.least(F.ceil(F.count("*").over(Window.partitionBy(*by)) / MOVES_PER_TASK), F.lit(TASKS_PER_CORE * cores))
+    dealt = moves.withColumn("tasks", tasks).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    schema = StructType([*moves.select(*by).schema, *StructType.fromDDL(figures)])
+    groups = [*by, "task", "tasks"]
+    return dealt.repartition(cores, *groups).groupBy(*groups).applyInPandas(in_task, schema)
+
+
 def _ending() -> Column:
     return F.when(F.col("is_converter"), CONVERSION).otherwise(NO_CONVERSION)
 

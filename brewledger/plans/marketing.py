@@ -90,9 +90,7 @@ def markov_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     insights = PathInsights(spark, data_dir, settings)
     credit, counts = insights.markov_credit, insights.transition_counts
     require_none(markov.chains_off_observed_rate(credit), "The chain misses the observed conversion rate")
-    spliced = markov.splice_each_channel(insights.journey_steps, counts)
-    control = markov.evaluate_chains(spliced, ["spliced"], removals=False)
-    against_all_paths = attach(control.select("spliced", "base_probability", "unsettled"), markov.path_outcomes(counts))
+    against_all_paths = attach(markov.splice_each_channel(insights.journey_steps, counts), markov.path_outcomes(counts))
     require_none(markov.chains_off_observed_rate(against_all_paths), "Splicing a channel out changed the conversions")
     return credit.select("channel", "base_probability", "removed_probability", "removal_effect", "credit_pct")
 
