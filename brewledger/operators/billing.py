@@ -19,15 +19,14 @@ TARIFF = ["tier", "plan_at_month"]
 PARTS = math.lcm(*PLAN_MONTHS.values())
 
 
-def billed_payments(payments: DataFrame, spells: DataFrame) -> DataFrame:
-    """Every payment with the tariff at the end of its month; null outside the subscription's life."""
+def billed_payments(payments: DataFrame, spells: DataFrame, *kept: str) -> DataFrame:
+    """Every payment with its `kept` columns and the tariff at its month's end; null outside the subscription's life."""
     month = F.col("payment_month")
     terms = spells.select("subscription_id", "from_month", "to_month", "cohort_month", "had_welcome_discount", *TARIFF)
     billed = lookup(payments, terms, "subscription_id", where=month.between(F.col("from_month"), F.col("to_month")))
     is_welcome_price = F.col("had_welcome_discount") & (month == F.col("cohort_month"))
-    return billed.select(
-        "subscription_id", month, "amount_eur", "is_collected", *TARIFF, is_welcome_price.alias("is_welcome_price")
-    )
+    charge = ["subscription_id", month, "amount_eur", "is_collected"]
+    return billed.select(*kept, *charge, *TARIFF, is_welcome_price.alias("is_welcome_price"))
 
 
 def plan_on_payment_day(payments: DataFrame, events: DataFrame) -> DataFrame:

@@ -110,6 +110,12 @@ def lost_sales(grid: DataFrame, tested_runs: DataFrame) -> DataFrame:
     )
 
 
+def with_true_size(stockouts: DataFrame, tested_runs: DataFrame, truth: DataFrame) -> DataFrame:
+    """Add to `lost_sales` the `lines_estimated`, and the `lines_real` and `error_pct` of those that `truth` knows."""
+    key, sizes = ["flavor", "start_date"], ["lines_estimated", "lines_real", "error_pct"]
+    return stockouts.join(score_detections(tested_runs, truth), key, "left").select(*stockouts.columns, *sizes)
+
+
 def imputed_value(imputed: DataFrame) -> DataFrame:
     """Per flavour, the `imputed_eur` that its corrected days add: a second way to the total of `lost_sales`."""
     added_units = F.sum(F.col("corrected_units") - F.col("shop_units"))

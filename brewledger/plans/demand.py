@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.operators import demand, relaunch, stockouts
+from brewledger.operators import demand, relaunch, stocking, stockouts
 from brewledger.operators.frames import stack
 from brewledger.operators.quality import require_none
 from brewledger.plans.insights import Insights
@@ -72,13 +72,19 @@ def impute_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
-def lost_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put a price on each stockout, after checking that together they are worth what imputation adds."""
+def lost_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, truth: DataFrame | None = None
+) -> DataFrame:
+    """Put a price on each stockout, after checking that together they are worth what imputation adds.
+
+    With a record of true stockouts (`flavor`, `start_date`, `lines_real`), each also gets the error of its size.
+    """
     insights = Insights(spark, data_dir, settings)
     both = stack([insights.lost_sales, stockouts.imputed_value(insights.imputed_demand)])
     gap = both.agg((F.zeroifnull(F.sum("lost_eur")) - F.zeroifnull(F.sum("imputed_eur"))).alias("gap_eur"))
     require_none(gap.where(F.abs("gap_eur") > 0.01), "Stockouts do not add up to the value of the imputed units")
-    return insights.lost_sales
+    priced = insights.lost_sales
+    return priced if truth is None else stockouts.with_true_size(priced, insights.detect_stockouts, truth)
 
 
 def stockout_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,5 +92,11 @@ def stockout_months(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return demand.stockout_months(Insights(spark, data_dir, settings).demand_analysis)
 
 
+def safety_stock_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Back-test stocking each flavour for its peak month instead of its mean one: shortages, service and leftovers."""
+    insights = Insights(spark, data_dir, settings)
+    return stocking.backtest_stock(insights.imputed_demand, insights.demand_analysis)
+
+
 def _relaunch_days(insights: Insights) -> DataFrame:
     return relaunch.relaunch_days(insights.demand_grid, insights.lineage, insights.settings.seasonal_prefix)

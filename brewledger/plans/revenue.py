@@ -1,11 +1,21 @@
 """Queries that reconcile revenue."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
-from brewledger.operators import episodes, recurring, revenue
+from brewledger.operators import billing, episodes, reconciliation, recurring, revenue
+from brewledger.operators.frames import stack
+from brewledger.operators.identity import with_person
+from brewledger.operators.quality import require_none
 from brewledger.plans.insights import Insights
+from brewledger.plans.outputs import publication
 from brewledger.plans.warehouse import Warehouse
+from brewledger.session import concurrently
 from brewledger.settings import DEFAULTS, Settings
+from brewledger.sources.json_results import write_json
+from brewledger.sources.parquet import write_table
+from brewledger.sources.scratch import checkpointed, stored
 
 
 def payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +58,39 @@ def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every failed charge to its recovery or cancellation, and give the monthly share recovered in time."""
     return episodes.payment_recovery(Warehouse(spark, data_dir).events())
+
+
+def revenue_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Account for every euro between the raw tables and the published revenue: dropped, deferred, anonymous or known.
+
+    The items that are `left_out` are published together with the `balances`, which give the marts' rounding
+    difference. Nothing is published unless every table adds up to its raw total and to its published revenue.
+    """
+    insights = Insights(spark, data_dir, settings, keep={"identity"})
+    spells, *_ = insights.together("spells", "identity", "lineage")
+    insights.use({"billed_payments": stored(billing.billed_payments(insights.payments, spells, "payment_id"))})
+    items, published = concurrently(spark, call, [lambda: stored(_items(insights)), lambda: insights.revenue_analysis])
+    outcomes = checkpointed(reconciliation.outcome_totals(items))
+    raw = {table: insights.raw(table) for table in reconciliation.TABLE_OF_CHANNEL.values()}
+    balances = checkpointed(reconciliation.balances(outcomes, raw, published))
+    require_none(balances.where("NOT is_balanced"), "Revenue does not reconcile")
+    with publication(spark, output_dir, "revenue_reconciliation").draft() as folder:
+        write_table(reconciliation.left_out(items), f"{folder}/left_out")
+        write_json(balances, f"{folder}/balances")
+    return outcomes
+
+
+def _items(warehouse: Warehouse) -> DataFrame:
+    history, slices = warehouse.settings.history, billing.revenue_slices(warehouse.billed_payments, warehouse.prices)
+    headers = warehouse.shop_orders, warehouse.machine_orders
+    orders, machine_orders = (with_person(table, warehouse.identity, "order_id") for table in headers)
+    return stack(
+        [
+            reconciliation.unearned_payments(warehouse.raw("payments"), warehouse.payments),
+            reconciliation.payment_slices(slices, warehouse.owned_subscriptions, warehouse.horizon, history),
+            reconciliation.order_lines(warehouse.raw("shop_order_lines"), orders, warehouse.lineage, history),
+            reconciliation.machine_sales(machine_orders, history),
+        ]
+    )

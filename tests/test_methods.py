@@ -1,6 +1,7 @@
 """The analytical methods on cases small enough to work out by hand."""
 
 import math
+import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewledger.operators import economics, markov, relaunch, retention, rfm, stockouts, treatment
+from brewledger.sources.scratch import stored
 from tests.support import frame, records, tuples
 
 DAY_ONE = date(2024, 1, 1)
@@ -126,6 +128,16 @@ def test_chi_squared_with_and_without_continuity_correction(spark):
     ]
 
 
+@pytest.mark.parametrize("true_start, expected", [(50, (20, 25, -20)), (51, (20, None, None))])
+def test_a_priced_stockout_gets_its_error_only_from_a_truth_of_the_same_first_day(spark, true_start, expected):
+    grid = grid_with_silence(spark, 10).withColumns({"shop_eur": F.lit(1.0), "shipped_units": F.lit(1)})
+    runs = stored(stockouts.detect_stockouts(grid))
+    known = [("quiet", DAY_ONE + timedelta(true_start), 25)]
+    truth = frame(spark, "flavor string, start_date date, lines_real bigint", known)
+    priced = stockouts.with_true_size(stockouts.lost_sales(grid, runs), runs, truth)
+    assert tuples(priced, "lines_estimated", "lines_real", "error_pct") == [pytest.approx(expected)]
+
+
 def test_removal_effects(spark):
     counts = markov.count_transitions(steps_of(spark, [("AB", True), ("A", False), ("B", True), ("B", False)]))
     assert tuples(markov.markov_credit(counts), "channel", "base_probability", "removal_effect", "credit_pct") == [
@@ -140,17 +152,44 @@ def test_a_channel_that_leads_nowhere_has_exactly_no_effect(spark):
     assert tuples(credit.where("channel = 'Z'"), "removal_effect", "credit_pct") == [(0, 0)]
 
 
-def test_splicing_out_each_channel_gives_the_moves_of_the_shortened_paths(spark):
+def dense_conversion(paths: list[tuple], steps: int, removed: object = None) -> float:
+    """The chance of converting, by the power of the whole matrix."""
+    moves = Counter(move for path, converts in paths for move in pairwise(["(start)", *path, converts]))
+    states = {state: place for place, state in enumerate({True, False, *(source for source, _ in moves)})}
+    matrix = np.zeros((len(states), len(states)))
+    for (source, target), count in [*moves.items(), ((True, True), 1), ((False, False), 1)]:
+        matrix[states[source], states[False if source == removed else target]] += count
+    return np.linalg.matrix_power(matrix / matrix.sum(axis=1, keepdims=True), steps)[states["(start)"], states[True]]
+
+
+def test_splicing_out_each_channel_gives_the_chain_of_the_shortened_paths(spark):
     paths = [("ABBBBCB", True), ("BB", True), ("B", False), ("C", False), ("ACACA", False)]
-    expected = Counter(
-        (spliced, *move)
-        for spliced in "ABC"
-        for path, converts in paths
-        for move in pairwise(["(start)", *path.replace(spliced, ""), "(conversion)" if converts else "(null)"])
-    )
+    shortened = {spliced: [(path.replace(spliced, ""), converts) for path, converts in paths] for spliced in "ABC"}
+
+    def moves_of(some: list[tuple]) -> Counter:
+        ends = {True: "(conversion)", False: "(null)"}
+        return Counter(move for path, converts in some for move in pairwise(["(start)", *path, ends[converts]]))
+
+    new_moves = [(it, *move, n) for it in "ABC" for move, n in (moves_of(shortened[it]) - moves_of(paths)).items()]
+    steps = steps_of(spark, paths)
+    assert tuples(markov.bridges(steps).groupBy("spliced", *markov.EDGE).sum()) == sorted(new_moves)
+    chains = markov.splice_each_channel(steps, markov.count_transitions(steps), steps=3)
+    expected = {spliced: dense_conversion(some, 3) for spliced, some in shortened.items()}
+    assert dict(tuples(chains, "spliced", "base_probability")) == pytest.approx(expected)
+
+
+def test_two_thousand_channels_are_credited_in_many_tasks(spark):
+    draw, channels = random.Random(5), [f"c{number}" for number in range(2000)]
+    paths = [([first, *draw.choices(channels, k=draw.randrange(4))], draw.random() < 0.3) for first in channels * 3]
     steps = steps_of(spark, paths)
-    actual = markov.splice_each_channel(steps, markov.count_transitions(steps))
-    assert tuples(actual) == sorted((*move, count) for move, count in expected.items())
+    counts = stored(markov.count_transitions(steps))
+    chain = markov.evaluate_chains(counts).withColumn("partition", F.spark_partition_id()).toPandas()
+    assert sorted(chain.channel) == sorted(channels) and chain.base_probability.nunique() == 1
+    assert chain.partition.nunique() >= min(4, spark.sparkContext.defaultParallelism)
+    removed = chain.set_index("channel").removed_probability
+    assert removed["c7"] == pytest.approx(dense_conversion(paths, 128, "c7"), rel=1e-9)
+    spliced = markov.splice_each_channel(steps, counts).toPandas()
+    assert spliced.base_probability.tolist() == pytest.approx([np.mean([converts for _, converts in paths])] * 2000)
 
 
 def test_a_chain_that_has_not_settled_is_told_from_a_wrong_one(spark):
