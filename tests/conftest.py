@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import hypothesis
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ from tests.support import write_raw
 # Jobs over small tables mostly wait for planning, so several can run at once.
 JOBS_AT_ONCE = 6
 
+# Those jobs share the machine with the property tests, whose speed therefore says nothing.
+hypothesis.settings.register_profile("shared", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("shared")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -86,13 +91,16 @@ class Results:
 
 
 @pytest.fixture(scope="session")
-def results(spark: SparkSession, folders: dict[str, str], request: pytest.FixtureRequest) -> Iterator[Results]:
-    """Starts at once on the results that the selected tests are parametrised with."""
+def results(spark: SparkSession, folders: dict[str, str]) -> Iterator[Results]:
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    shared = Results(lambda job, tables: jobs()[job](spark, folders[tables]).toArrow(), pool)
+    yield Results(lambda job, tables: jobs()[job](spark, folders[tables]).toArrow(), pool)
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request: pytest.FixtureRequest) -> None:
+    """Start on the results that the selected tests are parametrised with, beside whichever tests come before them."""
     for test in request.session.items:
         wanted = test.callspec.params if hasattr(test, "callspec") else {}
         if "job" in wanted and "tables" in wanted:
-            shared.start(wanted["job"], wanted["tables"])
-    yield shared
-    pool.shutdown(cancel_futures=True)
+            request.getfixturevalue("results").start(wanted["job"], wanted["tables"])

@@ -1,7 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import multiprocessing
+import tracemalloc
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ProcessPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -81,6 +84,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
                 raise AssertionError(f"{name} is {ours!r}, not {theirs!r}, in {actual.slice(place, 1).to_pylist()}")
 
 
+def with_peak_memory(function: Callable, *arguments: object) -> tuple[object, int]:
+    """A call's result and the most bytes that it held. It runs in a new process, where no other thread allocates."""
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        return pool.submit(_traced, function, *arguments).result()
+
+
+def _traced(function: Callable, *arguments: object) -> tuple[object, int]:
+    tracemalloc.start()
+    return function(*arguments), tracemalloc.get_traced_memory()[1]
+
+
 def _is_unsortable(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind) or pa.types.is_nested(kind)
 

@@ -1,6 +1,5 @@
 """Seasons as long as a year of hours: their accuracy, their memory, and the job that fits them."""
 
-import tracemalloc
 from dataclasses import replace
 from datetime import date
 
@@ -14,7 +13,7 @@ from brewledger.operators.quality import DataCheckError
 from brewledger.plans.timeseries import hourly_decomposition
 from brewledger.settings import DEFAULTS
 from tests import brute_force
-from tests.support import write_raw
+from tests.support import with_peak_memory, write_raw
 
 HOURS = pd.date_range("2023-09-01", "2026-08-31 23:00", freq="h")
 TREND = np.linspace(4, 6, len(HOURS))
@@ -48,12 +47,8 @@ def test_anchors_keep_a_whole_decomposition_within_a_thousandth_of_fitting_every
 @pytest.mark.parametrize("years", [3, 12])
 def test_memory_hardly_grows_with_the_length_of_a_series(years):
     observed = np.random.default_rng(2).random((1, years * 8766))
-    tracemalloc.start()
-    try:
-        loess.decompose(observed, {24: 11, 8766: 15}, 1, robust=False)
-        assert tracemalloc.get_traced_memory()[1] < 200e6
-    finally:
-        tracemalloc.stop()
+    _, peak = with_peak_memory(loess.decompose, observed, {24: 11, 8766: 15}, 1, False)
+    assert peak < 200e6
 
 
 def test_the_job_recovers_planted_seasons_and_copes_with_a_channel_of_one_touch(spark, tmp_path):

@@ -83,6 +83,13 @@ def test_mstl_matches_the_literal_method_and_skips_a_season_that_does_not_fit(sp
     np.testing.assert_allclose(fitted["short"].trend, brute_force.stl(observed[:40], 7, (7, 15, 9), degree=0)[0])
 
 
+def test_mstl_without_reweighting_matches_the_literal_method(spark):
+    observed = np.random.default_rng(3).gamma(5, 10, 100)
+    fitted = by_name(decomposition.mstl(long_form(spark, x=observed), ["name"], "t", [7, 30], robust=False))["x"]
+    trend, seasons = brute_force.mstl(observed, {7: (11, 13, 9), 30: (15, 51, 31)}, robust=False)
+    np.testing.assert_allclose(fitted[["trend", "seasonal_7", "seasonal_30"]].T, [trend, *seasons.values()], atol=1e-8)
+
+
 @pytest.mark.parametrize("options", [{"period": 1}, {"period": None}, {"seasonal_window": 5}, {"seasonal_window": 8}])
 def test_stl_refuses_unusable_parameters(spark, options):
     with pytest.raises(ValueError):
