@@ -83,8 +83,10 @@ def cluster_embeddings(embeddings: DataFrame, settings: ClusterSettings = Cluste
 
 
 def _starts(vectors: DataFrame, settings: ClusterSettings) -> Centroids:
+    """Every task sends its best candidates to Spark's driver, so there are no more tasks than cores."""
     lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = vectors.withColumn("lot", lot).orderBy(F.asc_nulls_last("lot"), "embedding").take(settings.clusters)
+    candidates = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism).withColumn("lot", lot)
+    drawn = candidates.orderBy(F.asc_nulls_last("lot"), "embedding").take(settings.clusters)
     return [list(map(int, np.floor(settings.scale * np.array(row.embedding, np.float64)))) for row in drawn]
 
 
