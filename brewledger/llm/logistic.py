@@ -44,7 +44,8 @@ def fit_logistic(design: pa.Table, width: int, penalty_gradient: LinearMap) -> n
         chances = sigmoid(logits(weights))
         gradient = by_weight(chances - labels) + penalty_gradient(weights)
         variances = chances * (1 - chances)
-        step = _conjugate_gradients(partial(curvature, variances), gradient, by_weight(variances, power=2) + MIN_CURVATURE)
+        diagonal = by_weight(variances, power=2) + MIN_CURVATURE
+        step = _conjugate_gradients(partial(curvature, variances), gradient, diagonal)
         if gradient @ step <= TOLERANCE:
             return weights
         while objective(weights - step) > objective(weights):

@@ -3,7 +3,6 @@
 import hashlib
 import random
 import re
-import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -16,6 +15,7 @@ from brewledger.llm.jobs import secret_findings
 from brewledger.llm.secret_scan import FIXED_RULES, find_secrets, redact_secrets, scan_secrets
 from brewledger.llm.tables import SCHEMAS
 from tests.llm.samples import bag, documents, frame, odd_documents, prose
+from tests.support import with_peak_memory
 
 GUESSER = Guesser()
 STRONG, HEX, ACCESS = "x9#Lq7vB2mZt", "3f9a0c7e5b1d8f2a6c4e0b9d7a", "AKIA" + "MADEUP0FOR0TESTS"
@@ -76,12 +76,8 @@ def test_a_unit_of_any_length_is_paid_for_once(period, copies):
 
 def test_a_long_repetitive_value_takes_a_few_bytes_a_character():
     value = "12" * 25_000
-    tracemalloc.start()
-    try:
-        assert GUESSER.bits(value) < 30
-        assert tracemalloc.get_traced_memory()[1] < 50 * len(value)
-    finally:
-        tracemalloc.stop()
+    bits, peak = with_peak_memory(GUESSER.bits, value)
+    assert bits < 30 and peak < 50 * len(value)
 
 
 @pytest.mark.parametrize("text", STRONG_CONTEXTS)
