@@ -35,8 +35,8 @@ SERVED_BY_MART = {
     "customer_360": ("customer_profiles",),
 }
 
-# The orders of the line mart, which are written beside the marts because several analyses read them.
-BASKETS = "owned_baskets"
+# The orders and products of the line mart, which are written beside the marts because several analyses read them.
+BASKETS, LINEAGE = "owned_baskets", "lineage"
 IDENTITY_COLUMNS = "customer_id customer_key first_signup_date record_count acquisition_channel home_store_id".split()
 
 
