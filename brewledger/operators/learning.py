@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +16,7 @@ from brewledger.functions.numeric import clip
 from brewledger.operators.billing import PLAN_MONTHS
 from brewledger.operators.frames import attach
 from brewledger.operators.ranking import value_positions
-from brewledger.sources.scratch import checkpointed
+from brewledger.sources.scratch import checkpointed, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,9 @@ def score_held_out(examples: DataFrame, label: str, is_held_out: Column) -> Data
     logistic = LogisticRegression(labelCol="outcome", weightCol="count", regParam=RIDGE, maxIter=MAX_ITERATIONS)
     model = logistic.setTol(1e-4).setPredictionCol("").setRawPredictionCol("").fit(vocabulary.transform(cells))
     _report_convergence("logistic model", model.summary.totalIterations)
+    # The summary holds the session, which cannot be sent to a task once it has observed a write. A saved copy has none.
+    model.save(path := f"{scratch_dir(examples.sparkSession)}/model")
+    model = LogisticRegressionModel.load(path)
     chance = _never_certain(vector_to_array(F.col("probability"))[1])
     return model.transform(vocabulary.transform(scored)).withColumn("probability", chance).drop("traits", "features")
 

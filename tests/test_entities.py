@@ -73,14 +73,15 @@ def test_lineage_follows_long_merging_and_circular_chains(spark):
     assert tuples(lineage, "product_sku", "canonical_sku", "version_number") == sorted(expected.values())
 
 
-def test_lineage_follows_a_chain_of_a_hundred_thousand_into_a_cycle(spark):
-    length = 100_000
-    successors = {f"S{n}": f"S{n + 1}" for n in range(length - 1)} | {f"S{length - 1}": "S70000", "A": "S90000"}
+@pytest.mark.parametrize("length", [3000, pytest.param(100_000, marks=pytest.mark.exhaustive)])
+def test_lineage_follows_a_very_long_chain_into_a_cycle(spark, length):
+    loop, side, entry = (length * tenths // 10 for tenths in (7, 8, 9))
+    successors = {f"S{n}": f"S{n + 1}" for n in range(length - 1)}
+    successors |= {f"S{length - 1}": f"S{loop}", "A": f"S{entry}", "B": f"S{side}"}
     rows = [(sku, "capsule", "f", "2024-01-01", None, successor, 1.0) for sku, successor in successors.items()]
-    rows += [("B", "capsule", "f", "2024-01-01", None, "S80000", 1.0)]
     lineage = sku_lineage(clean_products(frame(spark, RAW_SCHEMAS["products"], rows)))
-    expected = [(f"S{n}", "S0", n + 1, True) for n in range(70_000)] + [("A", "A", 1, True), ("B", "B", 1, False)]
-    expected += [(f"S{n}", "A", (n - 90_000) % 30_000 + 2, True) for n in range(70_000, length)]
+    expected = [(f"S{n}", "S0", n + 1, True) for n in range(loop)] + [("A", "A", 1, True), ("B", "B", 1, False)]
+    expected += [(f"S{n}", "A", (n - entry) % (length - loop) + 2, True) for n in range(loop, length)]
     assert tuples(lineage, "product_sku", "canonical_sku", "version_number", "was_relaunched") == sorted(expected)
 
 

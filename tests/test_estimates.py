@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewledger.operators import learning
+from brewledger.operators.quality import write_checked
+from brewledger.sources.scratch import stored
 from tests import brute_force
 from tests.support import frame, records, tuples
 
@@ -103,7 +105,8 @@ def test_identical_people_share_a_cluster(spark):
     assert set(tuples(clustered, "recency_z", "frequency_z", "spend_z", "cluster_id")) == {(0.0, 0.0, 0.0, 0)}
 
 
-def test_every_one_of_thousands_of_traits_is_learned(spark):
+def test_every_one_of_thousands_of_traits_is_learned_also_after_a_checked_write(spark):
+    write_checked(spark.range(1), [], stored)
     examples = spark.range(55_000).selectExpr(
         "array(string(id % 5000)) AS traits", "(id % 2 = 0) = (id >= 5000) AS y", "id >= 50000 AS is_later"
     )
