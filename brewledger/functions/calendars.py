@@ -25,6 +25,10 @@ SEASONAL_PERIODS = {
     "month": (12,),
     "quarter": (4,),
 }
+# The same for every unit in which a day or a year can be counted.
+CYCLE_UNITS = {**SEASONAL_PERIODS, "minute": (1_440, 525_960), "second": (86_400, 31_557_600)}
+# A season is a whole number of steps, which may miss the true length of its cycle by this share.
+MAX_SEASON_DRIFT = 0.02
 # Days are numbered from a Monday, so that whole weeks are multiples of seven.
 EPOCH_WEEKDAY = 3
 
@@ -74,10 +78,29 @@ class Calendar:
         """The first step that falls at or after an instant."""
         return self.step(F.timestamp_add("MICROSECOND", F.lit(-1), at)) + 1
 
+    def seasons(self) -> Column:
+        """The `season_lengths` of this calendar."""
+
+        def in_steps(cycle: Column) -> Column:
+            steps = F.round(cycle / self.multiple).cast("int")
+            return F.when((steps >= 2) & (F.abs(steps * self.multiple - cycle) <= MAX_SEASON_DRIFT * cycle), steps)
+
+        cycles = mapped(self.frequency, {unit: list(lengths) for unit, lengths in CYCLE_UNITS.items()})
+        return F.array_compact(F.transform(F.coalesce(cycles, F.array()), in_steps))
+
     def _time_of_day(self) -> Column:
         return self.anchor_at - midnight(self.anchor_at)
 
 
+def season_lengths(unit: str, multiple: int) -> tuple[int, ...]:
+    """How many steps of `multiple` units each season takes: 26 fortnights, or 6 and 2,192 shifts of four hours.
+
+    A cycle that is not close to two or more whole steps is no season, such as the week in steps of two days.
+    """
+    in_steps = {cycle: int(cycle / multiple + 0.5) for cycle in CYCLE_UNITS.get(unit, ())}
+    return tuple(n for cycle, n in in_steps.items() if n >= 2 and abs(n * multiple - cycle) <= MAX_SEASON_DRIFT * cycle)
+
+
 def midnight(at: Column) -> Column:
     """The instant at which the day begins."""
     return F.to_date(at).cast("timestamp_ntz")

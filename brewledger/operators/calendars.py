@@ -70,6 +70,10 @@ class InferredCalendars:
             F.coalesce(periods, F.array()).alias("periods"),
         )
 
+    def seasons(self) -> DataFrame:
+        """The `summary`, but with `periods` counted in the series' own steps: a year is 26 fortnights and not 52."""
+        return self.summary().withColumn("periods", Calendar.of_row().seasons())
+
     def missing_points(self) -> DataFrame:
         """One row per series and instant `missing_at`."""
         first, last = F.col("_first"), F.col("_last")

@@ -40,18 +40,17 @@ def stl(
 ) -> DataFrame:
     """Split the `observed` values of gap-free series into `trend`, `seasonal` and `residual`.
 
-    Without a `period`, each series takes the shortest season of its own calendar: 7 if it is daily, 12 if monthly.
-    Calendars are inferred from `time`, unless you pass an `InferredCalendars.summary()` in place of the period.
+    Without a `period`, each series takes the shortest season of its own calendar: 7 if it is daily, 26 if
+    fortnightly. Calendars are inferred from `time`, unless you pass the `seasons()` or the `summary()` of an
+    `InferredCalendars` in place of the period. Its `periods` may be any of your own, shortest first.
 
     A series keeps its rows and gets null components if it has a null or fewer than two full periods, or if its
     inferred calendar has no season or is not met exactly. The season is locally constant by default: through three
     cycles a line fits almost exactly, and the robust weights collapse.
     """
     periods = [period] if isinstance(period, int) else period
-    method = _Method(1, seasonal_window, seasonal_degree, seasonal_degree, robust)
-    parts = _decompose(series, by, time, periods, method)
-    seasons = [column for column in parts.drop(*by, time).columns if column.startswith("seasonal_")]
-    return parts.select(*by, time, "observed", "trend", F.coalesce(*seasons).alias("seasonal"), "residual", "adjusted")
+    method = _Method(True, seasonal_window, seasonal_degree, seasonal_degree, robust)
+    return _decompose(series, by, time, periods, method)
 
 
 def mstl(
@@ -62,12 +61,13 @@ def mstl(
     seasonal_degree: int = 1,
     robust: bool = True,
 ) -> DataFrame:
-    """Like `stl`, with a `seasonal_<period>` for each period, or for each that any calendar has if they are inferred.
+    """Like `stl`, with a `seasonal_<period>` for each period.
 
+    If they are inferred, there is one for each season of a plain unit, and for any other that some series is fitted by.
     The season of a period that a series does not have, or does not cover twice, is null. If only one is left, it is
     fitted as by `stl`. Memory is linear in a series' length, also for a period as long as the 8,766 hours of a year.
     """
-    return _decompose(series, by, time, periods, _Method(None, STL_WINDOW, STL_DEGREE, seasonal_degree, robust))
+    return _decompose(series, by, time, periods, _Method(False, STL_WINDOW, STL_DEGREE, seasonal_degree, robust))
 
 
 def component_strength(components: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -137,9 +137,9 @@ def residual_spread_by_year(components: DataFrame, by: Sequence[str], time: str)
 
 
 class _Method(NamedTuple):
-    """How many seasons to fit at most, how to smooth a lone one, and the degree of each of several."""
+    """Whether to fit only the shortest season, how to smooth a lone one, and the degree of each of several."""
 
-    most_seasons: int | None
+    is_single: bool
     lone_window: int
     lone_degree: int
     degree: int
@@ -156,16 +156,17 @@ def _decompose(
         if not isinstance(series.schema[time].dataType, DateType | TimestampNTZType | TimestampType):
             raise ValueError(f"A period can be inferred only from days or instants; give one for {time}")
         series = stored(series.select(*by, time, "observed"))
-        periods = InferredCalendars(series, by, time).summary()
+        periods = InferredCalendars(series, by, time).seasons()
     points = F.sort_array(F.collect_list(F.struct(time, F.col("observed").cast("double").alias("observed"))))
     packed = series.groupBy(*by).agg(points[time].alias(time), points["observed"].alias("observed"))
     if isinstance(periods, DataFrame):
-        packed, periods = _with_own_periods(packed, by, time, periods), sorted(set().union(*SEASONAL_PERIODS.values()))
+        gap_free = periods.where("missing_points = 0 AND stray_points = 0")
+        packed, periods = _with_own_periods(packed, by, time, gap_free), [] if method.is_single else _in_use(gap_free)
     elif (periods := sorted(set(periods))) and periods[0] >= 2:
         packed = packed.withColumn("_periods", F.lit(periods))
     else:
         raise ValueError(f"Seasonal periods must be at least 2, not {periods}")
-    seasons = [f"seasonal_{period}" for period in periods]
+    seasons = ["seasonal"] if method.is_single else [f"seasonal_{period}" for period in periods]
     fit = _batch_fitter(seasons, *method)("observed", "_periods")
     fitted = (spread(packed) if by else packed).withColumn("_fit", fit).select("*", "_fit.*")
     adjusted = F.col("observed") - sum(F.zeroifnull(season) for season in seasons)
@@ -174,10 +175,16 @@ def _decompose(
     )
 
 
-def _with_own_periods(packed: DataFrame, by: Sequence[str], time: str, calendars: DataFrame) -> DataFrame:
+def _in_use(calendars: DataFrame) -> list[int]:
+    """The periods of the plain units, and any other that a series covers twice. Each becomes a column."""
+    offered = calendars.select("point_count", F.explode("periods").alias("period"))
+    fitted = offered.where("period >= 2 AND point_count >= 2 * period").select("period").distinct()
+    return sorted(set().union(*SEASONAL_PERIODS.values(), *fitted.collect()))
+
+
+def _with_own_periods(packed: DataFrame, by: Sequence[str], time: str, gap_free: DataFrame) -> DataFrame:
     """Add the `_periods` of each series that has exactly one row for every step of its calendar."""
     key = F.struct(F.lit(0), *by).alias("_series")
-    gap_free = calendars.where("missing_points = 0 AND stray_points = 0")
     matched = packed.select("*", key).join(
         gap_free.select(key, *named(_points="point_count", _periods="periods")), "_series", "left"
     )
@@ -185,7 +192,7 @@ def _with_own_periods(packed: DataFrame, by: Sequence[str], time: str, calendars
 
 
 def _batch_fitter(
-    seasons: Sequence[str], most_seasons: int | None, lone_window: int, lone_degree: int, degree: int, robust: bool
+    seasons: Sequence[str], is_single: bool, lone_window: int, lone_degree: int, degree: int, robust: bool
 ) -> Callable[[str, str], Column]:
     names = ["trend", *seasons]
 
@@ -195,15 +202,16 @@ def _batch_fitter(
         else:
             windows = {period: STL_WINDOW + 4 * place for place, period in enumerate(periods, start=1)}
             trend, fitted = loess.decompose(observed, windows, degree, robust)
-        return {"trend": trend} | {f"seasonal_{period}": season for period, season in fitted.items()}
+        own_names = seasons if is_single else [f"seasonal_{period}" for period in fitted]
+        return {"trend": trend} | dict(zip(own_names, fitted.values()))
 
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in names))
     def fit(batch: pd.Series, offered: pd.Series) -> pd.DataFrame:
         alike = defaultdict(list)
         for row, (values, periods) in enumerate(zip(batch, offered)):
             if periods is not None and np.isfinite(values).all():
-                if usable := tuple(int(period) for period in periods[:most_seasons] if len(values) >= 2 * period):
-                    alike[len(values), usable].append(row)
+                if usable := tuple(int(period) for period in periods if 2 <= period <= len(values) / 2):
+                    alike[len(values), usable[:1] if is_single else usable].append(row)
         # A component that is left empty is padded with nulls when the arrays are zipped.
         columns = {name: [np.empty(0)] * len(batch) for name in names}
         for (length, usable), rows in alike.items():

@@ -20,6 +20,7 @@ from brewledger.functions.calendars import (
     day_date,
     day_number,
     midnight,
+    season_lengths,
 )
 from brewledger.functions.columns import ColumnOrName, as_column, named
 from brewledger.functions.dates import Period
@@ -77,7 +78,7 @@ def every(multiple: int, unit: str, anchor: date | datetime, closing: bool = Fal
     start, ends_month = F.lit(str(anchor)).cast("timestamp_ntz"), (anchor + timedelta(days=1)).day == 1
     calendar = Calendar(F.lit(unit), F.lit(multiple), start, F.lit(ends_month))
     bucket = (lambda at: calendar.step_from(midnight(at))) if closing else calendar.step
-    return Frequency(bucket, calendar.instant, SEASONAL_PERIODS.get(unit, ()))
+    return Frequency(bucket, calendar.instant, season_lengths(unit, multiple))
 
 
 def regular_series(

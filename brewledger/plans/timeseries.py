@@ -1,12 +1,13 @@
 """Queries about how subscribers, revenue, demand and marketing move over time."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.functions.calendars import midnight
-from brewledger.functions.columns import is_true, named
+from brewledger.functions.calendars import UNIT_SECONDS, midnight
+from brewledger.functions.columns import is_true, mapped, named
 from brewledger.functions.money import exact, money_sum
 from brewledger.operators import decomposition, demand, series
 from brewledger.operators.calendars import InferredCalendars
@@ -22,6 +23,14 @@ from brewledger.sources.scratch import checkpointed, stored
 
 SERIES = ["metric", "segment"]
 REPORTING_FREQUENCIES = ("hour", "day", "week", "month", "quarter", "year")
+TRADING_PERIODS = {
+    "fortnight": (2, "week"),
+    "four_weeks": (4, "week"),
+    "fiscal_quarter": (1, "quarter"),
+    "fiscal_year": (1, "year"),
+}
+# For each rhythm, the buckets whose shortest season it is.
+RHYTHMS = {"time_of_day": (4, "hour"), "day_of_week": (1, "day"), "time_of_year": (2, "week")}
 # A retry follows its failure by some days, and so is not on the billing calendar.
 FIRST_ATTEMPTS = ("success", "failed")
 
@@ -37,6 +46,38 @@ def regular_series(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return pressure.withColumns({"cost_eur": cost, "mean_cost_eur": F.try_divide(cost, "touches")})
 
 
+def trading_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total each sales channel's shop orders by fortnight, four weeks, fiscal quarter and fiscal year.
+
+    All four are counted from the first day of the history, whose end may cut the last period short.
+    """
+    calendars = {name: series.every(*length, settings.history.start) for name, length in TRADING_PERIODS.items()}
+    measures = {"orders": F.count("*"), "units": F.sum("sold_units"), "revenue_eur": F.sum(exact("sold_eur"))}
+    sales = Warehouse(spark, data_dir, settings).baskets
+    totals = series.regular_series(
+        sales, "order_date", measures, calendars, ["channel"], settings.history, additive=True
+    )
+    return totals.withColumn("revenue_eur", F.col("revenue_eur").cast("double"))
+
+
+def channel_rhythms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how strongly each channel's touches follow the time of day, the day of the week and the time of year.
+
+    Series of all three resolutions are decomposed together, each by the season of its inferred calendar. A last
+    bucket that the history cuts short is left out, since it would pass for a slump.
+    """
+    history, by = settings.history, ["channel", "rhythm"]
+    resolutions = {name: series.every(*length, history.start) for name, length in RHYTHMS.items()}
+    touches, count = Warehouse(spark, data_dir, settings).touches(), {"observed": F.count("*")}
+    counts = series.regular_series(touches, "touchpoint_at", count, resolutions, ["channel"], history, additive=True)
+    seconds = mapped("frequency", {name: multiple * UNIT_SECONDS[unit] for name, (multiple, unit) in RHYTHMS.items()})
+    is_whole = F.timestamp_add("SECOND", seconds, "bucket_at") <= midnight(F.lit(history.end + timedelta(days=1)))
+    whole = stored(counts.where(is_whole).withColumnRenamed("frequency", "rhythm"))
+    calendars = checkpointed(InferredCalendars(whole, by, "bucket_at").seasons())
+    strengths = decomposition.component_strength(decomposition.stl(whole, by, "bucket_at", calendars), by)
+    return calendars.select(*by, F.get("periods", 0).alias("period")).join(strengths, by)
+
+
 def infer_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer how often each subscription is billed, store sells and campaign runs, and publish the missing points."""
     calendars = InferredCalendars(_business_rhythms(Warehouse(spark, data_dir)), ["source", "series_id"], "at")
