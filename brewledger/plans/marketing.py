@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewledger.operators import attribution, creators, journeys, markov
+from brewledger.operators import attribution, creators, journeys, markov, media_sales
 from brewledger.operators.frames import attach
 from brewledger.operators.identity import with_person
 from brewledger.operators.quality import require_none
@@ -71,6 +71,15 @@ def preceding_paid_touch(
     return matched
 
 
+def paid_media_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Credit every shop order to its buyer's last paid touch within 30 days, and give each channel's return."""
+    warehouse = Warehouse(spark, data_dir, settings, keep=["identity"])
+    paid = warehouse.touches("customer_id", "cost").where("cost_eur > 0")
+    needed = ("customer_key", "touchpoint_id", "channel", "touchpoint_at", "cost_eur")
+    paid = stored(with_person(paid, warehouse.identity, "touchpoint_id").select(*needed))
+    return media_sales.return_on_spend(media_sales.credited_orders(warehouse.owned_baskets, paid), paid)
+
+
 def heuristic_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Share conversions among channels by first touch, by last touch and in equal parts."""
     return attribution.heuristic_credit(Insights(spark, data_dir, settings).channel_totals)
