@@ -5,13 +5,14 @@ multi-index of the items' fingerprints, which returns every item within a Hammin
 Jaccard similarity of their shingles has the last word. A shingle's weight is how often it occurs.
 
 Shingles that no item has cannot add to a similarity. They get no vote in a fingerprint, and windows with too many of
-them to reach the threshold are skipped, which loses nothing and spares nearly all of a clean corpus.
+them to reach the threshold are skipped, which loses nothing and spares nearly all of a clean corpus. Nor does a window
+get worse when it is moved on to the next shingle of its item, so only the lengths of the items that have a shingle are
+tried from there.
 
 A long item is indexed in parts, and a document in which any part turns up is verified against the whole item. An item
 that is shorter than a shingle is a single shingle of its own length, whose hash is its fingerprint.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named
 from brewledger.operators.frames import stack
-from brewledger.sources.scratch import broadcast_if_small, stored
+from brewledger.sources.scratch import broadcast_if_small, checkpointed, has_at_most, stored
 
 # Thai and Lao, Myanmar, Khmer, kana and Han, which are written without spaces: each character counts as a word.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
@@ -131,22 +132,21 @@ def _passage_matches(
     texts: DataFrame, passages: DataFrame, shortest: int, longest: int, settings: SimHashSettings
 ) -> DataFrame:
     """The exact `similarity` of each window whose fingerprint is near that of an `item`, or of a part of one."""
-    vocabulary = passages.select(F.explode("shingles").alias("shingle")).distinct()
-    index = hamming_index(passages.select("passage", "size", "target"), settings)
-    shingles = _shingles(texts, settings.shingle_words)
-    known = shingles.join(broadcast_if_small(vocabulary, BROADCAST_ROWS), "shingle", "left_semi")
-    windows = _windows(known, shortest, longest, settings)
-    candidates = within_radius(windows, broadcast_if_small(index, BROADCAST_ROWS), settings).select(
-        "key", "passage", "span", F.slice("shingles", F.col("first") + 1, "votes").alias("window")
-    )
+    segments = stored(_segments(_known_shingles(texts, passages, settings), shortest, longest, settings))
+    index = broadcast_if_small(hamming_index(passages.select("passage", "size", "target"), settings), BROADCAST_ROWS)
+    near = within_radius(_fingerprints(segments), index, settings).groupBy("key", "segment", "passage")
+    # No more windows of one size begin in a segment than it has shingles, which only now join them.
+    suspects = near.agg(F.collect_list(F.struct("first", "votes", "span")).alias("windows"))
+    paired = suspects.join(segments.drop("windows").hint("merge"), ["key", "segment"]).join(passages, "passage")
+    candidates = paired.select("*", F.inline("windows"))
 
     def shared_repeats(total: Column, entry: Column) -> Column:
         in_window = F.size("window") - F.size(F.array_remove("window", entry["shingle"]))
         return total + F.greatest(F.least(in_window, entry["count"]) - 1, F.lit(0))
 
     shared = F.aggregate("repeated", F.size(F.array_intersect("window", "shingles")), shared_repeats)
-    verified = candidates.join(passages, "passage").withColumn("shared", shared)
-    return verified.select("key", "item", "is_part", _jaccard())
+    verified = candidates.withColumn("window", F.slice("known", F.col("first") + 1, "votes"))
+    return verified.withColumn("shared", shared).select("key", "item", "is_part", _jaccard())
 
 
 def _long_item_matches(texts: DataFrame, items: DataFrame, suspects: DataFrame, settings: SimHashSettings) -> DataFrame:
@@ -227,11 +227,20 @@ def _passages(items: DataFrame, settings: SimHashSettings) -> DataFrame:
     )
 
 
-def _windows(known: DataFrame, shortest: int, longest: int, settings: SimHashSettings) -> DataFrame:
-    """Every window that begins at a known shingle and might reach the threshold, for each `size` of item.
+def _known_shingles(texts: DataFrame, passages: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """The shingles of the texts that some passage has, each with the `sizes` of those passages."""
+    entries = passages.select("size", F.explode("shingles").alias("shingle"))
+    vocabulary = checkpointed(entries.groupBy("shingle").agg(F.collect_set("size").alias("sizes")))
+    if has_at_most(entries, BROADCAST_ROWS):
+        vocabulary = F.broadcast(vocabulary)
+    return _shingles(texts, settings.shingle_words).join(vocabulary, "shingle")
+
 
-    A window covers `span` positions, fewer than `size` only at the end of the text. Its known shingles are the `votes`
-    from `first` on in `shingles`. Running tallies make its `fingerprint` a difference of two of their entries.
+def _segments(known: DataFrame, shortest: int, longest: int, settings: SimHashSettings) -> DataFrame:
+    """Each `segment` of a text in which `windows` begin that might reach the threshold, with its `known` shingles.
+
+    A window covers `span` positions, fewer than its `size` only at the end of the text. Its known shingles are the
+    `votes` from `first` on. Segments overlap by the longest size, so each holds its windows whole.
     """
     position = F.col("position")
     own, previous = F.floor(position / SEGMENT_SHINGLES), F.floor((position - longest) / SEGMENT_SHINGLES)
@@ -240,38 +249,40 @@ def _windows(known: DataFrame, shortest: int, longest: int, settings: SimHashSet
         # A stated number of partitions, because few bytes here make much work and must not be merged into one task.
         .repartition(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "segment")
         .groupBy("key", "n_shingles", "segment")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("hits"))
-    )
-    fewest = max(1, math.ceil(shortest * settings.threshold - ROUNDING))
-    segments = segments.where(F.size("hits") >= fewest).select(
-        "key",
-        "n_shingles",
-        "segment",
-        F.col("hits.position").alias("positions"),
-        F.col("hits.shingle").alias("shingles"),
-        _running_tallies(F.col("hits.shingle")).alias("tallies"),
+        .agg(F.sort_array(F.collect_set(F.struct("position", "shingle", "sizes"))).alias("hits"))
+        .where(F.size("hits") >= shortest * settings.threshold - ROUNDING)
     )
+    strides = F.lit([1 << bit for bit in reversed(range(longest.bit_length()))])
 
-    first, votes, size = F.col("first"), F.col("votes"), F.col("size")
-    start = F.col("positions")[first]
-    smallest = F.greatest(F.col("positions")[first + votes - 1] - start + 1, F.lit(shortest))
-    reachable = (votes / settings.threshold + ROUNDING).cast("int")
-    largest = F.least(F.get("positions", first + votes) - start, reachable, F.lit(longest))
-
-    def fingerprint_up_to(tally: Column, extra: Column) -> Column:
-        since_first = F.zip_with(tally, F.col("tallies")[first], lambda after, before: after - before)
-        return F.struct((extra + fewest).alias("votes"), _majority(since_first, extra + fewest).alias("fingerprint"))
-
-    fingerprints = F.transform(F.slice("tallies", first + fewest + 1, longest - fewest + 1), fingerprint_up_to)
-    return (
-        segments.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("positions") - fewest)))
-        .where(F.floor(start / SEGMENT_SHINGLES) == F.col("segment"))
-        .select("*", F.inline(fingerprints))
-        .withColumn("size", F.explode(F.when(smallest <= largest, F.sequence(smallest, largest))))
-        .withColumn("span", F.least(size, F.col("n_shingles") - start))
-        .where(votes / (F.col("span") + size - votes) >= settings.threshold)
-        .select("key", "size", "span", "fingerprint", "shingles", "first", "votes")
-    )
+    def windows_from(hit: Column, first: Column) -> Column:
+        def window(size: Column) -> Column:
+            def advance(votes: Column, stride: Column) -> Column:
+                is_inside = F.get("hits", first + votes + stride - 1)["position"] < hit["position"] + size
+                return F.when(is_inside, votes + stride).otherwise(votes)
+
+            span = F.least(size, F.col("n_shingles") - hit["position"])
+            return F.struct(*named(first=first, size=size, span=span, votes=F.aggregate(strides, F.lit(0), advance)))
+
+        return F.filter(F.transform(hit["sizes"], window), is_hopeful)
+
+    def is_hopeful(window: Column) -> Column:
+        return window["votes"] / (window["span"] + window["size"] - window["votes"]) >= settings.threshold
+
+    starts = F.filter("hits", lambda hit: F.floor(hit["position"] / SEGMENT_SHINGLES) == F.col("segment"))
+    windows = F.flatten(F.transform(starts, windows_from))
+    return segments.select("key", "segment", *named(known="hits.shingle", windows=windows)).where("size(windows) > 0")
+
+
+def _fingerprints(segments: DataFrame) -> DataFrame:
+    """A row of fixed width per window. Running tallies make its `fingerprint` a difference of two of their entries."""
+
+    def with_fingerprint(window: Column) -> Column:
+        before, after = (F.col("tallies")[window["first"] + votes] for votes in (0, window["votes"]))
+        tally = F.zip_with(after, before, lambda later, earlier: later - earlier)
+        return window.withField("fingerprint", _majority(tally, window["votes"]))
+
+    tallied = segments.withColumn("tallies", _running_tallies(F.col("known")))
+    return tallied.select("key", "segment", F.inline(F.transform("windows", with_fingerprint)))
 
 
 def _no_votes() -> Column:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from brewledger.llm import decontamination
 from brewledger.llm.decontamination import (
     SEGMENT_SHINGLES,
     SimHashSettings,
@@ -61,6 +62,28 @@ def test_verdicts_equal_those_of_sliding_every_item_over_every_text(spark):
     assert sum(0.8 <= row.similarity < 1 for row in found) >= 4
 
 
+def test_edited_items_of_a_benchmark_too_large_to_broadcast_are_found(cluster, monkeypatch):
+    probed = []
+
+    def watched(rows, index, settings):
+        probed.append(rows)
+        return within_radius(rows, index, settings)
+
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontamination, "within_radius", watched)
+    instruction = "choose the best answer to the following question"
+    items = [f"{instruction if n % 4 == 0 else ''} {prose(200 + n, 30 + 2 * n)}" for n in range(100)]
+    texts = [f"{prose(n, 20)} {edited(item, n, 1 + n % 5)} {prose(400 + n, 20)}" for n, item in enumerate(items)]
+    found = find_contamination(documents(cluster, enumerate(texts)), benchmark(cluster, enumerate(items)))
+
+    exact = list(map(best_window, texts, items))
+    assert [row.similarity for row in sorted(found.collect())] == pytest.approx([x * (x >= 0.8) for x in exact])
+    assert sum(0.8 <= value < 0.85 for value in exact) >= 10 and sum(0.7 <= value < 0.8 for value in exact) >= 10
+    (windows,) = probed
+    assert not any("array" in kind for _, kind in windows.dtypes)
+    assert windows.count() < sum(len(text.split()) for text in texts) / 4
+
+
 def test_long_items_are_judged_whole(spark):
     items = {1: prose(31, 260), 2: prose(32, 262), 3: prose(33, 2000), 4: f"{prose(34, 90)} " * 4}
 
