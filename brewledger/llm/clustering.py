@@ -57,22 +57,29 @@ class Clustering:
         return self.assignments.groupBy("cluster").agg(*named(n_vectors=F.count("*"), cluster_inertia=inertia))
 
 
-def cluster_embeddings(embeddings: DataFrame, settings: ClusterSettings = ClusterSettings()) -> Clustering:
+def cluster_embeddings(
+    embeddings: DataFrame, settings: ClusterSettings = ClusterSettings(), start: Centroids | None = None
+) -> Clustering:
     """Cluster the `embedding` of every `vec_id` by Lloyd's algorithm.
 
     Centroids start at the vectors with the smallest SHA-256 of `<seed>:<vec_id>`. A round assigns each vector to the
     nearest centroid, the lowest on a tie, and moves every centroid to the mean of its vectors, rounded down. A centroid
     without vectors stays. After the last round the vectors are assigned once more.
 
+    Give the centroids of an earlier clustering as `start` to carry on from them, with the same cluster numbers. With
+    no rounds they stay as they are, which files new vectors under the existing clusters.
+
     A vector that is null, has another number of components, or has a null or non-finite one is left out. Repeated rows
     each count, also as starts, and rows with a null id are the last choice for a start. With fewer vectors than
     clusters there are as many centroids as vectors, and none for an empty table. A distance beyond a long is null,
     though the vector's cluster is still exact. Other columns are ignored.
     """
+    if start is not None and {len(centroid) for centroid in start} != {settings.dimensions}:
+        raise ValueError(f"start must be one or more centroids of {settings.dimensions} components")
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda component: F.abs(component.cast("double") * settings.scale) < inf)
     vectors = embeddings.select(F.col("vec_id").cast("long"), vector).where(F.size(vector) == settings.dimensions)
-    centroids = _starts(vectors.where(is_finite), settings)
+    centroids = start or _starts(vectors.where(is_finite), settings)
     blocks = stored(map_partitions(vectors, partial(_pack, settings), "vec_ids array<long>, planes binary"))
     for _ in range(settings.rounds):
         centroids, previous = _moved(blocks, centroids, settings.dimensions), centroids

@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -85,6 +86,19 @@ def test_wide_vectors_in_several_blocks_and_huge_components_stay_exact(spark):
     assert unknown == {cluster for _, cluster, distance in expected if distance is None} != set()
 
 
+def test_a_clustering_can_be_carried_on_and_can_take_in_new_vectors(spark):
+    rows, settings = random_vectors(300, 8), ClusterSettings(clusters=5, rounds=1, dimensions=8)
+    centroids, assigned = lloyd(rows, clusters=5, rounds=2, dimensions=8)
+    halfway = cluster_embeddings(embeddings(spark, rows), settings).centroids
+    assert cluster_embeddings(embeddings(spark, rows), settings, halfway).centroids == centroids != halfway
+
+    filed = cluster_embeddings(embeddings(spark, [*rows[:3], (7, None)]), replace(settings, rounds=0), centroids)
+    assert filed.centroids == centroids and bag(filed.assignments, "*") == Counter(assigned[:3])
+    for unfit in ([], [[0] * 8, [0] * 7]):
+        with pytest.raises(ValueError, match="8 components"):
+            cluster_embeddings(embeddings(spark, rows), settings, unfit)
+
+
 def test_equal_centroids_leave_all_to_the_lowest_and_stay(spark):
     found = cluster_embeddings(embeddings(spark, [(n, [0.5, -0.5]) for n in range(3)]), ClusterSettings(dimensions=2))
     assert found.centroids == [[128, -128]] * 3
