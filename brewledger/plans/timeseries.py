@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
+from pandas.tseries.offsets import QuarterEnd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from brewledger.functions.money import exact, money_sum
 from brewledger.operators import decomposition, demand, series
 from brewledger.operators.calendars import InferredCalendars
 from brewledger.operators.frames import labels, stack
+from brewledger.operators.offsets import frequency_of
 from brewledger.operators.quality import require_none
 from brewledger.operators.series import as_series
 from brewledger.plans.insights import FOR_SHOP, Insights
@@ -29,6 +31,7 @@ TRADING_PERIODS = {
     "fiscal_quarter": (1, "quarter"),
     "fiscal_year": (1, "year"),
 }
+CLOSINGS = {"banking_day": "B", "week": "W-FRI", "half_month": "SME", "banking_month": "BME"}
 # For each rhythm, the buckets whose shortest season it is.
 RHYTHMS = {"time_of_day": (4, "hour"), "day_of_week": (1, "day"), "time_of_year": (2, "week")}
 # A retry follows its failure by some days, and so is not on the billing calendar.
@@ -60,6 +63,33 @@ def trading_periods(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return totals.withColumn("revenue_eur", F.col("revenue_eur").cast("double"))
 
 
+def cash_closings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total charges and cash up to each close: of the banking day, week, half month, banking month and fiscal quarter.
+
+    A weekend's charges belong to Monday, and those after a month's last weekday to the next banking month. The fiscal
+    year begins in the history's first month. A period without any record is null, as that means lost data and not lost
+    cash, and one that closes after the history `is_open`.
+    """
+    history, is_collected = settings.history, F.col("is_collected")
+    closings = {**CLOSINGS, "fiscal_quarter": QuarterEnd(startingMonth=history.start.month - 1 or 12)}
+    calendars = {name: frequency_of(offset, history, closing=True) for name, offset in closings.items()}
+    measures = {
+        "charges": F.count("*"),
+        "collected_charges": F.count_if(is_collected),
+        "collected_eur": F.sum(exact(F.when(is_collected, F.col("amount_eur")).otherwise(0))),
+    }
+    payments = Warehouse(spark, data_dir, settings).payments
+    totals = series.regular_series(payments, "payment_date", measures, calendars, (), history, None, additive=True)
+    closing_date = F.to_date("bucket_at")
+    return totals.select(
+        "frequency",
+        closing_date.alias("closing_date"),
+        "charges",
+        "collected_charges",
+        *named(collected_eur=F.col("collected_eur").cast("double"), is_open=closing_date > history.end),
+    )
+
+
 def channel_rhythms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how strongly each channel's touches follow the time of day, the day of the week and the time of year.
 
