@@ -7,6 +7,7 @@ all other bids as they were: records move only into it or out of it, and no more
 """
 
 import math
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,9 +84,47 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on `shard` reads only that shard's files.
     """
-    records = spark.read.parquet(f"{path}/{RECORDS}")
-    manifest = broadcast_if_small(spark.read.parquet(f"{path}/{MANIFEST}"), BROADCAST_FILES)
-    origin = _origin(records)
+    return _with_slots(spark.read.parquet(f"{path}/{RECORDS}"), spark.read.parquet(f"{path}/{MANIFEST}"))
+
+
+def read_slots(spark: SparkSession, path: str, shard: int, start: int = 0, stop: int = sys.maxsize) -> DataFrame:
+    """The rows of `read_shards` in one shard from slot `start` to before `stop`, as a loader needs them to resume.
+
+    Only the files that the manifest names for these slots are opened, and one that is lost is an error. Slots and
+    shards that do not exist give no rows.
+    """
+    first, manifest = F.col("first_slot"), spark.read.parquet(f"{path}/{MANIFEST}")
+    needed = manifest.where((F.col("shard") == shard) & (first < stop) & (first + F.col("n_rows") > start))
+    files = [f"{path}/{RECORDS}/shard={shard}/{name}" for (name,) in needed.select("file").collect()]
+    if not files:
+        return read_shards(spark, path).limit(0)
+    records = spark.read.option("basePath", f"{path}/{RECORDS}").parquet(*files)
+    return _with_slots(records, needed).where(F.col("slot").between(start, stop - 1))
+
+
+def audit_shards(spark: SparkSession, path: str, weights: Weights, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The files of a copy of the shards that cannot be trusted; no rows if all is well. Only the `key` is read.
+
+    A file's `problem` is the first that applies of `missing`, `unlisted`, `miscounted` against the manifest, and
+    `misplaced`, if `weights` put some of its rows into another shard.
+    """
+    records, n_rows = spark.read.parquet(f"{path}/{RECORDS}"), F.col("n_rows")
+    is_misplaced = F.col("shard") != shard_of(F.col(key), weights, seed)
+    found = records.groupBy("shard", _origin(records)["file_name"].alias("file")).agg(
+        *named(n_found=F.count("*"), n_misplaced=F.count_if(is_misplaced))
+    )
+    problem = (
+        F.when(F.isnull("n_found"), "missing")
+        .when(n_rows.isNull(), "unlisted")
+        .when(n_rows != F.col("n_found"), "miscounted")
+        .when(F.col("n_misplaced") > 0, "misplaced")
+    )
+    files = spark.read.parquet(f"{path}/{MANIFEST}").join(found, ["shard", "file"], "full")
+    return files.withColumn("problem", problem).dropna(subset="problem")
+
+
+def _with_slots(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    manifest, origin = broadcast_if_small(manifest, BROADCAST_FILES), _origin(records)
     located = records.select("shard", *named(file=origin["file_name"], index=origin["row_index"], row=F.struct("*")))
     slot = F.col("first_slot") + F.col("index")
     return located.join(manifest, ["shard", "file"]).select("row.*", slot.alias("slot"))

@@ -2,17 +2,27 @@
 
 import math
 import re
+import shutil
 import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from brewledger.llm.jobs import sharded_documents
-from brewledger.llm.sharding import equal_shards, read_shards, shard_moves, shard_of, write_shards
+from brewledger.llm.sharding import (
+    audit_shards,
+    equal_shards,
+    read_shards,
+    read_slots,
+    shard_moves,
+    shard_of,
+    write_shards,
+)
 from tests.llm.samples import bag, documents, odd_documents, prose, write_corpus
 
 ROWS = [*((doc_id, prose(doc_id % 50, 8)) for doc_id in range(600)), *odd_documents()]
@@ -37,6 +47,15 @@ def assert_gapless(rows) -> None:
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+@pytest.fixture(scope="module")
+def small_files(spark, tmp_path_factory) -> str:
+    """Three shards in files of at most 40 rows."""
+    rolling, path = spark.newSession(), str(tmp_path_factory.mktemp("shards"))
+    rolling.conf.set("spark.sql.files.maxRecordsPerFile", "40")
+    write_shards(documents(rolling, ROWS), path, equal_shards(3))
+    return path
+
+
 def test_the_job_reports_every_row_in_the_shard_that_bids_best(spark, tmp_path):
     result = sharded_documents(spark, write_corpus(tmp_path, documents=ROWS))
     texts = [(doc_id, (text or "").encode()) for doc_id, text in ROWS]
@@ -98,6 +117,37 @@ def test_all_columns_come_back_and_an_earlier_sharding_is_replaced(spark, tmp_pa
     back, kept = read_shards(spark, str(tmp_path)), docs.drop("shard", "slot")
     assert dict(back.dtypes) == {**dict(kept.dtypes), "shard": "int", "slot": "bigint"}
     assert bag(back, *kept.columns) == bag(kept, "*")
+    assert bag(read_slots(spark, str(tmp_path), 1), "*") == bag(back.where("shard = 1"), "*")
+    assert audit_shards(spark, str(tmp_path), equal_shards(4)).collect() == []
+
+
+def test_a_loader_resumes_from_just_the_files_that_hold_its_slots(spark, small_files):
+    shard = read_shards(spark, small_files).where("shard = 1").collect()
+    for start, stop in [(39, 81), (150, 10**6), (10**6, 10**7)]:
+        expected = Counter(tuple(row) for row in shard if start <= row.slot < stop)
+        assert bag(read_slots(spark, small_files, 1, start, stop), "*") == expected
+    assert len(read_slots(spark, small_files, 1, 40, 41).inputFiles()) == 1
+
+
+def test_the_audit_names_every_file_that_a_bad_copy_spoilt(spark, small_files, tmp_path):
+    listed = pq.read_table(f"{small_files}/manifest", filters=[("shard", "=", 0)]).sort_by("first_slot")
+    lost, shortened, doubled = listed["file"].to_pylist()[:3]
+    shutil.copytree(small_files, tmp_path, ignore=shutil.ignore_patterns("*.crc"), dirs_exist_ok=True)
+    # The damage is made up for the test.
+    folder = tmp_path / "records" / "shard=0"
+    (folder / lost).unlink()
+    pq.write_table(pq.ParquetFile(folder / shortened).read().slice(1), folder / shortened)
+    shutil.copy(folder / doubled, folder / "again.parquet")
+    problems = [(0, lost, "missing"), (0, shortened, "miscounted"), (0, "again.parquet", "unlisted")]
+    assert bag(audit_shards(spark, str(tmp_path), equal_shards(3)), "shard", "file", "problem") == Counter(problems)
+    with pytest.raises(AnalysisException, match=lost):
+        read_slots(spark, str(tmp_path), 0)
+
+
+def test_the_audit_counts_the_rows_that_other_weights_would_move(spark, small_files):
+    files = audit_shards(spark, small_files, equal_shards(4)).collect()
+    assert {file.problem for file in files} == {"misplaced"}
+    assert sum(file.n_misplaced for file in files) == sum(winner(doc_id, equal_shards(4)) == 3 for doc_id, _ in ROWS)
 
 
 @pytest.mark.parametrize("weights", [{}, {0: 0}, {0: 1, 1: -1}, {0: math.nan}, {0: math.inf}])
