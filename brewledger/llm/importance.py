@@ -46,6 +46,10 @@ class ResamplingSettings:
         """The n-grams of a text of `min_words`."""
         return sum(max(self.min_words - extra, 0) for extra in range(self.longest_ngram))
 
+    def scanner(self) -> NgramScanner:
+        """What finds a text's n-grams and their buckets."""
+        return NgramScanner(self.longest_ngram, self.buckets)
+
 
 def importance_ranks(
     docs: DataFrame, target: DataFrame, settings: ResamplingSettings = ResamplingSettings()
@@ -60,11 +64,10 @@ def importance_ranks(
     each count, and take neighbouring ranks. An empty target is spread evenly over the buckets, and an empty corpus
     gives no rows. Of `target` only `text` is read, and other columns of `docs` are ignored.
     """
-    scanner = NgramScanner(settings.longest_ngram, settings.buckets)
+    scanner = settings.scanner()
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     features = stored(map_texts(texts, partial(_scan, scanner), "doc_id long, text_hash long, buckets binary"))
-    wanted = map_texts(target.select(whole_text()), partial(_scan, scanner), "buckets binary")
-    gains = bucket_gains(*(_histogram(rows, scanner.dtype, settings.buckets) for rows in (features, wanted)))
+    gains = bucket_gains(_histogram(features, scanner.dtype, settings.buckets), count_ngrams(target, settings))
 
     schema = "doc_id long, text_hash long, n_features long, weight long"
     weighed = map_partitions(features, partial(_weigh, gains, scanner.dtype), schema)
@@ -90,6 +93,41 @@ def resample(docs: DataFrame, target: DataFrame, settings: ResamplingSettings =
     return docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "left_semi").select("row.*")
 
 
+def count_ngrams(docs: DataFrame, settings: ResamplingSettings = ResamplingSettings()) -> np.ndarray:
+    """The n-grams of every whole `text`, counted per bucket. The counts of two tables add up to those of their union.
+
+    Null and empty texts add nothing, repeated rows each count, and an empty table gives zeros.
+    """
+    scanner = settings.scanner()
+    features = map_texts(docs.select(whole_text()), partial(_scan, scanner), "buckets binary")
+    return _histogram(features, scanner.dtype, settings.buckets)
+
+
+def importance_scores(
+    docs: DataFrame, gains: np.ndarray, settings: ResamplingSettings = ResamplingSettings()
+) -> DataFrame:
+    """The `doc_id`, `n_features`, `weight` and `score` of `importance_ranks`, under `bucket_gains` that you have kept.
+
+    Nothing is shuffled or written, so `docs` may be a stream. Keeping the new documents that reach the lowest score of
+    an earlier draw carries that draw on. Odd texts, ids and columns are treated as by `importance_ranks`.
+    """
+    if len(gains) != settings.buckets:
+        raise ValueError(f"Expected a gain for each of {settings.buckets} buckets, not {len(gains)}")
+    kernel = partial(_scan_and_weigh, settings.scanner(), gains)
+    weighed = map_texts(ids_and_texts(docs), kernel, "doc_id long, n_features long, weight long")
+    return weighed.withColumn("score", F.col("weight") + _gumbel_noise(settings.seed))
+
+
+def kl_reduction(corpus: np.ndarray, sample: np.ndarray, target: np.ndarray) -> float:
+    """By how many nats a sample is closer to the target than the corpus is, from the `count_ngrams` of all three.
+
+    This is KL(target, corpus) less KL(target, sample), with every count raised by one. It lets you compare draws
+    before training on any of them, and is negative for one that leads away from the target.
+    """
+    raw, drawn, wanted = ((counts + 1) / (counts.sum() + len(counts)) for counts in (corpus, sample, target))
+    return float(wanted @ np.log(drawn / raw))
+
+
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The log of how much likelier each bucket is in the target, rounded down. Every count is raised by one first."""
     ratio = (target + 1.0) * float(corpus.sum() + len(corpus)) / ((corpus + 1.0) * float(target.sum() + len(target)))
@@ -128,3 +166,9 @@ def _weigh(gains: np.ndarray, dtype: np.dtype, batches: Iterable[pa.RecordBatch]
         offsets = bounds // dtype.itemsize
         weight = row_sums(gains[data.view(dtype)], offsets, np.int64)
         yield {**dict(zip(docs.column_names, docs.columns)), "n_features": np.diff(offsets), "weight": weight}
+
+
+def _scan_and_weigh(scanner: NgramScanner, gains: np.ndarray, docs: pa.RecordBatch) -> Columns:
+    found = map(scanner.buckets, docs["text"].cast(pa.large_binary()).to_pylist())
+    n_features, weight = zip(*((len(buckets), gains[buckets].sum()) for buckets in found))
+    return {"doc_id": docs["doc_id"], "n_features": n_features, "weight": weight}

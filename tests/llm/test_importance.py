@@ -6,10 +6,20 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from brewledger.llm.importance import ResamplingSettings, importance_ranks, resample
+from brewledger.llm.importance import (
+    ResamplingSettings,
+    bucket_gains,
+    count_ngrams,
+    importance_ranks,
+    importance_scores,
+    kl_reduction,
+    resample,
+)
 from brewledger.llm.jobs import benchmark_like_documents
 from brewledger.llm.ngram_scan import NgramScanner
 from tests.llm.samples import bag, documents, odd_documents, prose, write_corpus
@@ -78,6 +88,29 @@ def test_the_sample_keeps_its_columns_and_comes_from_the_target(spark):
     assert sample.dtypes == docs.dtypes
     drawn = bag(sample, "doc_id", "text")
     assert drawn.total() == 15 and drawn <= Counter(recipes)
+    assert kl_reduction(*map(count_ngrams, (docs, sample, target))) > 0
+
+
+def test_counts_of_deliveries_add_up_and_score_a_stream_like_the_whole(spark, tmp_path):
+    rows, targets = [(n, prose(n, 30)) for n in range(40)] + odd_documents(), [prose(3, 50), None]
+    corpus = sum(count_ngrams(documents(spark, delivery)) for delivery in (rows[:25], rows[25:], []))
+    gains = bucket_gains(corpus, count_ngrams(documents(spark, enumerate(targets))))
+    docs, scores = documents(spark, rows), str(tmp_path / "scores")
+    docs.write.parquet(str(tmp_path / "arrivals"))
+    arrivals = spark.readStream.schema(docs.schema).parquet(str(tmp_path / "arrivals"))
+    writer = importance_scores(arrivals, gains).writeStream.trigger(availableNow=True)
+    writer.start(scores, "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert bag(spark.read.parquet(scores), "*") == Counter(row[:4] for row in literal_ranks(rows, targets).elements())
+    with pytest.raises(ValueError, match="buckets"):
+        importance_scores(docs, gains, ResamplingSettings(buckets=100))
+
+
+def test_the_reduction_is_the_difference_of_two_divergences():
+    even, skewed = np.array([1, 1]), np.array([2, 0])
+    divergence = 0.75 * math.log(0.75 / 0.5) + 0.25 * math.log(0.25 / 0.5)
+    assert kl_reduction(even, skewed, skewed) == pytest.approx(divergence)
+    assert kl_reduction(skewed, even, skewed) == pytest.approx(-divergence)
+    assert kl_reduction(even, np.zeros(2), skewed) == 0
 
 
 def test_empty_tables(spark):
