@@ -11,6 +11,9 @@ from brewledger.operators.frames import stack
 from brewledger.operators.hot_keys import in_slices
 from brewledger.operators.ranking import with_nearest
 
+# The serial number only serves to cut between rows that are otherwise equal.
+TIMELINE_ORDER = ["time", "comes_last", "tie", "serial"]
+
 
 def lookup(
     facts: DataFrame,
@@ -56,6 +59,53 @@ def asof_join(
     Both sides are merged into one timeline per key, along which the last right row is carried. That takes one shuffle
     and no pairs of rows. A hot key is cut into slices that run side by side, even if all its rows share one instant.
     """
+    timeline = _timeline(left, right, keys, left_time, right_time, tie_break, left_comes_last=inclusive != forward)
+    matched = _left_rows(timeline, match=forward)
+    return matched.withColumn("match", _within(F.col("match"), right_time, tolerance)).select("own.*", "match.*")
+
+
+def neighbour_join(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], left_time: str, right_time: str, tie_break: str
+) -> DataFrame:
+    """Add to each left row the two right rows that enclose its time, as the structs `before` and `after`.
+
+    `before` is what `asof_join` finds, and `after` the right row that follows it. Either is null if there is none, and
+    both come from the same merge and shuffle.
+    """
+    if taken := {"before", "after"} & set(left.columns):
+        raise ValueError(f"The left side already has the columns {sorted(taken)}")
+    timeline = _timeline(left, right, keys, left_time, right_time, tie_break, left_comes_last=True)
+    return _left_rows(timeline, before=False, after=True).select("own.*", "before", "after")
+
+
+def nearest_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    left_time: str,
+    right_time: str,
+    tie_break: str,
+    *,
+    tolerance: timedelta | float | None = None,
+) -> DataFrame:
+    """Like `asof_join`, but with the closer of the two rows of `neighbour_join`; the earlier if they are as close."""
+    timeline = _timeline(left, right, keys, left_time, right_time, tie_break, left_comes_last=True)
+    before, after = F.col("before"), F.col("after")
+    is_ahead = before.isNull() | (_distance(after, right_time) < _distance(before, right_time))
+    match = _within(F.when(is_ahead, after).otherwise(before), right_time, tolerance)
+    return _left_rows(timeline, before=False, after=True).withColumn("match", match).select("own.*", "match.*")
+
+
+def _timeline(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    left_time: str,
+    right_time: str,
+    tie_break: str,
+    left_comes_last: bool,
+) -> DataFrame:
+    """Both sides in slices of their `key`, with a left row as the struct `own` and a right one as `offer`."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     added = [column for column in right.columns if column not in keys]
     if shared := set(added) & set(left.columns):
@@ -66,14 +116,23 @@ def asof_join(
         key = F.struct(*keys) if len(keys) > 1 else F.col(*keys) if keys else F.lit(0)
         return named(key=F.when(is_complete, key), time=time, comes_last=F.lit(comes_last))
 
-    asking = left.select(*place(left_time, inclusive != forward), F.struct("*").alias("own"))
-    offered = right.select(*place(right_time, inclusive == forward), *named(tie=tie_break, offer=F.struct(*added)))
-    # The serial number only serves to cut between rows that are otherwise equal.
+    asking = left.select(*place(left_time, left_comes_last), F.struct("*").alias("own"))
+    offered = right.select(*place(right_time, not left_comes_last), *named(tie=tie_break, offer=F.struct(*added)))
     merged = stack([asking, offered.dropna(subset="key")]).withColumn("serial", F.monotonically_increasing_id())
-    order = ["time", "comes_last", "tie", "serial"]
-    timeline = in_slices(merged, "key", order)
-    carried = with_nearest(timeline, "key", order, "match", F.col("offer"), following=forward)
-    if tolerance is not None:
-        distance = F.abs(F.col("time") - F.col("match")[right_time])
-        carried = carried.withColumn("match", F.when(distance <= F.lit(tolerance), F.col("match")))
-    return stack([carried.where(F.isnotnull("own")), timeline.where(F.isnull("key"))]).select("own.*", "match.*")
+    return in_slices(merged, "key", TIMELINE_ORDER)
+
+
+def _left_rows(timeline: DataFrame, **looks_forward: bool) -> DataFrame:
+    """The left rows, with the nearest offer in each of the named directions."""
+    carried = timeline
+    for name, forward in looks_forward.items():
+        carried = with_nearest(carried, "key", TIMELINE_ORDER, name, F.col("offer"), following=forward)
+    return stack([carried.where(F.isnotnull("own")), timeline.where(F.isnull("key"))])
+
+
+def _distance(offer: Column, right_time: str) -> Column:
+    return F.abs(F.col("time") - offer[right_time])
+
+
+def _within(offer: Column, right_time: str, tolerance: timedelta | float | None) -> Column:
+    return offer if tolerance is None else F.when(_distance(offer, right_time) <= F.lit(tolerance), offer)

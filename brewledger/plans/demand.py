@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewledger.operators import demand, relaunch, stocking, stockouts
+from brewledger.operators import demand, relaunch, stocking, stockouts, top_ups
 from brewledger.operators.frames import stack
 from brewledger.operators.quality import require_none
 from brewledger.plans.insights import Insights
 from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
-from brewledger.sources.scratch import checkpointed
+from brewledger.sources.scratch import checkpointed, stored
 
 
 def demand_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,3 +100,9 @@ def safety_stock_backtest(spark: SparkSession, data_dir: str, settings: Settings
 
 def _relaunch_days(insights: Insights) -> DataFrame:
     return relaunch.relaunch_days(insights.demand_grid, insights.lineage, insights.settings.seasonal_prefix)
+
+
+def top_up_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show on which days between two deliveries subscribers buy in the shop, to see whether their boxes run out."""
+    warehouse = Warehouse(spark, data_dir, settings, keep=["identity"])
+    return top_ups.top_up_profile(warehouse.owned_baskets, stored(top_ups.delivery_days(warehouse.shipment_facts)))
