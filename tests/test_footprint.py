@@ -18,3 +18,7 @@ def broadcast_keys(rows, capsys) -> set[str]:
 def test_orders_people_and_subscriptions_are_not_broadcast_however_small_their_files(spark, folders, capsys, model):
     rows = getattr(Warehouse(spark, folders["awkward"]), model)
     assert broadcast_keys(rows, capsys) <= {"product_sku", "capsule_sku"}
+
+
+def test_the_claims_of_creators_are_not_broadcast(spark, folders, capsys):
+    assert "claim" not in broadcast_keys(Warehouse(spark, folders["awkward"]).attribution_facts, capsys)
