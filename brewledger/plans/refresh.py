@@ -17,7 +17,6 @@ from brewledger.plans.loading import SOURCES, copy_sources
 from brewledger.plans.marts import ALL_MARTS, build_marts, read_marts
 from brewledger.plans.outputs import output_root, publication
 from brewledger.plans.results import RESULT_SCHEMAS
-from brewledger.session import concurrently
 from brewledger.settings import DEFAULTS, Settings
 from brewledger.sources.json_results import read_json, write_json
 from brewledger.sources.raw import RAW_SCHEMAS, table_path
@@ -55,7 +54,7 @@ def full_refresh(
     def analyse(analysis: Analysis) -> None:
         insights.use(analysis.read(spark, stage(analysis.name, partial(analysis.write, insights))))
 
-    concurrently(spark, analyse, (SUBSCRIBERS, REVENUE, DEMAND, COHORTS, ATTRIBUTION))
+    insights.each(analyse, (SUBSCRIBERS, REVENUE, DEMAND, COHORTS, ATTRIBUTION))
     analyse(COST_AND_VALUE)
     cover = stage(COVER, lambda folder: write_json(cover_figures(insights), folder))
     stage(DASHBOARD, partial(write_datasets, insights))

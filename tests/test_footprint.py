@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from brewledger import session
 from brewledger.plans.warehouse import Warehouse
 from tests.skew import plan_of
 
@@ -22,3 +23,12 @@ def test_orders_people_and_subscriptions_are_not_broadcast_however_small_their_f
 
 def test_the_claims_of_creators_are_not_broadcast(spark, folders, capsys):
     assert "claim" not in broadcast_keys(Warehouse(spark, folders["awkward"]).attribution_facts, capsys)
+
+
+def test_builds_on_a_large_input_run_in_turn_and_release_their_shuffles(spark, folders, monkeypatch):
+    steps, warehouse = [], Warehouse(spark, folders["awkward"])
+    assert not warehouse._is_large
+    warehouse._is_large = True
+    monkeypatch.setattr(session, "release_shuffles", lambda _: steps.append("released"))
+    warehouse.each(steps.append, "ab")
+    assert steps == ["a", "released", "b", "released"]
