@@ -12,7 +12,6 @@ from brewledger.plans.loading import staged_under_test
 from brewledger.plans.marts import ALL_MARTS, write_mart_tables
 from brewledger.plans.outputs import output_root, publication, publish_side_output
 from brewledger.plans.warehouse import Warehouse
-from brewledger.session import concurrently
 from brewledger.settings import DEFAULTS, Settings
 from brewledger.sources.raw import RAW_SCHEMAS
 from brewledger.sources.scratch import stored
@@ -99,7 +98,7 @@ class _CheckedWarehouse(Warehouse):
 class _Gates:
     def __init__(self, warehouse: _CheckedWarehouse) -> None:
         self._warehouse, self._spark = warehouse, warehouse.spark
-        warehouse.together(*RAW_SCHEMAS)
+        warehouse.tables(*RAW_SCHEMAS)
         self._tables = staged_under_test(warehouse)
         self._rows, self._violations = warehouse.row_counts, warehouse.violations
 
@@ -126,7 +125,7 @@ class _Gates:
         publish_side_output(self._spark.createDataFrame(results, TEST_RESULTS).coalesce(1), output_dir, GATE_REPORT)
         if is_published := all(verdicts.values()):
             with publication(self._spark, output_dir, ALL_MARTS).draft() as folder:
-                concurrently(self._spark, lambda mart: write_mart_tables(self._warehouse, mart, folder), MARTS)
+                self._warehouse.each(lambda mart: write_mart_tables(self._warehouse, mart, folder), MARTS)
         return [(allowed_pct, *outcome, is_published) for outcome in outcomes]
 
     def _passes(self, check: Check, allowed_pct: int) -> bool:
@@ -136,7 +135,7 @@ class _Gates:
         """Build those models that are new, and count the violations of the tests that their writing has not settled."""
         models = list(models)
         built = [model for model in models if model in TESTED_MODELS]
-        self._tables |= zip(built, self._warehouse.together(*map(TESTED_MODELS.get, built)))
+        self._tables |= zip(built, self._warehouse.tables(*map(TESTED_MODELS.get, built)))
         tests = (check for model in models for check in _tests_of(model) if check not in self._violations)
         if checks := {(check.kind, check.table, check.column): check for check in tests}:
             for kind, table, column, violations, _ in run_checks(self._tables, list(checks.values())).collect():

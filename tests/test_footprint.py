@@ -32,3 +32,11 @@ def test_builds_on_a_large_input_run_in_turn_and_release_their_shuffles(spark, f
     monkeypatch.setattr(session, "release_shuffles", lambda _: steps.append("released"))
     warehouse.each(steps.append, "ab")
     assert steps == ["a", "released", "b", "released"]
+
+
+def test_kept_tables_of_a_large_input_are_written_one_at_a_time(spark, folders, monkeypatch):
+    written, warehouse = [], Warehouse(spark, folders["awkward"], keep={"payments", "shipments"})
+    warehouse._is_large = True
+    monkeypatch.setattr(session, "release_shuffles", lambda _: written.append(sorted(warehouse._built)))
+    warehouse.tables("payments", "shipments")
+    assert written == [["payments"], ["payments", "shipments"]]
