@@ -5,8 +5,10 @@ import re
 import pytest
 
 from brewledger import session
+from brewledger.operators.quality import Unique, run_checks
 from brewledger.plans.warehouse import Warehouse
 from tests.skew import plan_of
+from tests.support import tuples, write_raw
 
 
 def broadcast_keys(rows, capsys) -> set[str]:
@@ -40,3 +42,11 @@ def test_kept_tables_of_a_large_input_are_written_one_at_a_time(spark, folders,
     monkeypatch.setattr(session, "release_shuffles", lambda _: written.append(sorted(warehouse._built)))
     warehouse.tables("payments", "shipments")
     assert written == [["payments"], ["payments", "shipments"]]
+
+
+def test_a_check_that_was_enforced_is_reported_without_another_pass(spark, capsys):
+    tables = {"orders": spark.range(3).toDF("order_id"), "lines": spark.range(4).selectExpr("id % 3 AS line_id")}
+    checks = [Unique("orders", ("order_id",)), Unique("lines", ("line_id",))]
+    report = run_checks(tables, checks, enforced=checks[:1])
+    assert "Range (0, 3" not in plan_of(report, capsys)
+    assert tuples(report, "table_name", "violations") == [("lines", 1), ("orders", 0)]
