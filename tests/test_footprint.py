@@ -50,3 +50,10 @@ def test_a_check_that_was_enforced_is_reported_without_another_pass(spark, capsy
     report = run_checks(tables, checks, enforced=checks[:1])
     assert "Range (0, 3" not in plan_of(report, capsys)
     assert tuples(report, "table_name", "violations") == [("lines", 1), ("orders", 0)]
+
+
+def test_a_frame_with_two_names_is_tested_once_and_reported_under_both(spark, capsys):
+    rows = spark.range(5).selectExpr("id % 3 AS key")
+    report = run_checks({"state": rows, "panel": rows}, [Unique("state", ("key",)), Unique("panel", ("key",))])
+    assert plan_of(report, capsys).count("Range (0, 5") == 1
+    assert tuples(report, "table_name", "violations") == [("panel", 2), ("state", 2)]
