@@ -34,7 +34,7 @@ from brewledger.plans.warehouse import Warehouse
 
 # What to keep for jobs that take several results from one subject.
 FOR_COHORTS = frozenset({"channel_panel"})
-FOR_SHOP = frozenset({"line_amounts"})
+FOR_SHOP = frozenset({"baskets"})
 FOR_ECONOMICS = FOR_COHORTS | {"people"}
 FOR_EVERYTHING = FOR_ECONOMICS | FOR_SHOP
 

@@ -16,7 +16,7 @@ from brewledger.operators.frames import labels, stack
 from brewledger.operators.offsets import frequency_of
 from brewledger.operators.quality import require_none
 from brewledger.operators.series import as_series
-from brewledger.plans.insights import FOR_SHOP, Insights
+from brewledger.plans.insights import Insights
 from brewledger.plans.outputs import publication
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
@@ -126,7 +126,7 @@ def billing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the daily series of sign-ups, shop revenue and capsule demand, with a seven-day moving average."""
-    return Insights(spark, data_dir, settings, keep=FOR_SHOP).daily_series
+    return Insights(spark, data_dir, settings).daily_series
 
 
 def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def weekday_profile(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def component_strength(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how strong trend and season are in subscribers, each revenue channel and each flavour's demand."""
-    insights = Insights(spark, data_dir, settings, keep=FOR_SHOP)
+    insights = Insights(spark, data_dir, settings)
     strengths = decomposition.component_strength(_monthly_components(insights), SERIES)
     # These have a row even if they have no month.
     totals = labels(spark, [{"metric": metric, "segment": "total"} for metric in ("subscribers", "demand")])
@@ -177,7 +177,7 @@ def component_strength(spark: SparkSession, data_dir: str, settings: Settings =
 
 def seasonal_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each calendar month's typical effect on subscribers, the revenue channels and demand."""
-    insights = Insights(spark, data_dir, settings, keep=FOR_SHOP)
+    insights = Insights(spark, data_dir, settings)
     return decomposition.seasonal_profile(_monthly_components(insights), SERIES)
 
 
@@ -195,7 +195,7 @@ def year_round_seasonality(spark: SparkSession, data_dir: str, settings: Setting
 
 def growth_and_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give year-on-year growth, and each channel's share of revenue and each flavour's share of demand."""
-    return Insights(spark, data_dir, settings, keep=FOR_SHOP).growth_and_mix
+    return Insights(spark, data_dir, settings).growth_and_mix
 
 
 def _business_rhythms(warehouse: Warehouse) -> DataFrame:

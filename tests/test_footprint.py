@@ -5,6 +5,7 @@ import re
 import pytest
 
 from brewledger import session
+from brewledger.operators.frames import partitions_for
 from brewledger.operators.quality import Unique, run_checks
 from brewledger.plans.warehouse import Warehouse
 from tests.skew import plan_of
@@ -57,3 +58,17 @@ def test_a_frame_with_two_names_is_tested_once_and_reported_under_both(spark, ca
     report = run_checks({"state": rows, "panel": rows}, [Unique("state", ("key",)), Unique("panel", ("key",))])
     assert plan_of(report, capsys).count("Range (0, 5") == 1
     assert tuples(report, "table_name", "violations") == [("panel", 2), ("state", 2)]
+
+
+def shuffled(rows, capsys) -> list[str]:
+    """The columns that go into each shuffle."""
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan_of(rows, capsys), re.MULTILINE)
+
+
+@pytest.mark.parametrize("model", ["sold_lines", "baskets"])
+def test_the_analyses_shuffle_raw_lines_once_and_headers_once(cluster, folders, capsys, model):
+    assert len(shuffled(getattr(Warehouse(cluster, folders["awkward"]), model), capsys)) == 2
+
+
+def test_partitions_grow_with_the_rows(spark):
+    assert partitions_for(spark.range(500_000_000)) == 1000
