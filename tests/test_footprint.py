@@ -72,3 +72,18 @@ def test_the_analyses_shuffle_raw_lines_once_and_headers_once(cluster, folders,
 
 def test_partitions_grow_with_the_rows(spark):
     assert partitions_for(spark.range(500_000_000)) == 1000
+
+
+def test_the_panel_is_not_shuffled_once_it_is_expanded_to_months(cluster, folders, capsys):
+    moved = shuffled(Warehouse(cluster, folders["awkward"]).subscription_months, capsys)
+    assert moved and not any("month_start" in columns or "sum#" in columns for columns in moved)
+
+
+def test_the_payments_of_a_very_busy_subscription_are_added_up_before_they_move(cluster, tmp_path, capsys):
+    tables = {
+        "subscriptions": [("S", "C", "monthly", "classic", "2024-01-01", "active", None, None, False, False)],
+        "payments": [(f"P{n}", "S", f"2024-0{1 + n % 2 * 2}-05", 2.0, "success") for n in range(30_000)],
+    }
+    panel = Warehouse(cluster, write_raw(tmp_path, tables)).panel
+    assert not any("amount_eur" in columns for columns in shuffled(panel, capsys))
+    assert tuples(panel, "age", "collected_eur") == [(0, 30_000), (1, 0), (2, 30_000)]
