@@ -14,7 +14,7 @@ from brewledger.plans.outputs import output_root, publication, publish_side_outp
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
 from brewledger.sources.raw import RAW_SCHEMAS
-from brewledger.sources.scratch import stored
+from brewledger.sources.scratch import stored_compactly
 
 OUTCOMES = """allowed_pct int, model_name string, outcome string, row_count bigint, failed_tests int,
     blocked_by array<string>, is_published boolean"""
@@ -86,10 +86,10 @@ class _CheckedWarehouse(Warehouse):
 
     def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
         if name not in self._tested:
-            return stored(rows)
+            return stored_compactly(rows)
         model = self._tested[name]
         checks = [check for check in _tests_of(model) if isinstance(check, ValueCheck)]
-        written = write_checked(rows.withColumnsRenamed(RAW_NAMES.get(name, {})), checks, stored)
+        written = write_checked(rows.withColumnsRenamed(RAW_NAMES.get(name, {})), checks, stored_compactly)
         self.row_counts[_table_of(model)] = written.row_count
         self.violations.update(written.violations)
         return written.table.toDF(*rows.columns)

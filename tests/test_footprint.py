@@ -8,6 +8,8 @@ from brewledger import session
 from brewledger.operators.frames import partitions_for
 from brewledger.operators.quality import Unique, run_checks
 from brewledger.plans.warehouse import Warehouse
+from brewledger.sources.folders import Folder
+from brewledger.sources.scratch import stored_compactly
 from tests.skew import plan_of
 from tests.support import tuples, write_raw
 
@@ -87,3 +89,10 @@ def test_the_payments_of_a_very_busy_subscription_are_added_up_before_they_move(
     panel = Warehouse(cluster, write_raw(tmp_path, tables)).panel
     assert not any("amount_eur" in columns for columns in shuffled(panel, capsys))
     assert tuples(panel, "age", "collected_eur") == [(0, 30_000), (1, 0), (2, 30_000)]
+
+
+def test_intermediate_tables_take_far_less_room_than_plain_parquet(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("format_string('ORDER-%09d', id * 7) AS order_id")
+    rows.write.parquet(plain := str(tmp_path / "plain"))
+    (compact,) = stored_compactly(rows).inputFiles()
+    assert Folder(spark, compact).size() < Folder(spark, plain).size() / 2
