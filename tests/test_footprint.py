@@ -96,3 +96,8 @@ def test_intermediate_tables_take_far_less_room_than_plain_parquet(spark, tmp_pa
     rows.write.parquet(plain := str(tmp_path / "plain"))
     (compact,) = stored_compactly(rows).inputFiles()
     assert Folder(spark, compact).size() < Folder(spark, plain).size() / 2
+
+
+def test_profiles_do_not_move_shipments_which_they_have_no_column_for(spark, folders, capsys):
+    plan = plan_of(Warehouse(spark, folders["awkward"]).customer_profiles, capsys)
+    assert "ship_date" not in plan
