@@ -101,3 +101,8 @@ def test_intermediate_tables_take_far_less_room_than_plain_parquet(spark, tmp_pa
 def test_profiles_do_not_move_shipments_which_they_have_no_column_for(spark, folders, capsys):
     plan = plan_of(Warehouse(spark, folders["awkward"]).customer_profiles, capsys)
     assert "ship_date" not in plan
+
+
+def test_the_days_on_which_people_subscribed_are_not_broadcast(spark, folders, capsys):
+    keys = broadcast_keys(Warehouse(spark, folders["awkward"]).machine_trials, capsys)
+    assert not keys & {"customer_id", "customer_key"}
