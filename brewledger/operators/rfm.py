@@ -11,7 +11,7 @@ from brewledger.functions.columns import is_true, named, whole_report
 from brewledger.functions.dates import Period
 from brewledger.functions.money import money_mean, money_sum
 from brewledger.functions.numeric import change_pct, pct
-from brewledger.operators.frames import attach, labels
+from brewledger.operators.frames import attach, growing, labels
 from brewledger.operators.ranking import quantile_of_positions, value_positions
 from brewledger.operators.series import share_of
 
@@ -137,7 +137,7 @@ def segment_profiles(scores: DataFrame, profiles: DataFrame) -> DataFrame:
         "machine_buyer_pct": _share_with(F.col("machine_order_count") > 0),
         "mean_lifetime_eur": money_mean("lifetime_revenue_eur"),
     }
-    people = scores.join(profiles.select("customer_key", *history), "customer_key")
+    people = scores.join(growing(profiles.select("customer_key", *history)), "customer_key")
     shares = named(people_pct=share_of("people", ()), spend_pct=share_of("total_spend_eur", ()))
     return people.groupBy("segment").agg(*named(**size, **overlap)).select("segment", *size, *shares, *overlap)
 

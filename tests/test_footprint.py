@@ -7,6 +7,7 @@ import pytest
 from brewledger import session
 from brewledger.operators.frames import partitions_for
 from brewledger.operators.quality import Unique, run_checks
+from brewledger.operators.rfm import segment_profiles
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources.folders import Folder
 from brewledger.sources.scratch import stored_compactly
@@ -106,3 +107,11 @@ def test_profiles_do_not_move_shipments_which_they_have_no_column_for(spark, fol
 def test_the_days_on_which_people_subscribed_are_not_broadcast(spark, folders, capsys):
     keys = broadcast_keys(Warehouse(spark, folders["awkward"]).machine_trials, capsys)
     assert not keys & {"customer_id", "customer_key"}
+
+
+def test_scores_are_not_broadcast_to_the_profiles(spark, capsys):
+    measures = ["id AS recency_days", "id AS order_count", "1D AS spend_eur", "'new' AS segment"]
+    history = ["id AS subscription_count", "true AS has_active_subscription", "id AS machine_order_count"]
+    scores = spark.range(3).selectExpr("id AS customer_key", *measures)
+    profiles = spark.range(3).selectExpr("id AS customer_key", *history, "1D AS lifetime_revenue_eur")
+    assert broadcast_keys(segment_profiles(scores, profiles), capsys) == set()
