@@ -1,6 +1,7 @@
 """How much the jobs broadcast, shuffle and hold on disk. All records are made up."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from brewledger.operators.frames import partitions_for
 from brewledger.operators.quality import Unique, run_checks
 from brewledger.operators.rfm import segment_profiles
 from brewledger.plans.warehouse import Warehouse
+from brewledger.sources import scratch
 from brewledger.sources.folders import Folder
 from brewledger.sources.scratch import stored_compactly
 from tests.skew import plan_of
@@ -115,3 +117,12 @@ def test_scores_are_not_broadcast_to_the_profiles(spark, capsys):
     scores = spark.range(3).selectExpr("id AS customer_key", *measures)
     profiles = spark.range(3).selectExpr("id AS customer_key", *history, "1D AS lifetime_revenue_eur")
     assert broadcast_keys(segment_profiles(scores, profiles), capsys) == set()
+
+
+@pytest.mark.parametrize("model, column", [("billed_payments", "amount_eur"), ("ordered_touches", "cost_eur")])
+def test_rows_are_not_shuffled_again_after_their_copies_are_dropped(cluster, folders, capsys, model, column):
+    with patch.object(scratch, "write_table", wraps=scratch.write_table) as writes:
+        getattr(Warehouse(cluster, folders["awkward"]), model)
+    frames = [call.args[0] for call in writes.call_args_list]
+    (rows,) = [frame for frame in frames if frame.sparkSession is cluster and column in frame.columns]
+    assert not any(column in columns for columns in shuffled(rows, capsys))
