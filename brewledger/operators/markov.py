@@ -41,10 +41,14 @@ def count_transitions(steps: DataFrame) -> DataFrame:
 
     Moves within a slice of a journey are counted first. What is left per slice is its opening touch, its closing
     touch and one row per kind of move; only these are brought together for the person, to link each slice to the next.
+    If no journey needs slicing, one shuffle by person serves both steps.
     """
+    sliced = in_journey_slices(steps)
+    if sliced.where(F.col(SLICE) > 0).isEmpty():
+        sliced = sliced.repartition("customer_key")
     along = Window.partitionBy(*JOURNEY_SLICE).orderBy(*TOUCH_ORDER)
     previous = F.lag("channel").over(along)
-    in_slice = in_journey_slices(steps).select(
+    in_slice = sliced.select(
         *JOURNEY_SLICE,
         "is_converter",
         "channel",

@@ -7,6 +7,7 @@ import pytest
 
 from brewledger import session
 from brewledger.operators.frames import partitions_for
+from brewledger.operators.markov import count_transitions
 from brewledger.operators.quality import Unique, run_checks
 from brewledger.operators.rfm import segment_profiles
 from brewledger.plans.warehouse import Warehouse
@@ -126,3 +127,11 @@ def test_rows_are_not_shuffled_again_after_their_copies_are_dropped(cluster, fol
     frames = [call.args[0] for call in writes.call_args_list]
     (rows,) = [frame for frame in frames if frame.sparkSession is cluster and column in frame.columns]
     assert not any(column in columns for columns in shuffled(rows, capsys))
+
+
+def test_ordinary_journeys_are_shuffled_once_to_count_their_moves(cluster, capsys):
+    when = ["DATE '2024-01-01' AS touchpoint_date", "id AS touchpoint_at", "id AS touchpoint_id"]
+    steps = cluster.range(6).selectExpr("id % 2 AS customer_key", *when, "'a' AS channel", "true AS is_converter")
+    moves = count_transitions(steps)
+    assert sum("customer_key" in columns for columns in shuffled(moves, capsys)) == 1
+    assert tuples(moves.drop("entry_month")) == [("(start)", "a", 2), ("a", "(conversion)", 2), ("a", "a", 4)]
