@@ -14,7 +14,7 @@ from brewledger.functions.columns import mapped, named
 from brewledger.functions.dates import Period
 from brewledger.functions.money import exact, exact_times, money_sum
 from brewledger.operators.billing import PARTS
-from brewledger.operators.frames import attach, stack
+from brewledger.operators.frames import attach, growing, stack
 from brewledger.operators.joins import lookup
 
 PUBLISHED = ("anonymous", "identified")
@@ -52,7 +52,7 @@ def payment_slices(slices: DataFrame, owned_subscriptions: DataFrame, horizon: D
         "outside_life": (month < F.col("cohort_month")) | (month > F.col("cancel_month")),
         "deferred": month > F.col("horizon_month"),
     }
-    placed = attach(lookup(slices.where("is_collected"), lives, "subscription_id"), horizon)
+    placed = attach(lookup(slices.where("is_collected"), growing(lives), "subscription_id"), horizon)
     return _of_table(_judged(placed, F.col("earned_parts"), reasons, history), "payments", PARTS)
 
 
@@ -60,7 +60,7 @@ def order_lines(raw_lines: DataFrame, owned_orders: DataFrame, lineage: DataFram
     """Raw shop lines, which count only with a known order, product and sales channel."""
     headers = owned_orders.select("order_id", "channel", "customer_key", F.col("order_month").alias("month_start"))
     products = lineage.select("product_sku", "canonical_sku")
-    placed = lookup(lookup(raw_lines, headers, "order_id"), products, "product_sku")
+    placed = lookup(lookup(raw_lines, growing(headers), "order_id"), products, "product_sku")
     reasons = {
         "unknown_order": F.isnull("month_start"),
         "unknown_product": F.isnull("canonical_sku"),

@@ -9,6 +9,7 @@ from brewledger import session
 from brewledger.operators.frames import partitions_for
 from brewledger.operators.markov import count_transitions
 from brewledger.operators.quality import Unique, run_checks
+from brewledger.operators.reconciliation import order_lines
 from brewledger.operators.rfm import segment_profiles
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources import scratch
@@ -135,3 +136,11 @@ def test_ordinary_journeys_are_shuffled_once_to_count_their_moves(cluster, capsy
     moves = count_transitions(steps)
     assert sum("customer_key" in columns for columns in shuffled(moves, capsys)) == 1
     assert tuples(moves.drop("entry_month")) == [("(start)", "a", 2), ("a", "(conversion)", 2), ("a", "a", 4)]
+
+
+def test_the_reconciliation_does_not_broadcast_order_headers(spark, folders, capsys):
+    warehouse = Warehouse(spark, folders["awkward"])
+    orders = warehouse.shop_orders.withColumnRenamed("customer_id", "customer_key")
+    products = warehouse.products.selectExpr("product_sku", "product_sku AS canonical_sku")
+    items = order_lines(warehouse.raw("shop_order_lines"), orders, products, warehouse.settings.history)
+    assert broadcast_keys(items, capsys) == {"product_sku"}
