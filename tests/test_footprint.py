@@ -144,3 +144,10 @@ def test_the_reconciliation_does_not_broadcast_order_headers(spark, folders, cap
     products = warehouse.products.selectExpr("product_sku", "product_sku AS canonical_sku")
     items = order_lines(warehouse.raw("shop_order_lines"), orders, products, warehouse.settings.history)
     assert broadcast_keys(items, capsys) == {"product_sku"}
+
+
+def test_staged_lines_are_written_with_the_others_of_their_order(cluster, tmp_path):
+    lines = [(f"O{n // 5}", f"SKU{n % 5}", 1, 1.0) for n in range(200)]
+    staged = Warehouse(cluster, write_raw(tmp_path, {"shop_order_lines": lines}), keep={"shop_order_lines"})
+    places = tuples(staged.shop_order_lines.selectExpr("order_id", "input_file_name()"))
+    assert (len(places), len(set(places))) == (200, 40)
