@@ -35,6 +35,7 @@ from brewledger.plans.warehouse import Warehouse
 # What to keep for jobs that take several results from one subject.
 FOR_COHORTS = frozenset({"channel_panel"})
 FOR_SHOP = frozenset({"baskets"})
+FOR_SERIES = frozenset({"shop_days"})
 FOR_ECONOMICS = FOR_COHORTS | {"people"}
 FOR_EVERYTHING = FOR_ECONOMICS | FOR_SHOP
 
@@ -81,10 +82,26 @@ class Insights(Warehouse):
         """Monthly subscription revenue, ranked by how far cash fell short."""
         return revenue.payment_gap(revenue.revenue_measures(self.panel))
 
+    @model
+    def channel_sales(self) -> DataFrame:
+        """The baskets added up per day and sales channel."""
+        return revenue.daily_shop_sales(self.baskets)
+
+    @model
+    def flavor_sales(self) -> DataFrame:
+        """The capsule lines added up per day and flavour."""
+        return demand.shop_demand(self.sold_lines)
+
+    @model
+    def shop_days(self) -> DataFrame:
+        """Both summaries of the shop, each in a struct column. When kept, one shuffle of the lines serves the two."""
+        names = ("channel_sales", "flavor_sales")
+        return stack(rows.select(F.struct("*").alias(name)) for name, rows in zip(names, self.together(*names)))
+
     @computed
     def shop_sales(self) -> DataFrame:
         """Shop revenue per day and sales channel."""
-        return revenue.daily_shop_sales(self.baskets)
+        return self._shop_summary("channel_sales")
 
     @model
     def grain_check(self) -> DataFrame:
@@ -107,12 +124,12 @@ class Insights(Warehouse):
     @computed
     def shop_grid(self) -> DataFrame:
         """The demand grid without shipments."""
-        return demand.demand_grid(self.flavor_days, demand.shop_demand(self.sold_lines))
+        return demand.demand_grid(self.flavor_days, self._shop_summary("flavor_sales"))
 
     @computed
     def demand_grid(self) -> DataFrame:
         """Shop and subscription demand per flavour and day."""
-        sources = demand.shop_demand(self.sold_lines), demand.shipped_demand(self.shipped_lines)
+        sources = self._shop_summary("flavor_sales"), demand.shipped_demand(self.shipped_lines)
         return demand.demand_grid(self.flavor_days, *sources)
 
     @computed
@@ -331,6 +348,12 @@ class Insights(Warehouse):
             low_value_channel=self.settings.low_value_channel,
         )
 
+    def _shop_summary(self, name: str) -> DataFrame:
+        """One of the summaries in `shop_days`, taken from there if the job writes that down anyway."""
+        if self._is_at_hand("shop_days"):
+            return self.shop_days.where(F.isnotnull(name)).select(f"{name}.*")
+        return getattr(self, name)
+
 
 class PathInsights(Insights):
     """For jobs that need only people's paths, and so read no costs, campaigns, or later or anonymous touches."""

@@ -16,7 +16,7 @@ from brewledger.operators.frames import labels, stack
 from brewledger.operators.offsets import frequency_of
 from brewledger.operators.quality import require_none
 from brewledger.operators.series import as_series
-from brewledger.plans.insights import Insights
+from brewledger.plans.insights import FOR_SERIES, Insights
 from brewledger.plans.outputs import publication
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
@@ -177,7 +177,7 @@ def component_strength(spark: SparkSession, data_dir: str, settings: Settings =
 
 def seasonal_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each calendar month's typical effect on subscribers, the revenue channels and demand."""
-    insights = Insights(spark, data_dir, settings)
+    insights = Insights(spark, data_dir, settings, keep=FOR_SERIES)
     return decomposition.seasonal_profile(_monthly_components(insights), SERIES)
 
 
