@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from brewledger.plans import timeseries
+from brewledger.plans.warehouse import Warehouse
 from brewledger.sources import scratch
 from tests.skew import plan_of
 
@@ -43,3 +44,13 @@ def line_shuffles(session, job, folder, capsys) -> int:
 
 def test_the_seasonal_profile_shuffles_lines_once_for_revenue_and_demand(static, folders, capsys):
     assert line_shuffles(static, timeseries.seasonal_profile, folders["awkward"], capsys) == 1
+
+
+def test_component_strengths_shuffle_lines_once_for_revenue_and_demand(static, folders, capsys):
+    assert line_shuffles(static, timeseries.component_strength, folders["awkward"], capsys) == 1
+
+
+def test_events_are_not_shuffled_again_once_they_are_reduced_to_months(cluster, folders, capsys):
+    moved = shuffled(steps_of(cluster, lambda session: Warehouse(session, folders["awkward"]).spells), capsys)
+    assert sum("event_type" in columns for columns in moved) == 1
+    assert not any("plan_event" in columns for columns in moved)
