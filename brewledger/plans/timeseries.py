@@ -195,7 +195,7 @@ def year_round_seasonality(spark: SparkSession, data_dir: str, settings: Setting
 
 def growth_and_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give year-on-year growth, and each channel's share of revenue and each flavour's share of demand."""
-    return Insights(spark, data_dir, settings).growth_and_mix
+    return Insights(spark, data_dir, settings, keep=FOR_SERIES).growth_and_mix
 
 
 def _business_rhythms(warehouse: Warehouse) -> DataFrame:

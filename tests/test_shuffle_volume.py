@@ -54,3 +54,7 @@ def test_events_are_not_shuffled_again_once_they_are_reduced_to_months(cluster,
     moved = shuffled(steps_of(cluster, lambda session: Warehouse(session, folders["awkward"]).spells), capsys)
     assert sum("event_type" in columns for columns in moved) == 1
     assert not any("plan_event" in columns for columns in moved)
+
+
+def test_growth_and_mix_shuffles_lines_once_for_revenue_and_demand(static, folders, capsys):
+    assert line_shuffles(static, timeseries.growth_and_mix, folders["awkward"], capsys) == 1
