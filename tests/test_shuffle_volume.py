@@ -5,10 +5,12 @@ from unittest.mock import patch
 
 import pytest
 
+from brewledger.operators import identity
 from brewledger.plans import timeseries
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources import scratch
-from tests.skew import plan_of
+from tests.skew import plan_of, with_hot_key
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,19 @@ def test_events_are_not_shuffled_again_once_they_are_reduced_to_months(cluster,
 
 def test_growth_and_mix_shuffles_lines_once_for_revenue_and_demand(static, folders, capsys):
     assert line_shuffles(static, timeseries.growth_and_mix, folders["awkward"], capsys) == 1
+
+
+def test_sign_ups_move_once_by_id_and_once_by_inbox_and_make_the_same_people(cluster, folders, capsys):
+    warehouse = Warehouse(cluster, folders["awkward"])
+    people = warehouse.people
+    assert sum("email_" in columns for columns in shuffled([people], capsys)) == 2
+    looked_up = identity.resolve_subscribers(
+        warehouse.customers, warehouse.subscriptions, warehouse.settings.email_aliases
+    )
+    assert_same_rows(people.toArrow(), looked_up.select(*people.columns).toArrow())
+
+
+@pytest.mark.parametrize("email, is_small", [("'hot'", False), ("NULL", True)])
+def test_an_inbox_on_a_third_of_all_records_is_not_brought_together(cluster, email, is_small):
+    customers = with_hot_key(cluster, email).selectExpr("key AS email_clean")
+    assert identity.has_small_inboxes(customers, {}) == is_small
