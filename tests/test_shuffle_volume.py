@@ -4,9 +4,10 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from brewledger.operators import identity
-from brewledger.plans import timeseries
+from brewledger.plans import marts, timeseries
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources import scratch
 from tests.skew import plan_of, with_hot_key
@@ -76,3 +77,17 @@ def test_sign_ups_move_once_by_id_and_once_by_inbox_and_make_the_same_people(clu
 def test_an_inbox_on_a_third_of_all_records_is_not_brought_together(cluster, email, is_small):
     customers = with_hot_key(cluster, email).selectExpr("key AS email_clean")
     assert identity.has_small_inboxes(customers, {}) == is_small
+
+
+@pytest.mark.parametrize("task_rows, moves", [(1, 0), (500_000, 1)])
+def test_a_large_panel_is_published_from_the_tasks_that_build_it(
+    spark, folders, results, monkeypatch, capsys, task_rows, moves
+):
+    expected, session = results.of("subscription_months", "awkward"), spark.newSession()
+    monkeypatch.setattr(marts, "MAX_TASK_ROWS", task_rows, raising=False)
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        published = marts.subscription_months(session, folders["awkward"])
+    written = [call.args[0]._df for call in writes.call_args_list]
+    (panel,) = [rows for rows in written if rows.sparkSession is session and "recognized_eur" in rows.columns]
+    assert sum("recognized_eur" in columns for columns in shuffled([panel], capsys)) == moves
+    assert_same_rows(published.toArrow(), expected)
