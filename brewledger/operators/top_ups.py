@@ -1,11 +1,11 @@
 """Whether subscribers run out between deliveries: their shop orders along the delivery cycle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewledger.functions.columns import named, whole_report
 from brewledger.functions.money import exact
-from brewledger.operators.frames import stack
+from brewledger.operators.frames import partitions_for, stack
 from brewledger.operators.joins import neighbour_join
 
 # Deliveries are monthly. A longer wait is a pause or a lapse, in which buying in the shop is no top-up.
@@ -14,7 +14,10 @@ LONGEST_CYCLE_DAYS = 35
 
 def delivery_days(shipments: DataFrame) -> DataFrame:
     """The days on which each known person was sent anything, by whichever of their subscriptions."""
-    return shipments.select("customer_key", "ship_date").dropna().distinct()
+    known = shipments.select("customer_key", "ship_date").dropna()
+    # A person travels as one row, whose length the calendar bounds, and their days come out side by side.
+    people = known.groupBy("customer_key").agg(F.sort_array(F.collect_set("ship_date")).alias("days"))
+    return people.select("customer_key", F.explode("days").alias("ship_date"))
 
 
 def top_up_profile(baskets: DataFrame, deliveries: DataFrame, longest_cycle: int = LONGEST_CYCLE_DAYS) -> DataFrame:
@@ -25,17 +28,12 @@ def top_up_profile(baskets: DataFrame, deliveries: DataFrame, longest_cycle: int
     `order_index` of 1 is the rate of all days together, and one that climbs means that the boxes are too small.
     """
     orders = baskets.dropna(subset="customer_key").withColumnRenamed("order_date", "day")
-    # A delivery looks for its neighbours too, which gives its cycle's length in the same merge.
-    openings = deliveries.withColumnRenamed("ship_date", "day")
-    asking = stack([orders.select("customer_key", "day", "order_id", "sold_units", "sold_eur"), openings])
+    asking = orders.select("customer_key", "day", "sold_units", "sold_eur")
     placed = neighbour_join(asking, deliveries, "customer_key", "day", "ship_date", "ship_date")
     length, elapsed = (F.datediff(day, "before.ship_date") for day in ("after.ship_date", "day"))
-    sales = {"orders": F.count("order_id"), "units": F.sum("sold_units"), "revenue_eur": F.sum(exact("sold_eur"))}
-    cells = (
-        placed.where(length <= longest_cycle)
-        .groupBy(*named(length=length, elapsed=elapsed))
-        .agg(*named(cycles=F.count_if(F.isnull("order_id")), **sales))
-    )
+    sales = {"orders": F.count("*"), "units": F.sum("sold_units"), "revenue_eur": F.sum(exact("sold_eur"))}
+    ordered = placed.where(length <= longest_cycle).groupBy(*named(length=length, elapsed=elapsed)).agg(*named(**sales))
+    cells = stack([ordered, _cycle_counts(deliveries, longest_cycle)])
 
     lived = cells.withColumn("days_since_delivery", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
     is_own_day = F.col("elapsed") == F.col("days_since_delivery")
@@ -46,3 +44,12 @@ def top_up_profile(baskets: DataFrame, deliveries: DataFrame, longest_cycle: int
     usual_rate = F.sum("orders").over(whole_report()) / F.sum("subscriber_days").over(whole_report())
     order_index = F.try_divide(F.col("orders") / F.col("subscriber_days"), usual_rate)
     return days.withColumns({"revenue_eur": F.col("revenue_eur").cast("double"), "order_index": order_index})
+
+
+def _cycle_counts(deliveries: DataFrame, longest_cycle: int) -> DataFrame:
+    """The number of `cycles` of each `length`. A person has at most one delivery a day, which bounds the window."""
+    known = deliveries.select("customer_key", "ship_date").dropna()
+    by_person = known.repartition(partitions_for(deliveries), "customer_key")
+    next_day = F.lead("ship_date").over(Window.partitionBy("customer_key").orderBy("ship_date"))
+    lengths = by_person.select(F.datediff(next_day, "ship_date").alias("length"))
+    return lengths.where(F.col("length").between(1, longest_cycle)).groupBy("length").agg(F.count("*").alias("cycles"))

@@ -10,7 +10,7 @@ from brewledger.plans.insights import Insights
 from brewledger.plans.outputs import publish_side_output
 from brewledger.plans.warehouse import Warehouse
 from brewledger.settings import DEFAULTS, Settings
-from brewledger.sources.scratch import checkpointed, stored
+from brewledger.sources.scratch import checkpointed, stored_compactly
 
 
 def demand_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,4 +105,5 @@ def _relaunch_days(insights: Insights) -> DataFrame:
 def top_up_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show on which days between two deliveries subscribers buy in the shop, to see whether their boxes run out."""
     warehouse = Warehouse(spark, data_dir, settings, keep=["identity"])
-    return top_ups.top_up_profile(warehouse.owned_baskets, stored(top_ups.delivery_days(warehouse.shipment_facts)))
+    deliveries = stored_compactly(top_ups.delivery_days(warehouse.shipment_facts))
+    return top_ups.top_up_profile(warehouse.owned_baskets, deliveries)

@@ -6,12 +6,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from brewledger.operators import identity
+from brewledger.operators import frames, identity, joins, top_ups
 from brewledger.plans import marts, timeseries
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources import scratch
 from tests.skew import plan_of, with_hot_key
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -23,9 +23,9 @@ def static(spark):
     return session
 
 
-def shuffled(frames, capsys) -> list[str]:
+def shuffled(steps, capsys) -> list[str]:
     """The columns that go into each shuffle of these frames."""
-    plans = "".join(plan_of(rows, capsys) for rows in frames)
+    plans = "".join(plan_of(rows, capsys) for rows in steps)
     return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plans, re.MULTILINE)
 
 
@@ -37,8 +37,8 @@ def steps_of(session, job, *arguments) -> list:
         patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as checkpoints,
     ):
         result = job(session, *arguments)
-    frames = [call.args[0] for call in [*writes.call_args_list, *checkpoints.call_args_list]]
-    return [*(frame for frame in frames if frame.sparkSession is session), result]
+    steps = [call.args[0] for call in [*writes.call_args_list, *checkpoints.call_args_list]]
+    return [*(rows for rows in steps if rows.sparkSession is session), result]
 
 
 def line_shuffles(session, job, folder, capsys) -> int:
@@ -91,3 +91,26 @@ def test_a_large_panel_is_published_from_the_tasks_that_build_it(
     (panel,) = [rows for rows in written if rows.sparkSession is session and "recognized_eur" in rows.columns]
     assert sum("recognized_eur" in columns for columns in shuffled([panel], capsys)) == moves
     assert_same_rows(published.toArrow(), expected)
+
+
+def test_a_delivery_enters_the_timeline_of_top_ups_once(static):
+    day = "date_add(DATE '2024-01-01', int(id * 3))"
+    deliveries = static.range(10).selectExpr("'A' AS customer_key", f"{day} AS ship_date")
+    basket = ["'A' AS customer_key", "id AS order_id", f"{day} + 1 AS order_date", "2L AS sold_units", "5D AS sold_eur"]
+    baskets = static.range(4).selectExpr(*basket)
+    timeline, profile = steps_of(static, lambda _: top_ups.top_up_profile(baskets, deliveries))
+    assert timeline.count() == 14
+    assert tuples(profile.drop("order_index")) == [(0, 9, 0, 0, 0), (1, 9, 4, 8, 20), (2, 9, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("hot, tasks", [("'hot'", 31), ("string(id)", 36)])
+def test_a_long_timeline_is_shuffled_once_into_tasks_of_bounded_size(cluster, monkeypatch, capsys, hot, tasks):
+    left = with_hot_key(cluster, hot)
+    right = left.selectExpr("key", "day AS since").distinct()
+    with monkeypatch.context() as small_tasks:
+        for module in (frames, joins):
+            small_tasks.setattr(module, "MAX_TASK_ROWS", 5_000, raising=False)
+        placed = joins.neighbour_join(left, right, "key", "day", "since", "since")
+    assert re.search(rf"hashpartitioning\(key#\d+, (slice#\d+, )?{tasks}\)", plan_of(placed, capsys))
+    assert sum("own#" in columns for columns in shuffled([placed], capsys)) == 1
+    assert placed.where("before.since = day AND after IS NULL").count() == left.count()
