@@ -126,7 +126,7 @@ def billing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the daily series of sign-ups, shop revenue and capsule demand, with a seven-day moving average."""
-    return Insights(spark, data_dir, settings).daily_series
+    return Insights(spark, data_dir, settings, keep=FOR_SERIES).daily_series
 
 
 def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,8 @@ def test_a_long_timeline_is_shuffled_once_into_tasks_of_bounded_size(cluster, mo
     assert re.search(rf"hashpartitioning\(key#\d+, (slice#\d+, )?{tasks}\)", plan_of(placed, capsys))
     assert sum("own#" in columns for columns in shuffled([placed], capsys)) == 1
     assert placed.where("before.since = day AND after IS NULL").count() == left.count()
+
+
+@pytest.mark.parametrize("name", ["mstl_decomposition"])
+def test_the_daily_series_shuffle_lines_once_for_revenue_and_demand(static, folders, capsys, name):
+    assert line_shuffles(static, getattr(timeseries, name), folders["awkward"], capsys) == 1
