@@ -116,6 +116,6 @@ def test_a_long_timeline_is_shuffled_once_into_tasks_of_bounded_size(cluster, mo
     assert placed.where("before.since = day AND after IS NULL").count() == left.count()
 
 
-@pytest.mark.parametrize("name", ["mstl_decomposition", "weekday_profile"])
+@pytest.mark.parametrize("name", ["mstl_decomposition", "weekday_profile", "daily_series"])
 def test_the_daily_series_shuffle_lines_once_for_revenue_and_demand(static, folders, capsys, name):
     assert line_shuffles(static, getattr(timeseries, name), folders["awkward"], capsys) == 1
