@@ -10,7 +10,7 @@ from brewledger.operators import frames, identity, joins, top_ups
 from brewledger.plans import marts, timeseries
 from brewledger.plans.warehouse import Warehouse
 from brewledger.sources import scratch
-from tests.skew import plan_of, with_hot_key
+from tests.skew import ROWS, largest_task_share, plan_of, with_hot_key
 from tests.support import assert_same_rows, tuples
 
 
@@ -119,3 +119,32 @@ def test_a_long_timeline_is_shuffled_once_into_tasks_of_bounded_size(cluster, mo
 @pytest.mark.parametrize("name", ["mstl_decomposition", "weekday_profile", "daily_series"])
 def test_the_daily_series_shuffle_lines_once_for_revenue_and_demand(static, folders, capsys, name):
     assert line_shuffles(static, getattr(timeseries, name), folders["awkward"], capsys) == 1
+
+
+def shipped_lines(session, folder, hot: str):
+    """Many shipments, a third of them to the subscription `hot`, joined to their subscriptions and their product."""
+    traits = ["'A' AS canonical_sku", "'mild' AS flavor", "1 AS version_number", "false AS was_relaunched"]
+    shipment = ["id", "key AS subscription_id", "left(id, 1) AS capsule_sku"]
+    given = {
+        "shipments": with_hot_key(session, hot).selectExpr(*shipment),
+        "subscriptions": session.range(ROWS).selectExpr("string(id) AS subscription_id", "id % 4 AS tier"),
+        "lineage": session.range(2).selectExpr("string(id) AS product_sku", *traits),
+    }
+    return Warehouse(session, folder, given=given).shipped_lines
+
+
+@pytest.mark.parametrize("task_rows", [9_000, 3_000])
+def test_shipments_are_shuffled_once_into_tasks_of_bounded_size(cluster, folders, monkeypatch, capsys, task_rows):
+    with monkeypatch.context() as small_tasks:
+        small_tasks.setattr(frames, "MAX_SORTED_ROWS", task_rows, raising=False)
+        shipped = shipped_lines(cluster, folders["empty"], "string(id)")
+    assert largest_task_share(shipped, "tier") * ROWS <= task_rows
+    assert sum("capsule_sku" in columns for columns in shuffled([shipped], capsys)) == 1
+    assert shipped.count() == ROWS
+
+
+@pytest.mark.parametrize("hot, known", [("'0'", ROWS), ("NULL", 2 * ROWS // 3)])
+def test_a_third_of_all_shipments_under_one_key_are_not_left_to_one_task(cluster, folders, hot, known):
+    shipped = shipped_lines(cluster, folders["empty"], hot)
+    assert largest_task_share(shipped.selectExpr("concat(id, tier) AS both"), "both") < 0.15
+    assert shipped.count() == known
