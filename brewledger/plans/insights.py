@@ -26,11 +26,12 @@ from brewledger.operators import (
     subscribers,
     treatment,
 )
-from brewledger.operators.frames import labels, stack
+from brewledger.operators.frames import labels, partitions_for, stack
 from brewledger.operators.retention import paying
 from brewledger.operators.series import as_series
 from brewledger.plans.models import computed, model
 from brewledger.plans.warehouse import Warehouse
+from brewledger.session import scans_split_into
 
 # What to keep for jobs that take several results from one subject.
 FOR_COHORTS = frozenset({"channel_panel"})
@@ -348,6 +349,17 @@ class Insights(Warehouse):
             low_value_channel=self.settings.low_value_channel,
         )
 
+    def _write_down(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a model down. On a large input, the lines behind `shop_days` are read in tasks of bounded size.
+
+        To fill over 200 partitions, a task sorts all that it reads, and a split of Spark's usual size holds tens of
+        millions of such narrow rows.
+        """
+        if name != "shop_days" or not self._is_large:
+            return super()._write_down(name, rows)
+        with scans_split_into(self.spark, partitions_for(self.raw("shop_order_lines"), only_sorted=True)):
+            return super()._write_down(name, rows)
+
     def _shop_summary(self, name: str) -> DataFrame:
         """One of the summaries in `shop_days`, taken from there if the job writes that down anyway."""
         if self._is_at_hand("shop_days"):

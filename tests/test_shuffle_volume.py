@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from brewledger.operators import frames, identity, joins, top_ups
-from brewledger.plans import marts, timeseries
+from brewledger.plans import marts, models, timeseries
 from brewledger.plans.warehouse import Warehouse
+from brewledger.session import MIN_SCAN_TASKS, scans_split_into
 from brewledger.sources import scratch
 from tests.skew import ROWS, largest_task_share, plan_of, with_hot_key
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +149,37 @@ def test_a_third_of_all_shipments_under_one_key_are_not_left_to_one_task(cluster
     shipped = shipped_lines(cluster, folders["empty"], hot)
     assert largest_task_share(shipped.selectExpr("concat(id, tier) AS both"), "both") < 0.15
     assert shipped.count() == known
+
+
+def test_the_daily_series_read_many_lines_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    session, tasks, scans = spark.newSession(), 3 * spark.sparkContext.defaultParallelism, []
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    tables = {
+        "shop_order_lines": [(f"O{n // 2}", "A", 1, 0.5) for n in range(100 * tasks)],
+        "shop_orders": [(f"O{n}", None, "2024-01-01", "web", None) for n in range(50 * tasks)],
+        "products": [("A", "capsule", "mild", "2024-01-01", "2024-01-01", None, 0.5)],
+    }
+    folder, write = write_raw(tmp_path, tables), models.stored_compactly
+
+    def count_scan_tasks(rows):
+        if rows.sparkSession is session:
+            scans.append(Warehouse(session, folder).raw("shop_order_lines").rdd.getNumPartitions())
+        return write(rows)
+
+    monkeypatch.setattr(models, "stored_compactly", count_scan_tasks)
+    monkeypatch.setattr(models.Models, "_is_large", property(lambda it: it.spark is session))
+    monkeypatch.setattr(frames, "MAX_SORTED_ROWS", 100)
+    sales = timeseries.daily_series(session, folder).where("observed > 0")
+    expected = [("online_eur", 50 * tasks), ("shop_eur", 50 * tasks), ("shop_units", 100 * tasks)]
+    assert tuples(sales, "series_name", "observed") == expected
+    assert len(scans) == 1 and scans[0] >= tasks
+
+
+@pytest.mark.parametrize("before, within", [(None, "5000"), ("7", "5000"), ("9000", "9000")])
+def test_finer_scans_end_with_their_block_even_if_it_fails(spark, before, within):
+    session = spark.newSession()
+    if before:
+        session.conf.set(MIN_SCAN_TASKS, before)
+    with pytest.raises(RuntimeError, match=within), scans_split_into(session, 5000):
+        raise RuntimeError(session.conf.get(MIN_SCAN_TASKS))
+    assert session.conf.get(MIN_SCAN_TASKS, None) == before
